@@ -36,11 +36,11 @@ def last_segment(url: Column) -> Column:
 
 @cache
 def _base_letters() -> dict[str, str]:
-    """Every character that decomposes into one character plus combining marks, with that character."""
+    """Every character that decomposes into another and maybe combining marks, with that other one."""
     bases = {}
     for character in map(chr, range(0xC0, 0x3100)):
         base, *marks = unicodedata.normalize("NFD", character)
-        if marks and all(unicodedata.category(mark).startswith("M") for mark in marks):
+        if base != character and all(unicodedata.category(mark).startswith("M") for mark in marks):
             bases[character] = base
     return bases
 

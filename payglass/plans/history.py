@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def clean_pay_lines(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def monthly_payroll_history(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, months: list[str] | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, months: Collection[str] | None = None
 ) -> DataFrame:
     """Compute the payroll of all ``months`` (``MM/YYYY``), by default of every one, into the table ``history``.
 
@@ -51,7 +53,7 @@ def monthly_payroll_history(
     """
     tables = Tables(spark, input_dir)
     history = Outputs(spark, output_dir).table("history", "portal", "pay_month")
-    lines = tables["pay_lines"] if months is None else tables["pay_lines"].where(F.col("pay_month").isin(months))
+    lines = tables["pay_lines"] if months is None else tables["pay_lines"].where(F.col("pay_month").isin(list(months)))
     people = pay_lines.recurring_pay(lines, PERSON_MONTH).withColumn("monthly_pay", uplift(F.col("recurring_pay")))
     payroll = people.join(tables["agencies"], ["portal", "agency"]).select(*people.columns, "acronym", "agency_domain")
     computed = history.partitions_of(pay_lines.typed(lines, "pay_month")) if history.exists else set()
