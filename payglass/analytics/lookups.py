@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payglass.cluster import materialize, materialize_with, spread
+from payglass.functions.addresses import login_first, login_last
 from payglass.functions.dates import SECONDS_PER_HOUR, utc_hour
 from payglass.functions.text import fold, words
-from payglass.operators.joins import balanced_join
-from payglass.operators.matching import match, route, with_matched_pay
-from payglass.operators.similarity import deletion_keys
+from payglass.operators.joins import balanced_join, measure
+from payglass.operators.matching import match, match_keyed, route, with_keys, with_matched_pay
+from payglass.operators.similarity import with_deletion_keys
 from payglass.operators.snapshots import periods_in_force
 from payglass.operators.versions import top_per_group
 
@@ -69,24 +70,27 @@ def suggestions(requests: DataFrame, portals: Sequence[str], payroll: DataFrame,
     one edit from the second. Such words share a deletion key, which makes this an equi-join.
     """
     routed = route(requests.select("email").distinct(), portals).where("is_valid AND portal IS NOT NULL")
-    unmatched = routed.join(match(routed, payroll, "portal").select("email").distinct(), "email", "left_anti")
-    logins = unmatched.select(
-        "email", "portal", fold(F.col("login_first")).alias("first_word"), fold(F.col("login_last")).alias("login_last")
+    keyed, n_bytes = measure(with_keys(routed.select("email", "portal")))
+    matched = match_keyed(keyed, n_bytes, payroll, "portal").select("email").distinct()
+    email = F.col("email")
+    logins = keyed.join(matched.hint("shuffle_hash"), "email", "left_anti").select(
+        "email", "portal", fold(login_first(email)).alias("first_word"), fold(login_last(email)).alias("login_last")
     )
 
     names = spread(payroll.select("portal", "staff_name"), "staff_name").distinct()
-    split = names.withColumn("words", words(F.col("staff_name"))).where("size(words) > 1")
+    split = names.where(F.col("staff_name").rlike(r"(?U)\S\s+\S")).withColumn("words", words(F.col("staff_name")))
     ends = split.withColumns({"first_word": fold(F.get("words", 0)), "last_word": fold(F.element_at("words", -1))})
     # Names with the same ends tie on distance, so only the first k of them can ever be suggested.
     contenders = top_per_group(ends.drop("words"), ["portal", "first_word", "last_word"], ["staff_name"], k, "place")
 
     near = balanced_join(
-        contenders.withColumn("key", F.explode(deletion_keys(F.col("last_word")))),
-        logins.withColumn("key", F.explode(deletion_keys(F.col("login_last")))),
-        ["portal", "first_word", "key"],
+        with_deletion_keys(contenders, "last_word", "portal", "first_word"),
+        with_deletion_keys(logins, "login_last", "portal", "first_word").select("bucket", "email", "login_last"),
+        ["bucket"],
     )
-    candidates = near.selectExpr("email", "staff_name", "levenshtein(last_word, login_last, 1) AS distance")
-    best = top_per_group(candidates.where("distance >= 0").distinct(), ["email"], ["distance", "staff_name"], k, "suggestion_no")
+    distances = near.selectExpr("email", "staff_name", "levenshtein(last_word, login_last, 1) AS distance")
+    candidates = distances.where("distance >= 0").distinct()
+    best = top_per_group(candidates, ["email"], ["distance", "staff_name"], k, "suggestion_no")
     return best.select("email", "suggestion_no", "staff_name", "distance")
 
 

@@ -21,7 +21,7 @@ T = TypeVar("T")
 
 # Defaults of the limits that a session can change with ``spark.payglass.<name>``.
 LIMITS = {
-    "broadcastBytes": 32 * 1024 * 1024,
+    "broadcastBytes": 64 * 1024 * 1024,
     "rowsPerTask": 1_000_000,
     "controlRows": 100_000,
 }

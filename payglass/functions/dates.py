@@ -49,8 +49,9 @@ def named_month(year: Column, name: Column) -> Column:
 
 def slashed_month(text: Column) -> Column:
     """The month written exactly as ``MM/YYYY`` with a year from 1900 to 2099, else null."""
-    is_valid = text.rlike(r"\A(?:0[1-9]|1[0-2])/(?:19|20)[0-9]{2}\z")
-    return F.when(is_valid, F.make_date(F.substring(text, 4, 4), F.substring(text, 1, 2), F.lit(1)))
+    has_shape = (F.octet_length(text) == 7) & F.substring(text, 3, 3).isin("/19", "/20")
+    as_iso = F.concat(F.substring(text, 4, 4), F.lit("-"), F.substring(text, 1, 2), F.lit("-01"))
+    return F.when(has_shape, as_iso.try_cast("date"))
 
 
 def utc_day(instant: Column) -> Column:

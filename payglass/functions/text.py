@@ -48,7 +48,8 @@ def _base_letters() -> dict[str, str]:
 def without_accents(text: Column) -> Column:
     """Drop combining marks, whether the text is composed or decomposed."""
     bases = _base_letters()
-    return F.regexp_replace(F.translate(text, "".join(bases), "".join(bases.values())), r"\p{M}", "")
+    stripped = F.regexp_replace(F.translate(text, "".join(bases), "".join(bases.values())), r"\p{M}", "")
+    return F.when(F.length(text) == F.octet_length(text), text).otherwise(stripped)
 
 
 def fold(text: Column) -> Column:
@@ -58,7 +59,7 @@ def fold(text: Column) -> Column:
 
 def name_key(name: Column) -> Column:
     """A name in upper case, without accents and with single spaces."""
-    return F.array_join(words(without_accents(F.upper(name))), " ")
+    return F.trim(F.regexp_replace(without_accents(F.upper(name)), r"(?U)\s+", " "))
 
 
 def substrings(text: Column, length: int) -> Column:

@@ -5,8 +5,8 @@ and pay together outweigh the odds against any two people being the same. So a r
 while a common or misspelt one also needs the same agency, a similar pay, or both.
 
 No pairs are formed. Whether a kind of agreement would suffice can be told from one row alone, so each row
-joins a hub for every kind that does, such as "this name in this agency", and a person is a connected
-component of rows and hubs.
+joins a hub for every kind that does, such as "this name in this agency", and a person is a set of hubs that
+rows connect.
 """
 
 from __future__ import annotations
@@ -34,57 +34,62 @@ def link_people(rows: DataFrame) -> DataFrame:
 
     A row without a name is a person of its own.
     """
-    keyed = spread(rows, "row_id").withColumn("name", F.nullif(name_key(F.col("staff_name")), F.lit("")))
-    record = "nvl2(name, md5(to_json(struct(name, portal, agency, monthly_pay))), string(row_id))"
-    keyed = materialize(keyed.selectExpr("*", "xxhash64(portal, agency) AS post", f"{record} AS node"))
-    records = materialize(keyed.where("name IS NOT NULL").select("node", "name", "post", "monthly_pay").distinct())
-
-    components = connected_components(materialize(_edges_to_hubs(records)))
-    linked = balanced_join(keyed, components, ["node"], "left").withColumn("component", F.expr("nvl(component, node)"))
+    keys = {"name": name_key(F.col("staff_name")), "post": F.xxhash64("portal", "agency")}
+    keyed = materialize(spread(rows, "row_id").withColumns(keys))
+    # Rows that nothing links still are one person if they are copies.
+    on_its_own = "if(name != '', xxhash64(name, post, monthly_pay), xxhash64(row_id))"
+    placed = materialize(_with_hubs(keyed).selectExpr(*rows.columns, "hubs", f"nvl(get(hubs, 0), {on_its_own}) AS node"))
+
+    components = connected_components(placed.selectExpr("node AS src", "explode(hubs) AS dst").where("src != dst"))
+    linked = balanced_join(placed.drop("hubs"), components, ["node"], "left")
+    linked = linked.withColumn("component", F.expr("nvl(component, node)"))
     people = linked.groupBy("component").agg(
         F.expr("min(row_id) AS person_id"),
         F.expr("count(*) AS person_rows"),
         F.expr("bigint(size(collect_set(portal))) AS person_portals"),
     )
-    return balanced_join(linked, people, ["component"]).select(*rows.columns, "person_id", "person_rows", "person_portals")
+    return balanced_join(linked, people, ["component"]).drop("component", "node")
 
 
-def _edges_to_hubs(records: DataFrame) -> DataFrame:
-    """A name in an agency stands for one person when frequencies are estimated."""
-    holders, counted = materialize_with(records.select("name", "post").distinct(), n_people=F.expr("count(*)"))
-    n_people = max(counted["n_people"], 1)
+def _with_hubs(rows: DataFrame) -> DataFrame:
+    """Add ``hubs``, the broadest first. A name in an agency stands for one person in all frequencies."""
+    holders = rows.where("name != ''").select("name", "post").distinct()
+    holders, counted = materialize_with(holders, n_people=F.expr("greatest(count(*), 1)"))
+    n_people = counted["n_people"]
     agencies = holders.groupBy("post").agg(F.expr(f"log2({_SAME_AGENCY} * {n_people} / count(*)) AS agency_bits"))
-    weighed = balanced_join(balanced_join(records, _spellings(holders, n_people), ["name"]), agencies, ["post"])
+    weighed = balanced_join(rows, _spellings(holders, n_people), ["name"], "left")
+    weighed = balanced_join(weighed, agencies, ["post"], "left")
 
-    # Two staggered grids, so that pay less than half a cell apart always shares one.
+    # Two staggered grids, so that pay less than half a cell apart always shares a cell.
     cells = [f"2 * floor(ln(monthly_pay) / {_PAY_CELL} + {grid / 2}) + {grid}" for grid in (0, 1)]
     similar_pay = math.log2(_SIMILAR_PAY / _SIMILAR_PAY_BY_CHANCE)
     other_pay = math.log2((1 - _SIMILAR_PAY) / (1 - _SIMILAR_PAY_BY_CHANCE))
-    pay_agreements = {"'any pay'": other_pay} | dict.fromkeys(cells, similar_pay)
+    pay_agreements = {"'any pay'": other_pay} | dict.fromkeys(cells, f"if(monthly_pay > 0, {similar_pay}D, NULL)")
     agency_agreements = {"'any agency'": math.log2(1 - _SAME_AGENCY), "post": "agency_bits"}
-    hubs = [
-        f"""if(name_bits + {agency_bits} + {pay_bits} > {math.log2(n_people)},
-            md5(concat(spelling, '|', {agency}, '|', {pay})), NULL)"""
+    hubs = ", ".join(
+        f"if(s.bits + {agency_bits} + {pay_bits} > {math.log2(n_people)}, xxhash64(s.name, {agency}, {pay}), NULL)"
         for agency, agency_bits in agency_agreements.items()
         for pay, pay_bits in pay_agreements.items()
-    ]
+    )
+    listed = weighed.withColumn("hubs", F.expr(f"flatten(transform(spellings, s -> array({hubs})))"))
     # A name that links by itself needs its narrower hubs only as meeting points for other spellings.
-    needed = "if(hubs[0] IS NOT NULL AND NOT has_variants, slice(hubs, 1, 1), hubs)"
-    listed = weighed.withColumn("hubs", F.expr(f"array({', '.join(hubs)})"))
-    return listed.selectExpr("node AS src", f"explode({needed}) AS dst").dropna()
+    needed = "if(get(hubs, 0) IS NOT NULL AND size(spellings) = 1, slice(hubs, 1, 1), array_compact(hubs))"
+    return listed.withColumn("hubs", F.expr(needed))
 
 
 def _spellings(holders: DataFrame, n_people: int) -> DataFrame:
-    """Each name as itself and as any name one edit away, with the evidence that sharing that spelling gives."""
-    name_words = holders.selectExpr("name", "post", "explode(array_distinct(split(name, ' '))) AS word")
-    word_bits = name_words.groupBy("word").agg(F.expr(f"log2({n_people} / count(*)) AS bits"))
-    weighed = balanced_join(name_words.drop("post").distinct(), word_bits, ["word"])
-    names = materialize(weighed.groupBy("name").agg(F.expr("round(sum(bits), 6) AS name_bits")))
-
-    variants = materialize(one_edit_apart(names).selectExpr("stack(2, name_a, name_b, name_b, name_a) AS (name, variant)"))
-    varied = variants.select("name").distinct().withColumn("has_variants", F.lit(True))
-    as_written = names.join(varied, "name", "left").selectExpr(
-        "name", "name AS spelling", "name_bits", "nvl(has_variants, false) AS has_variants"
+    """Each name's ``spellings``, itself and then those one edit away, with the evidence that sharing one gives."""
+    words = "explode(array_distinct(split(name, ' '))) AS word"
+    word_bits = holders.selectExpr(words).groupBy("word").agg(F.expr(f"log2({n_people} / count(*)) AS bits"))
+    weighed = balanced_join(holders.select("name").distinct().selectExpr("name", words), word_bits, ["word"])
+    names = materialize(weighed.groupBy("name").agg(F.expr("round(sum(bits), 6) AS bits")))
+
+    pairs = one_edit_apart(names).selectExpr("stack(2, name_a, name_b, name_b, name_a) AS (written, name)")
+    variants = (
+        pairs.join(names, "name")
+        .groupBy("written")
+        .agg(F.expr(f"sort_array(collect_list(struct(name, bits + {math.log2(_MISSPELT)} AS bits))) AS variants"))
+    )
+    return names.join(variants.withColumnRenamed("written", "name"), "name", "left").selectExpr(
+        "name", "array_prepend(nvl(variants, array()), struct(name, bits)) AS spellings"
     )
-    misspelt = names.join(variants, "name").selectExpr("variant", "name", f"name_bits + {math.log2(_MISSPELT)}", "true")
-    return as_written.union(misspelt)

@@ -1,4 +1,4 @@
-"""Graph algorithms on edge lists with string nodes ``src`` and ``dst``. Hubs of any size are safe."""
+"""Graph algorithms on edge lists with the columns ``src`` and ``dst``. Hubs of any size are safe."""
 
 from __future__ import annotations
 
@@ -49,8 +49,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     """
     nodes, counted = materialize_with(nodes, n_nodes=F.expr("count(*)"))
     n_nodes = max(counted["n_nodes"], 1)
-    totals = edges.groupBy("src").agg(F.expr("sum(weight) AS total"))
-    shares = materialize(balanced_join(edges, totals, ["src"]).selectExpr("src AS node", "dst", "weight / total AS share"))
+    shares = materialize(_shares(edges))
 
     base = 1 / n_nodes
     arrived, n_bytes = nodes.selectExpr("node", "0D AS arrived").limit(0), 0
@@ -60,12 +59,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         return joined.withColumn("score", F.expr(f"{base!r}D + zeroifnull(arrived)")).drop("arrived")
 
     for _ in range(iterations):
-        passed_on = scored(shares).groupBy("dst").agg(F.expr(f"{damping!r}D * sum(score * share)")).toDF("node", "arrived")
+        sums = scored(shares).groupBy("dst").agg(F.expr("sum(score * share) AS total"))
+        passed_on = sums.selectExpr("dst AS node", f"{damping!r}D * total AS arrived")
         arrived, step = materialize_with(passed_on, total=F.sum("arrived"), n_bytes=size_in_memory(passed_on))
         base, n_bytes = (1 - (step["total"] or 0)) / n_nodes, step["n_bytes"]
     return scored(nodes)
 
 
+def _shares(edges: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each ``node`` passes to ``dst``.
+
+    Nodes that no edge leads to always have the base score, so together they act as one node, here null.
+    """
+    ends = edges.selectExpr("stack(2, src, double(weight), false, dst, 0D, true) AS (src, weight, is_target)")
+    nodes = ends.groupBy("src").agg(F.expr("sum(weight) AS total"), F.expr("bool_or(is_target) AS is_target"))
+    pooled = balanced_join(edges, nodes, ["src"]).groupBy(F.expr("if(is_target, src, NULL) AS node"), "dst")
+    return pooled.agg(F.expr("sum(weight / total) AS share"))
+
+
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
     ranked = [f"struct(xxhash64({seed}, {column}) AS rank, {column} AS id)" for column in ("node", "neighbour")]
@@ -88,4 +99,5 @@ def _union_find(edges: DataFrame) -> DataFrame:
         nodes = list(parents)
         yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
 
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")
+    node_type = edges.schema["src"].dataType.simpleString()
+    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")

@@ -8,7 +8,8 @@ Testing each address against each row would be quadratic, and neither portal, ho
 usable join key. But in any match, every literal stretch of ``first`` and of ``last`` occurs in the name
 without spaces. So each address is keyed by one short fragment of either piece, each name by the pairs of
 asked-for fragments that it contains, and the patterns are tested only where the keys meet. No match is
-lost, and a very common first name or surname does not make a key common.
+lost, a very common first name or surname does not make a key common, and rows that no address asks for
+never reach a shuffle.
 """
 
 from __future__ import annotations
@@ -21,14 +22,15 @@ from pyspark.sql import functions as F
 from payglass.cluster import collect_bounded, spread
 from payglass.functions import addresses as address
 from payglass.functions.text import substrings, words
-from payglass.operators.joins import balanced_join, measure
+from payglass.operators.joins import balanced_join, fits_broadcast, measure
 from payglass.operators.payroll import MANDATORY_COLUMNS
 
 # A fragment has the first of these lengths that its piece allows, or else is empty and fits every name.
 _FRAGMENT_LENGTHS = (6, 3)
 
-# Asked-for fragments are hashed into this many slots, which bounds the filter that is broadcast.
-_FILTER_SLOTS = 2**21
+# The asked-for fragments are broadcast as a filter. If the addresses are too many for that, the fragments
+# are first hashed into this many slots, which bounds it.
+_FILTER_SLOTS = 2**22
 
 
 def portal_names(portals: DataFrame) -> list[str]:
@@ -56,14 +58,31 @@ def lookup(addresses: DataFrame, portals: Sequence[str], payroll: DataFrame) ->
 
 def match(addresses: DataFrame, payroll: DataFrame, scope: str) -> DataFrame:
     """One row for each distinct valid ``email`` and each distinct payroll row of its ``scope`` that it matches."""
-    distinct = addresses.select(scope, "email").dropna().distinct()
-    keyed, n_bytes = measure(_with_keys_and_patterns(distinct))
-    rows = _with_fragment_pairs(payroll, _fragment_filter(keyed, scope), scope)
-    candidates = balanced_join(rows, keyed, [scope, "first_key", "last_key"], lookup_bytes=n_bytes)
-    return candidates.where(
-        """lower(acronym || '.' || agency_domain) RLIKE host_pattern
-        AND (lower(staff_name) RLIKE name_pattern OR replace(lower(staff_name), ' ') RLIKE joined_name_pattern)"""
-    ).select("email", scope, *MANDATORY_COLUMNS)
+    return match_keyed(*measure(with_keys(addresses.select(scope, "email").dropna().distinct())), payroll, scope)
+
+
+def with_keys(addresses: DataFrame) -> DataFrame:
+    """Add ``first_key`` and ``last_key``, the fragments by which a valid address is joined."""
+    email = F.lower("email")
+    pieces = {"first_key": address.login_first(email), "last_key": address.login_last(email)}
+    return addresses.withColumns({key: _fragment(piece) for key, piece in pieces.items()})
+
+
+def match_keyed(keyed: DataFrame, n_bytes: int, payroll: DataFrame, scope: str) -> DataFrame:
+    """``match`` for addresses that have been through ``with_keys`` and ``measure``."""
+    n_slots = None if fits_broadcast(keyed, n_bytes) else _FILTER_SLOTS
+    slots = {key: _slot(scope, key, n_slots) for key in ("first_key", "last_key")}
+    asked_for = F.broadcast(keyed.select(F.explode(F.array(*slots.values())).alias("slot")).distinct())
+
+    def with_asked_fragments(rows: DataFrame, key: str) -> DataFrame:
+        return _with_fragments(rows, key).join(asked_for, slots[key] == F.col("slot"), "left_semi")
+
+    row = [scope, *MANDATORY_COLUMNS]
+    names = spread(payroll.select(*row), *row).withColumn("text", F.expr("replace(lower(staff_name), ' ')"))
+    lasts = with_asked_fragments(names, "last_key").selectExpr(*row, "last_key", "left(text, start - 1) AS text")
+    pairs = with_asked_fragments(lasts, "first_key").select(*row, *slots)
+    candidates = balanced_join(pairs, keyed.select(scope, *slots, "email"), [scope, *slots], lookup_bytes=n_bytes)
+    return candidates.where(_fits()).select("email", *row).distinct()
 
 
 def present(matches: DataFrame) -> DataFrame:
@@ -90,59 +109,47 @@ def with_matched_pay(facts: DataFrame, matches: DataFrame, keys: Sequence[str] =
     return balanced_join(facts, pay, keys, "left").withColumn("n_matches", F.zeroifnull("n_matches"))
 
 
-def _with_keys_and_patterns(addresses: DataFrame) -> DataFrame:
-    email = F.lower("email")
-    first, last = address.login_first(email), address.login_last(email)
-    login = F.concat(first, F.lit("%"), last, F.lit("%"))
-    return addresses.withColumns(
-        {
-            "first_key": _fragment(first),
-            "last_key": _fragment(last),
-            "name_pattern": _as_regex(F.concat(F.lit("%"), login)),
-            "joined_name_pattern": _as_regex(login),
-            "host_pattern": _as_regex(F.concat(F.lit("%"), F.substring_index(email, "@", -1))),
-        }
-    )
-
-
 def _fragment(piece: Column) -> Column:
     return F.coalesce(*(F.regexp_substr(piece, F.lit(f"[^%_ ]{{{n}}}")) for n in _FRAGMENT_LENGTHS), F.lit(""))
 
 
-def _as_regex(pattern: Column) -> Column:
-    """A ``%`` and ``_`` pattern as a regex of atomic groups. ``LIKE`` could be made to backtrack for hours."""
-    literal = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0")
-    groups = F.replace(F.replace(literal, F.lit("_"), F.lit(".")), F.lit("%"), F.lit(")(?>.*?"))
-    return F.concat(F.lit(r"(?s)\A(?>"), groups, F.lit(r"\z)"))
+def _slot(scope: str, key: str, n_slots: int | None) -> Column:
+    """Where a fragment lies in the filter. A collision only adds candidates."""
+    hashed = f"xxhash64({int(key == 'first_key')}, {scope}, {key})"
+    return F.expr(f"pmod({hashed}, {n_slots})" if n_slots else hashed)
 
 
-def _slot(scope: str, fragment: str) -> str:
-    return f"pmod(xxhash64({scope}, {fragment}), {_FILTER_SLOTS})"
+def _with_fragments(rows: DataFrame, name: str) -> DataFrame:
+    """One row for each fragment of ``text`` with its ``start``; the empty one lies at the end."""
+    sized = rows.selectExpr("*", f"explode(array({', '.join(map(str, _FRAGMENT_LENGTHS))}, 0)) AS size")
+    last_start = "greatest(length(text) - size + 1, 1)"
+    placed = sized.selectExpr("*", f"explode(sequence(if(size = 0, {last_start}, 1), {last_start})) AS start")
+    return placed.selectExpr("*", f"substr(text, start, size) AS {name}")
 
 
-def _fragment_filter(keyed: DataFrame, scope: str) -> DataFrame:
-    """The slots of the fragments that addresses ask for. A collision only adds candidates."""
-    slots = keyed.selectExpr(
-        f"stack(2, {_slot(scope, 'first_key')}, true, {_slot(scope, 'last_key')}, false) AS (slot, is_first)"
-    )
-    return slots.groupBy("slot").agg(F.expr("bool_or(is_first) AS as_first"), F.expr("bool_or(NOT is_first) AS as_last"))
+def _fits() -> Column:
+    """The full test. Addresses without wildcards, which are nearly all, need no regular expression."""
+    email, name = F.lower("email"), F.lower("staff_name")
+    first, last, host = address.login_first(email), address.login_last(email), F.substring_index(email, "@", -1)
+    joined_name, domain = F.replace(name, F.lit(" ")), F.expr("lower(acronym || '.' || agency_domain)")
 
+    def last_follows_first(text: Column) -> Column:
+        return F.contains(F.substr(text, F.position(first, text) + F.length(first)), last)
 
-def _with_fragment_pairs(payroll: DataFrame, asked_for: DataFrame, scope: str) -> DataFrame:
-    """The distinct payroll rows, once for each pair of an asked-for first and last fragment in the name."""
-    row = [scope, *MANDATORY_COLUMNS]
-    named = spread(payroll.select(*row).dropna(subset=["staff_name", "acronym", "agency_domain"]), *row)
-    joined_name = F.expr("replace(lower(staff_name), ' ')")
-    fragments = F.concat(*(substrings(joined_name, length) for length in _FRAGMENT_LENGTHS), F.expr("array('')"))
-    slotted = named.withColumn("fragment", F.explode(fragments)).withColumn("slot", F.expr(_slot(scope, "fragment")))
-    found = (
-        slotted.join(F.broadcast(asked_for), "slot")
-        .groupBy(*row)
-        .agg(
-            F.expr("collect_set(if(as_first, fragment, NULL)) AS firsts"),
-            F.expr("collect_set(if(as_last, fragment, NULL)) AS lasts"),
-        )
+    plainly = F.endswith(domain, host) & (
+        (F.contains(name, first) & last_follows_first(name))
+        | (F.startswith(joined_name, first) & last_follows_first(joined_name))
     )
-    return found.selectExpr(*row, "firsts", "explode(lasts) AS last_key").selectExpr(
-        *row, "explode(firsts) AS first_key", "last_key"
+    anything = F.lit("%")
+    login = F.concat(first, anything, last, anything)
+    with_wildcards = _like(domain, F.concat(anything, host)) & (
+        _like(name, F.concat(anything, login)) | _like(joined_name, login)
     )
+    return F.when(F.expr("contains(email, '%') OR contains(email, '_')"), with_wildcards).otherwise(plainly)
+
+
+def _like(text: Column, pattern: Column) -> Column:
+    """``LIKE`` without an escape character, and with atomic groups so that no pattern can backtrack for hours."""
+    literal = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0")
+    groups = F.replace(F.replace(literal, F.lit("_"), F.lit(".")), F.lit("%"), F.lit(")(?>.*?"))
+    return F.rlike(text, F.concat(F.lit(r"(?s)\A(?>"), groups, F.lit(r"\z)")))

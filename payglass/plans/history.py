@@ -31,7 +31,7 @@ def clean_pay_lines(spark: SparkSession, input_dir: str, output_dir: str | None
         return stored, stored.count()
 
     typed_only = judged.where(is_sound).drop("raw_month", "raw_amount", "credit_flag", "problems")
-    (_, n_sound), (_, n_quarantined), n_lines = concurrently(
+    (sound, n_sound), (quarantined, n_quarantined), n_lines = concurrently(
         spark,
         [
             lambda: written("sound_lines", typed_only, "portal", "pay_month"),
@@ -41,7 +41,8 @@ def clean_pay_lines(spark: SparkSession, input_dir: str, output_dir: str | None
     )
     if n_sound + n_quarantined != n_lines:
         raise RuntimeError(f"{n_sound} sound and {n_quarantined} quarantined lines were written of {n_lines}")
-    return judged.select("line_id", "pay_month", "is_credit", "amount", "problems")
+    verdict = ["line_id", "pay_month", "is_credit", "amount"]
+    return quarantined.select(*verdict, "problems").union(sound.select(*verdict, F.array()))
 
 
 def monthly_payroll_history(

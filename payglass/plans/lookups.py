@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from payglass.analytics import lookups
 from payglass.cluster import concurrently, materialize_with
 from payglass.functions.dates import REPORTING_DATE
-from payglass.operators.matching import lookup, match, portal_names, present, route
+from payglass.operators.joins import size_in_memory
+from payglass.operators.matching import lookup, match_keyed, portal_names, present, route, with_keys
 from payglass.operators.snapshots import without_nan
 from payglass.plans.agencies import merge_resolved_agencies
 from payglass.plans.refresh import refresh
@@ -39,8 +40,8 @@ def lookup_pay(
     """
     tables = Tables(spark, input_dir)
     portals, payroll = searchable_payroll(tables, store_dir)
-    accepted, _ = _screen(tables["lookup_requests"] if addresses is None else addresses, portals, output_dir)
-    return present(match(accepted, payroll, "portal"))
+    asked = tables["lookup_requests"] if addresses is None else addresses
+    return _Screened(asked, portals, output_dir).look_up(payroll)
 
 
 def refresh_and_lookup_pay(
@@ -60,15 +61,16 @@ def refresh_and_lookup_pay(
     store = open_store(tables, store_dir)
     portals = registered_portals(tables, sources)
     asked = tables["lookup_requests"] if addresses is None else addresses
-    (accepted, reached), agencies = concurrently(
+    screened, agencies = concurrently(
         spark,
         [
-            lambda: _screen(asked, portal_names(portals), output_dir),
+            lambda: _Screened(asked, portal_names(portals), output_dir),
             lambda: merge_resolved_agencies(tables, store.folder.path),
         ],
     )
-    refresh(tables, store, [source for source in sources if source.portal in reached], as_of, agencies, portals)
-    return present(match(accepted, store.rows(), "portal"))
+    reached = [source for source in sources if source.portal in screened.portals_reached]
+    refresh(tables, store, reached, as_of, agencies, portals)
+    return screened.look_up(store.rows())
 
 
 def export_matches_json(
@@ -125,22 +127,30 @@ def searchable_payroll(tables: Tables, store_dir: str | None) -> tuple[list[str]
     return sorted({*listed, *published}), store.rows()
 
 
-def _screen(addresses: DataFrame, portals: Sequence[str], output_dir: str | None) -> tuple[DataFrame, list[str]]:
-    """Report the addresses that cannot be looked up. Returns the others and the portals that they reach."""
-    routed = route(addresses.select("email").distinct(), portals).selectExpr(
-        "email",
-        "if(is_valid, portal, NULL) AS portal",
-        "CASE WHEN NOT is_valid THEN 'invalid' WHEN portal IS NULL THEN 'unrouted' END AS problem",
-    )
-    screened, found = materialize_with(
-        routed,
-        invalid=F.expr("count(if(problem = 'invalid', 1, NULL))"),
-        unrouted=F.expr("count(if(problem = 'unrouted', 1, NULL))"),
-        portals=F.collect_set("portal"),
-    )
-    if found["invalid"] or found["unrouted"]:
-        _log.warning("%d addresses are invalid and %d have no portal", found["invalid"], found["unrouted"])
-    if output_dir:
-        rejected = screened.where("problem IS NOT NULL").drop("portal")
-        Outputs(addresses.sparkSession, output_dir).table("rejected_addresses").overwrite(rejected)
-    return screened.where("problem IS NULL"), list(found["portals"])
+class _Screened:
+    """Distinct addresses, routed and ready for matching. Those that cannot be looked up are reported."""
+
+    def __init__(self, addresses: DataFrame, portals: Sequence[str], output_dir: str | None):
+        routed = route(addresses.select("email").distinct(), portals).selectExpr(
+            "email",
+            "if(is_valid, portal, NULL) AS portal",
+            "CASE WHEN NOT is_valid THEN 'invalid' WHEN portal IS NULL THEN 'unrouted' END AS problem",
+        )
+        keyed = with_keys(routed)
+        self._keyed, found = materialize_with(
+            keyed,
+            invalid=F.expr("count(if(problem = 'invalid', 1, NULL))"),
+            unrouted=F.expr("count(if(problem = 'unrouted', 1, NULL))"),
+            portals=F.collect_set("portal"),
+            n_bytes=size_in_memory(keyed),
+        )
+        self.portals_reached, self._n_bytes = set(found["portals"]), found["n_bytes"]
+        if found["invalid"] or found["unrouted"]:
+            _log.warning("%d addresses are invalid and %d have no portal", found["invalid"], found["unrouted"])
+        if output_dir:
+            rejected = self._keyed.where("problem IS NOT NULL").select("email", "problem")
+            Outputs(addresses.sparkSession, output_dir).table("rejected_addresses").overwrite(rejected)
+
+    def look_up(self, payroll: DataFrame) -> DataFrame:
+        """The rows of ``payroll`` behind the addresses."""
+        return present(match_keyed(self._keyed.where("problem IS NULL"), self._n_bytes, payroll, "portal"))

@@ -12,7 +12,7 @@ from payglass.plans.lookups import searchable_payroll
 from payglass.sources import invites
 from payglass.sources.tables import Tables
 from payglass.storage.table import DEFAULT_BUCKETS, Outputs
-from payglass.streaming.runner import CATCH_UP, Pace, on_all_cores, run_stream
+from payglass.streaming.runner import CATCH_UP, Pace, run_stream, stream_to_parse
 
 
 def stream_meeting_calendar(
@@ -39,13 +39,13 @@ def stream_meeting_calendar(
         calendar.merge(priced, _seats_of_winners, batch_no)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        revisions = materialize(meetings.revisions(invites.parse(on_all_cores(batch, "invite_id"))))
+        revisions = materialize(meetings.revisions(invites.parse(batch)))
         concurrently(
             spark,
             [lambda: update_seats(revisions, batch_no), lambda: quarantine.append(meetings.unusable(revisions), batch_no)],
         )
 
-    run_stream(tables.stream("invites", pace.files_per_batch), apply, outputs, pace)
+    run_stream(stream_to_parse(tables, "invites", pace), apply, outputs, pace)
     live = calendar.read().where("NOT is_cancelled")
     return live.select("uid", "email", "invite_id", "start_ts", "end_ts", "n_matches", "mean_pay")
 

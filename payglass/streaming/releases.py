@@ -17,7 +17,7 @@ from payglass.sources.layouts import REGISTER
 from payglass.sources.source import Source, layouts_of, load_all
 from payglass.sources.tables import Tables
 from payglass.storage.table import Outputs, Partition
-from payglass.streaming.runner import CATCH_UP, Pace, on_all_cores, run_stream
+from payglass.streaming.runner import CATCH_UP, Pace, run_stream, stream_to_parse
 
 _RELEASE = ["portal", "release_id"]
 
@@ -31,7 +31,7 @@ def stream_release_changes(
     """
     outputs = Outputs(spark, output_dir)
     releases, requests = outputs.table("releases"), outputs.table("refresh_requests")
-    pages = Tables(spark, input_dir).stream("portal_pages", pace.files_per_batch)
+    pages = stream_to_parse(Tables(spark, input_dir), "portal_pages", pace)
     shown = listings.shown_releases(listings.successful_listings(pages, *LISTING_READERS), LISTING_READERS)
     sightings = (
         shown.where("release_id IS NOT NULL")
@@ -61,7 +61,7 @@ def stream_release_loads(
     """Keep every release's rows in the table ``payroll`` while its files land. Returns each release's figures."""
     tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
     loader = _ReleaseLoader(tables, outputs, sources)
-    run_stream(tables.stream("release_files", pace.files_per_batch), loader.take, outputs, pace)
+    run_stream(stream_to_parse(tables, "release_files", pace), loader.take, outputs, pace)
     return loader.figures()
 
 
@@ -82,7 +82,7 @@ class _ReleaseLoader:
             return
         current = self._current_versions(batch)
         new_ids = broadcast_if_small(current.where("NOT is_stored").select("file_id"))
-        new_files = on_all_cores(batch, "file_id").join(new_ids, "file_id", "left_semi")
+        new_files = batch.join(new_ids, "file_id", "left_semi")
         self._records.append(read_records(new_files, layouts_of(self._sources), other_portals=True), batch_no)
 
         touched = self._touched_releases(current)

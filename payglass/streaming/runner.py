@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from payglass.sources.tables import Tables
 from payglass.storage.table import Outputs
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -28,6 +29,14 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def stream_to_parse(tables: Tables, name: str, pace: Pace) -> DataFrame:
+    """A stream of rows that are costly to parse, dealt out if its batches have too few files to use all cores."""
+    stream = tables.stream(name, pace.files_per_batch)
+    cores = tables.spark.sparkContext.defaultParallelism
+    is_trickle = pace.every or len(tables[name].inputFiles()[: pace.files_per_batch]) < cores
+    return stream.repartition(cores, stream.columns[0]) if is_trickle else stream
+
+
 def run_stream(stream: DataFrame, handle: BatchHandler, outputs: Outputs, pace: Pace, mode: str = "append") -> None:
     """Feed each batch and its number to ``handle``, resuming from the checkpoint in the output folder."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
@@ -37,9 +46,3 @@ def run_stream(stream: DataFrame, handle: BatchHandler, outputs: Outputs, pace:
     if not outputs.has_tables():
         # Nothing has landed yet. An empty batch before the first gives readers empty tables.
         handle(outputs.spark.createDataFrame([], stream.schema), -1)
-
-
-def on_all_cores(batch: DataFrame, key: str) -> DataFrame:
-    """Deal out a batch that is costly to parse and came in too few files to use every core."""
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.repartition(cores, key) if batch.rdd.getNumPartitions() < cores else batch
