@@ -35,7 +35,9 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
     excess = amount(F.col("amount")) * F.expr("CAST(n_copies - 1 AS decimal(19, 0))")
     return groups.where("n_copies > 1").select(
-        "first_line_id", "portal", "n_copies", "first_landed_at", "last_landed_at", excess.cast(TOTAL).alias("excess_amount")
+        "first_line_id", "portal", "n_copies", "first_landed_at", "last_landed_at", excess.cast(TOTAL).alias(
+            "excess_amount"
+        )
     )
 
 

@@ -24,7 +24,9 @@ def turnover(lines: DataFrame) -> DataFrame:
     posts = materialize(dated.groupBy(*EMPLOYEE, "agency").agg(F.expr("collect_set(pay_month) AS here")))
     months = posts.selectExpr(*EMPLOYEE, "explode(here) AS pay_month")
     employees = months.groupBy(*EMPLOYEE).agg(F.expr("collect_set(pay_month) AS anywhere"))
-    spans = months.groupBy("portal").agg(F.expr("min(pay_month) AS first_month"), F.expr("max(pay_month) AS last_month"))
+    spans = months.groupBy("portal").agg(
+        F.expr("min(pay_month) AS first_month"), F.expr("max(pay_month) AS last_month")
+    )
 
     present = posts.join(employees.hint("merge"), EMPLOYEE).withColumn("pay_month", F.explode("here"))
     counts = present.groupBy(*AGENCY_KEY, "pay_month").agg(
@@ -54,8 +56,8 @@ def identity_chains(lines: DataFrame) -> DataFrame:
     identities = materialize(lines.select(*_IDENTITY).dropna().distinct()).withColumn(
         "node", F.expr("to_json(array(portal, staff_no))")
     )
-    components = connected_components(identities.selectExpr("node AS src", "to_json(array(portal, agency, staff_name)) AS dst"))
-    linked = balanced_join(identities, components, ["node"])
+    edges = identities.selectExpr("node AS src", "to_json(array(portal, agency, staff_name)) AS dst")
+    linked = balanced_join(identities, connected_components(edges), ["node"])
     chains = linked.groupBy("component").agg(F.expr("min(staff_no) AS chain_id"), F.expr("count(*) AS chain_size"))
     return balanced_join(linked, chains, ["component"]).select(*_IDENTITY, "chain_id", "chain_size")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import materialize, materialize_with, spread
+from payglass.cluster import materialize, materialize_with
 from payglass.functions.addresses import login_first, login_last
 from payglass.functions.dates import SECONDS_PER_HOUR, utc_hour
 from payglass.functions.text import fold, words
@@ -32,11 +32,15 @@ def answers(requests: DataFrame, portals: Sequence[str], payroll: DataFrame) ->
     return answered.selectExpr(*requests.columns, outcome, "portal", "n_matches", "min_pay", "max_pay")
 
 
-def answers_as_of(requests: DataFrame, portals: Sequence[str], snapshots: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
+def answers_as_of(
+    requests: DataFrame, portals: Sequence[str], snapshots: DataFrame, snapshot_rows: DataFrame
+) -> DataFrame:
     """Answer each request from the snapshot that its portal had in force at the time."""
     routed = route(requests.select("request_id", "email", "requested_at").distinct(), portals)
     periods = periods_in_force(snapshots).withColumnRenamed("portal", "publisher")
-    in_force = F.expr("portal = publisher AND is_valid AND requested_at >= valid_from AND nvl(requested_at < valid_until, true)")
+    in_force = F.expr(
+        "portal = publisher AND is_valid AND requested_at >= valid_from AND nvl(requested_at < valid_until, true)"
+    )
     placed = materialize(routed.join(periods, in_force, "left").select("request_id", "email", "snapshot_id"))
     answered = with_matched_pay(placed, match(placed, snapshot_rows, "snapshot_id"), ["email", "snapshot_id"])
     return answered.select(*placed.columns, "n_matches", "min_pay", "max_pay")
@@ -77,7 +81,7 @@ def suggestions(requests: DataFrame, portals: Sequence[str], payroll: DataFrame,
         "email", "portal", fold(login_first(email)).alias("first_word"), fold(login_last(email)).alias("login_last")
     )
 
-    names = spread(payroll.select("portal", "staff_name"), "staff_name").distinct()
+    names = payroll.select("portal", "staff_name").distinct()
     split = names.where(F.col("staff_name").rlike(r"(?U)\S\s+\S")).withColumn("words", words(F.col("staff_name")))
     ends = split.withColumns({"first_word": fold(F.get("words", 0)), "last_word": fold(F.element_at("words", -1))})
     # Names with the same ends tie on distance, so only the first k of them can ever be suggested.
@@ -106,8 +110,9 @@ def frequent_addresses(requests: DataFrame, one_in: int) -> DataFrame:
 def hourly_traffic(distinct_requests: DataFrame, portals: Sequence[str]) -> DataFrame:
     """Requests, distinct addresses and requests delivered over an hour late, by portal and UTC hour."""
     routed = route(distinct_requests, portals).fillna({"portal": "unrouted"})
+    delay = "(unix_micros(received_at) - unix_micros(requested_at)) / 1e6"
     return routed.groupBy("portal", utc_hour(F.col("requested_at")).alias("hour_start")).agg(
         F.expr("count(*) AS n_requests"),
         F.expr("count(DISTINCT lower(email)) AS n_addresses"),
-        F.expr(f"count_if(unix_micros(received_at) - unix_micros(requested_at) > {SECONDS_PER_HOUR * 10**6}) AS n_late"),
+        F.expr(f"count_if({delay} > {SECONDS_PER_HOUR}) AS n_late"),
     )

@@ -67,8 +67,12 @@ def busy_time(meetings: DataFrame) -> DataFrame:
     occupied time is the sum of the instants at which that falls to 0 less those at which it leaves 0.
     """
     seats = _timed(meetings).selectExpr("explode(participants) AS email", "start_ts", "end_ts")
-    edges = seats.selectExpr("email", "stack(2, unix_seconds(start_ts), 1, unix_seconds(end_ts), -1) AS (instant, step)")
-    instants = edges.groupBy("email", "instant").agg(F.expr("sum(step) AS step"), F.expr("count_if(step > 0) AS n_starts"))
+    edges = seats.selectExpr(
+        "email", "stack(2, unix_seconds(start_ts), 1, unix_seconds(end_ts), -1) AS (instant, step)"
+    )
+    instants = edges.groupBy("email", "instant").agg(
+        F.expr("sum(step) AS step"), F.expr("count_if(step > 0) AS n_starts")
+    )
     swept = with_running_total(instants, ["email"], ["instant"], "step")
     return swept.groupBy("email").agg(
         F.expr("sum(n_starts) AS n_meetings"),
@@ -86,7 +90,8 @@ def circles(meetings: DataFrame) -> DataFrame:
     sizes = placed.groupBy("component").agg(
         F.expr("min(node) AS circle_id"), F.expr("count(*) AS circle_size"), F.expr("sum(n_organized) AS n_meetings")
     )
-    return balanced_join(placed, sizes, ["component"]).selectExpr("node AS email", "circle_id", "circle_size", "n_meetings")
+    sized = balanced_join(placed, sizes, ["component"])
+    return sized.selectExpr("node AS email", "circle_id", "circle_size", "n_meetings")
 
 
 def influence(meetings: DataFrame, iterations: int = 20) -> DataFrame:
@@ -94,7 +99,8 @@ def influence(meetings: DataFrame, iterations: int = 20) -> DataFrame:
     attendance = _attendance(meetings)
     ends = attendance.selectExpr("stack(2, src, false, dst, src != dst) AS (node, is_followed)")
     people = ends.groupBy("node").agg(F.expr("count_if(is_followed) AS n_followers"))
-    return page_rank(people, attendance.where("src != dst"), iterations).selectExpr("node AS email", "score", "n_followers")
+    ranked = page_rank(people, attendance.where("src != dst"), iterations)
+    return ranked.selectExpr("node AS email", "score", "n_followers")
 
 
 def _timed(meetings: DataFrame) -> DataFrame:

@@ -41,7 +41,10 @@ def staff_sketches(lines: DataFrame) -> DataFrame:
     return (
         typed(lines, "pay_month", "pay_label", "staff_no")
         .groupBy("pay_label", "pay_month")
-        .agg(F.expr("count(*) AS n_lines"), F.expr(f"hll_sketch_agg(xxhash64(portal, staff_no), {_SKETCH_BITS}) AS staff"))
+        .agg(
+            F.expr("count(*) AS n_lines"),
+            F.expr(f"hll_sketch_agg(xxhash64(portal, staff_no), {_SKETCH_BITS}) AS staff"),
+        )
     )
 
 

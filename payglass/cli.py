@@ -11,7 +11,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from payglass.cluster import build_session
 from payglass.plans import (
@@ -72,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     job, save_to = jobs()[options.pop("job")], options.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    spark = build_session(f"payglass {job.__name__}")
+    spark = SparkSession.getActiveSession() or build_session(f"payglass {job.__name__}")
     for parameter in _parameters(job):
         if parameter.name == "as_of":
             options.setdefault("as_of", datetime.now(timezone.utc))

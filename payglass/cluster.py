@@ -11,12 +11,15 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from payglass.storage.folder import Folder
+
 T = TypeVar("T")
 
 # Defaults of the limits that a session can change with ``spark.payglass.<name>``.
@@ -26,12 +29,16 @@ LIMITS = {
     "controlRows": 100_000,
 }
 
+# The usual size of a Parquet row group, which is the least that a task can read.
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 def build_session(app_name: str = "payglass", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. The master and resources come from ``spark-submit`` unless ``settings`` name them."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
@@ -58,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """The name of a new folder inside the shared one."""
-    return f"{shared_folder(spark)}/payglass-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/payglass-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -83,9 +90,17 @@ def stage(df: DataFrame, *partition_by: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out by ``keys`` before costly parsing, but only if they lie in too few files to use all cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if 0 < len(df.inputFiles()) < cores else df
+    """Deal rows out before costly parsing, evenly or by a unique key, if their scan would leave cores idle."""
+    spark = df.sparkSession
+    is_small = leaves_cores_idle(spark, df.inputFiles())
+    return df.repartition(spark.sparkContext.defaultParallelism, *keys) if is_small else df
+
+
+def leaves_cores_idle(spark: SparkSession, files: Sequence[str]) -> bool:
+    """Whether there are fewer files than cores, and they are too small for Spark to split among them."""
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (Folder(spark, unquote(file)).size() for file in files)
+    return 0 < len(files) < cores and sum(sizes) < cores * _SPLIT_BYTES
 
 
 def collect_bounded(df: DataFrame, what: str) -> list[Row]:

@@ -27,18 +27,21 @@ def forecast_wage_bills(lines: DataFrame, cut_off: date = CUT_OFF, horizon: int
     """
     dated = typed(lines, "pay_month", "agency")
     bills = materialize(dated.groupBy(*AGENCY_KEY, "pay_month").agg(total("credit").alias("actual_pay")))
-    aged = bills.selectExpr("*", "double(actual_pay) AS bill", f"int(months_between(DATE '{cut_off}', pay_month)) AS age")
+    aged = bills.selectExpr(
+        "*", "double(actual_pay) AS bill", f"int(months_between(DATE '{cut_off}', pay_month)) AS age"
+    )
     history = aged.where("age >= 0")
     season = F.element_at(F.lit(_seasonal_factors(history)), F.month("pay_month"))
 
     weighted = history.withColumns({"adjusted": F.col("bill") / season, "weight": F.expr("pow(3, -age)")})
     levels = weighted.groupBy(*AGENCY_KEY).agg(
-        F.expr("greatest(sum(adjusted * weight) / sum(weight), 0) AS level"), F.expr("min(age) AS age")
+        F.expr("greatest(try_divide(sum(adjusted * weight), sum(weight)), 0) AS level"), F.expr("min(age) AS age")
     )
     months = f"transform(sequence(1, {int(horizon)}), ahead -> add_months(DATE '{cut_off}', ahead))"
     ahead = levels.where("age = 0").withColumn("pay_month", F.expr(f"explode({months})"))
     forecasts = ahead.select(*AGENCY_KEY, "pay_month", (F.col("level") * season).alias("forecast_pay"))
-    return forecasts.join(bills, [*AGENCY_KEY, "pay_month"], "left").withColumn("actual_pay", F.zeroifnull("actual_pay"))
+    compared = forecasts.join(bills, [*AGENCY_KEY, "pay_month"], "left")
+    return compared.withColumn("actual_pay", F.zeroifnull("actual_pay"))
 
 
 def _seasonal_factors(history: DataFrame) -> list[float]:

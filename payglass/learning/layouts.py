@@ -16,7 +16,7 @@ from payglass.cluster import materialize, stage
 from payglass.functions.arrays import look_up
 from payglass.functions.text import fold, substrings
 from payglass.operators.joins import balanced_join
-from payglass.sources.layouts import PAY, REGISTER, Layout
+from payglass.sources.layouts import Layout
 
 # The layout fields that play each role.
 ROLE_FIELDS = {
@@ -30,6 +30,7 @@ ROLE_FIELDS = {
 # The files of a release that have the same header row form one table.
 _TABLE = ["portal", "release_id", "part", "header_id"]
 _COLUMN = [*_TABLE, "cell_no", "header"]
+_IN_TABLE = f"PARTITION BY {', '.join(_TABLE)}"
 
 # Added to every count, so that one unseen trait cannot rule a role out.
 _SMOOTHING = 0.05
@@ -41,25 +42,28 @@ def infer_layouts(records: DataFrame, layouts: Mapping[str, Layout]) -> DataFram
     ``agrees`` is false where a layout may be out of date, and null for portals that have none.
     """
     columns = materialize(_with_traits(_column_statistics(records)).withColumn("known_role", _known_role(layouts)))
-    scored = _with_log_odds(columns, list(layouts))
+    # A column plays one role, so its odds for a role stand against "none" and all other roles together.
+    share = f"exp(log_odds) / (1 + sum(exp(log_odds)) OVER (PARTITION BY {', '.join(_COLUMN)}))"
+    scored = _with_log_odds(columns, list(layouts)).withColumn("confidence", F.expr(share))
     best = scored.groupBy(*_TABLE, "role").agg(
-        F.expr("max(struct(log_odds, -cell_no, cell_no, header)) AS best"),
+        F.expr("max(struct(confidence > 0.5, log_odds, -cell_no, cell_no, header, confidence)) AS best"),
         F.expr("min(cell_no) FILTER (WHERE known_role = role) AS configured_cell_no"),
     )
     chosen = best.selectExpr(
         *_TABLE,
         "role",
-        "if(best.log_odds > 0, best.cell_no, NULL) AS cell_no",
-        "if(best.log_odds > 0, best.header, NULL) AS header",
-        "1 / (1 + exp(-best.log_odds)) AS confidence",
+        "if(best.confidence > 0.5, best.cell_no, NULL) AS cell_no",
+        "if(best.confidence > 0.5, best.header, NULL) AS header",
+        "best.confidence",
         "configured_cell_no",
     )
-    return chosen.withColumn("agrees", F.when(F.col("portal").isin(list(layouts)), F.expr("cell_no <=> configured_cell_no")))
+    has_layout = F.col("portal").isin(list(layouts))
+    return chosen.withColumn("agrees", F.when(has_layout, F.expr("cell_no <=> configured_cell_no")))
 
 
 def _column_statistics(records: DataFrame) -> DataFrame:
-    """Cells are counted by value first, so the patterns run once for each distinct value."""
-    records = stage(records.where("problem IS NULL").select("portal", "release_id", "file_id", "part", "row_no", "cells"))
+    """Describe the columns that are mostly filled. The patterns run only once for each distinct value."""
+    records = stage(records.where("problem IS NULL").drop("problem", "member_name", "is_number"))
     headers = records.where("row_no = 0").selectExpr("file_id", "part", "xxhash64(lower(to_json(cells))) AS header_id")
     cells = balanced_join(records, headers, ["file_id", "part"]).selectExpr(
         *_TABLE, "row_no = 0 AS is_header", "posexplode(cells) AS (cell_no, cell)"
@@ -81,19 +85,27 @@ def _column_statistics(records: DataFrame) -> DataFrame:
         F.expr("max(cell) FILTER (WHERE is_header) AS header"),
         F.expr("sum(n) AS n_filled"),
         F.expr("count_if(n > 0) AS n_values"),
-        *(F.expr(f"round(zeroifnull(try_divide(sum(n * {value}), sum(n))), 6) AS {name}") for name, value in means.items()),
+        *(
+            F.expr(f"round(zeroifnull(try_divide(sum(n * {value}), sum(n))), 6) AS {name}")
+            for name, value in means.items()
+        ),
     )
-    return statistics.where("n_filled > 0")
+    fullest = F.expr(f"max(n_filled) OVER ({_IN_TABLE})")
+    return statistics.withColumn("fullest", fullest).where("n_filled > fullest / 2")
 
 
 def _with_traits(statistics: DataFrame) -> DataFrame:
     """Traits are relative to the column's kind and table, as absolute sizes differ widely between portals."""
     kind = """CASE
-        WHEN money_share > 0.5 THEN 'money' WHEN letter_share < 0.5 THEN 'code' WHEN length < 2 THEN 'letter' ELSE 'text'
+        WHEN money_share > 0.5 THEN 'money'
+        WHEN letter_share < 0.5 THEN 'code'
+        WHEN length < 2 THEN 'letter'
+        ELSE 'text'
     END"""
-    peers = f"PARTITION BY {', '.join(_TABLE)}, kind"
+    peers = f"{_IN_TABLE}, kind"
     traits = {
         "kind": "''",
+        "beside a flag": f"bool_or(kind = 'letter' AND n_values > 1) OVER ({_IN_TABLE})",
         "length": "floor(log2(length))",
         "spaces": "least(round(n_spaces), 3)",
         "variety": "ceil(3 * ln(n_values) / ln(n_filled + 1))",
@@ -112,8 +124,7 @@ def _known_role(layouts: Mapping[str, Layout]) -> Column:
     places = {
         f"{portal}|{part_name}|{place}".lower(): role_of[field]
         for portal, layout in layouts.items()
-        for part_name, part in {PAY: layout.pay, REGISTER: layout.register}.items()
-        if part
+        for part_name, part in layout.parts.items()
         for field, place in part.fields.items()
         if field in role_of
     }
@@ -148,4 +159,4 @@ def _with_log_odds(columns: DataFrame, known_portals: list[str]) -> DataFrame:
         ln((n_for + {_SMOOTHING}D) / (n_against + {_SMOOTHING}D / prior_odds) / prior_odds)) AS weight"""
     weights = elsewhere.join(priors, ["portal", "role"]).selectExpr("portal", "role", "trait", weight)
     weighed = pairs.join(weights, ["portal", "role", "trait"])
-    return weighed.groupBy(*_COLUMN, "known_role", "role").agg(F.expr("round(sum(weight), 6) AS log_odds"))
+    return weighed.groupBy(*_COLUMN, "known_role", "role").agg(F.expr("least(round(sum(weight), 6), 500) AS log_odds"))

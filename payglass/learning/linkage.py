@@ -38,7 +38,8 @@ def link_people(rows: DataFrame) -> DataFrame:
     keyed = materialize(spread(rows, "row_id").withColumns(keys))
     # Rows that nothing links still are one person if they are copies.
     on_its_own = "if(name != '', xxhash64(name, post, monthly_pay), xxhash64(row_id))"
-    placed = materialize(_with_hubs(keyed).selectExpr(*rows.columns, "hubs", f"nvl(get(hubs, 0), {on_its_own}) AS node"))
+    node = f"nvl(get(hubs, 0), {on_its_own}) AS node"
+    placed = materialize(_with_hubs(keyed).selectExpr(*rows.columns, "hubs", node))
 
     components = connected_components(placed.selectExpr("node AS src", "explode(hubs) AS dst").where("src != dst"))
     linked = balanced_join(placed.drop("hubs"), components, ["node"], "left")

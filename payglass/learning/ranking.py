@@ -65,5 +65,6 @@ def _fit(candidates: DataFrame, requests: DataFrame) -> list[float]:
     )
     if not seen["has_both_labels"]:
         return list(_FEATURES.values())
-    regression = LogisticRegression(regParam=0.02, maxIter=25, tol=1e-3)
-    return regression.fit(examples.withColumn("features", array_to_vector(F.col("features")))).coefficients.toArray().tolist()
+    vectors = examples.withColumn("features", array_to_vector(F.col("features")))
+    model = LogisticRegression(regParam=0.02, maxIter=25, tol=1e-3).fit(vectors)
+    return model.coefficients.toArray().tolist()

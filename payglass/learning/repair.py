@@ -45,7 +45,9 @@ def predict_credit(lines: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> Dat
     )
     model = cells.withColumn("p_credit", F.lit(overall["rate"]))
     for level in ("family", "label"):
-        totals = cells.groupBy(level).agg(F.expr("sum(n_credits) AS level_credits"), F.expr("sum(n_lines) AS level_lines"))
+        totals = cells.groupBy(level).agg(
+            F.expr("sum(n_credits) AS level_credits"), F.expr("sum(n_lines) AS level_lines")
+        )
         model = _shrunk(model.join(totals, level), "level_credits", "level_lines")
     model = _shrunk(model, "n_credits", "n_lines")
 
@@ -78,7 +80,8 @@ def impute_amounts(lines: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> Dat
         n_bytes=size_in_memory(collected),
     )
 
-    levels, level_bytes = measure(histories.groupBy(*EMPLOYEE).agg(F.expr("max(usual) FILTER (WHERE usual > 0) AS level")))
+    level = F.expr("max(usual) FILTER (WHERE usual > 0) AS level")
+    levels, level_bytes = measure(histories.groupBy(*EMPLOYEE).agg(level))
     labels = (
         balanced_join(histories.drop("history"), levels, EMPLOYEE, "left", level_bytes)
         .groupBy("label")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import spread
 from payglass.functions.text import without_accents
 from payglass.operators.versions import latest
 from payglass.sources import searches
@@ -21,7 +20,7 @@ def searched_domains(search_pages: DataFrame, country_suffix: str = COUNTRY_SUFF
     is taken wherever it lies.
     """
     search_key = [*AGENCY_KEY, "engine_no"]
-    hits = searches.hits(latest(spread(search_pages, *AGENCY_KEY), search_key, ["fetched_at", "search_id"]))
+    hits = searches.hits(latest(search_pages, search_key, ["fetched_at", "search_id"]))
     is_usable = F.when(F.col("engine_no") == searches.JSON_ENGINE, F.expr("hit_rank = 1 AND host IS NOT NULL"))
     usable = hits.where(is_usable.otherwise(F.col("host").endswith(country_suffix)))
     return usable.groupBy(*AGENCY_KEY).agg(F.expr("min_by(host, struct(engine_no, hit_rank)) AS agency_domain"))
@@ -45,6 +44,15 @@ def unresolved(rows: DataFrame, agencies: DataFrame) -> DataFrame:
     return lacking.join(known, ["portal", "spelling"], "left").drop("spelling")
 
 
+def coverage(rows: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Each release's distinct agencies with their rows, and their domain or else the text to search for it."""
+    seen = rows.where("agency IS NOT NULL").groupBy(*AGENCY_KEY, "release_id").agg(F.expr("count(*) AS n_rows"))
+    to_search = F.when(F.isnull("agency_domain"), search_text(F.col("agency"), F.col("portal")))
+    return seen.join(agencies, AGENCY_KEY, "left").select(
+        "portal", "release_id", "agency", "n_rows", "agency_domain", to_search.alias("search_text")
+    )
+
+
 def search_text(agency: Column, portal: Column) -> Column:
     """The query for a web search: abbreviations spaced out, quotes dropped and the portal appended."""
     spaced = F.translate(F.replace(agency, F.lit("."), F.lit(". ")), '"', " ")

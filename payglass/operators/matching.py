@@ -6,10 +6,12 @@ fits ``%first%last%`` or, without its spaces, ``first%last%``. Matches are candi
 
 Testing each address against each row would be quadratic, and neither portal, host nor whole words make a
 usable join key. But in any match, every literal stretch of ``first`` and of ``last`` occurs in the name
-without spaces. So each address is keyed by one short fragment of either piece, each name by the pairs of
-asked-for fragments that it contains, and the patterns are tested only where the keys meet. No match is
-lost, a very common first name or surname does not make a key common, and rows that no address asks for
-never reach a shuffle.
+without spaces, and the host's literal ending ends the domain. So an address is keyed by one short fragment
+of either piece and one ending of its host. A row is keyed by each combination of such fragments and
+endings that it has and that some address asks for, and the full test runs only where the keys meet.
+
+No match is lost, a very common first name, surname or host does not make a key common, and rows that no
+address asks for never reach a shuffle.
 """
 
 from __future__ import annotations
@@ -19,19 +21,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import collect_bounded, spread
+from payglass.cluster import collect_bounded, materialize, spread
 from payglass.functions import addresses as address
-from payglass.functions.text import substrings, words
+from payglass.functions.text import words
 from payglass.operators.joins import balanced_join, fits_broadcast, measure
 from payglass.operators.payroll import MANDATORY_COLUMNS
 
 # A fragment has the first of these lengths that its piece allows, or else is empty and fits every name.
 _FRAGMENT_LENGTHS = (6, 3)
 
-# The asked-for fragments are broadcast as a filter. If the addresses are too many for that, the fragments
-# are first hashed into this many slots, which bounds it.
+# A host's ending is cut to a multiple of this length, so that a domain has only a few endings to offer.
+_ENDING_STEP = 4
+
+# The asked-for keys are broadcast as a filter. If the addresses are too many for that, the keys are first
+# hashed into this many slots, which bounds it.
 _FILTER_SLOTS = 2**22
 
+_KEYS = ("first_key", "last_key", "host_key")
+_FULL_DOMAIN = "lower(acronym || '.' || agency_domain)"
+
 
 def portal_names(portals: DataFrame) -> list[str]:
     """The registered root domains."""
@@ -62,27 +70,22 @@ def match(addresses: DataFrame, payroll: DataFrame, scope: str) -> DataFrame:
 
 
 def with_keys(addresses: DataFrame) -> DataFrame:
-    """Add ``first_key`` and ``last_key``, the fragments by which a valid address is joined."""
+    """Add the three keys by which a valid address is joined."""
     email = F.lower("email")
-    pieces = {"first_key": address.login_first(email), "last_key": address.login_last(email)}
-    return addresses.withColumns({key: _fragment(piece) for key, piece in pieces.items()})
+    literal_end = F.regexp_extract(email, r"[@%_]([^@%_]*+)\z", 1)
+    ending = F.right(literal_end, F.length(literal_end) - F.length(literal_end) % _ENDING_STEP)
+    keys = (_fragment(address.login_first(email)), _fragment(address.login_last(email)), ending)
+    return addresses.withColumns(dict(zip(_KEYS, keys)))
 
 
 def match_keyed(keyed: DataFrame, n_bytes: int, payroll: DataFrame, scope: str) -> DataFrame:
     """``match`` for addresses that have been through ``with_keys`` and ``measure``."""
-    n_slots = None if fits_broadcast(keyed, n_bytes) else _FILTER_SLOTS
-    slots = {key: _slot(scope, key, n_slots) for key in ("first_key", "last_key")}
-    asked_for = F.broadcast(keyed.select(F.explode(F.array(*slots.values())).alias("slot")).distinct())
-
-    def with_asked_fragments(rows: DataFrame, key: str) -> DataFrame:
-        return _with_fragments(rows, key).join(asked_for, slots[key] == F.col("slot"), "left_semi")
-
-    row = [scope, *MANDATORY_COLUMNS]
-    names = spread(payroll.select(*row), *row).withColumn("text", F.expr("replace(lower(staff_name), ' ')"))
-    lasts = with_asked_fragments(names, "last_key").selectExpr(*row, "last_key", "left(text, start - 1) AS text")
-    pairs = with_asked_fragments(lasts, "first_key").select(*row, *slots)
-    candidates = balanced_join(pairs, keyed.select(scope, *slots, "email"), [scope, *slots], lookup_bytes=n_bytes)
-    return candidates.where(_fits()).select("email", *row).distinct()
+    if fits_broadcast(keyed, n_bytes):
+        rows = _under_asked_keys(payroll, keyed, scope, n_slots=None)
+    else:
+        rows = materialize(_under_asked_keys(payroll, keyed, scope, _FILTER_SLOTS).distinct())
+    candidates = balanced_join(rows, keyed.select("email", scope, *_KEYS), [scope, *_KEYS], lookup_bytes=n_bytes)
+    return candidates.where(_fits()).select("email", scope, *MANDATORY_COLUMNS).distinct()
 
 
 def present(matches: DataFrame) -> DataFrame:
@@ -113,10 +116,23 @@ def _fragment(piece: Column) -> Column:
     return F.coalesce(*(F.regexp_substr(piece, F.lit(f"[^%_ ]{{{n}}}")) for n in _FRAGMENT_LENGTHS), F.lit(""))
 
 
-def _slot(scope: str, key: str, n_slots: int | None) -> Column:
-    """Where a fragment lies in the filter. A collision only adds candidates."""
-    hashed = f"xxhash64({int(key == 'first_key')}, {scope}, {key})"
-    return F.expr(f"pmod({hashed}, {n_slots})" if n_slots else hashed)
+def _under_asked_keys(payroll: DataFrame, keyed: DataFrame, scope: str, n_slots: int | None) -> DataFrame:
+    """Each payroll row under its combinations of asked-for keys. A hash collision only adds candidates."""
+    hashes = {key: f"xxhash64({kind}, {scope}, {key})" for kind, key in enumerate(_KEYS)}
+    slots = {key: F.expr(f"pmod({hashed}, {n_slots})" if n_slots else hashed) for key, hashed in hashes.items()}
+    asked_for = F.broadcast(keyed.select(F.explode(F.array(*slots.values())).alias("slot")).distinct())
+
+    def asked(rows: DataFrame, key: str) -> DataFrame:
+        return rows.join(asked_for, slots[key] == F.col("slot"), "left_semi")
+
+    row = [scope, *MANDATORY_COLUMNS]
+    names = spread(payroll.select(*row)).withColumn("text", F.expr("replace(lower(nvl(staff_name, '')), ' ')"))
+    lasts = asked(_with_fragments(names, "last_key"), "last_key")
+    before_last = lasts.selectExpr(*row, "last_key", "left(text, start - 1) AS text")
+    firsts = asked(_with_fragments(before_last, "first_key"), "first_key")
+    domains = firsts.selectExpr(*row, "first_key", "last_key", f"nvl({_FULL_DOMAIN}, '') AS text")
+    sized = domains.selectExpr("*", f"explode(sequence(0, length(text), {_ENDING_STEP})) AS size")
+    return asked(sized.selectExpr("*", "right(text, size) AS host_key"), "host_key").select(*row, *_KEYS)
 
 
 def _with_fragments(rows: DataFrame, name: str) -> DataFrame:
@@ -131,7 +147,7 @@ def _fits() -> Column:
     """The full test. Addresses without wildcards, which are nearly all, need no regular expression."""
     email, name = F.lower("email"), F.lower("staff_name")
     first, last, host = address.login_first(email), address.login_last(email), F.substring_index(email, "@", -1)
-    joined_name, domain = F.replace(name, F.lit(" ")), F.expr("lower(acronym || '.' || agency_domain)")
+    joined_name, domain = F.replace(name, F.lit(" ")), F.expr(_FULL_DOMAIN)
 
     def last_follows_first(text: Column) -> Column:
         return F.contains(F.substr(text, F.position(first, text) + F.length(first)), last)

@@ -37,7 +37,10 @@ def participants(parsed: DataFrame, portals: Sequence[str]) -> DataFrame:
         "participants",
     )
     seats = roles.withColumn("email", F.explode("participants")).selectExpr(
-        "invite_id", "email", "email = organizer AS is_organizer", "email != organizer OR organizer_attends AS is_attendee"
+        "invite_id",
+        "email",
+        "email = organizer AS is_organizer",
+        "email != organizer OR organizer_attends AS is_attendee",
     )
     return seats.withColumn("portal", portal_of(host_of(F.col("email")), portals))
 

@@ -18,7 +18,8 @@ _PUBLICATION_ORDER = ["published_at", "snapshot_id"]
 
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each portal's last published snapshot, with its ``fingerprint``."""
-    return latest(snapshots, ["portal"], _PUBLICATION_ORDER).withColumn("fingerprint", fingerprint(F.col("release_ids")))
+    current = latest(snapshots, ["portal"], _PUBLICATION_ORDER)
+    return current.withColumn("fingerprint", fingerprint(F.col("release_ids")))
 
 
 def recent_snapshots(snapshots: DataFrame, count: int) -> DataFrame:
@@ -52,8 +53,9 @@ def freshness(snapshots: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def stale(picks: DataFrame, stored: DataFrame) -> DataFrame:
-    """The portals whose picked releases do not give the ``fingerprint`` that ``stored`` has for them."""
+def stale(picks: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The portals whose picked releases do not give the fingerprint of their current snapshot."""
+    stored = current_snapshots(snapshots)
     picked = picks.groupBy("portal").agg(F.expr("sort_array(collect_set(release_id)) AS release_ids"))
     compared = picked.withColumn("new_fingerprint", fingerprint(F.col("release_ids"))).join(
         stored.selectExpr("portal", "fingerprint AS stored_fingerprint"), "portal", "left"

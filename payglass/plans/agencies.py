@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from payglass.cluster import materialize_with, spread
 from payglass.operators import agencies
 from payglass.operators.agencies import COUNTRY_SUFFIX
-from payglass.sources import searches
+from payglass.sources import files, searches
+from payglass.sources.catalog import LAYOUTS
 from payglass.sources.tables import Tables
 from payglass.storage.store import open_store
 from payglass.storage.table import Outputs, Table
@@ -25,6 +26,18 @@ def unresolved_agencies(spark: SparkSession, input_dir: str, store_dir: str | No
     return agencies.unresolved(tables["pay_lines"], current_dimension(tables, store_dir))
 
 
+def release_agencies(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The agencies in each landed release, with the domain on file or else the text to search for."""
+    tables = Tables(spark, input_dir)
+    with_agencies = {
+        portal: layout
+        for portal, layout in LAYOUTS.items()
+        if any("agency" in part.fields for part in layout.parts.values())
+    }
+    records = files.read_records(files.current_files(tables["release_files"]), with_agencies)
+    return agencies.coverage(files.agency_names(records, with_agencies), current_dimension(tables, store_dir))
+
+
 def agency_domain_drift(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, country_suffix: str = COUNTRY_SUFFIX
 ) -> DataFrame:

@@ -20,7 +20,8 @@ available AS (
             AND count(*) FILTER (http_status = 404) OVER (PARTITION BY portal, probe_day ORDER BY age) = age
     END
 )
-SELECT portal, probe_day, max(pay_month) AS pay_month FROM days LEFT JOIN available USING (portal, probe_day) GROUP BY ALL
+SELECT portal, probe_day, max(pay_month) AS pay_month
+FROM days LEFT JOIN available USING (portal, probe_day) GROUP BY ALL
 """
 
 LATEST_COMPLETE_RELEASE = f"""
@@ -45,7 +46,9 @@ WITH polls AS (
         row_number() OVER in_order AS poll_no, lead(fetched_at) OVER in_order AS next_at
     FROM portal_pages WHERE page_kind = 'listing' WINDOW in_order AS (PARTITION BY portal ORDER BY fetched_at, page_id)
 ),
-failures AS (SELECT *, poll_no - row_number() OVER (PARTITION BY portal ORDER BY poll_no) AS run FROM polls WHERE failed)
+failures AS (
+    SELECT *, poll_no - row_number() OVER (PARTITION BY portal ORDER BY poll_no) AS run FROM polls WHERE failed
+)
 SELECT arg_min(page_id, poll_no) AS first_page_id, portal, min(fetched_at) AS started_at,
     max(fetched_at) AS last_failed_at, last(next_at ORDER BY poll_no) AS recovered_at, count(*) AS n_polls
 FROM failures GROUP BY portal, run

@@ -3,8 +3,8 @@
 TYPED_LINES = """
 WITH parsed AS (
     SELECT * REPLACE (
-        if(regexp_full_match(pay_month, '(0[1-9]|1[0-2])/(19|20)[0-9][0-9]'), try_strptime(pay_month, '%m/%Y')::DATE, NULL)
-            AS pay_month,
+        if(regexp_full_match(pay_month, '(0[1-9]|1[0-2])/(19|20)[0-9][0-9]'),
+            try_strptime(pay_month, '%m/%Y')::DATE, NULL) AS pay_month,
         if(regexp_full_match(amount, ' *-?[0-9]{1,15}(,[0-9]{1,2})? *'),
             try_cast(replace(trim(amount), ',', '.') AS DECIMAL(18, 2)), NULL) AS amount
     ),
@@ -40,7 +40,8 @@ WHERE pay_month IS NOT NULL AND staff_name IS NOT NULL GROUP BY ALL
 MERGE_PAY_INTERVALS = f"""
 WITH marked AS (
     SELECT *, coalesce(
-        lag(pay_month) OVER by_month + INTERVAL 1 MONTH = pay_month AND lag(recurring_pay) OVER by_month = recurring_pay,
+        lag(pay_month) OVER by_month + INTERVAL 1 MONTH = pay_month
+            AND lag(recurring_pay) OVER by_month = recurring_pay,
         false
     ) AS continues
     FROM ({_EMPLOYEE_MONTHS}) WINDOW by_month AS (PARTITION BY portal, staff_no ORDER BY pay_month)
@@ -74,7 +75,8 @@ FROM copies JOIN ({TYPED_LINES}) ON line_id = first_line_id WHERE n_copies >= 2
 
 EXCLUDED_LABEL_AUDIT = f"""
 WITH labels AS (
-    SELECT portal, coalesce(pay_label, '') AS pay_label, count(*) AS n_lines, sum(credit)::DECIMAL(28, 2) AS total_amount
+    SELECT portal, coalesce(pay_label, '') AS pay_label, count(*) AS n_lines,
+        sum(credit)::DECIMAL(28, 2) AS total_amount
     FROM ({TYPED_LINES}) WHERE is_credit GROUP BY ALL
 )
 SELECT *,
@@ -89,7 +91,8 @@ FROM labels
 
 UPLIFT_AGAINST_ACTUAL_PAY = f"""
 SELECT portal, staff_no, year(pay_month)::INT AS pay_year, sum(credit)::DOUBLE / 12 AS actual_pay,
-    sum(recurring_amount)::DOUBLE / 12 * 10 / 9 AS estimated_pay, estimated_pay / nullif(actual_pay, 0) AS estimate_ratio
+    sum(recurring_amount)::DOUBLE / 12 * 10 / 9 AS estimated_pay,
+    estimated_pay / nullif(actual_pay, 0) AS estimate_ratio
 FROM ({TYPED_LINES}) WHERE staff_no IS NOT NULL
 GROUP BY portal, staff_no, year(pay_month) HAVING count(DISTINCT pay_month) = 12
 """
@@ -137,8 +140,10 @@ present AS (
     SELECT m.portal, m.pay_month, m.has_past, m.has_future, unnest(m.agencies) AS agency,
         b.agencies AS earlier, a.agencies AS later
     FROM months m
-    LEFT JOIN months b ON (b.portal, b.staff_no) = (m.portal, m.staff_no) AND b.pay_month = m.pay_month - INTERVAL 1 MONTH
-    LEFT JOIN months a ON (a.portal, a.staff_no) = (m.portal, m.staff_no) AND a.pay_month = m.pay_month + INTERVAL 1 MONTH
+    LEFT JOIN months b
+        ON (b.portal, b.staff_no) = (m.portal, m.staff_no) AND b.pay_month = m.pay_month - INTERVAL 1 MONTH
+    LEFT JOIN months a
+        ON (a.portal, a.staff_no) = (m.portal, m.staff_no) AND a.pay_month = m.pay_month + INTERVAL 1 MONTH
 )
 SELECT portal, agency, pay_month, count(*) AS n_present,
     if(has_past, count(*) FILTER (earlier IS NULL), NULL) AS n_hired,

@@ -16,6 +16,11 @@ from payglass.storage.table import Outputs
 
 _ROW = ["file_id", "row_no", "portal", "release_id"]
 
+# The keys under which the two APIs give staff number, name, agency and gross pay.
+_API_KEYS = (
+    "id_funcionario string, matricula string, nome string, orgao string, salario_bruto double, remuneracaoFixa double"
+)
+
 
 def scan_csv_releases(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """All CSV releases as rows of text cells, whatever their separator, charset or quoting."""
@@ -40,8 +45,7 @@ def scan_ods_releases(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 def scan_json_releases(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The staff records of all API pages as one typed table, under either API's keys."""
-    keys = "id_funcionario string, matricula string, nome string, orgao string, salario_bruto double, remuneracaoFixa double"
-    records = _scan(spark, input_dir, output_dir, "json").withColumn("staff", json_fields(F.get("cells", 0), keys))
+    records = _scan(spark, input_dir, output_dir, "json").withColumn("staff", json_fields(F.get("cells", 0), _API_KEYS))
     return records.selectExpr(
         *_ROW,
         "nvl(staff.id_funcionario, staff.matricula) AS staff_id",

@@ -14,13 +14,12 @@ from payglass.cluster import concurrently, materialize_with
 from payglass.functions.dates import REPORTING_DATE
 from payglass.operators.joins import size_in_memory
 from payglass.operators.matching import lookup, match_keyed, portal_names, present, route, with_keys
-from payglass.operators.snapshots import without_nan
-from payglass.plans.agencies import merge_resolved_agencies
+from payglass.plans.agencies import current_dimension, merge_resolved_agencies
 from payglass.plans.refresh import refresh
 from payglass.sources.catalog import SOURCES
 from payglass.sources.source import Source, registered_portals
 from payglass.sources.tables import Tables
-from payglass.storage.store import open_store
+from payglass.storage.store import open_store, snapshot_history
 from payglass.storage.table import Outputs
 
 _log = logging.getLogger(__name__)
@@ -61,7 +60,7 @@ def refresh_and_lookup_pay(
     store = open_store(tables, store_dir)
     portals = registered_portals(tables, sources)
     asked = tables["lookup_requests"] if addresses is None else addresses
-    screened, agencies = concurrently(
+    screened, _ = concurrently(
         spark,
         [
             lambda: _Screened(asked, portal_names(portals), output_dir),
@@ -69,7 +68,7 @@ def refresh_and_lookup_pay(
         ],
     )
     reached = [source for source in sources if source.portal in screened.portals_reached]
-    refresh(tables, store, reached, as_of, agencies, portals)
+    refresh(tables, store, reached, as_of, current_dimension(tables, store.folder.path), portals)
     return screened.look_up(store.rows())
 
 
@@ -96,15 +95,11 @@ def lookup_outcomes_by_host(spark: SparkSession, input_dir: str, store_dir: str
     return lookups.outcomes_by_host(requests, lookup(requests, portals, payroll), portals)
 
 
-def lookup_pay_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
+def lookup_pay_as_of(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each request answered from the snapshot that was in force when it was made."""
     tables = Tables(spark, input_dir)
-    return lookups.answers_as_of(
-        tables["lookup_requests"],
-        portal_names(tables["portals"]),
-        tables["snapshots"],
-        without_nan(tables["snapshot_rows"]),
-    )
+    snapshots, rows = snapshot_history(tables, store_dir)
+    return lookups.answers_as_of(tables["lookup_requests"], portal_names(tables["portals"]), snapshots, rows)
 
 
 def suggest_unmatched_addresses(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,9 @@ def ingest_meetings(
         "participants",
         "problem",
     )
-    parsed, (portals, payroll) = concurrently(spark, [lambda: stage(needed), lambda: searchable_payroll(tables, store_dir)])
+    parsed, (portals, payroll) = concurrently(
+        spark, [lambda: stage(needed), lambda: searchable_payroll(tables, store_dir)]
+    )
     seats = parsed.selectExpr("event_id", "posexplode(participants) AS (seat_no, email)").selectExpr(
         "event_id || '-' || seat_no AS participant_id", "event_id", "email"
     )
@@ -101,7 +104,7 @@ def upsert_meeting_revisions(
     cannot revive it and merging a batch again changes nothing. Unusable invites go to ``quarantine``.
     """
     outputs = Outputs(spark, output_dir)
-    stored = outputs.keyed_table("meetings", ["uid"], n_buckets)
+    stored, quarantine = outputs.keyed_table("meetings", ["uid"], n_buckets), outputs.table("quarantine")
     revisions = meetings.revisions(_parsed(spark, input_dir))
     batches = stage(revisions.withColumn("received_month", utc_month(F.col("received_at"))))
 
@@ -109,7 +112,7 @@ def upsert_meeting_revisions(
         for (month,) in sorted(collect_bounded(batches.select("received_month").distinct(), "months")):
             stored.merge(meetings.versions(batches.where(F.col("received_month") == month)), meetings.winners)
 
-    concurrently(spark, [merge_batches, lambda: outputs.table("quarantine").add_missing(meetings.unusable(batches), "invite_id")])
+    concurrently(spark, [merge_batches, lambda: quarantine.add_missing(meetings.unusable(batches), "invite_id")])
     return meetings.live(stored.read() if stored.exists else meetings.versions(batches))
 
 
@@ -154,7 +157,7 @@ def _priced_seats(spark: SparkSession, input_dir: str, store_dir: str | None) ->
     return reports.priced_seats(_live(spark, input_dir), *searchable_payroll(Tables(spark, input_dir), store_dir))
 
 
-def _add_new_events(table: Table, rows) -> DataFrame:
+def _add_new_events(table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
     return table.add_missing(rows(), "event_id").read()
 
 

@@ -20,7 +20,9 @@ def predict_credit_flag(spark: SparkSession, input_dir: str, hold_out_from: date
     return repair.predict_credit(Tables(spark, input_dir)["pay_lines"], hold_out_from)
 
 
-def impute_missing_amounts(spark: SparkSession, input_dir: str, hold_out_from: date = repair.HOLD_OUT_FROM) -> DataFrame:
+def impute_missing_amounts(
+    spark: SparkSession, input_dir: str, hold_out_from: date = repair.HOLD_OUT_FROM
+) -> DataFrame:
     """Estimate the unreadable amounts that the payroll jobs count as zero, and held-out ones."""
     return repair.impute_amounts(Tables(spark, input_dir)["pay_lines"], hold_out_from)
 

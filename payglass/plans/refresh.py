@@ -131,5 +131,6 @@ def _load(run: PortalRun, releases: Releases, store: SnapshotStore, as_of: datet
         unreadable = unreadable_files(releases.records).where(F.col("portal") == portal)
         described = unreadable.selectExpr("portal", "release_id", "problem || ' (file ' || file_id || ')' AS problem")
         payroll = payroll.unionByName(described, allowMissingColumns=True)
-    planned = Snapshot(portal, fingerprint_of(run.release_ids), list(run.release_ids), round(as_of.timestamp() * 1e6))
-    (run.snapshot,) = store.write(payroll, [planned])
+    (run.snapshot,) = store.write(payroll, [store.new_snapshot(portal, run.release_ids, as_of)])
+    if run.snapshot.problems_folder:
+        _log.warning("%s: what the load left out is in %s/%s", portal, store.folder.path, run.snapshot.problems_folder)

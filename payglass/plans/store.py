@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payglass.cluster import concurrently
 from payglass.functions.arrays import look_up
 from payglass.functions.dates import REPORTING_DATE
 from payglass.operators import snapshots
@@ -20,7 +21,7 @@ from payglass.plans.refresh import FAILED, refresh
 from payglass.sources.catalog import SOURCES
 from payglass.sources.source import Source, registered_portals
 from payglass.sources.tables import Tables
-from payglass.storage.store import open_store
+from payglass.storage.store import SnapshotStore, open_store
 
 
 def refresh_payroll_store(
@@ -66,8 +67,24 @@ def newest_releases(
 ) -> DataFrame:
     """The releases that a refresh would load for each registered portal."""
     tables = Tables(spark, input_dir)
-    picks = reduce(DataFrame.union, (source.newest_releases(tables, as_of) for source in sources))
-    return picks.where(F.col("portal").isin(portal_names(registered_portals(tables, sources)))).distinct()
+    names = portal_names(registered_portals(tables, sources))
+    picks = concurrently(spark, [partial(source.newest_releases, tables, as_of) for source in sources])
+    return reduce(DataFrame.union, picks).where(F.col("portal").isin(names)).distinct()
+
+
+def newest_release_problems(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = REPORTING_DATE,
+    sources: Sequence[Source] = SOURCES,
+) -> DataFrame:
+    """A trial load of every portal's newest release: what it leaves out and why. The store is not changed."""
+    tables, trial = Tables(spark, input_dir), SnapshotStore(spark)
+    names = portal_names(registered_portals(tables, sources))
+    chosen = [source for source in sources if source.portal in names]
+    refresh(tables, trial, chosen, as_of, current_dimension(tables, store_dir))
+    return trial.problems()
 
 
 def stale_portals(
@@ -111,6 +128,10 @@ def coverage_digest(
     return store.digests(as_of)
 
 
-def snapshot_freshness(spark: SparkSession, input_dir: str, as_of: datetime = REPORTING_DATE) -> DataFrame:
-    """Health check: fingerprint, size, age and freshness of every snapshot in the ``snapshots`` table."""
-    return snapshots.freshness(Tables(spark, input_dir)["snapshots"], as_of)
+def snapshot_freshness(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: datetime = REPORTING_DATE
+) -> DataFrame:
+    """Health check: fingerprint, size, age and freshness of every snapshot."""
+    store = SnapshotStore(spark, store_dir)
+    manifest = store.manifest(store.history()) if store.current else Tables(spark, input_dir)["snapshots"]
+    return snapshots.freshness(manifest, as_of)

@@ -185,13 +185,18 @@ PA = Source(
     "pa.gov.test",
     pick_by_probing,
     load_gross,
-    Layout("json", Part({"staff_id": "id_funcionario", "staff_name": "nome", "agency": "orgao"}, {"gross": "salario_bruto"})),
+    Layout(
+        "json",
+        Part({"staff_id": "id_funcionario", "staff_name": "nome", "agency": "orgao"}, {"gross": "salario_bruto"}),
+    ),
 )
 MS = Source(
     "ms.gov.test",
     pick_by_probing,
     load_gross,
-    Layout("json", Part({"staff_id": "matricula", "staff_name": "nome", "agency": "orgao"}, {"gross": "remuneracaoFixa"})),
+    Layout(
+        "json", Part({"staff_id": "matricula", "staff_name": "nome", "agency": "orgao"}, {"gross": "remuneracaoFixa"})
+    ),
 )
 RO = Source(
     "ro.gov.test",

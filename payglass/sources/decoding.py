@@ -6,6 +6,7 @@ import csv
 import io
 import lzma
 import re
+import struct
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
@@ -32,7 +33,9 @@ _DAMAGE = (
     RuntimeError,
     BadZipFile,
     ParseError,
+    OverflowError,
     csv.Error,
+    struct.error,
     zlib.error,
     lzma.LZMAError,
 )

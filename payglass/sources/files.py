@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payglass.cluster import spread
+from payglass.functions.arrays import by_key
 from payglass.functions.json import json_fields, parse_json
 from payglass.functions.money import amount
 from payglass.operators.joins import broadcast_if_small
 from payglass.sources import decoding, layouts, spreadsheets
-from payglass.sources.layouts import PAY, Layout
+from payglass.sources.layouts import PAY, Layout, Part
 
 RECORD_SCHEMA = (
     "file_id bigint, portal string, release_id string, part string, member_name string, problem string, "
@@ -125,18 +126,21 @@ def json_records(files: DataFrame, by_portal: Mapping[str, Layout]) -> DataFrame
 
 def typed_rows(records: DataFrame, layout: Layout, part_name: str = PAY) -> DataFrame:
     """One table of a portal's records with its fields named and its amounts parsed."""
-    part = layout.pay if part_name == PAY else layout.register
-    rows = records.where(f"row_no > 0 AND part = '{part_name}'")
-    if layout.file_type == "json":
-        keys = (f"`{key}` {'double' if name in part.amounts else 'string'}" for name, key in part.fields.items())
-        rows = rows.withColumn("element", json_fields(F.get("cells", 0), ", ".join(keys)))
-        fields = [F.expr(f"element.`{key}` AS `{name}`") for name, key in part.fields.items()]
-    else:
-        fields = [
-            _amount_cell(at, layout).alias(name) if name in part.amounts else F.expr(f"get(cells, {at}) AS `{name}`")
-            for at, name in enumerate(part.fields)
-        ]
-    return rows.select("release_id", "file_id", "row_no", *fields)
+    part = layout.parts[part_name]
+    fields = [_field(layout, part, name).alias(name) for name in part.fields]
+    return records.where(f"row_no > 0 AND part = '{part_name}'").select("release_id", "file_id", "row_no", *fields)
+
+
+def agency_names(records: DataFrame, by_portal: Mapping[str, Layout]) -> DataFrame:
+    """The ``agency`` of every row of the tables that name one and leave its domain to the dimension."""
+    fields = {
+        f"{portal} {name}": _field(layout, part, "agency")
+        for portal, layout in by_portal.items()
+        for name, part in layout.parts.items()
+        if "agency" in part.fields and "agency_domain" not in part.fields
+    }
+    agency = by_key(F.expr("portal || ' ' || part"), fields)
+    return records.where("row_no > 0").select("portal", "release_id", agency.alias("agency"))
 
 
 def unreadable_files(records: DataFrame) -> DataFrame:
@@ -144,9 +148,16 @@ def unreadable_files(records: DataFrame) -> DataFrame:
     return records.where("problem IS NOT NULL").select("file_id", "portal", "release_id", "problem")
 
 
-def _amount_cell(at: int, layout: Layout) -> Column:
-    from_text = amount(F.expr(f"get(cells, {at})"), layout.decimal_mark)
+def _field(layout: Layout, part: Part, name: str) -> Column:
+    """The typed value of one of a part's fields in a record."""
+    if layout.file_type == "json":
+        key = part.fields[name]
+        return json_fields(F.get("cells", 0), f"`{key}` {'double' if name in part.amounts else 'string'}")[key]
+    at = list(part.fields).index(name)
+    cell = F.get("cells", at)
+    if name not in part.amounts:
+        return cell
+    from_text = amount(cell, layout.decimal_mark)
     if layout.file_type not in layouts.DEFAULT_SHEETS:
         return from_text
-    from_number = F.expr(f"try_cast(get(cells, {at}) AS {_NUMBER_CELL})")
-    return F.when(F.expr(f"get(is_number, {at})"), from_number).otherwise(from_text)
+    return F.when(F.get("is_number", at), cell.try_cast(_NUMBER_CELL)).otherwise(from_text)

@@ -45,6 +45,11 @@ class Layout:
     decimal_mark: str = ","
     sheet: int | None = None
 
+    @property
+    def parts(self) -> dict[str, Part]:
+        """The tables that the portal publishes, by name."""
+        return {PAY: self.pay, REGISTER: self.register} if self.register else {PAY: self.pay}
+
     @property
     def sheet_no(self) -> int:
         """The sheet to read from a workbook."""
@@ -61,8 +66,6 @@ class Layout:
 
     def parts_in(self, release_id: str) -> dict[str, Part]:
         """The tables that each file of a release must hold."""
-        if self.standing_register and release_id == REGISTER:
-            return {REGISTER: self.register}
-        if self.register is None or self.standing_register:
-            return {PAY: self.pay}
-        return {PAY: self.pay, REGISTER: self.register}
+        if not self.standing_register:
+            return self.parts
+        return {REGISTER: self.register} if release_id == REGISTER else {PAY: self.pay}

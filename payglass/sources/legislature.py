@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from payglass.cluster import spread
 from payglass.functions.json import is_json, json_fields, json_objects
 from payglass.functions.text import first_match, matches
+from payglass.operators.joins import balanced_join
 from payglass.operators.running import with_running_total
 from payglass.operators.versions import latest
 
@@ -105,12 +106,13 @@ def average_pay(month_no: Column) -> Column:
 def entries_with_payslips(pages: DataFrame) -> DataFrame:
     """Each roster entry with its payslip components. ``problem`` says where the way to them broke off."""
     contracts = open_contracts(pages).select("staff_id", "contract_id")
-    joined = roster_entries(pages).join(contracts, "staff_id", "left")
+    joined = balanced_join(roster_entries(pages), contracts, ["staff_id"], "left")
     problem = """CASE
         WHEN contract_id IS NULL THEN concat_ws(': ', 'no open contract', staff_id)
         WHEN has_thirteenth IS NULL THEN 'no payslip: ' || staff_id
     END"""
-    return joined.join(payslip_components(pages), "contract_id", "left").withColumn("problem", F.expr(problem))
+    reached = balanced_join(joined, payslip_components(pages), ["contract_id"], "left")
+    return reached.withColumn("problem", F.expr(problem))
 
 
 def sampled_months(pages: DataFrame) -> DataFrame:

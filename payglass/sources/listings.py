@@ -101,7 +101,8 @@ def preselected_month(body: Column) -> Column:
     """Reader: the year and month that the page's search form has selected."""
 
     def month(selects: Column) -> Column:
-        return month_of(html.text_of(_selected(selects, "Ano")), html.attribute(_selected(selects, "MesFinal"), "value"))
+        year = html.text_of(_selected(selects, "Ano"))
+        return month_of(year, html.attribute(_selected(selects, "MesFinal"), "value"))
 
     return _announce(let(html.elements(html.content(body), "select"), month), "yyyy-MM")
 

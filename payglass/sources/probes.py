@@ -92,7 +92,9 @@ def _search_each_day(probes: DataFrame, rules: Mapping[str, Availability]) -> Da
     """An as-of join of each day's look-back months to their last probes, done as a union and a window."""
     keys = ["portal", "pay_month", "probe_day"]
     daily = latest(probes, keys, _PROBE_ORDER)
-    states = daily.selectExpr(*keys, "struct(http_status, redirected, n_bytes, n_records) AS state", "false AS is_asked")
+    states = daily.selectExpr(
+        *keys, "struct(http_status, redirected, n_bytes, n_records) AS state", "false AS is_asked"
+    )
     months_back = f"transform(sequence(0, {LOOK_BACK_MONTHS - 1}), n -> add_months(trunc(probe_day, 'month'), -n))"
     asked = probes.select("portal", "probe_day").distinct()
     asked = asked.selectExpr("*", f"explode({months_back}) AS pay_month", "true AS is_asked")

@@ -28,7 +28,8 @@ def xlsx_rows(workbook: ZipFile, sheet_no: int) -> Iterator[list[str]]:
     if sheet_no >= len(sheets):
         raise ValueError(f"sheet {sheet_no + 1} is missing")
     link_id = {name.rpartition("}")[2]: value for name, value in sheets[sheet_no].items()}["id"]
-    targets = {link.get("Id"): link.get("Target", "") for link in fromstring(workbook.read("xl/_rels/workbook.xml.rels"))}
+    links = fromstring(workbook.read("xl/_rels/workbook.xml.rels"))
+    targets = {link.get("Id"): link.get("Target", "") for link in links}
     has_shared = "xl/sharedStrings.xml" in workbook.namelist()
     shared = [_xlsx_text(item) for item in _elements(workbook, "xl/sharedStrings.xml", "}si")] if has_shared else []
     for row in _elements(workbook, posixpath.normpath(posixpath.join("/xl", targets[link_id]))[1:], "}row"):

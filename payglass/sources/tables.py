@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payglass.storage.commits import Folder
+from payglass.storage.folder import Folder
 
 SCHEMAS = {
     "portals": "portal string, jurisdiction string, portal_url string, fixed_agency string, fixed_acronym string",

@@ -3,55 +3,14 @@
 from __future__ import annotations
 
 import json
-import uuid
 
-from pyspark.sql import SparkSession
+from payglass.storage.folder import Folder
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the same folder in the meantime."""
 
 
-class Folder:
-    """A folder on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        root = self._path_of(str(path))
-        self._files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.path = self._files.makeQualified(root).toString()
-
-    def find(self, pattern: str) -> list[str]:
-        """The paths that match a glob, relative to the folder and sorted."""
-        found = self._files.globStatus(self._inside(pattern)) or []
-        return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found)
-
-    def size(self, name: str) -> int:
-        """The bytes of all files under a relative path."""
-        return self._files.getContentSummary(self._inside(name)).getLength()
-
-    def read(self, name: str) -> bytes:
-        """The content of a small file."""
-        stream = self._files.open(self._inside(name))
-        try:
-            return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
-
-    def create(self, name: str, content: bytes) -> bool:
-        """Make a small file appear complete or not at all. False if the name is taken."""
-        draft, target = self._inside(f"{name}.{uuid.uuid4().hex}.draft"), self._inside(name)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(bytearray(content))
-        finally:
-            stream.close()
-        return not self._files.exists(target) and self._files.rename(draft, target)
-
-    def _inside(self, name: str):
-        return self._path_of(f"{self.path}/{name}")
-
-
 class CommitLog:
     """Says which of the data in a folder is in force. One job at a time may write to it."""
 

@@ -16,6 +16,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import reduce
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,22 +24,25 @@ from pyspark.sql import functions as F
 
 from payglass.cluster import collect_bounded, local_rows, scratch_folder
 from payglass.functions.arrays import look_up
+from payglass.functions.fingerprints import fingerprint_of
 from payglass.operators import snapshots as manifests
 from payglass.operators.payroll import check_mandatory_columns
 from payglass.sources.tables import SCHEMAS, Tables
-from payglass.storage.commits import CommitLog, Folder
+from payglass.storage.commits import CommitLog
+from payglass.storage.folder import Folder
 
 _ROW_SCHEMA = (
-    "portal string, fingerprint string, release_id string, row_id bigint, row_no bigint, staff_name string, "
-    "monthly_pay double, agency string, acronym string, agency_domain string"
+    "snapshot_id bigint, portal string, fingerprint string, release_id string, row_id bigint, row_no bigint, "
+    "staff_name string, monthly_pay double, agency string, acronym string, agency_domain string"
 )
 _DIGEST_SCHEMA = "tld string, uf string, portal string, subs array<struct<d: string, c: bigint>>"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A manifest entry. The rows lie in ``folder``, or under ``seed_id`` in the table ``seed_table``."""
+    """A manifest entry. The rows lie in ``folder``, or else under their id in the table ``seed_table``."""
 
+    snapshot_id: int
     portal: str
     fingerprint: str
     release_ids: list[str]
@@ -48,7 +52,6 @@ class Snapshot:
     problems_folder: str | None = None
     is_numbered: bool = False
     seed_table: str | None = None
-    seed_id: int | None = None
 
 
 class SnapshotStore:
@@ -57,17 +60,24 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, path: str | None = None, seed: Tables | None = None):
         self.spark = spark
         self.folder = Folder(spark, path or scratch_folder(spark))
-        self._log = CommitLog(self.folder, {"snapshots": [], "digests": {}, "problems": {}})
+        self._log = CommitLog(self.folder, {"snapshots": [], "retired": [], "digests": {}, "problems": {}})
         snapshots = [Snapshot(**entry) for entry in self._log.state["snapshots"]]
         if seed is not None and self._log.version == 0:
             snapshots = _seed_snapshots(seed)
         self.current = {snapshot.portal: snapshot for snapshot in snapshots}
+        self._new_ids = count(max((snapshot.snapshot_id for snapshot in snapshots), default=0) + 1)
 
-    def manifest(self) -> DataFrame:
-        """One row for each current snapshot."""
-        entries = [(s.portal, s.fingerprint, s.release_ids, s.n_bytes, s.published_micros) for s in self.current.values()]
-        schema = "portal string, fingerprint string, release_ids array<string>, n_bytes bigint, published_at bigint"
-        return local_rows(self.spark, entries, schema).withColumn("published_at", F.timestamp_micros("published_at"))
+    def history(self) -> list[Snapshot]:
+        """The current snapshots, and the retired ones whose rows housekeeping has not removed yet."""
+        retired = [Snapshot(**entry) for entry in self._log.state["retired"]]
+        return [*self.current.values(), *(s for s in retired if s.folder is None or self.folder.find(s.folder))]
+
+    def manifest(self, snapshots: Collection[Snapshot] | None = None) -> DataFrame:
+        """The current snapshots, or the given ones, in the shape of the landed table ``snapshots``."""
+        snapshots = self.current.values() if snapshots is None else snapshots
+        entries = [(s.snapshot_id, s.portal, s.release_ids, s.n_bytes, s.published_micros) for s in snapshots]
+        in_micros = local_rows(self.spark, entries, SCHEMAS["snapshots"].replace("timestamp", "bigint"))
+        return in_micros.withColumn("published_at", F.timestamp_micros("published_at"))
 
     def rows(self, snapshots: Collection[Snapshot] | None = None) -> DataFrame:
         """The rows of the current snapshots, or of the given ones."""
@@ -97,13 +107,19 @@ class SnapshotStore:
         found = self.folder.find("loads/*/kept=*/portal=*/fingerprint=*") + self.folder.find("digests/*/root=*")
         return [f"{self.folder.path}/{folder}" for folder in found if folder not in live]
 
+    def new_snapshot(self, portal: str, release_ids: Sequence[str], published_at: datetime) -> Snapshot:
+        """Describe a snapshot that is about to be written."""
+        micros = round(published_at.timestamp() * 1_000_000)
+        return Snapshot(next(self._new_ids), portal, fingerprint_of(release_ids), list(release_ids), micros)
+
     def write(self, payroll: DataFrame, snapshots: Sequence[Snapshot]) -> list[Snapshot]:
         """Write the rows of new snapshots, setting aside those with a ``problem``. No reader sees them yet."""
         check_mandatory_columns(payroll)
         target = f"loads/write=w{uuid.uuid4().hex}"
         labels = {
             "kept": F.isnull("problem") if "problem" in payroll.columns else F.lit(True),
-            "fingerprint": look_up(F.col("portal"), {snapshot.portal: snapshot.fingerprint for snapshot in snapshots}),
+            "fingerprint": look_up(F.col("portal"), {s.portal: s.fingerprint for s in snapshots}),
+            "snapshot_id": look_up(F.col("portal"), {s.portal: s.snapshot_id for s in snapshots}).cast("bigint"),
         }
         writer = payroll.withColumns(labels).write.partitionBy("kept", "portal", "fingerprint")
         writer.parquet(f"{self.folder.path}/{target}")
@@ -117,7 +133,6 @@ class SnapshotStore:
                 problems_folder=left_out.get(snapshot.portal),
                 n_bytes=self.folder.size(kept[snapshot.portal]) if snapshot.portal in kept else 0,
                 seed_table=None,
-                seed_id=None,
             )
             for snapshot in snapshots
         ]
@@ -139,9 +154,11 @@ class SnapshotStore:
         if not_read_back:
             self.rows(not_read_back).select().write.format("noop").mode("append").save()
         problems = self._log.state["problems"] | {s.portal: s.problems_folder for s in [*snapshots, *failed]}
+        retired = [old for old in self.current.values() if old.snapshot_id != current[old.portal].snapshot_id]
         if snapshots or failed or digests != self._log.state["digests"]:
             self._log.commit(
                 snapshots=[asdict(snapshot) for snapshot in current.values()],
+                retired=self._log.state["retired"] + [asdict(snapshot) for snapshot in retired],
                 digests=digests,
                 problems={portal: folder for portal, folder in problems.items() if folder},
             )
@@ -157,7 +174,8 @@ class SnapshotStore:
         return self._by_portal(f"{target}/root=*", "root")
 
     def _by_portal(self, pattern: str, level: str) -> dict[str, str]:
-        return {unquote(folder.partition(f"/{level}=")[2].split("/")[0]): folder for folder in self.folder.find(pattern)}
+        folders = self.folder.find(pattern)
+        return {unquote(folder.partition(f"/{level}=")[2].split("/")[0]): folder for folder in folders}
 
     def _read(self, area: str, folders: Collection[str], schema: str, file_format: str = "parquet") -> DataFrame:
         reader = self.spark.read.format(file_format).schema(schema)
@@ -167,14 +185,14 @@ class SnapshotStore:
 
     def _seed_rows(self, snapshots: list[Snapshot]) -> DataFrame:
         table = self.spark.read.schema(SCHEMAS["snapshot_rows"]).parquet(snapshots[0].seed_table)
-        rows = table.where(f"snapshot_id IN ({', '.join(str(snapshot.seed_id) for snapshot in snapshots)})")
+        rows = table.where(f"snapshot_id IN ({', '.join(str(snapshot.snapshot_id) for snapshot in snapshots)})")
         described = {
-            "portal": look_up(F.col("snapshot_id"), {s.seed_id: s.portal for s in snapshots}),
-            "fingerprint": look_up(F.col("snapshot_id"), {s.seed_id: s.fingerprint for s in snapshots}),
+            "portal": look_up(F.col("snapshot_id"), {s.snapshot_id: s.portal for s in snapshots}),
+            "fingerprint": look_up(F.col("snapshot_id"), {s.snapshot_id: s.fingerprint for s in snapshots}),
             "release_id": F.expr("string(NULL)"),
             "row_no": F.expr("bigint(NULL)"),
         }
-        return manifests.without_nan(rows).withColumns(described).drop("snapshot_id")
+        return manifests.without_nan(rows).withColumns(described)
 
 
 def open_store(tables: Tables, store_dir: str | None = None) -> SnapshotStore:
@@ -182,14 +200,23 @@ def open_store(tables: Tables, store_dir: str | None = None) -> SnapshotStore:
     return SnapshotStore(tables.spark, store_dir, seed=tables if tables.has("snapshots") else None)
 
 
+def snapshot_history(tables: Tables, store_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """All snapshots and their rows: those of a store that has been written to, or else those of the input."""
+    store = SnapshotStore(tables.spark, store_dir)
+    if not store.current:
+        return tables["snapshots"], manifests.without_nan(tables["snapshot_rows"])
+    snapshots = store.history()
+    return store.manifest(snapshots), store.rows(snapshots).drop("portal")
+
+
 def _seed_snapshots(seed: Tables) -> list[Snapshot]:
     current = manifests.current_snapshots(seed["snapshots"]).selectExpr(
+        "snapshot_id",
         "portal",
         "fingerprint",
         "release_ids",
         "unix_micros(published_at) AS published_micros",
         "n_bytes",
-        "snapshot_id AS seed_id",
     )
     rows_path = Folder(seed.spark, seed.path("snapshot_rows")).path
     return [Snapshot(**row.asDict(), seed_table=rows_path) for row in collect_bounded(current, "portals")]

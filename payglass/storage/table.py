@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payglass.cluster import collect_bounded, materialize, scratch_folder
-from payglass.storage.commits import CommitLog, Folder
+from payglass.storage.commits import CommitLog
+from payglass.storage.folder import Folder
 
-# A partition is named by its values as text. Spark files null and empty text under one name, here "".
-Partition = tuple[str, ...]
+# A partition is named by its values as text.
+Partition = tuple[str | None, ...]
 
 DEFAULT_BUCKETS = 8
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark would file empty text under the name for null and read it back as null, so it gets its own.
+_EMPTY = "__EMPTY__"
+_SPECIAL_VALUES = {"__HIVE_DEFAULT_PARTITION__": None, _EMPTY: ""}
 
 
 class Table:
@@ -34,12 +37,17 @@ class Table:
         self.folder = Folder(spark, path)
         self._partition_by = list(partition_by)
         self._format = file_format
-        self._log = CommitLog(
-            self.folder, {"partition_by": self._partition_by, "schema": None, "folders": [], "position": None}
-        )
+        described = {"partition_by": self._partition_by, "format": file_format}
+        self._log = CommitLog(self.folder, {**described, "schema": None, "folders": [], "position": None})
         if self._log.state["partition_by"] != self._partition_by:
             raise ValueError(f"{path} is partitioned by {self._log.state['partition_by']}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, however it was partitioned and formatted."""
+        state = CommitLog(Folder(spark, path), {"partition_by": [], "format": "parquet"}).state
+        return cls(spark, path, state["partition_by"], state["format"])
+
     @property
     def exists(self) -> bool:
         """Whether anything, even no rows, has been committed."""
@@ -73,13 +81,13 @@ class Table:
         reader = self.spark.read.format(self._format).schema(schema)
         if folders:
             reader = reader.option("basePath", f"{self.folder.path}/data")
-        return reader.load(folders).select(*schema.names)
+        return self._renaming(reader.load(folders).select(*schema.names), _EMPTY, "")
 
     def partitions_of(self, df: DataFrame) -> set[Partition]:
         """The partitions that the rows of ``df`` belong to."""
         if not self._partition_by:
             return {()}
-        values = df.selectExpr(*(f"nvl(string({column}), '')" for column in self._partition_by)).distinct()
+        values = df.selectExpr(*(f"string({column})" for column in self._partition_by)).distinct()
         return {tuple(row) for row in collect_bounded(values, "partitions")}
 
     def overwrite(self, df: DataFrame, position: int | None = None) -> Table:
@@ -116,7 +124,7 @@ class Table:
             return self
         target = f"data/write=w{uuid.uuid4().hex}"
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        rows = df.hint("rebalance", *self._partition_by) if self._partition_by else df
+        rows = self._renaming(df, "", _EMPTY).hint("rebalance", *self._partition_by) if self._partition_by else df
         writer = rows.write.format(self._format).option("ignoreNullFields", "false")
         writer.save(f"{self.folder.path}/{target}", partitionBy=self._partition_by or None)
         added = self._leaves(target)
@@ -126,6 +134,10 @@ class Table:
         self._log.commit(folders=kept + added, schema=df.schema.jsonValue(), position=reached)
         return self
 
+    def _renaming(self, df: DataFrame, old: str, new: str) -> DataFrame:
+        texts = [column for column, kind in df.dtypes if kind == "string" and column in self._partition_by]
+        return df.withColumns({column: F.expr(f"if({column} = '{old}', '{new}', {column})") for column in texts})
+
     def _leaves(self, write: str) -> list[str]:
         return self.folder.find("/".join([write, *(f"{column}=*" for column in self._partition_by)]))
 
@@ -173,6 +185,10 @@ class Outputs:
         """Open a table, which need not exist yet."""
         return Table(self.spark, f"{self.folder}/{name}", partition_by, file_format)
 
+    def read(self, name: str) -> DataFrame:
+        """The committed rows of a table that a job has written."""
+        return Table.open(self.spark, f"{self.folder}/{name}").read()
+
     def keyed_table(self, name: str, key: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
         """Open a keyed table, which need not exist yet."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", key, n_buckets)
@@ -180,4 +196,4 @@ class Outputs:
 
 def _partition_of(folder: str) -> Partition:
     values = (unquote(level.partition("=")[2]) for level in folder.split("/")[2:])
-    return tuple("" if value == _NULL_PARTITION else value for value in values)
+    return tuple(_SPECIAL_VALUES.get(value, value) for value in values)

@@ -48,7 +48,11 @@ class _Requests:
 
 
 def stream_lookup_pay(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Answer each request exactly once into the table ``answers``, from the store as it is at that batch."""
     tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
@@ -77,7 +81,8 @@ def stream_lookup_traffic(
     def count(batch: DataFrame, batch_no: int) -> None:
         requests = _Requests(batch, "received_at")
         seen.append(requests.not_in(seen), batch_no)
-        hours = lookups.hourly_traffic(requests.around(seen), portals).withColumn("month", utc_month(F.col("hour_start")))
+        hours = lookups.hourly_traffic(requests.around(seen), portals)
+        hours = hours.withColumn("month", utc_month(F.col("hour_start")))
         if traffic.exists:
             hours = hours.unionByName(traffic.read(requests.months).where(~requests.spans("hour_start")))
         traffic.replace(hours, position=batch_no)

@@ -6,7 +6,8 @@ _REQUESTS = f"(SELECT DISTINCT * FROM lookup_requests) LEFT JOIN ({ROUTE_ADDRESS
 
 STREAM_LOOKUP_PAY = f"""
 WITH found AS (
-    SELECT email, count(*) AS n, min(monthly_pay) AS min_pay, max(monthly_pay) AS max_pay FROM ({MATCHES}) GROUP BY email
+    SELECT email, count(*) AS n, min(monthly_pay) AS min_pay, max(monthly_pay) AS max_pay
+    FROM ({MATCHES}) GROUP BY email
 )
 SELECT request_id, email,
     CASE

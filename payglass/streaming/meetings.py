@@ -42,7 +42,10 @@ def stream_meeting_calendar(
         revisions = materialize(meetings.revisions(invites.parse(batch)))
         concurrently(
             spark,
-            [lambda: update_seats(revisions, batch_no), lambda: quarantine.append(meetings.unusable(revisions), batch_no)],
+            [
+                lambda: update_seats(revisions, batch_no),
+                lambda: quarantine.append(meetings.unusable(revisions), batch_no),
+            ],
         )
 
     run_stream(stream_to_parse(tables, "invites", pace), apply, outputs, pace)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from payglass.cluster import leaves_cores_idle
 from payglass.sources.tables import Tables
 from payglass.storage.table import Outputs
 
@@ -32,9 +33,9 @@ CATCH_UP = Pace()
 def stream_to_parse(tables: Tables, name: str, pace: Pace) -> DataFrame:
     """A stream of rows that are costly to parse, dealt out if its batches have too few files to use all cores."""
     stream = tables.stream(name, pace.files_per_batch)
-    cores = tables.spark.sparkContext.defaultParallelism
-    is_trickle = pace.every or len(tables[name].inputFiles()[: pace.files_per_batch]) < cores
-    return stream.repartition(cores, stream.columns[0]) if is_trickle else stream
+    if pace.every or leaves_cores_idle(tables.spark, tables[name].inputFiles()[: pace.files_per_batch]):
+        return stream.repartition(tables.spark.sparkContext.defaultParallelism, stream.columns[0])
+    return stream
 
 
 def run_stream(stream: DataFrame, handle: BatchHandler, outputs: Outputs, pace: Pace, mode: str = "append") -> None:

@@ -50,7 +50,9 @@ def _read(file):
     else:
         archive = zipfile.ZipFile(io.BytesIO(data))
         if kind == "zip":
-            raw = [(name, _csv(archive.read(name).decode("latin-1"), ";")) for name in _members(file, archive.namelist())]
+            raw = [
+                (name, _csv(archive.read(name).decode("latin-1"), ";")) for name in _members(file, archive.namelist())
+            ]
         else:
             raw = [(None, _without_empty_ends({"xlsx": _xlsx, "ods": _ods}[kind](archive)))]
     tables = []
@@ -93,8 +95,12 @@ def _xlsx(archive):
         return minidom.parseString(archive.read(member)).getElementsByTagName(name)
 
     link = tags("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
-    links = {tag.getAttribute("Id"): tag.getAttribute("Target") for tag in tags("xl/_rels/workbook.xml.rels", "Relationship")}
-    shared = list(map(_text, tags("xl/sharedStrings.xml", "si"))) if "xl/sharedStrings.xml" in archive.namelist() else []
+    links = {
+        tag.getAttribute("Id"): tag.getAttribute("Target") for tag in tags("xl/_rels/workbook.xml.rels", "Relationship")
+    }
+    shared = list(
+        map(_text, tags("xl/sharedStrings.xml", "si"))
+    ) if "xl/sharedStrings.xml" in archive.namelist() else []
     rows = []
     for row in tags(f"xl/{links[link]}", "row"):
         cells = [""] * 26

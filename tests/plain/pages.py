@@ -169,7 +169,12 @@ def searched_domains(search_pages):
 def extended_agencies(landed):
     known = grouped(landed["agencies"], "portal", "agency")
     new = [
-        {"portal": portal, "agency": agency, "acronym": domain.replace(portal, "").split(".")[0], "agency_domain": domain}
+        {
+            "portal": portal,
+            "agency": agency,
+            "acronym": domain.replace(portal, "").split(".")[0],
+            "agency_domain": domain,
+        }
         for (portal, agency), domain in searched_domains(landed["search_pages"]).items()
         if (portal, agency) not in known
     ]

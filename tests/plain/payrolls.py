@@ -33,7 +33,9 @@ def pick(landed, portal):
     if portal in pages.LINK_PORTALS + pages.MONTH_PORTALS:
         return sorted(pages.shown_ids(listing[0])) if listing else []
     if portal == "gov.test":
-        listed = {e["pay_month"] for page in listing for e in pages.script_entries(page["page_body"]) if e["is_candidate"]}
+        listed = {
+            e["pay_month"] for page in listing for e in pages.script_entries(page["page_body"]) if e["is_candidate"]
+        }
         picked = []
         for system, least in (("BACEN", 102_400), ("SIAPE", 51_200_000)):
             probes = _probes(landed, portal, system)
@@ -72,7 +74,7 @@ def _uplift(pay):
     return None if pay is None else float(pay) + float(pay) / 3 / 12 + float(pay) / 12
 
 
-def _posts(landed, portal, release_id):
+def posts(landed, portal, release_id):
     """``(name, pay, agency)`` for each payroll row of a release."""
     rows = list(_rows(landed, portal, release_id))
 
@@ -98,10 +100,12 @@ def _posts(landed, portal, release_id):
         register = grouped(_rows(landed, portal, "register"), 0)
         return [(p[1], _uplift(added(r[8]) - added(r[7])), p[3]) for r in rows if r[0] for p in register[(r[0],)]]
     if portal == "es.gov.test":
-        return by_person((r[4], r[1], r[19] if r[17] in ("V", "v") and recurs(r[16]) else None) for r in rows)
+        return by_person((r[4], r[1], r[19] if r[17] in ("V", "v") and recurs(r[16]) else None) for r in rows if r[1])
     if portal == "contas.tc.test":
         own = [r for r in rows if r["COMPETENCIA"] == release_id]
-        return by_person((r[1], None, r[11] if r[7] in ("C", "c") and recurs(r["DESCRICAOEVENTO"]) else None) for r in own)
+        return by_person(
+            (r[1], None, r[11] if r[7] in ("C", "c") and recurs(r["DESCRICAOEVENTO"]) else None) for r in own
+        )
     if portal == "foro.jus.test":
         return by_person((r["NOME"], None, r["VALOR"]) for r in rows if r["TIPO"] == "C" and recurs(r[8]))
     if portal in ("pa.gov.test", "ms.gov.test"):
@@ -121,20 +125,22 @@ def load(landed, portal, release_id, agencies=None):
         payroll = []
         for row in _rows(landed, portal, release_id):
             pay = amount(row["REMUNERACAO_MENSAL_MEDIA"], ".")
-            payroll.append((row["NOME"], None if pay is None else float(pay), row["ORGAO"], row["SIGLA"], row["DOMINIO"]))
+            payroll.append(
+                (row["NOME"], None if pay is None else float(pay), row["ORGAO"], row["SIGLA"], row["DOMINIO"])
+            )
     elif portal in ("al.es.gov.test", "contas.tc.test", "foro.jus.test"):
         if portal == "al.es.gov.test":
             entries = legislature.entries_with_items(landed["legislature_pages"])
             month = int(release_id.removeprefix("Valor"))
-            posts = [(e["staff_name"], legislature.average_pay(items, month), None) for e, items in entries if items]
+            people = [(e["staff_name"], legislature.average_pay(items, month), None) for e, items in entries if items]
         else:
-            posts = _posts(landed, portal, release_id)
+            people = posts(landed, portal, release_id)
         own = [(p["fixed_agency"], p["fixed_acronym"], portal) for p in landed["portals"] if p["portal"] == portal]
-        payroll = [(name, pay, *agency) for name, pay, _ in posts for agency in own]
+        payroll = [(name, pay, *agency) for name, pay, _ in people for agency in own]
     else:
         known = grouped(agencies or landed["agencies"], "portal", "agency")
-        posts = _posts(landed, portal, release_id)
-        payroll = [(*post, row["acronym"], row["agency_domain"]) for post in posts for row in known[portal, post[2]]]
+        people = posts(landed, portal, release_id)
+        payroll = [(*post, row["acronym"], row["agency_domain"]) for post in people for row in known[portal, post[2]]]
     return [{"release_id": release_id, **dict(zip(COLUMNS, row))} for row in payroll]
 
 
@@ -216,5 +222,7 @@ def lookup(landed, store, email):
         domain = row["agency_domain"]
         shown = domain if row["acronym"] in domain else f"{row['acronym']}.{domain}"
         described = {"display_domain": shown, "tokens": [*row["staff_name"].split(), shown]}
-        results.append({"email": email, "portal": portal, **only(row, "agency", "staff_name", "monthly_pay"), **described})
+        results.append(
+            {"email": email, "portal": portal, **only(row, "agency", "staff_name", "monthly_pay"), **described}
+        )
     return results

@@ -68,7 +68,8 @@ def zipped(members):
 def xlsx(rows_xml, shared_xml=""):
     """A workbook whose first sheet is stored as the second member."""
     sheets = '<sheets><sheet name="Pay" sheetId="7" r:id="b"/><sheet name="Notes" sheetId="1" r:id="a"/></sheets>'
-    links = '<Relationship Id="a" Target="worksheets/sheet1.xml"/><Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/>'
+    links = '<Relationship Id="a" Target="worksheets/sheet1.xml"/>'
+    links += '<Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/>'
     return zipped(
         {
             "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{sheets}</workbook>',
@@ -81,7 +82,9 @@ def xlsx(rows_xml, shared_xml=""):
 
 
 def xlsx_row(*cells):
-    written = (f'<c t="inlineStr"><is><t>{c}</t></is></c>' if isinstance(c, str) else f"<c><v>{c}</v></c>" for c in cells)
+    written = (
+        f'<c t="inlineStr"><is><t>{c}</t></is></c>' if isinstance(c, str) else f"<c><v>{c}</v></c>" for c in cells
+    )
     return f"<row>{''.join(written)}</row>"
 
 

@@ -4,13 +4,23 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from payglass.sources import decoding, files
 from payglass.sources.catalog import LAYOUTS
+from payglass.sources.folders import invites_in, release_files_in
 from payglass.sources.layouts import Layout, Part
 from tests.samples import ods, ods_row, release_file, xlsx, xlsx_row, zipped
 from tests.support import rows_of, table, values_of
 
+SOUND_FILES = {
+    "a.csv": b'A;B\r\n"1";2',
+    "a.zip": zipped({"pay.csv": "A;B\n1;2"}),
+    "a.xlsx": xlsx(xlsx_row("A") + xlsx_row(1)),
+    "a.ods": ods(ods_row("A") + ods_row(1)),
+}
+
 
 def cells_of(spark, *landed):
     records = files.tabular_records(table(spark, "release_files", landed), LAYOUTS, all_cells=True)
@@ -47,14 +57,17 @@ def test_xlsx_cells_keep_their_places_and_whole_texts(spark):
 
 
 def test_ods_repeats_are_expanded_and_empty_runs_are_not(spark):
-    gap = '<table:covered-table-cell/><table:table-cell table:number-columns-repeated="2"><text:p>x</text:p></table:table-cell>'
+    gap = "<table:covered-table-cell/>"
+    gap += '<table:table-cell table:number-columns-repeated="2"><text:p>x</text:p></table:table-cell>'
     blank = '<table:table-cell table:number-columns-repeated="16000"/>'
     rows = (
         ods_row(*"ABCDE", tail=blank)
         + ods_row('A<text:s text:c="2"/><text:span>B</text:span><text:s/>', 7.5, repeats=2, tail=gap)
         + ods_row(repeats=10**9, tail=blank)
     )
-    assert cells_of(spark, release_file("other.test", "r", ods(rows), "a.ods")) == [["A  B ", "7.5", None, "x", "x"]] * 2
+    assert cells_of(spark, release_file("other.test", "r", ods(rows), "a.ods")) == [
+        ["A  B ", "7.5", None, "x", "x"]
+    ] * 2
 
 
 def test_a_number_cell_is_an_amount_whatever_the_decimal_mark(spark):
@@ -103,6 +116,31 @@ def test_a_file_too_large_to_hold_is_still_all_or_nothing(monkeypatch, ending, n
     assert all(record["cells"] == [str(record["row_no"])] for record in records[1:])
 
 
+@settings(max_examples=400)
+@given(st.sampled_from(sorted(SOUND_FILES)), st.lists(st.tuples(st.floats(0, 1), st.binary(max_size=3)), max_size=4))
+def test_no_damage_makes_a_decoder_raise(name, changes):
+    data = bytearray(SOUND_FILES[name])
+    for share, replacement in changes:
+        place = int(share * len(data))
+        data[place : place + max(len(replacement), 1)] = replacement
+    landed = pa.RecordBatch.from_pylist([release_file("other.test", "r", bytes(data), name)])
+    records = pa.Table.from_batches(decoding.decode_files([landed], {}, True))
+    assert len(records) == 1 or records["problem"].null_count == len(records)
+
+
+def test_folders_are_read_as_landed_tables(spark, tmp_path):
+    release = tmp_path / "downloads" / "sp.gov.test" / "01%2F24 a+b"
+    release.mkdir(parents=True)
+    (release / "pay roll.CSV").write_bytes("NOME\nJOÃO".encode("latin-1"))
+    (tmp_path / "invite.ics").write_text("BEGIN:VCALENDAR")
+    landed = release_files_in(spark, tmp_path / "downloads")
+    assert values_of(landed, *files.FILE_KEY) == [("sp.gov.test", "01/24 a+b", "pay roll.CSV")]
+    assert cells_of(spark, *rows_of(landed)) == [["JOÃO"]]
+    assert landed.dtypes == table(spark, "release_files", []).dtypes
+    assert invites_in(spark, tmp_path).dtypes == table(spark, "invites", []).dtypes
+    assert values_of(invites_in(spark, tmp_path), "payload") == ["BEGIN:VCALENDAR"]
+
+
 def test_the_last_landing_of_a_name_is_current(spark, any_scale):
     days = {"a.csv": ["2024-01-02", "2024-01-01"], "b.csv": ["2024-01-01", "2024-01-01"], "c.csv": ["2024-01-01"]}
     landed = [release_file("p", "r", b"", name, day) for name in days for day in days[name]]

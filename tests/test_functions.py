@@ -35,7 +35,9 @@ def test_uplift_and_exclusion(spark):
 
 def test_months(spark):
     invalid = ["13/2022", "00/2022", "1/2022", "01/1899", "01/2100", "2023-01", "01/2022\n", None]
-    check(spark, dates.slashed_month, {"01/1900": date(1900, 1, 1), "12/2099": date(2099, 12, 1)} | dict.fromkeys(invalid))
+    check(
+        spark, dates.slashed_month, {"01/1900": date(1900, 1, 1), "12/2099": date(2099, 12, 1)} | dict.fromkeys(invalid)
+    )
     names = {"MARÇO": date(2024, 3, 1), "marco": date(2024, 3, 1), "Mar": None, "maio,junho": None, "": None}
     check(spark, lambda name: dates.named_month(F.lit("2024"), name), names)
     numbers = {"2": date(2024, 2, 1), "02": date(2024, 2, 1), "0": None, "13": None, "2-3": None}
@@ -44,7 +46,9 @@ def test_months(spark):
 
 def test_calendar_arithmetic_is_in_utc(spark):
     instant = at("2024-03-01T00:45")
-    check(spark, dates.utc_day, {instant: date(2024, 3, 1), at("1969-12-31T23:59:59.5"): date(1969, 12, 31)}, "timestamp")
+    check(
+        spark, dates.utc_day, {instant: date(2024, 3, 1), at("1969-12-31T23:59:59.5"): date(1969, 12, 31)}, "timestamp"
+    )
     check(spark, dates.utc_hour, {instant: at("2024-03-01")}, "timestamp")
     ages = {at("2024-02-12T01:00"): 31, at("2024-02-12"): 32, at("2024-03-15T00:00:01"): -1}
     check(spark, lambda since: dates.elapsed_days(since, at("2024-03-15")), ages, "timestamp")
@@ -58,7 +62,9 @@ def test_accents_go_as_with_canonical_decomposition(spark):
 
 def test_addresses(spark):
     invalid = ["ana@x.br", "a.b.c@x.br", "a.b", "a.b@x@y", "", None]
-    check(spark, addresses.is_valid, dict.fromkeys(["a.b@x.y.z", ".@", " a.b@x\n"], True) | dict.fromkeys(invalid, False))
+    check(
+        spark, addresses.is_valid, dict.fromkeys(["a.b@x.y.z", ".@", " a.b@x\n"], True) | dict.fromkeys(invalid, False)
+    )
     portals = ["gov.br", "al.es.gov.br", "es.gov.br"]
     routes = {"a.b@AL.es.gov.br": "al.es.gov.br", "a@b@sal.es.gov.br": "es.gov.br", "@rj.gov.br": "gov.br"}
     nowhere = dict.fromkeys(["a.b@xgov.br", "a.b@govxbr", "a.b@gov.br ", "a.b@gov.br\n", "gov.br", None])
@@ -77,7 +83,11 @@ def test_json_is_valid_only_as_a_whole(spark):
     broken = ['{"a":1} x', '{"a":1},{"b":2}', '{"a":1}]', "{'a':1}", '{"a":NaN}', '{"a":"\n"}', '{"a":[1', "", None]
     check(spark, is_json, dict.fromkeys([' {"a": [1, {}]}\n', "[]", "null"], True) | dict.fromkeys(broken, False))
     mixed = '[{"n": 1.5}, 7, {"n": "2"}, null, {"n": {"n": 1}, "x": 1}, {"n": 3}]'
-    check(spark, lambda body: json_objects(body, "n double").n, {mixed: [1.5, None, None, None, None, 3.0], '{"n":1}': None})
+    check(
+        spark,
+        lambda body: json_objects(body, "n double").n,
+        {mixed: [1.5, None, None, None, None, 3.0], '{"n":1}': None},
+    )
 
 
 def test_attributes(spark):

@@ -22,7 +22,9 @@ SCANS = {
 def records(landed, file_type):
     for file in landed["release_files"]:
         for member_name, _, rows in (file["file_type"] == file_type and files.read(file)) or []:
-            origin = only(file, "file_id", "portal", "release_id") | ({"member_name": member_name} if member_name else {})
+            origin = only(file, "file_id", "portal", "release_id") | (
+                {"member_name": member_name} if member_name else {}
+            )
             for row_no, row in enumerate(rows, start=1):
                 yield {**origin, "row_no": row_no}, row
 
@@ -32,7 +34,7 @@ def test_tabular_scan(spark, input_dir, landed, tmp_path, file_type):
     scanned = SCANS[file_type](spark, input_dir, tmp_path)
     assert_same_rows(scanned, [{**origin, "cells": cells} for origin, cells in records(landed, file_type)])
     unreadable = [f for f in landed["release_files"] if f["file_type"] == file_type and not files.read(f)]
-    quarantine = Outputs(spark, tmp_path).table("quarantine", "file_type").read()
+    quarantine = Outputs(spark, tmp_path).read("quarantine")
     assert values_of(quarantine, "file_id") == values_of(unreadable, "file_id")
 
 
@@ -71,7 +73,7 @@ def test_validate_landed_files(spark, input_dir, landed, tmp_path):
             }
             expected.append(only(file, "file_id", "portal", "release_id") | audit)
     assert_same_rows(landing.validate_landed_files(spark, input_dir, tmp_path), expected)
-    quarantine = Outputs(spark, tmp_path).table("quarantine").read()
+    quarantine = Outputs(spark, tmp_path).read("quarantine")
     assert values_of(quarantine, "file_id") == sorted(row["file_id"] for row in expected if not row["is_readable"])
 
 

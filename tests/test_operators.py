@@ -36,7 +36,9 @@ def test_matching_rules(spark, any_scale):
     names = ["ANA DA SILVA", "MARIANA SILVANO", "SILVA ANA", "ANA MARIA SILVA", "JOÃO LIMA", "A\\ (B", None]
     rows = [(name, pay, "HEALTH", "sefaz", "Sefaz.es.gov.br") for name in names for pay in (None, None, 1.0)]
     logins = ["ana.silva", "AnaMaria.Silva", "joao.lima", "jo_o.l%a", "a\\.(b", "ana.dasilva", "mariana ma.silva", "."]
-    emails = [f"{login}@{host}" for login in logins for host in ("es.gov.br", "FAZ.es.gov.br", "se_az.%.br", "x.gov.br")]
+    emails = [
+        f"{login}@{host}" for login in logins for host in ("es.gov.br", "FAZ.es.gov.br", "se_az.%.br", "x.gov.br")
+    ]
     found = grouped(assert_matches_like_brute_force(spark, emails * 2, rows), "email")
     assert set(values_of(found[("ana.silva@es.gov.br",)], "staff_name")) == {names[0], names[1], names[3]}
     assert values_of(found[("AnaMaria.Silva@FAZ.es.gov.br",)], "staff_name") == [names[3]] * 2
@@ -53,6 +55,15 @@ def test_keyed_matching_loses_nothing(spark, logins, names):
     assert_matches_like_brute_force(spark, emails, [(name, 1.0, "A", "", "x.test") for name in names])
 
 
+@given(
+    st.lists(st.text("aaaaA.%_", max_size=10), min_size=30, max_size=60),
+    st.lists(st.text("aaA.", max_size=14), min_size=20, max_size=40),
+)
+def test_keyed_hosts_lose_nothing(spark, hosts, domains):
+    emails = [f"ana.lima@{host}" for host in [*hosts, *(domain[1:] for domain in domains)]]
+    assert_matches_like_brute_force(spark, emails, [("ANA LIMA", 1.0, "A", "aA", domain) for domain in domains])
+
+
 def test_an_address_full_of_wildcards_does_not_stall_matching(spark):
     addresses = local_rows(spark, [("%_" * 30 + "x.%@", "p")], "email string, portal string")
     payroll = local_rows(spark, [("a" * 200, 1.0, "A", "", "x", "p")], f"{PAYROLL}, portal string")
@@ -110,7 +121,9 @@ def test_a_family_of_near_copies_yields_exactly_verified_pairs(spark, any_scale)
 
     draw = random.Random(1)
     names = sorted({"MARIA APARECIDA DOS SANTOS " + "".join(draw.choices("ABCDEFG", k=4)) for _ in range(300)})
-    overlap = {(a, b): len(trigrams(a) & trigrams(b)) / len(trigrams(a) | trigrams(b)) for a, b in combinations(names, 2)}
+    overlap = {
+        (a, b): len(trigrams(a) & trigrams(b)) / len(trigrams(a) | trigrams(b)) for a, b in combinations(names, 2)
+    }
     expected = {(*pair, similarity) for pair, similarity in overlap.items() if similarity >= 0.8}
     df = local_rows(spark, [(name,) for name in [*names, *names, "AB", None]], "name string")
     found = values_of(similar_pairs(df, 0.8), "name_a", "name_b", "similarity")
@@ -119,7 +132,11 @@ def test_a_family_of_near_copies_yields_exactly_verified_pairs(spark, any_scale)
 
 def test_one_edit_apart(spark):
     names = local_rows(spark, [(name,) for name in ["LIMA", "LIMMA", "LINA", "LIAM", "IMA"]], "name string")
-    assert values_of(one_edit_apart(names), "name_a", "name_b") == [("IMA", "LIMA"), ("LIMA", "LIMMA"), ("LIMA", "LINA")]
+    assert values_of(one_edit_apart(names), "name_a", "name_b") == [
+        ("IMA", "LIMA"),
+        ("LIMA", "LIMMA"),
+        ("LIMA", "LINA"),
+    ]
 
 
 def test_conform_ignores_case_and_names_what_is_missing(spark):

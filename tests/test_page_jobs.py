@@ -81,7 +81,7 @@ def test_extend_agencies_inserts_once_and_exports(spark, input_dir, landed, tmp_
     expected = pages.extended_agencies(landed)
     assert_same_rows(agencies.extend_agencies(spark, input_dir, tmp_path), expected)
     assert_same_rows(agencies.extend_agencies(spark, input_dir, tmp_path), [{**r, "is_new": False} for r in expected])
-    export = Outputs(spark, tmp_path).table("agencies_json", file_format="json").read()
+    export = Outputs(spark, tmp_path).read("agencies_json")
     exported = values_of(export, "nome", "dominio", "sigla", "tld")
     assert exported == values_of(expected, "agency", "agency_domain", "acronym", "portal")
 
@@ -99,11 +99,15 @@ def test_agency_domain_drift(spark, input_dir, landed):
 
 
 def test_legislature_roster(spark, input_dir, landed):
-    assert_same_rows(legislature_jobs.legislature_roster(spark, input_dir), legislature.roster(landed["legislature_pages"]))
+    assert_same_rows(
+        legislature_jobs.legislature_roster(spark, input_dir), legislature.roster(landed["legislature_pages"])
+    )
 
 
 def test_open_contracts(spark, input_dir, landed):
-    assert_same_rows(legislature_jobs.open_contracts(spark, input_dir), legislature.contracts(landed["legislature_pages"]))
+    assert_same_rows(
+        legislature_jobs.open_contracts(spark, input_dir), legislature.contracts(landed["legislature_pages"])
+    )
 
 
 def test_payslip_items(spark, input_dir, landed):

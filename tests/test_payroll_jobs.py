@@ -1,13 +1,15 @@
 """Loading, refreshing and publishing on the sample tables, against a row-by-row version."""
 
+from collections import Counter
+
 import pytest
 
-from payglass.plans import lookups, payrolls, store
+from payglass.plans import agencies, lookups, payrolls, store
 from payglass.streaming.releases import stream_release_loads
 from tests.plain import files, pages
 from tests.plain import payrolls as plain
-from tests.plain.basics import grouped, only
-from tests.support import assert_same_rows, files_under, rows_of
+from tests.plain.basics import field, grouped, only
+from tests.support import assert_same_rows, files_under, rows_of, values_of
 
 JOBS = {
     "gov.test": payrolls.payroll_federal,
@@ -62,6 +64,33 @@ def test_newest_releases(spark, input_dir, landed):
     assert_same_rows(store.newest_releases(spark, input_dir), expected)
 
 
+def test_newest_release_problems_account_for_every_row_that_is_not_loaded(spark, input_dir, landed):
+    problems = grouped(rows_of(store.newest_release_problems(spark, input_dir)), "portal", "release_id")
+    landed_files = grouped(plain.current_files(landed), "portal", "release_id")
+    for portal in set(files.FORMATS) - {"corp.test"}:
+        for release_id in plain.pick(landed, portal):
+            n_dropped = len(plain.posts(landed, portal, release_id)) - len(plain.load(landed, portal, release_id))
+            n_unreadable = sum(files.read(file) is None for file in landed_files[portal, release_id])
+            assert sum(row["n_rows"] for row in problems[portal, release_id]) == n_dropped + n_unreadable
+
+
+def test_release_agencies(spark, input_dir, landed):
+    cells = {"gov": 24, "es": 1, "mg": 6, "sp": 2, "pe": 0, "pr": 3, "ro": 1, "pa": "orgao", "ms": "orgao"}
+    counts = Counter()
+    for file in plain.current_files(landed):
+        cell = cells.get(file["portal"].split(".")[0])
+        if cell is not None and (file["portal"] != "pr.gov.test" or file["release_id"] == "register"):
+            for _, _, rows in (files.read(file) or [])[-1:]:
+                names = (field(row if cell == "orgao" else dict(enumerate(row)), cell) for row in rows)
+                counts.update((file["portal"], file["release_id"], name) for name in names if name is not None)
+    domains = {(row["portal"], row["agency"]): row["agency_domain"] for row in landed["agencies"]}
+    found = rows_of(agencies.release_agencies(spark, input_dir))
+    assert values_of(found, "portal", "release_id", "agency", "n_rows") == sorted((*k, n) for k, n in counts.items())
+    for row in found:
+        assert row["agency_domain"] == domains.get((row["portal"], row["agency"]))
+        assert (row["search_text"] is None) == (row["agency_domain"] is not None)
+
+
 def test_stale_portals(spark, input_dir, landed):
     stored = {portal: fingerprint for portal, (fingerprint, _) in plain.stored(landed).items()}
     picks = {row["portal"]: plain.pick(landed, row["portal"]) for row in landed["portals"]}

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from payglass.plans.lookups import lookup_pay, refresh_and_lookup_pay
+from payglass.plans.lookups import lookup_pay, lookup_pay_as_of, refresh_and_lookup_pay
 from payglass.plans.payrolls import backfill_all_releases, build_payroll, payroll_mg
-from payglass.plans.store import coverage_digest, refresh_payroll_store, stale_portals
+from payglass.plans.reports import snapshot_changes
+from payglass.plans.store import coverage_digest, refresh_payroll_store, snapshot_freshness, stale_portals
 from payglass.sources import catalog
 from payglass.sources.source import register_source
 from payglass.storage.commits import CommitLog
@@ -58,7 +59,9 @@ OWN_PAYROLL = ["'RUI SA' STAFF_NAME", "5 monthly_pay", "'HQ' agency", "'' acrony
 def test_a_rerun_on_the_same_release_writes_nothing(spark, site):
     first = values_of(payroll_mg(spark, site.inputs, site.store), "release_id", "monthly_pay")
     written = files_under(site.store)
-    assert values_of(payroll_mg(spark, site.inputs, site.store), "release_id", "monthly_pay") == first == [("0124", 1000)]
+    assert values_of(
+        payroll_mg(spark, site.inputs, site.store), "release_id", "monthly_pay"
+    ) == first == [("0124", 1000)]
     assert files_under(site.store) == written
 
 
@@ -86,6 +89,18 @@ def test_a_new_release_replaces_the_snapshot_only_once_it_is_whole(spark, site):
     assert store.retired_folders() and not any(f.endswith(store.current[MG].folder) for f in store.retired_folders())
 
 
+def test_history_reports_follow_the_store(spark, site):
+    site.refresh(as_of=at("2024-02-01"))
+    land(site.inputs, portal_pages=[banner("Fevereiro/2024")], release_files=[mg_file("0224", {"ANA LIMA": "1800"})])
+    site.refresh(as_of=at("2024-03-01"))
+    days = ["2024-01-31", "2024-02-01", "2024-03-02"]
+    land(site.inputs, lookup_requests=[samples.request(n, f"ana.lima@{MG}", day) for n, day in enumerate(days)])
+    where = (spark, site.inputs, site.store)
+    assert values_of(snapshot_freshness(*where), "age_days", "is_current") == [(14, True), (43, False)]
+    assert values_of(snapshot_changes(*where), "change_kind", "old_pay", "new_pay") == [("changed", 1000, 2000)]
+    assert values_of(lookup_pay_as_of(*where), "request_id", "max_pay") == [(0, None), (1, 1000), (2, 2000)]
+
+
 def test_a_stop_before_the_commit_changes_nothing_and_a_restart_finishes(site, monkeypatch):
     def stop(*_, **__):
         raise KeyboardInterrupt

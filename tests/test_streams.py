@@ -51,13 +51,17 @@ def run(spark, tmp_path, monkeypatch):
 
 @pytest.fixture
 def output(spark, tmp_path):
-    return lambda name: Outputs(spark, tmp_path / "out").table(name).read()
+    return Outputs(spark, tmp_path / "out").read
 
 
 def test_late_lines_restate_their_month(run, output):
     batches = [
         [pay_line("01/2022", "900", landed_at="2022-02-28T23:59"), pay_line("02/2022", "9", landed_at="2022-03-01")],
-        [pay_line("01/2022", "90", landed_at="2022-03-01"), pay_line("13/2022", "1"), pay_line("01/2022", "1", agency=None)],
+        [
+            pay_line("01/2022", "90", landed_at="2022-03-01"),
+            pay_line("13/2022", "1"),
+            pay_line("01/2022", "1", agency=None),
+        ],
         [pay_line("01/2022", "junk"), pay_line("01/2022", "5", pay_label="ADIC FERIAS")],
     ]
     result = run(stream_monthly_pay, "pay_lines", batches)

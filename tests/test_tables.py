@@ -17,13 +17,13 @@ def frame(spark):
 
 
 def test_replace_touches_only_written_and_named_partitions(spark, frame, tmp_path):
-    odd = ["01/2024", "0124", "Março 24", "50% [a]*"]
+    odd = ["01/2024", "0124", "Março 24", "50% [a]*", ""]
     table = Table(spark, tmp_path, ["part"]).append(frame(*((part, 1) for part in odd)))
     assert values_of(table.read(), "part") == sorted(odd)
     before = files_under(tmp_path)
     table.replace(frame(("01/2024", 2)), [("Março 24",)])
     reopened = Table(spark, tmp_path, ["part"])
-    assert values_of(reopened.read(), "part", "n") == [("01/2024", 2), ("0124", 1), ("50% [a]*", 1)]
+    assert values_of(reopened.read(), "part", "n") == [("", 1), ("01/2024", 2), ("0124", 1), ("50% [a]*", 1)]
     assert len(reopened.retired_folders()) == 2
     assert before.items() <= files_under(tmp_path).items()
 
