@@ -151,8 +151,8 @@ def unreadable_files(records: DataFrame) -> DataFrame:
 def _field(layout: Layout, part: Part, name: str) -> Column:
     """The typed value of one of a part's fields in a record."""
     if layout.file_type == "json":
-        key = part.fields[name]
-        return json_fields(F.get("cells", 0), f"`{key}` {'double' if name in part.amounts else 'string'}")[key]
+        keys = (f"`{key}` {'double' if field in part.amounts else 'string'}" for field, key in part.fields.items())
+        return json_fields(F.get("cells", 0), ", ".join(keys))[part.fields[name]]
     at = list(part.fields).index(name)
     cell = F.get("cells", at)
     if name not in part.amounts:
