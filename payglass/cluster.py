@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from threading import Thread
 from typing import TypeVar
 from urllib.parse import unquote
 
@@ -32,6 +33,8 @@ LIMITS = {
 # The usual size of a Parquet row group, which is the least that a task can read.
 _SPLIT_BYTES = 128 * 1024 * 1024
 
+_EVENT_WAIT_SECONDS = 5
+
 
 def build_session(app_name: str = "payglass", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. The master and resources come from ``spark-submit`` unless ``settings`` name them."""
@@ -76,9 +79,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_with(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """``materialize``, and also evaluate aggregates over the rows in the same pass."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    observation, observed = Observation(), {}
+    stored = materialize(df.observe(observation, *named))
+    # Observed values come as an event, which a busy cluster may drop. They are then computed from the rows.
+    waiting = Thread(target=lambda: observed.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_EVENT_WAIT_SECONDS)
+    return stored, observed or stored.agg(*named).first().asDict()
 
 
 def stage(df: DataFrame, *partition_by: str) -> DataFrame:

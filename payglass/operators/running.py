@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payglass.cluster import materialize
+from payglass.operators.joins import balanced_join
+
+_SLICE = ["_group", "_slice"]
 
 
 def with_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -20,31 +23,35 @@ def with_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``order`` must be unique within each group of ``keys``, which may be empty for one sequence over
     all rows.
     """
-    ranges = df.repartitionByRange(*keys, *order)
-    return _sum_across_slices(ranges, keys, order, value)
+    # The slices are stored first, as computing them again could draw other boundaries.
+    ranges = materialize(df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = _with_group(ranges, keys)
+    carried = _with_carry(sliced.groupBy(*_SLICE).agg(F.expr(f"sum({value}) AS total")))
+    so_far = Window.partitionBy(*_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = sliced.join(carried.hint("shuffle_hash"), _SLICE)
+    return joined.withColumn("running_total", F.sum(F.expr(value)).over(so_far) + F.col("_carried")).select(
+        *df.columns, "running_total", "group_total"
+    )
 
 
 def with_row_numbers(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1 without gaps, in no particular order."""
-    placed = df.withColumn("_place", F.monotonically_increasing_id())
-    numbered = _sum_across_slices(placed, keys, ["_place"], "1")
-    return numbered.withColumnRenamed("running_total", name).drop("_place", "group_total")
-
-
-def _sum_across_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Treat each partition as a slice. They are stored first, as a retry could draw other boundaries."""
-    group = F.struct(F.lit(0), *keys)
-    sliced = materialize(df.withColumn("_slice", F.spark_partition_id())).withColumn("_group", group)
-    slices = sliced.groupBy("_group", "_slice").agg(F.expr(f"sum({value}) AS total"))
-    carried = slices.selectExpr(
-        "_group",
-        "_slice",
+    """Number the rows of each group from 1 without gaps, in no particular order and without shuffling them."""
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    sliced = _with_group(materialize(df.sortWithinPartitions(*keys).withColumns(places)), keys)
+    slices = sliced.groupBy(*_SLICE).agg(F.expr("count(*) AS total"), F.expr("min(_place) AS _first"))
+    joined = balanced_join(sliced, _with_carry(slices), _SLICE)
+    return joined.select(*df.columns, F.expr("_carried + _place - _first + 1").alias(name))
+
+
+def _with_group(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As a struct the keys join even if one is null, or if there are none."""
+    return df.withColumn("_group", F.struct(F.lit(0), *keys))
+
+
+def _with_carry(slices: DataFrame) -> DataFrame:
+    """Replace each slice's ``total`` with the sums over the group's earlier slices and over all of them."""
+    return slices.selectExpr(
+        "*",
         "sum(total) OVER (PARTITION BY _group ORDER BY _slice) - total AS _carried",
         "sum(total) OVER (PARTITION BY _group) AS group_total",
-    )
-    so_far = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.join(carried.hint("shuffle_hash"), ["_group", "_slice"])
-        .withColumn("running_total", F.sum(F.expr(value)).over(so_far) + F.col("_carried"))
-        .drop("_group", "_slice", "_carried")
-    )
+    ).drop("total")

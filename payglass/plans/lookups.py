@@ -54,7 +54,8 @@ def refresh_and_lookup_pay(
 ) -> DataFrame:
     """The whole run: resolve new agencies, refresh the portals that the addresses reach, then look them up.
 
-    Where a load fails, the earlier snapshot answers.
+    Where a load fails, the earlier snapshot answers. A release with an unreadable file is tried again only
+    once that file has landed anew.
     """
     tables = Tables(spark, input_dir)
     store = open_store(tables, store_dir)
@@ -68,7 +69,8 @@ def refresh_and_lookup_pay(
         ],
     )
     reached = [source for source in sources if source.portal in screened.portals_reached]
-    refresh(tables, store, reached, as_of, current_dimension(tables, store.folder.path), portals)
+    agencies = current_dimension(tables, store.folder.path)
+    refresh(tables, store, reached, as_of, agencies, portals, retry_unreadable=False)
     return screened.look_up(store.rows())
 
 

@@ -49,14 +49,19 @@ def refresh(
     as_of: datetime,
     agencies: DataFrame | None = None,
     portals: DataFrame | None = None,
+    retry_unreadable: bool = True,
 ) -> list[PortalRun]:
     """Rebuild the portals whose releases changed. One that fails keeps its snapshot and stops no other.
 
-    ``agencies`` stands in for the input's dimension. With ``portals``, digests are written as well.
+    ``agencies`` stands in for the input's dimension. With ``portals``, digests are written as well. Without
+    ``retry_unreadable``, a release is not loaded again while a file that could not be read is still current.
     """
     spark = tables.spark
     runs = [PortalRun(source) for source in sources]
     concurrently(spark, [_isolated(run, partial(_pick, run, tables, store, as_of)) for run in runs])
+    troubled = [run for run in runs if not run.outcome and run.source.layout and store.has_problems(run.source.portal)]
+    if troubled and not retry_unreadable:
+        _fail_if_still_unreadable(tables, store, troubled)
 
     changed = [run for run in runs if run.outcome is None]
     with_files = [run for run in changed if run.source.layout]
@@ -102,14 +107,25 @@ def _pick(run: PortalRun, tables: Tables, store: SnapshotStore, as_of: datetime)
         run.outcome = UNCHANGED
 
 
-def _decode(tables: Tables, runs: Sequence[PortalRun]) -> DataFrame:
-    """Read the files of all changed portals in one pass."""
+def _needed_files(tables: Tables, runs: Sequence[PortalRun]) -> DataFrame:
     needed = (
         (F.col("portal") == run.source.portal) & F.col("release_id").isin(run.source.layout.needs(run.release_ids))
         for run in runs
     )
-    files = current_files(tables["release_files"].where(reduce(or_, needed)))
-    return stage(read_records(files, layouts_of(run.source for run in runs)), "portal")
+    return current_files(tables["release_files"].where(reduce(or_, needed)))
+
+
+def _fail_if_still_unreadable(tables: Tables, store: SnapshotStore, runs: Sequence[PortalRun]) -> None:
+    unreadable = _needed_files(tables, runs).join(store.left_out(), "file_id", "left_semi")
+    blocked = {row.portal for row in collect_bounded(unreadable.select("portal").distinct(), "portals")}
+    for run in runs:
+        if run.source.portal in blocked:
+            run.fail("a file that could not be read has not landed again")
+
+
+def _decode(tables: Tables, runs: Sequence[PortalRun]) -> DataFrame:
+    """Read the files of all changed portals in one pass."""
+    return stage(read_records(_needed_files(tables, runs), layouts_of(run.source for run in runs)), "portal")
 
 
 def _audit(records: DataFrame, runs: Sequence[PortalRun]) -> None:
@@ -129,7 +145,7 @@ def _load(run: PortalRun, releases: Releases, store: SnapshotStore, as_of: datet
     payroll = releases.load()
     if run.source.layout:
         unreadable = unreadable_files(releases.records).where(F.col("portal") == portal)
-        described = unreadable.selectExpr("portal", "release_id", "problem || ' (file ' || file_id || ')' AS problem")
+        described = unreadable.withColumn("problem", F.expr("problem || ' (file ' || file_id || ')'"))
         payroll = payroll.unionByName(described, allowMissingColumns=True)
     (run.snapshot,) = store.write(payroll, [store.new_snapshot(portal, run.release_ids, as_of)])
     if run.snapshot.problems_folder:

@@ -63,7 +63,8 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark would skip a file that is moved in with a time stamp more than a week old.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only through a glob, and the glob suits a folder as well.

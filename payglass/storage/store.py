@@ -35,6 +35,7 @@ _ROW_SCHEMA = (
     "snapshot_id bigint, portal string, fingerprint string, release_id string, row_id bigint, row_no bigint, "
     "staff_name string, monthly_pay double, agency string, acronym string, agency_domain string"
 )
+_LEFT_OUT_SCHEMA = f"{_ROW_SCHEMA}, file_id bigint, problem string"
 _DIGEST_SCHEMA = "tld string, uf string, portal string, subs array<struct<d: string, c: bigint>>"
 
 
@@ -89,10 +90,17 @@ class SnapshotStore:
             parts.append(self._read("loads", folders, _ROW_SCHEMA))
         return reduce(DataFrame.unionByName, parts)
 
+    def left_out(self) -> DataFrame:
+        """The rows that each portal's last load set aside with a ``problem``; an unreadable file is one row."""
+        return self._read("loads", self._log.state["problems"].values(), _LEFT_OUT_SCHEMA)
+
     def problems(self) -> DataFrame:
-        """What each portal's last load left out: unreadable files, unknown agencies and the like."""
-        left_out = self._read("loads", self._log.state["problems"].values(), f"{_ROW_SCHEMA}, problem string")
-        return left_out.groupBy("portal", "release_id", "problem").agg(F.expr("count(*) AS n_rows"))
+        """``left_out`` counted by problem: unreadable files, unknown agencies and the like."""
+        return self.left_out().groupBy("portal", "release_id", "problem").agg(F.expr("count(*) AS n_rows"))
+
+    def has_problems(self, portal: str) -> bool:
+        """Whether the portal's last load left anything out."""
+        return portal in self._log.state["problems"]
 
     def digests(self, as_of: datetime) -> DataFrame:
         """The stored digests. Whether a portal is ``refreshed`` depends on the day, so it is added here."""

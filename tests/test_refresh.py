@@ -157,6 +157,26 @@ def test_the_whole_run_resolves_agencies_and_loads_only_portals_that_are_asked_f
     assert files_under(site.store) == written
 
 
+def test_lookups_answer_from_the_earlier_snapshot_until_an_unreadable_file_lands_again(spark, site):
+    def answers():
+        return values_of(refresh_and_lookup_pay(spark, site.inputs, site.store, sources=[catalog.MG]), "monthly_pay")
+
+    site.refresh()
+    land(
+        site.inputs,
+        portal_pages=[banner("Fevereiro/2024")],
+        release_files=[release_file(MG, "0224", b"")],
+        search_pages=[],
+        lookup_requests=[samples.request(1, f"ana.lima@{MG}")],
+    )
+    assert answers() == [1000]
+    written = files_under(site.store)
+    assert answers() == [1000]
+    assert files_under(site.store) == written
+    land(site.inputs, release_files=[mg_file("0224", {"ANA LIMA": "1800"}, landed_at="2024-03-02")])
+    assert answers() == [2000]
+
+
 def test_a_backfill_rerun_replaces_releases_even_with_nothing(spark, site, tmp_path):
     def backfill():
         return values_of(backfill_all_releases(spark, site.inputs, tmp_path / "out", [catalog.MG]), "release_id")

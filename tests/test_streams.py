@@ -1,5 +1,6 @@
 """Streams over several batches, with late and repeated rows, stopped in the middle of a batch."""
 
+import os
 from datetime import date
 
 import pytest
@@ -144,3 +145,11 @@ def test_files_replace_only_older_versions_and_a_register_changes_all_releases(r
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "pay_lines.parquet").mkdir()
     assert stream_monthly_pay(spark, tmp_path).isEmpty()
+
+
+def test_a_file_that_arrives_with_an_old_time_stamp_is_taken(spark, tmp_path):
+    inputs = land(tmp_path / "in", pay_lines=[pay_line("01/2022", "1")])
+    stream_monthly_pay(spark, inputs, tmp_path / "out")
+    land(inputs, pay_lines=[pay_line("01/2022", "1")])
+    os.utime(max((tmp_path / "in").rglob("part-*")), (1_000, 1_000))
+    assert values_of(stream_monthly_pay(spark, inputs, tmp_path / "out"), "n_lines") == [2]
