@@ -102,4 +102,4 @@ def _stays_open(markup: Column) -> Column:
 
 def _tags_like_first(tags: Column) -> Column:
     """The later start and end tags that have the name of the first tag."""
-    return F.filter(tags, lambda tag, at: (at > 0) & (F.ltrim(tag, F.lit("/")) == F.get(tags, 0)))
+    return F.filter(tags, lambda tag, at: (at > 0) & (F.replace(tag, F.lit("/")) == F.get(tags, 0)))

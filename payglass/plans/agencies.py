@@ -12,7 +12,9 @@ from payglass.sources import files, searches
 from payglass.sources.catalog import LAYOUTS
 from payglass.sources.tables import Tables
 from payglass.storage.store import open_store
-from payglass.storage.table import Outputs, Table
+from payglass.storage.table import Outputs
+
+_DIMENSION = "agencies"
 
 
 def search_hits(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -58,15 +60,21 @@ def extend_agencies(
     return merged
 
 
+def stored_dimension(spark: SparkSession, store_dir: str | None) -> DataFrame | None:
+    """The store's dimension, which exists once it has been extended."""
+    stored = Outputs(spark, store_dir).table(_DIMENSION)
+    return stored.read() if stored.exists else None
+
+
 def current_dimension(tables: Tables, store_dir: str | None) -> DataFrame:
-    """The store's dimension once it has been extended, and until then the input's."""
-    stored = _stored_dimension(tables, store_dir) if store_dir else None
-    return stored.read() if stored and stored.exists else tables["agencies"]
+    """The store's dimension, or else the input's."""
+    stored = stored_dimension(tables.spark, store_dir)
+    return tables["agencies"] if stored is None else stored
 
 
 def merge_resolved_agencies(tables: Tables, store_dir: str, country_suffix: str = COUNTRY_SUFFIX) -> DataFrame:
     """Append what the searches resolve to the store's dimension. Returns all its rows, with ``is_new``."""
-    stored = _stored_dimension(tables, store_dir)
+    stored = Outputs(tables.spark, store_dir).table(_DIMENSION)
     known = stored.read() if stored.exists else tables["agencies"]
     new, counts = materialize_with(
         agencies.newly_resolved(known, tables["search_pages"], country_suffix), n_rows=F.expr("count(*)")
@@ -76,7 +84,3 @@ def merge_resolved_agencies(tables: Tables, store_dir: str, country_suffix: str
     elif counts["n_rows"]:
         stored.append(new)
     return known.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
-
-
-def _stored_dimension(tables: Tables, store_dir: str) -> Table:
-    return Outputs(tables.spark, store_dir).table("agencies")

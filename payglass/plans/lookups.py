@@ -14,7 +14,7 @@ from payglass.cluster import concurrently, materialize_with
 from payglass.functions.dates import REPORTING_DATE
 from payglass.operators.joins import size_in_memory
 from payglass.operators.matching import lookup, match_keyed, portal_names, present, route, with_keys
-from payglass.plans.agencies import current_dimension, merge_resolved_agencies
+from payglass.plans.agencies import merge_resolved_agencies, stored_dimension
 from payglass.plans.refresh import refresh
 from payglass.sources.catalog import SOURCES
 from payglass.sources.source import Source, registered_portals
@@ -69,7 +69,7 @@ def refresh_and_lookup_pay(
         ],
     )
     reached = [source for source in sources if source.portal in screened.portals_reached]
-    agencies = current_dimension(tables, store.folder.path)
+    agencies = stored_dimension(spark, store.folder.path)
     refresh(tables, store, reached, as_of, agencies, portals, retry_unreadable=False)
     return screened.look_up(store.rows())
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from payglass.cluster import concurrently, stage
 from payglass.functions.dates import REPORTING_DATE
 from payglass.operators.payroll import MANDATORY_COLUMNS
+from payglass.plans.agencies import stored_dimension
 from payglass.plans.refresh import UNCHANGED, refresh
 from payglass.sources import catalog
 from payglass.sources.files import current_files, read_records, unreadable_files
@@ -32,36 +33,46 @@ def build_payroll(
     missing. Errors in the source's own code are raised.
     """
     store = SnapshotStore(spark, store_dir)
-    (run,) = refresh(Tables(spark, input_dir), store, [source], as_of)
+    (run,) = refresh(Tables(spark, input_dir), store, [source], as_of, stored_dimension(spark, store_dir))
     if run.error:
         raise run.error
     snapshot = store.current[source.portal] if run.outcome == UNCHANGED else run.snapshot
     return store.rows([snapshot] if snapshot else []).select(*_RESULT)
 
 
-def payroll_federal(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+def payroll_federal(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: datetime = REPORTING_DATE
+) -> DataFrame:
     """The federal payroll: each pay system's newest complete ZIP release, pay joined to the staff register."""
-    return build_payroll(spark, input_dir, catalog.FEDERAL, store_dir)
+    return build_payroll(spark, input_dir, catalog.FEDERAL, store_dir, as_of)
 
 
-def payroll_es(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+def payroll_es(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: datetime = REPORTING_DATE
+) -> DataFrame:
     """A state's newest CSV of pay lines, with each person's recurring earnings added up."""
-    return build_payroll(spark, input_dir, catalog.ES, store_dir)
+    return build_payroll(spark, input_dir, catalog.ES, store_dir, as_of)
 
 
-def payroll_mg(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+def payroll_mg(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: datetime = REPORTING_DATE
+) -> DataFrame:
     """The CSV release that a state's page banner announces; occasional pay is added without uplift."""
-    return build_payroll(spark, input_dir, catalog.MG, store_dir)
+    return build_payroll(spark, input_dir, catalog.MG, store_dir, as_of)
 
 
-def payroll_sp(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+def payroll_sp(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: datetime = REPORTING_DATE
+) -> DataFrame:
     """A state's newest CSV release, found by the month names in its archive links."""
-    return build_payroll(spark, input_dir, catalog.SP, store_dir)
+    return build_payroll(spark, input_dir, catalog.SP, store_dir, as_of)
 
 
-def payroll_pe(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+def payroll_pe(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: datetime = REPORTING_DATE
+) -> DataFrame:
     """The newest CSV resource on active staff in a state's open-data catalogue."""
-    return build_payroll(spark, input_dir, catalog.PE, store_dir)
+    return build_payroll(spark, input_dir, catalog.PE, store_dir, as_of)
 
 
 def payroll_pr(
@@ -85,28 +96,40 @@ def payroll_ms(
     return build_payroll(spark, input_dir, catalog.MS, store_dir, as_of)
 
 
-def payroll_ro(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+def payroll_ro(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: datetime = REPORTING_DATE
+) -> DataFrame:
     """The active staff in the Excel release that a state's page preselects."""
-    return build_payroll(spark, input_dir, catalog.RO, store_dir)
+    return build_payroll(spark, input_dir, catalog.RO, store_dir, as_of)
 
 
-def payroll_audit_court(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+def payroll_audit_court(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: datetime = REPORTING_DATE
+) -> DataFrame:
     """The latest month of the audit court's dump of pay lines."""
-    return build_payroll(spark, input_dir, catalog.AUDIT_COURT, store_dir)
+    return build_payroll(spark, input_dir, catalog.AUDIT_COURT, store_dir, as_of)
 
 
-def payroll_state_court(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+def payroll_state_court(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: datetime = REPORTING_DATE
+) -> DataFrame:
     """The state court's two newest ODS releases, with credits added up by person and release."""
-    return build_payroll(spark, input_dir, catalog.STATE_COURT, store_dir)
+    return build_payroll(spark, input_dir, catalog.STATE_COURT, store_dir, as_of)
 
 
-def payroll_legislature(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+def payroll_legislature(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: datetime = REPORTING_DATE
+) -> DataFrame:
     """Each entry of the legislature's roster followed to its payslip, at one common month."""
-    return build_payroll(spark, input_dir, catalog.LEGISLATURE, store_dir)
+    return build_payroll(spark, input_dir, catalog.LEGISLATURE, store_dir, as_of)
 
 
 def payroll_custom_portal(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, portal: str = catalog.COMPANY.portal
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = REPORTING_DATE,
+    portal: str = catalog.COMPANY.portal,
 ) -> DataFrame:
     """Plug in a listed portal whose CSV files already have the five payroll columns, and load its last release."""
     listed = Tables(spark, input_dir)["portals"].where(F.col("portal") == portal).first()
@@ -120,7 +143,7 @@ def payroll_custom_portal(
         load=catalog.load_as_published,
         layout=catalog.COMPANY.layout,
     )
-    return build_payroll(spark, input_dir, source, store_dir)
+    return build_payroll(spark, input_dir, source, store_dir, as_of)
 
 
 def backfill_all_releases(

@@ -16,7 +16,7 @@ from payglass.functions.dates import REPORTING_DATE
 from payglass.operators import snapshots
 from payglass.operators.matching import portal_names
 from payglass.operators.running import with_row_numbers
-from payglass.plans.agencies import current_dimension
+from payglass.plans.agencies import stored_dimension
 from payglass.plans.refresh import FAILED, refresh
 from payglass.sources.catalog import SOURCES
 from payglass.sources.source import Source, registered_portals
@@ -43,7 +43,7 @@ def refresh_payroll_store(
         registered = registered.where(F.col("portal").isin(list(portals)))
     names = portal_names(registered)
     chosen = [source for source in sources if source.portal in names]
-    runs = refresh(tables, store, chosen, as_of, current_dimension(tables, store_dir), registered)
+    runs = refresh(tables, store, chosen, as_of, stored_dimension(spark, store_dir), registered)
 
     figures = (
         store.rows([store.current[name] for name in names if name in store.current])
@@ -83,7 +83,7 @@ def newest_release_problems(
     tables, trial = Tables(spark, input_dir), SnapshotStore(spark)
     names = portal_names(registered_portals(tables, sources))
     chosen = [source for source in sources if source.portal in names]
-    refresh(tables, trial, chosen, as_of, current_dimension(tables, store_dir))
+    refresh(tables, trial, chosen, as_of, stored_dimension(spark, store_dir))
     return trial.problems()
 
 

@@ -100,7 +100,7 @@ def json_records(files: DataFrame, by_portal: Mapping[str, Layout]) -> DataFrame
     )
     pages = (
         spread(files, "file_id")
-        .withColumn("text", F.ltrim(decoded, F.lit("\N{BYTE ORDER MARK}")))
+        .withColumn("text", F.regexp_replace(decoded, "^\N{BYTE ORDER MARK}", ""))
         .withColumn("page", parse_json(F.col("text"), "data array<string>"))
         .withColumn("problem", F.concat(F.expr("'unreadable ' || file_type || ' file: '"), reason))
     )

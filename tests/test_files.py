@@ -79,6 +79,17 @@ def test_a_number_cell_is_an_amount_whatever_the_decimal_mark(spark):
     assert values_of(typed, "row_no", "beyond", "paid") == [(n, None, amount) for n, amount in enumerate(paid, start=1)]
 
 
+def test_every_element_of_an_api_page_is_a_row_and_only_numbers_are_amounts(spark):
+    page = '{"data": [{"id_funcionario": 7, "nome": "JO\\u00c3O É", "salario_bruto": 1e3}, 5, {"salario_bruto": "1"}]}'
+    landed = [
+        release_file("pa.gov.test", "r", page.encode("utf-8-sig"), "a.json"),
+        release_file("pa.gov.test", "r", page.encode("latin-1"), "b.json", charset="ISO-8859-1"),
+    ]
+    typed = files.typed_rows(files.read_records(table(spark, "release_files", landed), LAYOUTS), LAYOUTS["pa.gov.test"])
+    expected = [(1, "7", "JOÃO É", 1000), (2, None, None, None), (3, None, None, None)]
+    assert values_of(typed, "row_no", "staff_id", "staff_name", "gross") == [row for row in expected for _ in landed]
+
+
 def test_an_unreadable_file_gives_its_reason_and_no_rows(spark):
     damaged = [
         ("mg.gov.test", "a.csv", None, "empty"),

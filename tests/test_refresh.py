@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from payglass.plans.agencies import extend_agencies
 from payglass.plans.lookups import lookup_pay, lookup_pay_as_of, refresh_and_lookup_pay
 from payglass.plans.payrolls import backfill_all_releases, build_payroll, payroll_mg
 from payglass.plans.reports import snapshot_changes
@@ -157,6 +158,18 @@ def test_the_whole_run_resolves_agencies_and_loads_only_portals_that_are_asked_f
     assert files_under(site.store) == written
 
 
+def test_a_single_portal_job_uses_the_stores_dimension_and_the_given_time(spark, site):
+    search = {"search_id": 1, "portal": MG, "agency": "NEW UNIT", "engine_no": 3, "fetched_at": at("2024-01-01")}
+    land(
+        site.inputs,
+        release_files=[mg_file("0124", {"EVA REIS": "90"}, "b.csv", agency_name="NEW UNIT")],
+        search_pages=[{**search, "page_body": f'[{{"href": "https://unit.{MG}/"}}]'}],
+    )
+    extend_agencies(spark, site.inputs, site.store)
+    assert values_of(payroll_mg(spark, site.inputs, site.store, at("2025-01-01")), "acronym") == ["sesa", "unit"]
+    assert values_of(SnapshotStore(spark, site.store).manifest(), "published_at") == [at("2025-01-01")]
+
+
 def test_lookups_answer_from_the_earlier_snapshot_until_an_unreadable_file_lands_again(spark, site):
     def answers():
         return values_of(refresh_and_lookup_pay(spark, site.inputs, site.store, sources=[catalog.MG]), "monthly_pay")
