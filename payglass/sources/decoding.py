@@ -40,17 +40,18 @@ _DAMAGE = (
     lzma.LZMAError,
 )
 
+# A chunk takes about 2 MB, so a task holds back at most about 200 MB of a file.
 CELLS_PER_CHUNK = 200_000
-CHUNKS_HELD = 10
+CHUNKS_HELD = 100
 
 
 class _Chunk(NamedTuple):
-    """Consecutive rows of one table, their cells in one flat list."""
+    """Consecutive rows of one table, their cells in one flat array."""
 
     origin: tuple
     first_row_no: int
     n_rows: int
-    cells: list[str]
+    cells: pa.StringArray
     is_number: np.ndarray
 
 
@@ -81,7 +82,7 @@ def _all_or_nothing(file: dict, layout: Layout, all_cells: bool) -> Iterable[_Ch
         is_large = bool(deque(chunks, maxlen=1))
     except _DAMAGE as error:
         problem = f"unreadable {file['file_type']} file: {error}"
-        return [_Chunk(_origin(file, None, None, problem), 0, 1, [], np.zeros(0, bool))]
+        return [_Chunk(_origin(file, None, None, problem), 0, 1, pa.array([], pa.string()), np.zeros(0, bool))]
     return _chunks(file, layout, all_cells) if is_large else held
 
 
@@ -96,6 +97,7 @@ def _chunks(file: dict, layout: Layout, all_cells: bool) -> Iterator[_Chunk]:
         if header is None:
             raise ValueError("the header row is missing")
         width, positions = len(header), _positions(part, header)
+        origin = _origin(file, part_name, member_name, None)
         rows, row_no = chain([header], rows), 0
         while some := list(islice(rows, max(1, CELLS_PER_CHUNK // width))):
             fitted = (row if len(row) == width else (row + [""] * width)[:width] for row in some)
@@ -106,7 +108,7 @@ def _chunks(file: dict, layout: Layout, all_cells: bool) -> Iterator[_Chunk]:
             is_number = np.zeros(len(cells), bool)
             if layout.file_type in _SHEET_READERS:
                 is_number[:] = [isinstance(cell, Number) for cell in cells]
-            yield _Chunk(_origin(file, part_name, member_name, None), row_no, len(some), cells, is_number)
+            yield _Chunk(origin, row_no, len(some), pa.array(cells, pa.string()), is_number)
             row_no += len(some)
 
 
@@ -155,7 +157,7 @@ def _to_arrow(chunks: list[_Chunk]) -> pa.RecordBatch:
     row_nos = np.concatenate([np.arange(chunk.n_rows, dtype=np.int64) + chunk.first_row_no for chunk in chunks])
     widths = np.repeat([len(chunk.cells) // chunk.n_rows for chunk in chunks], n_rows)
     offsets = pa.array(np.concatenate([[0], np.cumsum(widths)]), pa.int32())
-    cells = pa.array(list(chain.from_iterable(chunk.cells for chunk in chunks)), pa.string())
+    cells = pa.concat_arrays([chunk.cells for chunk in chunks])
     return pa.record_batch(
         [
             *(origin.take(chunk_of_row) for origin in origins),
