@@ -2,42 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import cycle
 
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import limit_of, materialize, materialize_with, stage
-from payglass.operators.joins import balanced_join, measure, size_in_memory
+from payglass.cluster import materialize, materialize_with, stage
+from payglass.operators import union_find
+from payglass.operators.joins import balanced_join, size_in_memory
+
+cloudpickle.register_pickle_by_value(union_find)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, which is one of the component's nodes.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
-    with the least hash, under a new hash each time. The graph shrinks geometrically even along long
-    chains, and a remainder within ``spark.payglass.rowsPerTask`` edges is finished by union-find.
-    ``edges`` is read twice.
+    Two contractions take turns until no edge is left. In one, every task merges what its own edges connect.
+    The other is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
+    with the least hash, under a new hash each time, which shrinks the graph geometrically even along chains.
     """
     merges = []
-    while True:
-        merged_into, n_bytes = measure(_least_neighbours(edges, seed=len(merges)))
+    for contract in cycle([_merge_within_partitions, _merge_into_neighbours]):
+        merged_into, edges = contract(edges, seed=len(merges) // 2)
         merges.append(merged_into)
-        for end in ("src", "dst"):
-            renamed = balanced_join(edges, merged_into.withColumnRenamed("node", end), [end], lookup_bytes=n_bytes)
-            edges = renamed.drop(end).withColumnRenamed("component", end)
         edges = stage(edges.where("src != dst").selectExpr("least(src, dst) src", "greatest(src, dst) dst").distinct())
-        n_edges = edges.count()
-        if n_edges <= limit_of(edges.sparkSession, "rowsPerTask"):
+        if edges.count() == 0:
             break
 
-    labels = _union_find(edges) if n_edges else merges.pop()
+    labels = merges.pop()
     for merged_into in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
-        labels = balanced_join(merged_into, later, ["component"], "left").selectExpr(
-            "node", "nvl(final, component) AS component"
-        )
+        labels = merged_into.join(later, "component", "left").selectExpr("node", "nvl(final, component) AS component")
     return labels
 
 
@@ -77,27 +73,21 @@ def _shares(edges: DataFrame) -> DataFrame:
     return pooled.agg(F.expr("sum(weight / total) AS share"))
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
-    ranked = [f"struct(xxhash64({seed}, {column}) AS rank, {column} AS id)" for column in ("node", "neighbour")]
-    return both_ways.groupBy("node").agg(F.expr(f"least({ranked[0]}, min({ranked[1]})).id AS component"))
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = node = parents[parent]
-            return node
+def _merge_within_partitions(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Where each node goes, and the edges left. A node has one centre per partition at most, and links them."""
+    node_type = edges.schema["src"].dataType.simpleString()
+    ranked = edges.selectExpr("src", "dst", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank")
+    stars = ranked.mapInArrow(union_find.stars, f"node {node_type}, centre {node_type}")
+    best = F.expr(f"min_by(centre, xxhash64({seed}, centre)) AS component")
+    merged = stage(stars.groupBy("node").agg(best, F.expr("collect_set(centre) AS centres")))
+    return merged.drop("centres"), merged.selectExpr("component AS src", "explode(centres) AS dst")
 
-        for batch in batches:
-            for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-                least, greatest = sorted((root(src), root(dst)))
-                parents[greatest] = least
-        nodes = list(parents)
-        yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
 
-    node_type = edges.schema["src"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")
+def _merge_into_neighbours(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Where each node goes, and the edges left."""
+    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
+    ranked = [f"struct(xxhash64({seed}, {column}) AS rank, {column} AS id)" for column in ("node", "neighbour")]
+    merged = stage(both_ways.groupBy("node").agg(F.expr(f"least({ranked[0]}, min({ranked[1]})).id AS component")))
+    for end in ("src", "dst"):
+        edges = edges.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
+    return merged, edges

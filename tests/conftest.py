@@ -7,9 +7,9 @@ import duckdb
 import pytest
 from hypothesis import HealthCheck, settings
 
-from payglass.cluster import build_session
+from payglass.cluster import build_session, session_settings
 from payglass.sources.tables import SCHEMAS
-from tests.support import Landed, session_settings
+from tests.support import Landed
 
 # Every example costs Spark jobs, so there are few of them and each holds many rows.
 settings.register_profile(

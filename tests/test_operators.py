@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from payglass.cluster import local_rows
+from payglass.cluster import local_rows, session_settings
 from payglass.operators.graph import connected_components, page_rank
 from payglass.operators.joins import balanced_join, salted_join
 from payglass.operators.matching import match
@@ -18,7 +18,7 @@ from payglass.operators.running import with_row_numbers, with_running_total
 from payglass.operators.similarity import one_edit_apart, similar_pairs
 from tests.plain.basics import components, grouped
 from tests.plain.payrolls import COLUMNS, matching_rows
-from tests.support import assert_same_rows, rows_of, session_settings, values_of
+from tests.support import assert_same_rows, rows_of, values_of
 
 PAYROLL = "staff_name string, monthly_pay double, agency string, acronym string, agency_domain string"
 
