@@ -1,8 +1,9 @@
-"""Filter documents by rule statistics: two fixed rules, and an isolation forest for whatever else is out of the ordinary.
+"""Filter documents by rule statistics: two fixed rules, and an isolation forest for whatever else is odd.
 
-``measure`` counts, ``fit`` grows the forest and sets its threshold from labels, and ``judge`` decides. Words are runs of
-anything but ASCII white space. A null text is empty and fails the fixed rules, and texts of any length are counted whole.
-Rows are judged one by one, so repeated rows agree and an empty table gives no rows. Other columns pass through.
+``measure`` counts, ``fit`` grows the forest and sets its threshold from labels, and ``judge`` decides. Words are runs
+of anything but ASCII white space. A null text is empty and fails the fixed rules, and texts of any length are counted
+whole. Rows are judged one by one, so repeated rows agree and an empty table gives no rows. Other columns pass
+through.
 """
 
 from __future__ import annotations
@@ -36,16 +37,17 @@ STATISTICS = (
     "n_exclamations",
 )
 
-# What the forest sees: shares, so that a document is not odd for its length alone.
+# What the forest sees: a count, what it is a share of, and up to which share all values count alike. Shares keep a
+# document from being odd for its length alone, and some repetition is normal in good text.
 _FEATURES = (
-    "word_chars / n_words",
-    "n_symbols / n_words",
-    "n_repeat_words / n_words",
-    "n_doubled_words / n_words",
-    "n_exclamations / n_words",
-    "n_capitals / word_chars",
-    "n_punctuation / word_chars",
-    "n_dup_lines / n_lines",
+    ("word_chars", "n_words", 0.0),
+    ("n_symbols", "n_words", 0.0),
+    ("n_exclamations", "n_words", 0.0),
+    ("n_capitals", "word_chars", 0.0),
+    ("n_punctuation", "word_chars", 0.0),
+    ("n_doubled_words", "n_words", 0.05),
+    ("n_repeat_words", "n_words", 0.2),
+    ("n_dup_lines", "n_lines", 0.3),
 )
 
 _SYMBOLS = b"#*$%&|<>"
@@ -80,12 +82,20 @@ def measure(docs: DataFrame) -> DataFrame:
     return with_fields(docs, statistics(text_bytes())).withColumn("base_failed", failed)
 
 
-def fit(measured: DataFrame, labels: DataFrame, n_trees: int = 200, rows_per_tree: int = 256, sample_rows: int = 16_384, seed: int = 0) -> QualityModel:
+def fit(
+    measured: DataFrame,
+    labels: DataFrame,
+    n_trees: int = 300,
+    rows_per_tree: int = 64,
+    sample_rows: int = 16_384,
+    seed: int = 0,
+) -> QualityModel:
     """Grow a forest on the documents that pass the fixed rules, and set the threshold that misjudges the fewest labels.
 
-    Each tree takes ``rows_per_tree`` of a sample of at most ``sample_rows`` different feature vectors, so a text does not
-    become ordinary by being copied. The threshold uses every row of ``labels`` (``doc_id``; ``quality``, 1 for good and 0
-    for bad). Nulls there are ignored and repeats count once. Unless both good and bad documents are labelled, it is 0.6.
+    Each tree takes ``rows_per_tree`` of a sample of at most ``sample_rows`` different feature vectors, so a text does
+    not become ordinary by being copied. The threshold uses every row of ``labels`` (``doc_id``; ``quality``, 1 for
+    good and 0 for bad). Nulls there are ignored and repeats count once. Unless both good and bad documents are
+    labelled, it is 0.6.
     """
     passing = measured.where("NOT base_failed")
     sample = bounded_sample(passing.select(_features().alias("features")), sample_rows).toArrow()["features"]
@@ -105,8 +115,8 @@ def judge(measured: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _features() -> Column:
-    shares = (feature.split(" / ") for feature in _FEATURES)
-    return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in shares))
+    shares = (f"greatest({part} / greatest({whole}, 1), {tolerated}D)" for part, whole, tolerated in _FEATURES)
+    return F.array(*map(F.expr, shares))
 
 
 def _matrix(features: pa.Array) -> np.ndarray:
