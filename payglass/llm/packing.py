@@ -1,12 +1,12 @@
 """Pack tokenized documents into training sequences by the sum-of-squares rule (Csirik et al., 2006).
 
-Each partition is packed online where it lies, so no text or token is shuffled, and only the sequences still being filled
-are held in memory.
+Each partition is packed online where it lies, so no text or token is shuffled, and only the sequences still being
+filled are held in memory.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from itertools import count, islice
 from typing import NamedTuple
@@ -39,13 +39,15 @@ class Piece(NamedTuple):
         return self._replace(ids=self.ids[:length]), self._replace(start=self.start + length, ids=self.ids[length:])
 
 
-def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1, max_padding: float = 0.01) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1, max_padding: float = 0.01
+) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` ids.
 
-    A document is its text's ids followed by ``end_id``. A piece has ``doc_id``, a ``row_id`` that is unique to its input
-    row, ``doc_tokens``, ``start`` in the document, ``length``, ``sequence_id``, a gapless ``offset`` in the sequence, and
-    its ``ids`` as little-endian 32-bit integers. A document is cut only if it is longer than a sequence, or if that is
-    needed at the end to bring the partition's padding down to the share ``max_padding``.
+    A document is its text's ids followed by ``end_id``. A piece has ``doc_id``, a ``row_id`` that is unique to its
+    input row, ``doc_tokens``, ``start`` in the document, ``length``, ``sequence_id``, a gapless ``offset`` in the
+    sequence, and its ``ids`` as little-endian 32-bit integers. A document is cut only if it is longer than a
+    sequence, or if that is needed at the end to bring the partition's padding down to the share ``max_padding``.
 
     A null text is empty and so is just ``end_id``. Texts of any length are packed whole. Repeated rows, and null or
     repeated ids, are separate documents. An empty table gives no rows, and other columns are ignored. Rows are taken in
@@ -57,7 +59,8 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
     def documents(batches: Iterator[pa.RecordBatch], row_ids: Iterator[int]) -> Iterator[Piece]:
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                yield Piece((doc_id, next(row_ids), len(ids) + 1), 0, np.append(ids, np.uint32(end_id)).astype("<u4", copy=False))
+                ended = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
+                yield Piece((doc_id, next(row_ids), len(ended)), 0, ended)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() * _IDS_PER_PARTITION
@@ -76,7 +79,9 @@ def assemble(pieces: DataFrame) -> DataFrame:
     return ordered.selectExpr("sequence_id", ids, "pieces.offset AS offsets")
 
 
-def sequences(documents: Iterable[Piece], capacity: int, max_padding: float, max_open: int = 8192) -> Iterator[list[Piece]]:
+def sequences(
+    documents: Iterable[Piece], capacity: int, max_padding: float, max_open: int = 8192
+) -> Iterator[list[Piece]]:
     """Pack a stream. Whenever ``max_open`` windows are partly filled, they are closed and packing starts afresh."""
     packer = SumOfSquaresPacker(capacity)
     for rest in documents:
@@ -98,7 +103,7 @@ class SumOfSquaresPacker:
         self._windows: dict[int, list[list[Piece]]] = defaultdict(list)
 
     def best_level(self, size: int) -> int:
-        """The level at which ``size`` ids leave the least sum of squared counts; of equals the fullest. 0 opens a window."""
+        """The level at which ``size`` ids leave the least sum of squared counts; of equals the fullest."""
         levels = np.append(np.flatnonzero(self.counts[: self.capacity - size + 1])[::-1], 0)
         # Moving a window changes the sum by 1 - 2 * count where it leaves, and by 1 + 2 * count where it arrives.
         reached = levels + size
@@ -120,25 +125,23 @@ class SumOfSquaresPacker:
             self.n_open += 1
 
     def close(self, max_padding: float) -> Iterator[list[Piece]]:
-        """Hand over all windows: the fullest as they are while the padding allows, and the others poured together."""
-        levels = np.repeat(np.arange(self.capacity + 1), self.counts)[::-1].tolist()
+        """Hand over all windows, fullest first. Once the padding is used up, gaps are filled from the emptiest."""
+        levels = deque(np.repeat(np.arange(self.capacity + 1), self.counts).tolist())
         allowance = max_padding * (self._n_full * self.capacity + sum(levels))
-        poured, room = [], self.capacity
-        for level in levels:
-            allowance -= self.capacity - level
-            if allowance >= 0:
-                yield self._take(level)
-                continue
-            for rest in self._take(level):
-                while len(rest.ids):
-                    piece, rest = rest.cut(room)
-                    poured.append(piece)
-                    room -= len(piece.ids)
-                    if not room:
-                        yield poured
-                        poured, room = [], self.capacity
-        if poured:
-            yield poured
+        loose: list[Piece] = []
+        while levels:
+            room, window = self.capacity - levels[-1], self._take(levels.pop())
+            allowance -= room
+            while allowance < 0 and room and (loose or levels):
+                loose = loose or self._take(levels.popleft())
+                piece, rest = loose.pop().cut(room)
+                window.append(piece)
+                room -= len(piece.ids)
+                if len(rest.ids):
+                    loose.append(rest)
+            yield window
+        if loose:
+            yield loose
 
     def _take(self, level: int) -> list[Piece]:
         self.counts[level] -= 1
