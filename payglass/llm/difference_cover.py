@@ -21,7 +21,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         found[ordered] = np.arange(1, len(ordered) + 1)
         return found
 
-    # A suffix is one symbol followed by the next suffix. So two suffixes compare at once if their successors are ranked.
+    # A suffix is one symbol followed by the next suffix. So two compare at once if their successors are ranked.
     sample_ranks = ranks(sample)
     rest = 3 * _order([text[0:n:3], sample_ranks[1 : n + 1 : 3]])
 
@@ -36,7 +36,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 
 def repeated_starts(data: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
-    """Of the starts that ``counts`` marks, those whose ``length`` bytes also follow an earlier marked start, ascending."""
+    """Of the starts that ``counts`` marks, those whose ``length`` bytes also follow an earlier marked one."""
     starts = suffix_array(data.astype(np.int64) + 1)
     starts = starts[counts[starts]]
     windows, step = sliding_window_view(data, length), max(1, _BYTES_AT_ONCE // length)

@@ -48,7 +48,7 @@ class IsolationForest:
         return forest
 
     def scores(self, points: np.ndarray) -> np.ndarray:
-        """From near 1 for the plainly anomalous to 0.5 or less for the ordinary. A forest of under two points says 0.5."""
+        """From near 1 for the plainly anomalous to 0.5 or less for the ordinary. Without data it is 0.5."""
         n_trees, width = self.features.shape
         values, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
         total = np.zeros(len(points))

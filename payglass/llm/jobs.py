@@ -126,4 +126,5 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = packing.pack(read_table(spark, input_dir, "documents"), tokenizer_path or default_tokenizer())
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "row_id")
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return digested.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "row_id")

@@ -50,10 +50,11 @@ def train(labelled: DataFrame, documents_per_language: int = 400, passages_per_l
     anywhere in ``documents_per_language`` documents. They are spliced in random order into code-switched sequences,
     from which the transitions are learned. The same rows always give the same model.
     """
-    usable = labelled.select("lang", F.make_valid_utf8("text").alias("text")).dropna().where(F.col("text").rlike(r"\p{L}"))
+    has_letter = F.col("text").rlike(r"\p{L}")
+    usable = labelled.select("lang", F.make_valid_utf8("text").alias("text")).dropna().where(has_letter)
     documents = settle(bounded_sample(usable, documents_per_language, "lang"))
     passages = documents.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("text"))
-    sample = bounded_sample(passages.where(F.col("text").rlike(r"\p{L}")), passages_per_language, "lang")
+    sample = bounded_sample(passages.where(has_letter), passages_per_language, "lang")
     return _fit(sample.withColumn("draw", F.xxhash64("text", "lang")).toArrow().sort_by("draw"))
 
 
@@ -104,7 +105,8 @@ def _prediction(model: LanguageModel) -> Column:
         if len(words.owners) and model.languages:
             totals = [np.bincount(words.owners, row, len(texts)) for row in words.posterior(model).marginals()]
             shares[1:] = np.round(totals / np.maximum(np.sum(totals, axis=0), 1), 6)
-        return pa.StructArray.from_arrays([names.take(shares.argmax(axis=0)), shares.max(axis=0)], ["lang_pred", "score"])
+        best = names.take(shares.argmax(axis=0))
+        return pa.StructArray.from_arrays([best, shares.max(axis=0)], ["lang_pred", "score"])
 
     @F.arrow_udf("lang_pred string, score double")
     def language(texts: pa.Array) -> pa.Array:
@@ -138,7 +140,8 @@ class _Words:
 
     def by_feature(self, values: np.ndarray, n_features: int) -> np.ndarray:
         """For each feature, the sum of ``values`` over the words that have it."""
-        return np.bincount(self._features, np.bincount(self.codes, values, len(self.spellings))[self._holders], n_features)
+        by_spelling = np.bincount(self.codes, values, len(self.spellings))
+        return np.bincount(self._features, by_spelling[self._holders], n_features)
 
 
 def _features(spellings: pa.Array, lexicons: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:

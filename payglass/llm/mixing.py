@@ -82,7 +82,9 @@ def _planned(docs: DataFrame, carried: str, weights: DataFrame, recipe: Recipe)
 
 
 def _source_totals(sized: DataFrame, weights: DataFrame) -> DataFrame:
-    totals = sized.groupBy("source").agg(F.expr("sum(size) AS source_size"), F.expr("double(sum(appeal * size)) AS mass"))
+    totals = sized.groupBy("source").agg(
+        F.expr("sum(size) AS source_size"), F.expr("double(sum(appeal * size)) AS mass")
+    )
     given = weights.groupBy(F.expr(_SOURCE)).agg(F.expr("double(max(weight)) AS weight"))
     return settle(totals.join(given, "source", "left").withColumn("weight", F.expr("greatest(weight, 0D)")))
 

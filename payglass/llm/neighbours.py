@@ -17,7 +17,7 @@ from math import ceil, log2, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from payglass.llm.frames import bounded_sample, settle
@@ -31,7 +31,7 @@ _SAMPLES_PER_LEAF = 16
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``rows`` holds every usable row with its ``leaves``. ``recall`` is what ``n_probes`` leaves reached in ``tune``."""
+    """``rows`` holds every usable row with its ``leaves``. ``tune`` sets ``n_probes`` and its ``recall``."""
 
     rows: DataFrame
     forest: ProjectionForest
@@ -46,7 +46,8 @@ def build_index(vectors: DataFrame, n_trees: int = 16, sample_rows: int = 32_768
     A leaf is meant to hold about the square root of the number of rows.
     """
     usable = settle(_usable(vectors).distinct())
-    n_rows, dimensions, radius = usable.selectExpr("count(*)", "nvl(max(size(embedding)), 1)", "nvl(max(norm), 1)").first()
+    extent = usable.selectExpr("count(*)", "nvl(max(size(embedding)), 1)", "nvl(max(norm), 1)")
+    n_rows, dimensions, radius = extent.first()
     sample = bounded_sample(usable.drop("norm"), sample_rows).toArrow()["embedding"]
     n_leaves = min(n_rows / max(_SMALLEST_LEAF, sqrt(n_rows)), len(sample) / _SAMPLES_PER_LEAF)
     depth = round(log2(max(n_leaves, 1)))
@@ -62,13 +63,15 @@ def build_index(vectors: DataFrame, n_trees: int = 16, sample_rows: int = 32_768
 
 def tune(index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.95, n_trials: int = 200) -> VectorIndex:
     """Set the fewest leaves per query with which ``n_trials`` of the queries reach ``recall`` against brute force."""
-    trials = bounded_sample(_usable(queries), n_trials).groupBy("vec_id").agg(F.min("embedding").alias("embedding")).toArrow()
+    drawn = bounded_sample(_usable(queries), n_trials)
+    trials = drawn.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).toArrow()
     truth = settle(_brute_force(index, trials, k))
-    located = index.rows.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id").agg(F.min("leaves").alias("leaves"))
+    true_rows = index.rows.join(F.broadcast(truth), "vec_id")
+    located = true_rows.groupBy("query_id", "vec_id").agg(F.min("leaves").alias("leaves"))
     wanted = dict(located.groupBy("query_id").agg(F.collect_list("leaves")).collect())
 
-    needed = []
-    for query_id, point in zip(trials["vec_id"].to_pylist(), _on_equator(_matrix(trials["embedding"], index.dimensions))):
+    needed, points = [], _on_equator(_matrix(trials["embedding"], index.dimensions))
+    for query_id, point in zip(trials["vec_id"].to_pylist(), points):
         missing = [set(leaves) for leaves in wanted.get(query_id, [])]
         for n_probed, leaf in enumerate(index.forest.nearest_leaves(point), 1):
             needed += [n_probed for leaves in missing if leaf in leaves]
@@ -106,12 +109,13 @@ def search(index: VectorIndex, queries: DataFrame, k: int, block_rows: int = 102
     # One row per leaf, and the sample bounds the leaves.
     sizes = F.broadcast(settle(sizes.where("n_query_blocks > 0 AND n_row_blocks > 0")))
 
-    def in_blocks(df: DataFrame, own: str, other: str):
+    def in_blocks(df: DataFrame, own: str, other: str) -> GroupedData:
         blocks = [
             f"pmod(xxhash64(vec_id, embedding), n_{own}_blocks) AS {own}_block",
             f"explode(sequence(0L, n_{other}_blocks - 1)) AS {other}_block",
         ]
-        return df.join(sizes, "leaf").selectExpr("leaf", "vec_id", "embedding", *blocks).groupBy("leaf", "query_block", "row_block")
+        placed = df.join(sizes, "leaf").selectExpr("leaf", "vec_id", "embedding", *blocks)
+        return placed.groupBy("leaf", "query_block", "row_block")
 
     met = in_blocks(asking, "query", "row").cogroup(in_blocks(rows, "row", "query"))
     return _best(met.applyInArrow(reranked, _SHORTLISTS), k)
@@ -145,8 +149,9 @@ def _shortlists(queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimensions:
     bars = np.partition(scores, -n_best, axis=1)[:, [-n_best]]
     above, level = scores > bars, scores == bars
     chosen = above | (level & (level.cumsum(axis=1) <= n_best - above.sum(axis=1, keepdims=True)))
-    best_ids, best_scores = (np.broadcast_to(values, scores.shape)[chosen].reshape(-1, n_best) for values in (ids, scores))
-    return pa.record_batch({"query_id": queries["vec_id"].to_numpy(), "ids": _lists(best_ids), "scores": _lists(best_scores)})
+    places = chosen.nonzero()[1].reshape(-1, n_best)
+    best = {"ids": _lists(ids[places]), "scores": _lists(np.take_along_axis(scores, places, axis=1))}
+    return pa.record_batch({"query_id": queries["vec_id"].to_numpy(), **best})
 
 
 def _best(shortlists: DataFrame, k: int) -> DataFrame:
@@ -173,7 +178,7 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarr
 
 
 def _on_sphere(rows: np.ndarray) -> np.ndarray:
-    """Lift points of the unit ball by one more coordinate, after which the largest inner product is the least distance."""
+    """Add a coordinate to points of the unit ball, after which the largest inner product is the least distance."""
     return np.column_stack([rows, np.sqrt(np.maximum(1 - (rows**2).sum(axis=1), 0))])
 
 

@@ -67,7 +67,8 @@ def passes_mod_11(span: Column) -> Column:
         weighted = F.transform(F.slice(digits, 1, n), lambda digit, at: digit * (n + 1 - at))
         return F.aggregate(weighted, F.lit(0), lambda so_far, value: so_far + value) * 10 % 11 % 10 == digits[n]
 
-    return let(_digits(span), lambda digits: checks(digits, 9) & checks(digits, 10) & (F.size(F.array_distinct(digits)) > 1))
+    varies = F.size(F.array_distinct(_digits(span))) > 1
+    return varies & let(_digits(span), lambda digits: checks(digits, 9) & checks(digits, 10))
 
 
 def _has_byte_parts(span: Column) -> Column:
@@ -143,16 +144,15 @@ KINDS = (
 
 
 def find_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS, min_score: float = 0.5) -> DataFrame:
-    """Add ``spans``, an array of ``kind``, ``start``, ``end`` and ``score``, in the order of ``kinds`` and then by start."""
+    """Add ``spans``, an array of ``kind``, ``start``, ``end`` and ``score``, ordered by ``kinds`` and start."""
     return docs.withColumn("spans", spans(F.col("text"), kinds, min_score))
 
 
 def mask_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS, min_score: float = 0.5) -> DataFrame:
     """Replace each span in ``text`` with its kind, such as ``[EMAIL]``. Overlapping spans take the first one's kind."""
     text = F.col("text")
-    return docs.withColumn(
-        "text", let(spans(text, kinds, min_score), lambda found: F.when(F.size(found) > 0, _masked(text, found)).otherwise(text))
-    )
+    masked = let(spans(text, kinds, min_score), lambda found: F.when(F.size(found) > 0, _masked(text, found)))
+    return docs.withColumn("text", F.coalesce(masked, text))
 
 
 def spans(text: Column, kinds: Sequence[Kind] = KINDS, min_score: float = 0.5) -> Column:
@@ -183,8 +183,9 @@ def _spans_of(text: Column, kind: Kind, min_score: float) -> Column:
 
 def _score(kind: Kind, before: Column, after: Column) -> Column:
     context = F.concat_ws(" ", F.right(before, F.lit(_CONTEXT_CHARS)), F.left(after, F.lit(_CONTEXT_CHARS)))
-    speaks_for, speaks_against = (context.rlike(rf"(?iU)\b({words})\b").cast("int") for words in (kind.cues, kind.counter_cues))
-    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.round(kind.score + _CUE_WEIGHT * (speaks_for - speaks_against), 6)))
+    has_cue, has_counter_cue = (context.rlike(rf"(?iU)\b({words})\b") for words in (kind.cues, kind.counter_cues))
+    adjusted = kind.score + _CUE_WEIGHT * (has_cue.cast("int") - has_counter_cue.cast("int"))
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.round(adjusted, 6)))
 
 
 def _masked(text: Column, found: Column) -> Column:
@@ -203,7 +204,8 @@ def _masked(text: Column, found: Column) -> Column:
         return F.array_join(F.transform(_running(F.array_prepend(ordered["end"], 0), F.greatest), piece), "")
 
     by_start = F.transform(found, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind"))))
-    return let(F.encode(text, "UTF-32"), lambda wide: let(F.sort_array(by_start), lambda ordered: rebuilt(wide, ordered)))
+    encoded = F.encode(text, "UTF-32")
+    return let(encoded, lambda wide: let(F.sort_array(by_start), lambda ordered: rebuilt(wide, ordered)))
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -1,7 +1,7 @@
 """Remove repeated passages by sliding spans of sentences (after Raffel et al., 2020).
 
-A sentence ends at a line break, or at a full stop, question or exclamation mark before white space, and keeps that white
-space. Sentences are equal if their words are, however they are spaced.
+A sentence ends at a line break, or at a full stop, question or exclamation mark before white space, and keeps that
+white space. Sentences are equal if their words are, however they are spaced.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from payglass.llm.frames import DOCUMENT_KEY, document_key, settle, with_fields, with_match
 
 _SENTENCE_END = re.compile(r"""[\n.!?…。！？](?:(?<=[\n。！？])|["'”’»)\]]{0,3}(?=\s))\s*""")
+_SPANS = "doc long, digest long, start int, size int, high long, low long"
 _SPANS_PER_BATCH = 1 << 15
 
 
@@ -34,7 +35,7 @@ class SpanRule:
     enough_words: int = 50
 
     def spans(self, word_counts: list[int]) -> list[tuple[int, int]]:
-        """The shortest run that counts from each sentence on, and the shortest up to each, as starts and exclusive ends.
+        """Start and exclusive end of the shortest run that counts from each sentence on, and up to each.
 
         Those that lie within any run that counts cover all of it.
         """
@@ -55,12 +56,12 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     and compared by 128-bit hash. Adds ``n_sentences``, ``n_removed_sentences`` and ``n_removed_chars``.
 
     A null text stays null and has no sentences, and texts of any length are used whole. Null ids come last, and
-    different texts under one id are ordered by a hash. Rows equal in id and text are one document and all get its result.
-    An empty table gives no rows, and other columns pass through.
+    different texts under one id are ordered by a hash. Rows equal in id and text are one document and all get its
+    result. An empty table gives no rows, and other columns pass through.
     """
     text = F.make_valid_utf8("text")
     texts = docs.select(*(column.alias(name) for name, column in document_key().items()), text.alias("text"))
-    spans = settle(texts.mapInArrow(partial(_hashed_spans, rule=rule), "doc long, digest long, start int, size int, high long, low long"))
+    spans = settle(texts.mapInArrow(partial(_hashed_spans, rule=rule), _SPANS))
 
     place = F.struct(*DOCUMENT_KEY, "start")
     counted = spans.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
@@ -88,7 +89,7 @@ def _hashed_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator
         doc, digest = np.repeat(np.array(keys).T, counts, axis=1)
         start, end = np.array(spans, np.int32).T
         high, low = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
-        return pa.record_batch({"doc": doc, "digest": digest, "start": start, "size": end - start, "high": high, "low": low})
+        return pa.record_batch(dict(doc=doc, digest=digest, start=start, size=end - start, high=high, low=low))
 
     for batch in batches:
         for doc, digest, text in zip(batch["doc"].to_pylist(), batch["digest"].to_pylist(), batch["text"]):

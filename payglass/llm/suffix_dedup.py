@@ -34,9 +34,9 @@ _PIECES_PER_BATCH = 1 << 15
 def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, shard_bytes: int = 1 << 19) -> DataFrame:
     """Add ``kept_bytes`` and ``removed_spans``, the maximal removed runs as byte offsets ``start`` and ``end``.
 
-    A byte goes if it lies in a string of ``min_length`` UTF-8 bytes that also starts earlier in the input: in a document
-    with a smaller ``doc_id``, or earlier in the same one, overlaps included. Matches never cross documents. A cut can
-    split a character; ``kept_text`` has U+FFFD there.
+    A byte goes if it lies in a string of ``min_length`` UTF-8 bytes that also starts earlier in the input: in a
+    document with a smaller ``doc_id``, or earlier in the same one, overlaps included. Matches never cross documents.
+    A cut can split a character; ``kept_text`` has U+FFFD there.
 
     A null text is empty, and texts of any length are used whole. Null ids come last, and different texts under one id
     are ordered by a hash. Rows equal in id and text are one document and all get its result. An empty table gives no
@@ -47,8 +47,8 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, shard_byt
     keys = [column.alias(name) for name, column in document_key().items()]
     texts = docs.select(*keys, F.lit(0).cast("long").alias("start"), text_bytes().alias("data"))
     spans = _repeated_spans(texts, min_length, shard_bytes)
-    by_document = settle(spans.groupBy(*DOCUMENT_KEY).agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans")))
-    joined, match = with_match(docs, document_key(), by_document)
+    by_document = spans.groupBy(*DOCUMENT_KEY).agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans"))
+    joined, match = with_match(docs, document_key(), settle(by_document))
     cut = F.arrow_udf(_cut, "kept_bytes binary, removed_spans array<struct<start: long, end: long>>")
     result = with_fields(joined, cut(text_bytes(), F.col(match)["spans"])).drop(match)
     return result.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
@@ -83,8 +83,8 @@ def _shared_pieces(texts: DataFrame, min_length: int, gram: int) -> DataFrame:
     wanted = settle(wanted.agg(F.expr("collect_set(struct(anchor, start, size)) AS outlines")))
 
     def filled(data: Column, outline: Column) -> Column:
-        start, size = outline["start"], outline["size"]
-        fields = {"anchor": outline["anchor"], "start": start, "end": start + size, "data": F.substring(data, start + 1, size)}
+        anchor, start, size = outline["anchor"], outline["start"], outline["size"]
+        fields = {"anchor": anchor, "start": start, "end": start + size, "data": F.substring(data, start + 1, size)}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     pieces = let(F.col("data"), lambda data: F.transform("outlines", lambda outline: filled(data, outline)))
@@ -96,7 +96,8 @@ def _sorted_in_shards(pieces: DataFrame, min_length: int, shard_bytes: int) -> D
         return _repeats_in_shard(shard, min_length)
 
     n_shards = 1 + pieces.selectExpr("zeroifnull(sum(end - start))").first()[0] // shard_bytes
-    return pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), n_shards)).groupBy("shard").applyInArrow(repeats, _SPAN)
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), n_shards))
+    return dealt.groupBy("shard").applyInArrow(repeats, _SPAN)
 
 
 def _repeats_in_shard(shard: pa.Table, min_length: int) -> pa.Table:
@@ -142,7 +143,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], min_length: int, gram: int, with_
 
 def _outline(text: bytes, min_length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Each piece's start, end and anchor, and a count that exceeds 1 if the piece might repeat within itself."""
-    grams = _over_windows(_BYTE_CODES.take(np.frombuffer(text, np.uint8)), gram, lambda a, b: (a ^ (a >> 29)) * _MIXER + b)
+    codes = _BYTE_CODES.take(np.frombuffer(text, np.uint8))
+    grams = _over_windows(codes, gram, lambda left, right: (left ^ (left >> 29)) * _MIXER + right)
     anchors = _over_windows(grams, min_length - gram + 1, np.minimum)
     begins = np.ones(len(anchors) + 1, bool)
     if gram < min_length:
@@ -150,10 +152,11 @@ def _outline(text: bytes, min_length: int, gram: int) -> tuple[np.ndarray, ...]:
     cuts = begins.nonzero()[0]
     starts = cuts[:-1]
     comes_into_view = begins[:-1] | (grams[min_length - gram :] == anchors)
-    return starts, cuts[1:] + (min_length - 1), anchors[starts], np.add.reduceat(comes_into_view, starts, dtype=np.int64)
+    n_seen = np.add.reduceat(comes_into_view, starts, dtype=np.int64)
+    return starts, cuts[1:] + (min_length - 1), anchors[starts], n_seen
 
 
-def _over_windows(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def _over_windows(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
     """Combine each ``width`` consecutive values, from windows of doubling width."""
     covered = 1
     while covered < width:
@@ -170,7 +173,8 @@ def _cut(texts: pa.Array, sorted_spans: pa.Array) -> pa.Array:
         kept.append(b"".join(text[start:end] for start, end in zip([0, *edges[1::2]], [*edges[::2], len(text)])))
         removed.append(list(zip(edges[::2], edges[1::2])))
     spans_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    return pa.StructArray.from_arrays([pa.array(kept, texts.type), pa.array(removed, spans_type)], ["kept_bytes", "removed_spans"])
+    columns = [pa.array(kept, texts.type), pa.array(removed, spans_type)]
+    return pa.StructArray.from_arrays(columns, ["kept_bytes", "removed_spans"])
 
 
 def _merged_edges(spans: pa.StructArray) -> list[int]:

@@ -22,9 +22,9 @@ STABLE_RANGES = ((0x0, 0x52F), (0x1E00, 0x20BF), (0x3000, 0x30FF), (0x4E00, 0x9F
 class Encoder:
     """The ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    For a plain byte-level BPE, tiktoken computes the same ids from the same vocabulary about six times as fast, and is
-    used for ordinary texts. Those with an added token, a very long run, or a code point outside ``STABLE_RANGES`` always
-    go through ``tokenizers``.
+    For a plain byte-level BPE, tiktoken computes the same ids from the same vocabulary about six times as fast, and
+    is used for ordinary texts. Those with an added token, a very long run, or a code point outside ``STABLE_RANGES``
+    always go through ``tokenizers``.
     """
 
     def __init__(self, definition: str):
@@ -51,7 +51,7 @@ class Encoder:
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding("bytes", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
 
 
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
@@ -66,6 +66,6 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     to_byte = dict(enumerate(sorted(set(range(256)) - set(printable)), 256)) | {byte: byte for byte in printable}
     merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
     vocabulary, tokens = model["vocab"], [*map(chr, to_byte), *merged]
-    if not all(token in vocabulary for token in tokens) or not np.all(np.diff([vocabulary[token] for token in merged]) > 0):
+    if not vocabulary.keys() >= set(tokens) or np.any(np.diff([vocabulary[token] for token in merged]) <= 0):
         return None
     return {token.translate(to_byte).encode("latin-1"): vocabulary[token] for token in tokens}

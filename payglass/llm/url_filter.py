@@ -42,11 +42,13 @@ class Rule:
             raise ValueError(f"a rule must allow or block, not {self.verdict!r}")
 
 
-def judge_urls(pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] = (), bits_per_url: float = 16) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] = (), bits_per_url: float = 16
+) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule``, ``is_listed`` and the ``verdict`` for each row's ``url``.
 
-    The longest fitting rule decides; of equally long ones the longer host, and then ``block``. Without a rule, a page is
-    blocked exactly if its canonical URL is that of a ``url`` in ``block_list``.
+    The longest fitting rule decides; of equally long ones the longer host, and then ``block``. Without a rule, a page
+    is blocked exactly if its canonical URL is that of a ``url`` in ``block_list``.
 
     A URL that is null or lacks ``://`` has an empty host and path, is never listed, and is allowed. URLs of any length
     are used whole. Repeated pages each get a row, repeats in the list count once, either table may be empty, and other
@@ -59,7 +61,8 @@ def judge_urls(pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] =
     confirmed = joined.withColumn(maybe, F.col(match).isNotNull()).drop(match)
     checked = screened.where(~F.col(maybe)).union(confirmed)
 
-    located = checked.withColumns({"host": host_of(F.col("url")), "path": _part(F.col("url"), _PATH), "is_listed": F.col(maybe)})
+    url = F.col("url")
+    located = checked.withColumns({"host": host_of(url), "path": _part(url, _PATH), "is_listed": F.col(maybe)})
     return with_fields(located, _decision(rules)).drop(key, maybe)
 
 

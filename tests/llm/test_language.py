@@ -49,7 +49,9 @@ def test_held_out_accuracy(spark, input_dir, landed):
     assert len(found) == len(landed["documents"])
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in found)
     assert all(0 <= row["score"] <= 1 for row in found)
-    assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"] and row["doc_id"] in truth]) >= 0.98
+    assert np.mean(
+        [row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"] and row["doc_id"] in truth]
+    ) >= 0.98
 
 
 def test_code_switched_words_follow_their_neighbours(spark, model):
@@ -64,7 +66,10 @@ def test_code_switched_words_follow_their_neighbours(spark, model):
 def test_odd_rows(spark, model):
     long = f"{prose(1, 100_000, SYLLABLES['aa'])} {prose(2, 300_000, SYLLABLES['bb'])}"
     even = " ".join(prose(3, 50, parts) for parts in SYLLABLES.values())
-    docs = documents(spark, [(1, None), (2, ""), (3, "12 ?! 😀"), (4, long), (5, "kalo"), (5, "kalo"), (6, even), (None, "да" * 50_000)])
+    docs = documents(
+        spark,
+        [(1, None), (2, ""), (3, "12 ?! 😀"), (4, long), (5, "kalo"), (5, "kalo"), (6, even), (None, "да" * 50_000)],
+    )
     found = values_of(language.identify(docs, model).drop("text"), "doc_id", "lang_pred", "score")
     assert [row[1] for row in found[:-1]] == ["cc", "und", "und", "und", "bb", "aa", "aa"]
     assert [row[2] for row in found[1:5]] == [0, 0, 0, pytest.approx(0.75, abs=0.02)]
@@ -78,5 +83,7 @@ def test_training_ignores_partitioning_repeats_and_unusable_rows(spark, model):
 
 
 def test_nothing_to_learn_or_to_label(spark, model):
-    assert values_of(language.identify(documents(spark, [(1, "kalo")]), trained(spark, [])), "lang_pred", "score") == [("und", 0)]
+    assert values_of(
+        language.identify(documents(spark, [(1, "kalo")]), trained(spark, [])), "lang_pred", "score"
+    ) == [("und", 0)]
     assert rows_of(language.identify(documents(spark, []), model)) == []

@@ -29,7 +29,11 @@ BASE = {
 
 
 def plain_spans(text):
-    matches = ((kind, found, confirms) for kind, (pattern, confirms) in BASE.items() for found in re.finditer(pattern, text or ""))
+    matches = (
+        (kind, found, confirms)
+        for kind, (pattern, confirms) in BASE.items()
+        for found in re.finditer(pattern, text or "")
+    )
     return [(kind, *found.span()) for kind, found, confirms in matches if confirms(found[0])]
 
 
@@ -54,7 +58,10 @@ def test_jumbled_fragments_give_the_plain_spans(spark):
     chance = random.Random(0)
     parts = [*"@.+- ()_é😀\n0159a", "a@b.c", "1.2.", "255", "256", "0000000000007", "4111 1111 1111 1111", "+55 27 9999"]
     texts = [None, "", "a@b.c_d@e.f", *("".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(1500))]
-    found = [[(span["kind"], span["start"], span["end"]) for span in spans if span["kind"] in BASE] for spans in found_in(spark, texts)]
+    found = [
+        [(span["kind"], span["start"], span["end"]) for span in spans if span["kind"] in BASE]
+        for spans in found_in(spark, texts)
+    ]
     assert found == [plain_spans(text) for text in texts]
     assert {span[0] for spans in found for span in spans} == set(BASE)
 
@@ -73,11 +80,15 @@ def test_checksums_and_context(spark):
         "server 10.0.0.1": [("ip", 0.8)],
         "version 10.0.0.1": [("ip", 0.2)],
     }
-    assert [[(span["kind"], span["score"]) for span in spans] for spans in found_in(spark, cases)] == list(cases.values())
+    assert [
+        [(span["kind"], span["score"]) for span in spans] for spans in found_in(spark, cases)
+    ] == list(cases.values())
 
 
 def test_very_long_runs_and_very_many_spans(spark):
-    texts = ["1" * 300_000 + ".1", "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "+1" + " " * 300_000, "é a@b.c" * 30_000]
+    texts = [
+        "1" * 300_000 + ".1", "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "+1" + " " * 300_000, "é a@b.c" * 30_000
+    ]
     found = found_in(spark, texts)
     assert [len(spans) for spans in found] == [0, 0, 1, 0, 30_000]
     assert found[-1][-1]["end"] == len(texts[-1])

@@ -23,7 +23,9 @@ def plain_result(rows, rule=SpanRule()):
                     gone |= set(range(start, end)) if run in seen else set()
                     seen.add(run)
         kept = "".join(sentence for at, sentence in enumerate(sentences) if at not in gone) if gone else text
-        results[doc_id, text] = dict(zip(COLUMNS, [doc_id, kept, len(sentences), len(gone), len(text or "") - len(kept or "")]))
+        results[doc_id, text] = dict(
+            zip(COLUMNS, [doc_id, kept, len(sentences), len(gone), len(text or "") - len(kept or "")])
+        )
     return [results[row] for row in rows]
 
 
@@ -47,7 +49,17 @@ def test_texts_of_few_sentences(spark):
 
 def test_odd_rows(spark):
     text, long, short = prose(1, 30), prose(2, 100_000), "Yes. No. Maybe."
-    rows = [(1, None), (2, ""), (3, text), (3, text), (None, text), (4, f"New. {text} End."), (5, f"{long}\n{long}"), (6, short), (7, short)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, text),
+        (3, text),
+        (None, text),
+        (4, f"New. {text} End."),
+        (5, f"{long}\n{long}"),
+        (6, short),
+        (7, short),
+    ]
     found = remove_repeated_sentences(documents(spark, rows))
     assert values_of(found, "doc_id", "text") == [(None, ""), *rows[:4], (4, "New. End."), (5, f"{long}\n"), *rows[-2:]]
     assert found.first()["spans"] == "extra"

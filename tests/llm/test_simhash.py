@@ -38,8 +38,12 @@ def within(distance):
 def plain_result(rows):
     marked = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     group_of = {node: group for group in plain_groups((mark for _, mark in marked), within(4)) for node in group}
-    least = {group_of[mark]: doc_id for doc_id, mark in sorted((row for row in marked if row[0] is not None), reverse=True)}
-    return [{"doc_id": doc_id, "fingerprint": mark, "component_id": least.get(group_of[mark])} for doc_id, mark in marked]
+    least = {
+        group_of[mark]: doc_id for doc_id, mark in sorted((row for row in marked if row[0] is not None), reverse=True)
+    }
+    return [
+        {"doc_id": doc_id, "fingerprint": mark, "component_id": least.get(group_of[mark])} for doc_id, mark in marked
+    ]
 
 
 LONG = prose(1, 70_000)
@@ -53,7 +57,9 @@ ODD = [
 def test_the_job_equals_a_comparison_of_all_pairs(spark, input_dir, landed):
     expected = plain_result((row["doc_id"], row["text"]) for row in landed["documents"])
     assert len({row["component_id"] for row in expected}) < len({row["fingerprint"] for row in expected})
-    assert_same_rows(jobs.simhash_groups(spark, input_dir), [row | {"fingerprint": f"{row['fingerprint']:016x}"} for row in expected])
+    assert_same_rows(
+        jobs.simhash_groups(spark, input_dir), [row | {"fingerprint": f"{row['fingerprint']:016x}"} for row in expected]
+    )
 
 
 def test_odd_rows(spark):

@@ -22,19 +22,34 @@ def plain_verdict(url):
     host = host.encode().lower().decode()
     fitting = [rule for rule in jobs.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
     best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
-    return {"host": host, "path": path, "rule": best and best.host + best.path, "verdict": best.verdict if best else "allow"}
+    return {
+        "host": host, "path": path, "rule": best and best.host + best.path, "verdict": best.verdict if best else "allow"
+    }
 
 
 def test_the_job_applies_the_rules(spark, input_dir, landed):
     judged = jobs.url_verdicts(spark, input_dir)
     assert_runs_no_python(judged)
-    assert_same_rows(judged.drop("is_listed"), [{"page_id": row["page_id"]} | plain_verdict(row["url"]) for row in landed["pages"]])
+    assert_same_rows(
+        judged.drop("is_listed"), [{"page_id": row["page_id"]} | plain_verdict(row["url"]) for row in landed["pages"]]
+    )
 
 
 def test_odd_urls(spark):
     values = [
-        None, "", "example.org/es/", "://", "http://org", "http://org/", "http://notexample.org/es/", "HTTP://A.Example.ORG/es/",
-        "http://example.org/ES/", "http://example.org/en/19", "http://example.org/en/19", "http://example.org:80/es/", "x://É.com/de/\n?a",
+        None,
+        "",
+        "example.org/es/",
+        "://",
+        "http://org",
+        "http://org/",
+        "http://notexample.org/es/",
+        "HTTP://A.Example.ORG/es/",
+        "http://example.org/ES/",
+        "http://example.org/en/19",
+        "http://example.org/en/19",
+        "http://example.org:80/es/",
+        "x://É.com/de/\n?a",
         "http://a.com?to=http://b.org/", "a?b=http://a.com/fr/#x", "http://a.com/de/" + "x" * 200_000,
     ]
     judged = judge_urls(urls(spark, values), urls(spark, [None, "example.org/es/"]), jobs.URL_RULES)
@@ -53,8 +68,12 @@ def test_canonical_urls(spark):
 
 def test_a_rule_overrides_the_list(spark):
     pages = urls(spark, ["http://a.test/ok/1", "https://www.a.test/2/#top", "http://a.test/3"])
-    judged = judge_urls(pages, urls(spark, ["http://a.test/ok/1", "http://a.test/2"] * 2), [Rule("allow", "test", "/ok/")])
-    assert values_of(judged, "path", "is_listed", "verdict") == [("/2/", True, "block"), ("/3", False, "allow"), ("/ok/1", True, "allow")]
+    judged = judge_urls(
+        pages, urls(spark, ["http://a.test/ok/1", "http://a.test/2"] * 2), [Rule("allow", "test", "/ok/")]
+    )
+    assert values_of(judged, "path", "is_listed", "verdict") == [
+        ("/2/", True, "block"), ("/3", False, "allow"), ("/ok/1", True, "allow")
+    ]
 
 
 def test_the_join_removes_the_false_positives_of_a_crowded_filter(spark, any_scale):
