@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage works on all that the one before kept. Its result is written as Parquet to the cluster's shared folder and read
-back, so a lost executor never costs more than the stage at hand. All stages but the last return the columns they got.
+Every stage works on all that the one before kept. Its result is written as Parquet to the cluster's shared folder and
+read back, so a lost executor never costs more than the stage at hand. All stages but the last return the columns they
+got.
 """
 
 from __future__ import annotations
