@@ -11,8 +11,8 @@ from payglass.cluster import materialize, materialize_with
 from payglass.functions.addresses import login_first, login_last
 from payglass.functions.dates import SECONDS_PER_HOUR, utc_hour
 from payglass.functions.text import fold, words
-from payglass.operators.joins import balanced_join, measure
-from payglass.operators.matching import match, match_keyed, route, with_keys, with_matched_pay
+from payglass.operators.joins import salted_join
+from payglass.operators.matching import address_volume, match, match_keyed, route, with_keys, with_matched_pay
 from payglass.operators.similarity import with_deletion_keys
 from payglass.operators.snapshots import periods_in_force
 from payglass.operators.versions import top_per_group
@@ -74,8 +74,8 @@ def suggestions(requests: DataFrame, portals: Sequence[str], payroll: DataFrame,
     one edit from the second. Such words share a deletion key, which makes this an equi-join.
     """
     routed = route(requests.select("email").distinct(), portals).where("is_valid AND portal IS NOT NULL")
-    keyed, n_bytes = measure(with_keys(routed.select("email", "portal")))
-    matched = match_keyed(keyed, n_bytes, payroll, "portal").select("email").distinct()
+    keyed, volume = materialize_with(with_keys(routed.select("email", "portal"), "portal"), **address_volume())
+    matched = match_keyed(keyed, volume, payroll, "portal").select("email").distinct()
     email = F.col("email")
     logins = keyed.join(matched.hint("shuffle_hash"), "email", "left_anti").select(
         "email", "portal", fold(login_first(email)).alias("first_word"), fold(login_last(email)).alias("login_last")
@@ -87,7 +87,7 @@ def suggestions(requests: DataFrame, portals: Sequence[str], payroll: DataFrame,
     # Names with the same ends tie on distance, so only the first k of them can ever be suggested.
     contenders = top_per_group(ends.drop("words"), ["portal", "first_word", "last_word"], ["staff_name"], k, "place")
 
-    near = balanced_join(
+    near = salted_join(
         with_deletion_keys(contenders, "last_word", "portal", "first_word"),
         with_deletion_keys(logins, "login_last", "portal", "first_word").select("bucket", "email", "login_last"),
         ["bucket"],

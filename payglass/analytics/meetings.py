@@ -11,7 +11,6 @@ from payglass.cluster import materialize
 from payglass.functions.addresses import host_of
 from payglass.functions.dates import SECONDS_PER_HOUR, utc_month
 from payglass.operators.graph import connected_components, page_rank
-from payglass.operators.joins import balanced_join
 from payglass.operators.matching import lookup, with_matched_pay
 from payglass.operators.running import with_running_total
 
@@ -90,7 +89,7 @@ def circles(meetings: DataFrame) -> DataFrame:
     sizes = placed.groupBy("component").agg(
         F.expr("min(node) AS circle_id"), F.expr("count(*) AS circle_size"), F.expr("sum(n_organized) AS n_meetings")
     )
-    sized = balanced_join(placed, sizes, ["component"])
+    sized = placed.join(sizes, "component")
     return sized.selectExpr("node AS email", "circle_id", "circle_size", "n_meetings")
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from payglass.cluster import materialize, materialize_with, spread
 from payglass.functions.text import name_key
 from payglass.operators.graph import connected_components
-from payglass.operators.joins import balanced_join
 from payglass.operators.similarity import one_edit_apart
 
 # How often two rows of one person differ in spelling, and agree in agency and in pay.
@@ -42,14 +41,14 @@ def link_people(rows: DataFrame) -> DataFrame:
     placed = materialize(_with_hubs(keyed).selectExpr(*rows.columns, "hubs", node))
 
     components = connected_components(placed.selectExpr("node AS src", "explode(hubs) AS dst").where("src != dst"))
-    linked = balanced_join(placed.drop("hubs"), components, ["node"], "left")
+    linked = placed.drop("hubs").join(components, "node", "left")
     linked = linked.withColumn("component", F.expr("nvl(component, node)"))
     people = linked.groupBy("component").agg(
         F.expr("min(row_id) AS person_id"),
         F.expr("count(*) AS person_rows"),
         F.expr("bigint(size(collect_set(portal))) AS person_portals"),
     )
-    return balanced_join(linked, people, ["component"]).drop("component", "node")
+    return linked.join(people, "component").drop("component", "node")
 
 
 def _with_hubs(rows: DataFrame) -> DataFrame:
@@ -58,8 +57,8 @@ def _with_hubs(rows: DataFrame) -> DataFrame:
     holders, counted = materialize_with(holders, n_people=F.expr("greatest(count(*), 1)"))
     n_people = counted["n_people"]
     agencies = holders.groupBy("post").agg(F.expr(f"log2({_SAME_AGENCY} * {n_people} / count(*)) AS agency_bits"))
-    weighed = balanced_join(rows, _spellings(holders, n_people), ["name"], "left")
-    weighed = balanced_join(weighed, agencies, ["post"], "left")
+    weighed = rows.join(_spellings(holders, n_people), "name", "left")
+    weighed = weighed.join(agencies, "post", "left")
 
     # Two staggered grids, so that pay less than half a cell apart always shares a cell.
     cells = [f"2 * floor(ln(monthly_pay) / {_PAY_CELL} + {grid / 2}) + {grid}" for grid in (0, 1)]
@@ -82,7 +81,7 @@ def _spellings(holders: DataFrame, n_people: int) -> DataFrame:
     """Each name's ``spellings``, itself and then those one edit away, with the evidence that sharing one gives."""
     words = "explode(array_distinct(split(name, ' '))) AS word"
     word_bits = holders.selectExpr(words).groupBy("word").agg(F.expr(f"log2({n_people} / count(*)) AS bits"))
-    weighed = balanced_join(holders.select("name").distinct().selectExpr("name", words), word_bits, ["word"])
+    weighed = holders.select("name").distinct().selectExpr("name", words).join(word_bits, "word")
     names = materialize(weighed.groupBy("name").agg(F.expr("round(sum(bits), 6) AS bits")))
 
     pairs = one_edit_apart(names).selectExpr("stack(2, name_a, name_b, name_b, name_a) AS (written, name)")

@@ -11,8 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import materialize_with
-from payglass.operators.joins import balanced_join, measure, size_in_memory
+from payglass.cluster import materialize, materialize_with
 from payglass.operators.pay_lines import EMPLOYEE, typed
 
 HOLD_OUT_FROM = date(2022, 11, 1)
@@ -51,7 +50,7 @@ def predict_credit(lines: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> Dat
         model = _shrunk(model.join(totals, level), "level_credits", "level_lines")
     model = _shrunk(model, "n_credits", "n_lines")
 
-    scored = balanced_join(described.where("is_held_out OR is_credit IS NULL"), model, ["label", "is_negative"])
+    scored = described.where("is_held_out OR is_credit IS NULL").join(model, ["label", "is_negative"])
     return scored.selectExpr("line_id", "is_held_out", "p_credit", "p_credit >= 0.5 AS predicted_credit")
 
 
@@ -77,13 +76,12 @@ def impute_amounts(lines: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> Dat
     histories, overall = materialize_with(
         collected.withColumn("usual", _median("history.amount")),
         usual=F.expr("nvl(percentile_approx(usual, 0.5), 0)"),
-        n_bytes=size_in_memory(collected),
     )
 
     level = F.expr("max(usual) FILTER (WHERE usual > 0) AS level")
-    levels, level_bytes = measure(histories.groupBy(*EMPLOYEE).agg(level))
+    levels = materialize(histories.groupBy(*EMPLOYEE).agg(level))
     labels = (
-        balanced_join(histories.drop("history"), levels, EMPLOYEE, "left", level_bytes)
+        histories.drop("history").join(levels, EMPLOYEE, "left")
         .groupBy("label")
         .agg(
             F.expr("percentile_approx(usual / level, 0.5) AS label_share"),
@@ -91,11 +89,11 @@ def impute_amounts(lines: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> Dat
         )
     )
     wanted = described.where("is_held_out OR amount IS NULL").drop("amount")
-    wanted = balanced_join(wanted, histories.drop("usual"), post, "left", overall["n_bytes"])
+    wanted = wanted.join(histories.drop("usual"), post, "left")
     by_distance = "transform(history, known -> struct(nvl(abs(known.day_no - day_no), 99999), known.amount AS amount))"
     own = wanted.withColumn("nearest", F.expr(f"slice(sort_array({by_distance}), 1, 3).amount"))
     own = own.withColumn("own_amount", _median("nearest")).drop("history", "nearest")
-    known = balanced_join(balanced_join(own, levels, EMPLOYEE, "left", level_bytes), labels, ["label"], "left")
+    known = own.join(levels, EMPLOYEE, "left").join(labels, "label", "left")
     estimate = F.coalesce("own_amount", F.expr("label_share * level"), "label_amount", F.lit(overall["usual"]))
     return known.select("line_id", "is_held_out", estimate.alias("estimated_amount"))
 

@@ -8,9 +8,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import materialize, materialize_with, stage
+from payglass.cluster import limit_of, materialize, materialize_with, stage
 from payglass.operators import union_find
-from payglass.operators.joins import balanced_join, size_in_memory
 
 cloudpickle.register_pickle_by_value(union_find)
 
@@ -43,22 +42,23 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     A node without outgoing edges spreads its score evenly. A score is an even base plus what arrives over
     edges, and the base follows from the total, so each step stores only the nodes that edges lead to.
     """
-    nodes, counted = materialize_with(nodes, n_nodes=F.expr("count(*)"))
-    n_nodes = max(counted["n_nodes"], 1)
+    n_bytes = F.expr("zeroifnull(sum(48 + octet_length(string(node))))")
+    nodes, counted = materialize_with(nodes, n_nodes=F.expr("greatest(count(*), 1)"), n_bytes=n_bytes)
+    n_nodes, is_small = counted["n_nodes"], counted["n_bytes"] <= limit_of(nodes.sparkSession, "broadcastBytes")
     shares = materialize(_shares(edges))
 
     base = 1 / n_nodes
-    arrived, n_bytes = nodes.selectExpr("node", "0D AS arrived").limit(0), 0
+    arrived = nodes.selectExpr("node", "0D AS arrived").limit(0)
 
     def scored(rows: DataFrame) -> DataFrame:
-        joined = balanced_join(rows, arrived, ["node"], "left", lookup_bytes=n_bytes)
+        joined = rows.join(arrived.hint("broadcast" if is_small else "merge"), "node", "left")
         return joined.withColumn("score", F.expr(f"{base!r}D + zeroifnull(arrived)")).drop("arrived")
 
     for _ in range(iterations):
         sums = scored(shares).groupBy("dst").agg(F.expr("sum(score * share) AS total"))
         passed_on = sums.selectExpr("dst AS node", f"{damping!r}D * total AS arrived")
-        arrived, step = materialize_with(passed_on, total=F.sum("arrived"), n_bytes=size_in_memory(passed_on))
-        base, n_bytes = (1 - (step["total"] or 0)) / n_nodes, step["n_bytes"]
+        arrived, step = materialize_with(passed_on, total=F.sum("arrived"))
+        base = (1 - (step["total"] or 0)) / n_nodes
     return scored(nodes)
 
 
@@ -69,7 +69,7 @@ def _shares(edges: DataFrame) -> DataFrame:
     """
     ends = edges.selectExpr("stack(2, src, double(weight), false, dst, 0D, true) AS (src, weight, is_target)")
     nodes = ends.groupBy("src").agg(F.expr("sum(weight) AS total"), F.expr("bool_or(is_target) AS is_target"))
-    pooled = balanced_join(edges, nodes, ["src"]).groupBy(F.expr("if(is_target, src, NULL) AS node"), "dst")
+    pooled = edges.join(nodes, "src").groupBy(F.expr("if(is_target, src, NULL) AS node"), "dst")
     return pooled.agg(F.expr("sum(weight / total) AS share"))
 
 

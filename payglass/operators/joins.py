@@ -1,77 +1,51 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""An equi-join for keys that may be common on both sides.
+
+Joins in which one side has unique keys are left to Spark, whose adaptive execution broadcasts a small side and splits
+partitions that are large in bytes. It cannot see that a few thousand rows on each side will multiply into millions.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
-
-from payglass.cluster import limit_of, materialize, materialize_with
-
-# Any key beyond the largest this many holds less than one ten-thousandth of the rows.
-_MOST_HOT_KEYS = 10_000
-
-
-def size_in_memory(df: DataFrame) -> Column:
-    """Aggregate: roughly the bytes that the rows of ``df`` take in a hash table."""
-    sizes = [f"{16 + 8 * len(df.columns)}L"]
-    for field in df.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(f"nvl(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            sizes.append(f"nvl(octet_length(to_json(`{field.name}`)), 0) * 2L")
-    return F.expr(f"nvl(sum({' + '.join(sizes)}), 0)")
-
-
-def measure(df: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``df`` and tell its size in bytes."""
-    stored, metrics = materialize_with(df, n_bytes=size_in_memory(df))
-    return stored, metrics["n_bytes"]
 
-
-def fits_broadcast(df: DataFrame, n_bytes: int) -> bool:
-    """Whether a table of this measured size may be sent to every executor."""
-    return n_bytes <= limit_of(df.sparkSession, "broadcastBytes")
-
-
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Materialize the side of a join and mark it for broadcast if it measures small enough."""
-    stored, n_bytes = measure(df)
-    return F.broadcast(stored) if fits_broadcast(stored, n_bytes) else stored.hint("merge")
-
-
-def balanced_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
-) -> DataFrame:
-    """Inner or left join: broadcast ``lookup`` if it measures small enough, else use ``salted_join``.
-
-    Pass ``lookup_bytes`` if ``lookup`` has already been through ``measure``.
-    """
-    if lookup_bytes is None:
-        lookup, lookup_bytes = measure(lookup)
-    if fits_broadcast(lookup, lookup_bytes):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+from payglass.cluster import concurrently, limit_of, stage
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left shuffle join that deals each hot key of ``facts`` out over as many tasks as it needs.
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join that cuts each key with more than ``spark.payglass.rowsPerTask`` result rows into a grid of tasks.
 
-    The salt is a hash of the row, so a retried task sends every row to the same place again. Rows that
-    are equal in all columns stay together: give such facts an id, or count them first.
+    Each side is computed once and stored. Salts come from the stored row numbers, so even equal rows are spread, and
+    a retried task sends every row to the same place again. Any number of keys may be hot.
     """
-    keys = list(keys)
-    rows_per_task = limit_of(facts.sparkSession, "rowsPerTask")
-    sizes = facts.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_task}) AS _n_salts"))
-    hot_keys = F.broadcast(materialize(sizes.where("_n_salts > 1").orderBy(F.desc("_n_salts")).limit(_MOST_HOT_KEYS)))
-    n_salts = F.expr("nvl(_n_salts, 1)")
-    # A row with a null key joins nothing, so it may go anywhere.
-    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    row_hash = F.xxhash64(*facts.columns)
-    salt = F.when(has_key, F.pmod(row_hash, n_salts)).otherwise(row_hash)
-    salted = facts.join(hot_keys, keys, "left").withColumn("_salt", salt)
-    copies = lookup.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    joined = salted.drop("_n_salts").join(copies.drop("_n_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    spark, keys = left.sparkSession, list(keys)
+    numbered = (side.dropna(subset=keys).withColumn("_row", F.monotonically_increasing_id()) for side in (left, right))
+    left, right = concurrently(spark, [partial(stage, side) for side in numbered])
+
+    both = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    sizes = both.groupBy(*keys).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
+    n_tasks = F.expr(f"ceil(double(_left) * _right / {limit_of(spark, 'rowsPerTask')})")
+    hot = sizes.withColumn("_n_tasks", n_tasks).where("_n_tasks > 1")
+    if hot.count() == 0:
+        return left.drop("_row").join(right.drop("_row"), keys)
+
+    # Of all grids with that many cells, this one copies the fewest rows.
+    shaped = hot.withColumn("_n_left", F.expr("least(ceil(sqrt(_n_tasks * (_left / _right))), _n_tasks)"))
+    grids = stage(shaped.selectExpr(*keys, "_n_left", "ceil(_n_tasks / _n_left) AS _n_right"))
+    cell = [*keys, "_left_salt", "_right_salt"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        salted = rows.join(grids, keys, "left").selectExpr(
+            "*",
+            f"pmod(xxhash64(_row), nvl(_n_{own}, 1)) AS _{own}_salt",
+            f"explode(sequence(0L, nvl(_n_{other}, 1) - 1)) AS _{other}_salt",
+        )
+        # With a stated number of partitions, Spark does not merge them again for being small in bytes.
+        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return salted.drop("_row", "_n_left", "_n_right").repartition(n_partitions, *cell)
+
+    joined = dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), cell)
+    return joined.drop("_left_salt", "_right_salt")

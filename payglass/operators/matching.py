@@ -7,8 +7,9 @@ fits ``%first%last%`` or, without its spaces, ``first%last%``. Matches are candi
 Testing each address against each row would be quadratic, and neither portal, host nor whole words make a
 usable join key. But in any match, every literal stretch of ``first`` and of ``last`` occurs in the name
 without spaces, and the host's literal ending ends the domain. So an address is keyed by one short fragment
-of either piece and one ending of its host. A row is keyed by each combination of such fragments and
-endings that it has and that some address asks for, and the full test runs only where the keys meet.
+of either piece and one ending of its host. A row's keys are built up part by part: ending, last fragment,
+first fragment. After each part a Bloom filter drops what no address's key begins with, so a row only ever
+reaches the join under whole keys that are asked for, and the full test runs only there.
 
 No match is lost, a very common first name, surname or host does not make a key common, and rows that no
 address asks for never reach a shuffle.
@@ -16,28 +17,31 @@ address asks for never reach a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import collect_bounded, materialize, spread
+from payglass.cluster import collect_bounded, limit_of, materialize_with, spread, stage
 from payglass.functions import addresses as address
 from payglass.functions.text import words
-from payglass.operators.joins import balanced_join, fits_broadcast, measure
+from payglass.operators.bloom import BYTES_PER_KEY, BloomFilter
+from payglass.operators.joins import salted_join
 from payglass.operators.payroll import MANDATORY_COLUMNS
 
-# A fragment has the first of these lengths that its piece allows, or else is empty and fits every name.
-_FRAGMENT_LENGTHS = (6, 3)
+# A fragment has the first of these lengths that its piece allows. Only a piece of nothing but wildcards has none.
+_FRAGMENT_LENGTHS = (6, 3, 2, 1, 0)
 
 # A host's ending is cut to a multiple of this length, so that a domain has only a few endings to offer.
 _ENDING_STEP = 4
 
-# The asked-for keys are broadcast as a filter. If the addresses are too many for that, the keys are first
-# hashed into this many slots, which bounds it.
-_FILTER_SLOTS = 2**22
+# The ever longer beginnings of a key. Each names the length of the next fragment, so no other length is tried.
+_BEGINNINGS = ("host_key, last_size", "host_key, last_key, first_size", "host_key, last_key, first_key")
+
+# A filter may always have this many bytes, however low the broadcast limit is.
+_LEAST_FILTER_BYTES = 16 * 1024
 
-_KEYS = ("first_key", "last_key", "host_key")
 _FULL_DOMAIN = "lower(acronym || '.' || agency_domain)"
 
 
@@ -66,26 +70,75 @@ def lookup(addresses: DataFrame, portals: Sequence[str], payroll: DataFrame) ->
 
 def match(addresses: DataFrame, payroll: DataFrame, scope: str) -> DataFrame:
     """One row for each distinct valid ``email`` and each distinct payroll row of its ``scope`` that it matches."""
-    return match_keyed(*measure(with_keys(addresses.select(scope, "email").dropna().distinct())), payroll, scope)
+    keyed = with_keys(addresses.select(scope, "email").dropna().distinct(), scope)
+    return match_keyed(*materialize_with(keyed, **address_volume()), payroll, scope)
 
 
-def with_keys(addresses: DataFrame) -> DataFrame:
-    """Add the three keys by which a valid address is joined."""
+def with_keys(addresses: DataFrame, scope: str) -> DataFrame:
+    """Add ``hashes``, those of the beginnings of a valid address's key. The last one is that of the whole key."""
     email = F.lower("email")
     literal_end = F.regexp_extract(email, r"[@%_]([^@%_]*+)\z", 1)
-    ending = F.right(literal_end, F.length(literal_end) - F.length(literal_end) % _ENDING_STEP)
-    keys = (_fragment(address.login_first(email)), _fragment(address.login_last(email)), ending)
-    return addresses.withColumns(dict(zip(_KEYS, keys)))
-
-
-def match_keyed(keyed: DataFrame, n_bytes: int, payroll: DataFrame, scope: str) -> DataFrame:
-    """``match`` for addresses that have been through ``with_keys`` and ``measure``."""
-    if fits_broadcast(keyed, n_bytes):
-        rows = _under_asked_keys(payroll, keyed, scope, n_slots=None)
+    parts = {
+        "host_key": F.right(literal_end, F.length(literal_end) - F.length(literal_end) % _ENDING_STEP),
+        "last_key": _fragment(address.login_last(email)),
+        "first_key": _fragment(address.login_first(email)),
+    }
+    sizes = {"last_size": F.length("last_key"), "first_size": F.length("first_key")}
+    hashes = ", ".join(f"xxhash64({scope}, {beginning})" for beginning in _BEGINNINGS)
+    return addresses.withColumns(parts).withColumns(sizes).selectExpr(*addresses.columns, f"array({hashes}) AS hashes")
+
+
+def address_volume() -> dict[str, Column]:
+    """The aggregates over keyed addresses by which ``match_keyed`` bounds what it broadcasts."""
+    return {"n_addresses": F.expr("count(*)"), "n_bytes": F.expr("zeroifnull(sum(64 + octet_length(email)))")}
+
+
+def match_keyed(keyed: DataFrame, volume: Mapping[str, int], payroll: DataFrame, scope: str) -> DataFrame:
+    """``match`` for stored addresses that have been through ``with_keys``, given their ``address_volume``."""
+    return candidates(keyed, volume, payroll, scope).where(_fits()).distinct()
+
+
+def candidates(keyed: DataFrame, volume: Mapping[str, int], payroll: DataFrame, scope: str) -> DataFrame:
+    """The pairs of an address and a payroll row that share a key.
+
+    Addresses that fit ``spark.payglass.broadcastBytes`` are broadcast. Of more, only the much smaller filter is, and
+    if even that would not fit, the payroll is filtered once for each share of the keys.
+    """
+    limit = limit_of(keyed.sparkSession, "broadcastBytes")
+    n_keys = len(_BEGINNINGS) * volume["n_addresses"]
+    asked = keyed.withColumn("hash", F.element_at("hashes", -1))
+    emails = asked.select("email", scope, "hash")
+    if volume["n_bytes"] <= limit:
+        pairs = under_asked_keys(payroll, asked, n_keys, scope).join(F.broadcast(emails), [scope, "hash"])
     else:
-        rows = materialize(_under_asked_keys(payroll, keyed, scope, _FILTER_SLOTS).distinct())
-    candidates = balanced_join(rows, keyed.select("email", scope, *_KEYS), [scope, *_KEYS], lookup_bytes=n_bytes)
-    return candidates.where(_fits()).select("email", scope, *MANDATORY_COLUMNS).distinct()
+        n_shares = 1 + n_keys * BYTES_PER_KEY // max(limit, _LEAST_FILTER_BYTES)
+        shares = [asked.where(f"pmod(xxhash64(hash), {n_shares}) = {share}") for share in range(n_shares)]
+        rows = [stage(under_asked_keys(payroll, share, n_keys // n_shares, scope)) for share in shares]
+        pairs = salted_join(reduce(DataFrame.union, rows).distinct(), emails, [scope, "hash"])
+    return pairs.select("email", scope, *MANDATORY_COLUMNS)
+
+
+def under_asked_keys(payroll: DataFrame, keyed: DataFrame, n_keys: int, scope: str) -> DataFrame:
+    """Each payroll row under the ``hash`` of every key that it has and that is, but for rare errors, asked for."""
+    asked_for = BloomFilter(keyed.selectExpr("explode(hashes) AS hash"), n_keys)
+
+    def asked(rows: DataFrame, beginning: str) -> DataFrame:
+        return asked_for.passing(rows.withColumn("hash", F.expr(f"xxhash64({scope}, {beginning})")))
+
+    row, lengths = [scope, *MANDATORY_COLUMNS], f"explode(array{_FRAGMENT_LENGTHS})"
+    # The generator makes Spark compute the texts once for each row, and not again for each fragment.
+    texts = f"stack(1, nvl({_FULL_DOMAIN}, ''), replace(lower(nvl(staff_name, '')), ' ')) AS (domain, name)"
+    hosts = (
+        spread(payroll.select(*row))
+        .selectExpr("*", texts)
+        .selectExpr("*", f"explode(sequence(0, length(domain), {_ENDING_STEP})) AS host_size")
+        .selectExpr("*", "right(domain, host_size) AS host_key")
+        .selectExpr("*", f"{lengths} AS last_size")
+    )
+    lasts = _with_fragments(asked(hosts, _BEGINNINGS[0]), "last", "length(name)")
+    sized = lasts.selectExpr("*", f"{lengths} AS first_size")
+    firsts = _with_fragments(asked(sized, _BEGINNINGS[1]), "first", "last_start - 1")
+    return asked(firsts, _BEGINNINGS[2]).select(*row, "hash")
 
 
 def present(matches: DataFrame) -> DataFrame:
@@ -109,38 +162,19 @@ def with_matched_pay(facts: DataFrame, matches: DataFrame, keys: Sequence[str] =
         F.expr("avg(monthly_pay) AS mean_pay"),
         F.expr("max(monthly_pay) AS max_pay"),
     )
-    return balanced_join(facts, pay, keys, "left").withColumn("n_matches", F.zeroifnull("n_matches"))
+    return facts.join(pay, list(keys), "left").withColumn("n_matches", F.zeroifnull("n_matches"))
 
 
 def _fragment(piece: Column) -> Column:
-    return F.coalesce(*(F.regexp_substr(piece, F.lit(f"[^%_ ]{{{n}}}")) for n in _FRAGMENT_LENGTHS), F.lit(""))
-
-
-def _under_asked_keys(payroll: DataFrame, keyed: DataFrame, scope: str, n_slots: int | None) -> DataFrame:
-    """Each payroll row under its combinations of asked-for keys. A hash collision only adds candidates."""
-    hashes = {key: f"xxhash64({kind}, {scope}, {key})" for kind, key in enumerate(_KEYS)}
-    slots = {key: F.expr(f"pmod({hashed}, {n_slots})" if n_slots else hashed) for key, hashed in hashes.items()}
-    asked_for = F.broadcast(keyed.select(F.explode(F.array(*slots.values())).alias("slot")).distinct())
-
-    def asked(rows: DataFrame, key: str) -> DataFrame:
-        return rows.join(asked_for, slots[key] == F.col("slot"), "left_semi")
-
-    row = [scope, *MANDATORY_COLUMNS]
-    names = spread(payroll.select(*row)).withColumn("text", F.expr("replace(lower(nvl(staff_name, '')), ' ')"))
-    lasts = asked(_with_fragments(names, "last_key"), "last_key")
-    before_last = lasts.selectExpr(*row, "last_key", "left(text, start - 1) AS text")
-    firsts = asked(_with_fragments(before_last, "first_key"), "first_key")
-    domains = firsts.selectExpr(*row, "first_key", "last_key", f"nvl({_FULL_DOMAIN}, '') AS text")
-    sized = domains.selectExpr("*", f"explode(sequence(0, length(text), {_ENDING_STEP})) AS size")
-    return asked(sized.selectExpr("*", "right(text, size) AS host_key"), "host_key").select(*row, *_KEYS)
-
-
-def _with_fragments(rows: DataFrame, name: str) -> DataFrame:
-    """One row for each fragment of ``text`` with its ``start``; the empty one lies at the end."""
-    sized = rows.selectExpr("*", f"explode(array({', '.join(map(str, _FRAGMENT_LENGTHS))}, 0)) AS size")
-    last_start = "greatest(length(text) - size + 1, 1)"
-    placed = sized.selectExpr("*", f"explode(sequence(if(size = 0, {last_start}, 1), {last_start})) AS start")
-    return placed.selectExpr("*", f"substr(text, start, size) AS {name}")
+    tried = (F.regexp_substr(piece, F.lit(f"[^%_ ]{{{length}}}")) for length in _FRAGMENT_LENGTHS if length)
+    return F.coalesce(*tried, F.lit(""))
+
+
+def _with_fragments(rows: DataFrame, part: str, n_chars: str) -> DataFrame:
+    """One row for each fragment of the part's size in the first ``n_chars`` of ``name``. The empty one lies last."""
+    last_start = f"greatest({n_chars} - {part}_size + 1, 1)"
+    starts = f"explode(sequence(if({part}_size = 0, {last_start}, 1), {last_start})) AS {part}_start"
+    return rows.selectExpr("*", starts).selectExpr("*", f"substr(name, {part}_start, {part}_size) AS {part}_key")
 
 
 def _fits() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payglass.functions.dates import slashed_month
-from payglass.functions.money import amount, excluded_by, is_credit, total
+from payglass.functions.money import TOTAL, amount, excluded_by, is_credit, total
 
 EMPLOYEE = ["portal", "staff_no"]
 PERSON_MONTH = ["portal", "pay_month", "agency", "staff_name"]
@@ -59,19 +59,22 @@ def month_intervals(lines: DataFrame) -> DataFrame:
 def coalesce_intervals(intervals: DataFrame) -> DataFrame:
     """Add up overlapping pay intervals, then join consecutive months of equal pay.
 
-    So a late line splits the stored interval that it falls into, or closes the gap between two. The
-    windows hold one row for each of an employee's months.
+    So a late line splits the stored interval that it falls into, or closes the gap between two. Only the months in
+    which an interval opens or closes are looked at, however long it is.
     """
-    months = intervals.repartition(*EMPLOYEE).withColumn(
-        "offset", F.expr("explode(sequence(0, int(months_between(to_month, from_month))))")
+    edges = intervals.repartition(*EMPLOYEE).selectExpr(
+        *EMPLOYEE,
+        "stack(2, from_month, recurring_pay, 1, add_months(to_month, 1), -recurring_pay, -1) AS (month, rise, opened)",
     )
-    summed = months.groupBy(*EMPLOYEE, F.expr("add_months(from_month, offset) AS pay_month")).agg(
-        total("recurring_pay").alias("recurring_pay")
+    steps = edges.groupBy(*EMPLOYEE, "month").agg(F.expr("sum(rise) AS rise"), F.expr("sum(opened) AS opened"))
+    in_order = f"OVER (PARTITION BY {', '.join(EMPLOYEE)} ORDER BY month)"
+    states = steps.selectExpr("*", f"sum(rise) {in_order} AS pay", f"sum(opened) {in_order} AS n_open")
+    changes = states.where("rise != 0 OR n_open = 0 OR n_open = opened").selectExpr(
+        *EMPLOYEE,
+        "month AS from_month",
+        f"add_months(lead(month) {in_order}, -1) AS to_month",
+        f"CAST(pay AS {TOTAL}) AS recurring_pay",
+        f"lead(month, 2) {in_order} IS NULL AS is_latest",
+        "n_open",
     )
-    place = f"row_number() OVER (PARTITION BY {', '.join(EMPLOYEE)}, recurring_pay ORDER BY pay_month)"
-    runs = summed.withColumn("run", F.expr(f"add_months(pay_month, -{place})"))
-    joined = runs.groupBy(*EMPLOYEE, "recurring_pay", "run").agg(
-        F.expr("min(pay_month) AS from_month"), F.expr("max(pay_month) AS to_month")
-    )
-    is_latest = f"to_month = max(to_month) OVER (PARTITION BY {', '.join(EMPLOYEE)}) AS is_latest"
-    return joined.selectExpr(*EMPLOYEE, "from_month", "to_month", "recurring_pay", is_latest)
+    return changes.where("n_open > 0").drop("n_open")

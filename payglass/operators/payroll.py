@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payglass.functions.money import YEARLY_LABELS, excluded_by, uplift
-from payglass.operators.joins import balanced_join
+from payglass.operators.joins import salted_join
 
 MANDATORY_COLUMNS = ["staff_name", "monthly_pay", "agency", "acronym", "agency_domain"]
 
@@ -54,7 +54,7 @@ def pay_per_person(lines: DataFrame, keys: Sequence[str], counts: Column | None
 def join_register(pay: DataFrame, register: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give one row with full pay for each of a person's register rows. A placeholder id may be very common."""
     posts = register.drop(*(column for column in pay.columns if column not in keys))
-    return balanced_join(pay, posts.dropna(subset=list(keys)), keys)
+    return salted_join(pay, posts, keys)
 
 
 def with_agency_domain(rows: DataFrame, agencies: DataFrame, portal: str) -> DataFrame:

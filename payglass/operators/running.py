@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payglass.cluster import materialize
-from payglass.operators.joins import balanced_join
 
 _SLICE = ["_group", "_slice"]
 
@@ -39,7 +38,7 @@ def with_row_numbers(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     sliced = _with_group(materialize(df.sortWithinPartitions(*keys).withColumns(places)), keys)
     slices = sliced.groupBy(*_SLICE).agg(F.expr("count(*) AS total"), F.expr("min(_place) AS _first"))
-    joined = balanced_join(sliced, _with_carry(slices), _SLICE)
+    joined = sliced.join(_with_carry(slices), _SLICE)
     return joined.select(*df.columns, F.expr("_carried + _place - _first + 1").alias(name))
 
 

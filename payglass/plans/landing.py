@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from payglass.analytics.columns import profile_columns
 from payglass.cluster import materialize, stage
 from payglass.functions.json import json_fields
-from payglass.operators.joins import balanced_join
 from payglass.sources import files
 from payglass.sources.catalog import LAYOUTS
 from payglass.sources.tables import Tables
@@ -76,7 +75,7 @@ def validate_landed_files(spark: SparkSession, input_dir: str, output_dir: str |
 
     content = ["portal", "release_id", "sha256"]
     originals = audit.groupBy(*content).agg(F.expr("min(file_id) AS original_id"), F.expr("count(*) AS n_copies"))
-    return balanced_join(audit, originals.where("n_copies > 1"), content, "left").selectExpr(
+    return audit.join(originals.where("n_copies > 1"), content, "left").selectExpr(
         *hashed.columns, "nullif(original_id, file_id) AS copy_of", "problem IS NULL AS is_readable", "n_rows"
     )
 

@@ -1,17 +1,17 @@
 """The general operators against brute force, on the plans for small and for large inputs."""
 
 import random
-from collections import Counter
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from payglass.cluster import local_rows, session_settings
+from payglass.cluster import local_rows, materialize_with
+from payglass.operators import matching
 from payglass.operators.graph import connected_components, page_rank
-from payglass.operators.joins import balanced_join, salted_join
+from payglass.operators.joins import salted_join
 from payglass.operators.matching import match
 from payglass.operators.payroll import conform
 from payglass.operators.running import with_row_numbers, with_running_total
@@ -70,22 +70,56 @@ def test_an_address_full_of_wildcards_does_not_stall_matching(spark):
     assert match(addresses, payroll, "portal").isEmpty()
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_balanced_join_equals_a_plain_one(spark, any_scale, how):
-    keys = ["hot"] * 300 + [None] * 50 + list("abcabz")
-    facts = local_rows(spark, list(enumerate(keys)), "id int, key string")
-    lookup = local_rows(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("y", 5)], "key string, value int")
-    assert_same_rows(balanced_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
+def keyed_inputs(spark, emails, names):
+    addresses = local_rows(spark, [(email, "p") for email in emails], "email string, portal string")
+    payroll = local_rows(spark, [(name, 1.0, "A", "", "x.test", "p") for name in names], f"{PAYROLL}, portal string")
+    return *materialize_with(matching.with_keys(addresses, "portal"), **matching.address_volume()), payroll
+
+
+def test_a_row_is_keyed_only_by_whole_keys_that_are_asked_for(spark, any_scale):
+    draw = random.Random(0)
+    words = ["".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(300)]
+    names = sorted({" ".join(draw.sample(words, 5)) for _ in range(2_000)})
+    emails = {f"{name[:6]}.{name[-6:]}@x.test" for name in names}
+    expected = [
+        (email, name)
+        for name in names
+        for a, b in combinations(name.split(), 2)
+        if (email := f"{a}.{b}@x.test") in emails
+    ]
+    keyed, volume, payroll = keyed_inputs(spark, emails, names)
+    assert values_of(matching.match_keyed(keyed, volume, payroll, "portal"), "email", "staff_name") == sorted(expected)
+    # Every word is asked for as a first and as a last name, so filtering them one by one would keep ten pairs a row.
+    assert matching.under_asked_keys(payroll, keyed, 3 * len(emails), "portal").count() < 1.5 * len(names)
+
+
+def test_short_logins_meet_only_names_that_hold_their_letters(spark, any_scale):
+    emails = [f"{first}.{last}@x.test" for first, last in product(["q", "z", "qz", "zq", "a"], ["q", "zz", "qa"])]
+    keyed, volume, payroll = keyed_inputs(spark, emails, [*(f"MARIA SILVA {n}" for n in range(500)), "ZE QUIM"])
+    assert values_of(
+        matching.candidates(keyed, volume, payroll, "portal"), "email", "staff_name"
+    ) == [("z.q@x.test", "ZE QUIM")]
+
+
+def test_salted_join_equals_a_plain_one(spark, any_scale):
+    left = local_rows(spark, list(enumerate(["hot"] * 300 + [None] * 50 + list("abcabz"))), "id int, key string")
+    right = local_rows(spark, list(enumerate(["hot"] * 3 + ["a"] * 40 + [None, "b", "y"])), "value int, key string")
+    assert_same_rows(salted_join(left, right, ["key"]), left.join(right, "key"))
+
+
+def test_salted_join_spreads_a_key_that_multiplies_and_computes_each_side_once(spark):
+    n_computed = spark.sparkContext.accumulator(0)
 
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(batch.num_rows)
+            yield batch
 
-@pytest.mark.parametrize("hot_key", ["hot", None])
-def test_salted_join_spreads_a_hot_key_over_tasks(spark, hot_key):
-    facts = local_rows(spark, [(n, hot_key) for n in range(2_000)], "id int, key string")
-    settings = {"spark.payglass.rowsPerTask": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
-        joined = salted_join(facts, local_rows(spark, [("hot", 1)], "key string, value int"), ["key"], "left")
-        sizes = Counter(values_of(joined.select(F.spark_partition_id().alias("task"), "value"), "task"))
-    assert sizes.total() == 2_000 and max(sizes.values()) < 700
+    equal_rows = spark.range(3_000).selectExpr("'placeholder' AS key").mapInArrow(counted, "key string")
+    tasks = salted_join(equal_rows, equal_rows, ["key"]).groupBy(F.spark_partition_id()).count()
+    sizes = values_of(tasks, "count")
+    assert sum(sizes) == 9_000_000 and len(sizes) >= 4 and max(sizes) < 3_500_000
+    assert n_computed.value == 6_000
 
 
 def test_running_totals_carry_across_slices(spark, any_scale):
