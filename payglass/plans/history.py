@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payglass.analytics import audits, careers, trends
-from payglass.cluster import collect_bounded, concurrently
+from payglass.cluster import concurrently, stage
 from payglass.functions.dates import utc_day
 from payglass.functions.money import uplift
 from payglass.operators import pay_lines
 from payglass.operators.pay_lines import EMPLOYEE, PERSON_MONTH
 from payglass.sources.tables import Tables
-from payglass.storage.table import DEFAULT_BUCKETS, Outputs
+from payglass.storage.table import Outputs
 
 
 def clean_pay_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,30 +57,32 @@ def monthly_payroll_history(
     lines = tables["pay_lines"] if months is None else tables["pay_lines"].where(F.col("pay_month").isin(list(months)))
     people = pay_lines.recurring_pay(lines, PERSON_MONTH).withColumn("monthly_pay", uplift(F.col("recurring_pay")))
     payroll = people.join(tables["agencies"], ["portal", "agency"]).select(*people.columns, "acronym", "agency_domain")
-    computed = history.partitions_of(pay_lines.typed(lines, "pay_month")) if history.exists else set()
+    computed = history.partitions_of(pay_lines.typed(lines, "pay_month"))
     return history.replace(payroll, computed).read()
 
 
-def merge_pay_intervals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, n_buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def merge_pay_intervals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each employee's recurring pay as validity intervals in the table ``pay_intervals``.
 
-    Lines are merged in one batch for each year of landing. Each commit records the last landing time that
-    it covers, and a later run takes only what landed after that.
+    Lines that no earlier run has taken, whatever their landing time, are first entered in the table ``taken_lines``
+    in one numbered batch for each year of landing. The history remembers the last batch that it merged, so every
+    line counts exactly once however the job is stopped or repeated.
     """
-    lines = _lines(spark, input_dir)
-    history = Outputs(spark, output_dir).keyed_table("pay_intervals", EMPLOYEE, n_buckets)
-    landed_at = F.col("landed_at")
-
-    def not_merged() -> DataFrame:
-        position = history.table.position
-        return lines if position is None else lines.where(landed_at > F.timestamp_micros(F.lit(position)))
-
-    years = not_merged().groupBy(F.year(utc_day(landed_at))).agg(F.unix_micros(F.max(landed_at)))
-    for _, last_landed in sorted(collect_bounded(years, "years")):
-        batch = not_merged().where(landed_at <= F.timestamp_micros(F.lit(last_landed)))
-        history.merge(pay_lines.month_intervals(batch), pay_lines.coalesce_intervals, position=last_landed)
+    outputs = Outputs(spark, output_dir)
+    taken, history = outputs.table("taken_lines", "batch_no"), outputs.keyed_table("pay_intervals", EMPLOYEE)
+    new = lines = _lines(spark, input_dir).drop("agency", "staff_name", "job_title")
+    if taken.exists:
+        new = stage(lines.join(taken.read(), "line_id", "left_anti"))
+
+    year = F.year(utc_day(F.col("landed_at")))
+    years = new.select(F.sort_array(F.collect_set(year))).first()[0]
+    if years:
+        n_batches = taken.position or 0
+        batch_no = n_batches + F.array_position(F.lit(years), year)
+        taken.append(new.withColumn("batch_no", batch_no).drop("landed_at"), position=n_batches + len(years))
+
+    for number in range((history.table.position or 0) + 1, (taken.position or 0) + 1):
+        history.merge(pay_lines.month_intervals(taken.read([(str(number),)])), pay_lines.coalesce_intervals, number)
     return history.read() if history.exists else pay_lines.month_intervals(lines)
 
 

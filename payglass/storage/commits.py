@@ -18,7 +18,7 @@ class CommitLog:
         self._folder = folder
         commits = folder.find("_commits/*.json")
         self.version = int(commits[-1].removeprefix("_commits/").removesuffix(".json")) if commits else 0
-        self.state = json.loads(folder.read(commits[-1])) if commits else initial
+        self.state = initial | (json.loads(folder.read(commits[-1])) if commits else {})
 
     def commit(self, **changes) -> None:
         """Put the state in force that results from replacing some of its entries."""

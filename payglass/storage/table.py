@@ -11,18 +11,19 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payglass.cluster import collect_bounded, materialize, scratch_folder
+from payglass.cluster import local_rows, materialize, scratch_folder, stage
 from payglass.storage.commits import CommitLog
 from payglass.storage.folder import Folder
 
 # A partition is named by its values as text.
 Partition = tuple[str | None, ...]
 
-DEFAULT_BUCKETS = 8
+# A keyed table is written anew, without its superseded rows, once it consists of this many writes.
+_MOST_WRITES = 100
 
 # Spark would file empty text under the name for null and read it back as null, so it gets its own.
 _EMPTY = "__EMPTY__"
@@ -32,12 +33,19 @@ _SPECIAL_VALUES = {"__HIVE_DEFAULT_PARTITION__": None, _EMPTY: ""}
 class Table:
     """A Parquet or JSON table whose partitions are replaced or extended atomically."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        key: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._partition_by = list(partition_by)
         self._format = file_format
-        described = {"partition_by": self._partition_by, "format": file_format}
+        described = {"partition_by": self._partition_by, "format": file_format, "key": list(key)}
         self._log = CommitLog(self.folder, {**described, "schema": None, "folders": [], "position": None})
         if self._log.state["partition_by"] != self._partition_by:
             raise ValueError(f"{path} is partitioned by {self._log.state['partition_by']}")
@@ -53,6 +61,11 @@ class Table:
         """Whether anything, even no rows, has been committed."""
         return self._log.version > 0
 
+    @property
+    def key(self) -> list[str]:
+        """The key columns, if this is the storage of a ``KeyedTable``."""
+        return self._log.state.get("key", [])
+
     @property
     def position(self) -> int | None:
         """How far into its input the table is, such as a batch number, as given with the last write."""
@@ -83,12 +96,18 @@ class Table:
             reader = reader.option("basePath", f"{self.folder.path}/data")
         return self._renaming(reader.load(folders).select(*schema.names), _EMPTY, "")
 
+    def partitions(self) -> set[Partition]:
+        """The partitions that the last commit lists."""
+        return {_partition_of(folder) for folder in self._log.state["folders"]}
+
     def partitions_of(self, df: DataFrame) -> set[Partition]:
-        """The partitions that the rows of ``df`` belong to."""
-        if not self._partition_by:
-            return {()}
-        values = df.selectExpr(*(f"string({column})" for column in self._partition_by)).distinct()
-        return {tuple(row) for row in collect_bounded(values, "partitions")}
+        """Those of the table's partitions that rows of ``df`` belong to."""
+        stored = self.partitions()
+        if not (stored and self._partition_by):
+            return stored
+        names = local_rows(self.spark, [(list(partition),) for partition in stored], "name array<string>")
+        wanted = df.select(F.array(*(F.col(column).cast("string") for column in self._partition_by)).alias("name"))
+        return {tuple(name) for (name,) in names.join(wanted.distinct(), "name", "left_semi").collect()}
 
     def overwrite(self, df: DataFrame, position: int | None = None) -> Table:
         """Make ``df`` the whole table."""
@@ -143,31 +162,42 @@ class Table:
 
 
 class KeyedTable:
-    """A table divided into buckets by a hash of its key, so that a merge rewrites only the buckets it touches."""
+    """A table in which a merge appends new rows for just the keys that it changes, and readers take each key's newest.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], n_buckets: int = DEFAULT_BUCKETS):
-        # The count is part of the name, so that opening the table with another one fails.
-        self._column = f"bucket_of_{n_buckets}"
-        self._bucket = F.pmod(F.xxhash64(*key), F.lit(n_buckets))
-        self.table = Table(spark, path, [self._column])
+    Keys must not be null, and a key cannot lose all its rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        self._key = list(key)
+        self.table = Table(spark, path, key=key)
 
     @property
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self.table.exists
 
-    def read(self) -> DataFrame:
-        """The committed rows."""
-        return self.table.read().drop(self._column)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows in force, of all keys or of those that occur in ``keys``."""
+        rows = self.table.read()
+        if keys is not None:
+            rows = rows.join(keys.select(*self._key), self._key, "left_semi").select(*rows.columns)
+        if len(self.table.folders()) > 1:
+            age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_write_no")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.drop("_age", "_write_no")
+
+    def put(self, rows: DataFrame, position: int | None = None) -> None:
+        """Make ``rows`` all that their keys have, unless the table has already reached ``position``."""
+        if len(self.table.folders()) >= _MOST_WRITES:
+            self.table.overwrite(self.read().withColumn("_write_no", F.lit(0)))
+        self.table.append(rows.withColumn("_write_no", F.lit(len(self.table.folders()))), position)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], position: int | None = None) -> None:
-        """As ``Table.merge``; ``combine`` sees all rows of each key that it sees at all."""
-        self.table.merge(
-            self._with_bucket(changes), lambda rows: self._with_bucket(combine(rows.drop(self._column))), position
-        )
-
-    def _with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self._column, self._bucket)
+        """Give each key of ``changes`` the rows that ``combine`` makes of its stored and its new ones."""
+        if self.exists and not self.table.has_reached(position):
+            changes = stage(changes)
+            changes = self.read(changes).unionByName(changes)
+        self.put(combine(changes), position)
 
 
 class Outputs:
@@ -187,11 +217,12 @@ class Outputs:
 
     def read(self, name: str) -> DataFrame:
         """The committed rows of a table that a job has written."""
-        return Table.open(self.spark, f"{self.folder}/{name}").read()
+        table = Table.open(self.spark, f"{self.folder}/{name}")
+        return (self.keyed_table(name, table.key) if table.key else table).read()
 
-    def keyed_table(self, name: str, key: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
         """Open a keyed table, which need not exist yet."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", key, n_buckets)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", key)
 
 
 def _partition_of(folder: str) -> Partition:

@@ -11,7 +11,7 @@ from payglass.operators.matching import lookup, with_matched_pay
 from payglass.plans.lookups import searchable_payroll
 from payglass.sources import invites
 from payglass.sources.tables import Tables
-from payglass.storage.table import DEFAULT_BUCKETS, Outputs
+from payglass.storage.table import Outputs
 from payglass.streaming.runner import CATCH_UP, Pace, run_stream, stream_to_parse
 
 
@@ -21,7 +21,6 @@ def stream_meeting_calendar(
     store_dir: str | None = None,
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
-    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep each live meeting's participants and their pay in the table ``seats``.
 
@@ -29,7 +28,7 @@ def stream_meeting_calendar(
     address, which stops a late older version from bringing them back. Unusable invites go to ``quarantine``.
     """
     tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
-    calendar, quarantine = outputs.keyed_table("seats", ["uid"], n_buckets), outputs.table("quarantine")
+    calendar, quarantine = outputs.keyed_table("seats", ["uid"]), outputs.table("quarantine")
 
     def update_seats(revisions: DataFrame, batch_no: int) -> None:
         email = F.expr("explode_outer(if(is_cancelled, NULL, participants))")

@@ -45,8 +45,8 @@ def stream_monthly_pay(
 
 def _add_up(rows: DataFrame) -> DataFrame:
     sums = rows.groupBy(*PERSON_MONTH).agg(
-        F.expr(
-            "sum(n_lines) AS n_lines"
-        ), F.expr("sum(n_late) AS n_late"), total("recurring_pay").alias("recurring_pay")
+        F.expr("sum(n_lines) AS n_lines"),
+        F.expr("sum(n_late) AS n_late"),
+        total("recurring_pay").alias("recurring_pay"),
     )
     return sums.withColumn("monthly_pay", uplift(F.col("recurring_pay")))

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payglass.cluster import collect_bounded, concurrently, materialize
-from payglass.operators.joins import broadcast_if_small
+from payglass.cluster import concurrently, stage
 from payglass.operators.versions import latest
 from payglass.sources import listings
-from payglass.sources.catalog import LISTING_READERS, SOURCES
+from payglass.sources.catalog import SOURCES, listing_readers
 from payglass.sources.files import FILE_KEY, read_records, unreadable_files
 from payglass.sources.layouts import REGISTER
 from payglass.sources.source import Source, layouts_of, load_all
@@ -23,18 +22,23 @@ _RELEASE = ["portal", "release_id"]
 
 
 def stream_release_changes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    sources: Sequence[Source] = SOURCES,
 ) -> DataFrame:
     """Track each release that the polled listings show in ``releases``, and add it once to ``refresh_requests``.
 
-    The stream's state has one row for each release, however many polls there are.
+    The stream's state has one row for each release, however many polls there are, and a batch writes only
+    the releases that it saw. A page that shows a release twice is one poll.
     """
     outputs = Outputs(spark, output_dir)
-    releases, requests = outputs.table("releases"), outputs.table("refresh_requests")
+    releases, requests = outputs.keyed_table("releases", _RELEASE), outputs.table("refresh_requests")
     pages = stream_to_parse(Tables(spark, input_dir), "portal_pages", pace)
-    shown = listings.shown_releases(listings.successful_listings(pages, *LISTING_READERS), LISTING_READERS)
+    readers = listing_readers(sources)
     sightings = (
-        shown.where("release_id IS NOT NULL")
+        listings.shown_release_ids(listings.successful_listings(pages, *readers), readers)
         .groupBy(*_RELEASE)
         .agg(
             F.expr("min(fetched_at) AS first_seen_at"),
@@ -44,10 +48,11 @@ def stream_release_changes(
     )
 
     def record(seen: DataFrame, batch_no: int) -> None:
-        known = releases.overwrite(seen).read()
-        requests.add_missing(known.selectExpr(*_RELEASE, "first_seen_at AS seen_at"), *_RELEASE)
+        seen = stage(seen)
+        releases.put(seen, batch_no)
+        requests.add_missing(seen.selectExpr(*_RELEASE, "first_seen_at AS seen_at"), *_RELEASE)
 
-    run_stream(sightings, record, outputs, pace, mode="complete")
+    run_stream(sightings, record, outputs, pace, mode="update")
     return releases.read()
 
 
@@ -71,24 +76,23 @@ class _ReleaseLoader:
     def __init__(self, tables: Tables, outputs: Outputs, sources: Sequence[Source]):
         self._tables = tables
         self._sources = [source for source in sources if source.layout]
-        self._files = outputs.table("files")
+        self._files = outputs.keyed_table("files", FILE_KEY)
         self._records = outputs.table("records", *_RELEASE)
         self._payroll = outputs.table("payroll", *_RELEASE)
         self._quarantine = outputs.table("quarantine")
 
     def take(self, batch: DataFrame, batch_no: int) -> None:
         """``files`` is committed last, so a replay finds the same files new and does the same work."""
-        if self._files.has_reached(batch_no):
+        if self._files.table.has_reached(batch_no):
             return
-        current = self._current_versions(batch)
-        new_ids = broadcast_if_small(current.where("NOT is_stored").select("file_id"))
-        new_files = batch.join(new_ids, "file_id", "left_semi")
+        new = self._new_versions(batch)
+        new_files = batch.join(new.select("file_id"), "file_id", "left_semi")
         self._records.append(read_records(new_files, layouts_of(self._sources), other_portals=True), batch_no)
 
-        touched = self._touched_releases(current)
+        touched = self._touched_releases(new)
         portals = {portal for portal, _ in touched}
         stored = self._records.read(touched | {(portal, REGISTER) for portal in portals})
-        records = stored.join(broadcast_if_small(current.select("file_id")), "file_id", "left_semi")
+        records = stored.join(stage(self._current_ids(new, stored)), "file_id", "left_semi")
         sources = [source for source in self._sources if source.portal in portals] or self._sources[:1]
         concurrently(
             self._tables.spark,
@@ -97,7 +101,7 @@ class _ReleaseLoader:
                 lambda: self._quarantine.add_missing(unreadable_files(records), "file_id"),
             ],
         )
-        self._files.overwrite(current.drop("is_stored"), batch_no)
+        self._files.put(new, batch_no)
 
     def figures(self) -> DataFrame:
         """Current and unreadable files, payroll rows and total pay of each release."""
@@ -107,15 +111,23 @@ class _ReleaseLoader:
         loaded = rows.agg(F.expr("count(*) AS n_rows"), F.expr("sum(monthly_pay) AS total_pay"))
         return landed.where(f"release_id != '{REGISTER}'").join(loaded, _RELEASE, "left").fillna(0)
 
-    def _current_versions(self, batch: DataFrame) -> DataFrame:
+    def _new_versions(self, batch: DataFrame) -> DataFrame:
+        """The batch's files that become the current ones."""
         versions = batch.selectExpr("file_id", *FILE_KEY, "landed_at", "false AS is_stored")
         if self._files.exists:
-            versions = versions.unionByName(self._files.read().selectExpr("*", "true AS is_stored"))
-        return materialize(latest(versions, FILE_KEY, ["landed_at", "file_id", "is_stored"]))
-
-    @staticmethod
-    def _touched_releases(current: DataFrame) -> set[Partition]:
+            versions = stage(versions)
+            versions = versions.unionByName(self._files.read(versions).selectExpr("*", "true AS is_stored"))
+        current = latest(versions, FILE_KEY, ["landed_at", "file_id", "is_stored"])
+        return stage(current.where("NOT is_stored").drop("is_stored"))
+
+    def _current_ids(self, new: DataFrame, records: DataFrame) -> DataFrame:
+        """The new files, and the earlier ones of the releases in ``records`` that they do not replace."""
+        if not self._files.exists:
+            return new.select("file_id")
+        earlier = self._files.read().join(records.select(*_RELEASE).distinct(), _RELEASE, "left_semi")
+        return new.unionByName(earlier.join(new, FILE_KEY, "left_anti")).select("file_id")
+
+    def _touched_releases(self, new: DataFrame) -> set[Partition]:
         """The releases with a new file, and all releases of a portal whose standing register has one."""
-        releases = collect_bounded(current.groupBy(*_RELEASE).agg(F.expr("bool_or(NOT is_stored)")), "releases")
-        changed = {(portal, release_id) for portal, release_id, has_new_file in releases if has_new_file}
-        return changed | {(portal, release_id) for portal, release_id, _ in releases if (portal, REGISTER) in changed}
+        changed = self._records.partitions_of(new)
+        return changed | {release for release in self._records.partitions() if (release[0], REGISTER) in changed}

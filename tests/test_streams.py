@@ -124,6 +124,11 @@ def test_each_release_raises_one_request(run, output):
     assert values_of(output("refresh_requests"), "release_id") == ["0124", "0224"]
 
 
+def test_a_page_that_links_a_release_twice_is_one_poll(spark, tmp_path):
+    page = samples.listing("foro.jus.test", '<a href="/ANEXO-VIII_202401_a.ods">x</a>' * 2)
+    assert values_of(stream_release_changes(spark, land(tmp_path, portal_pages=[page])), "n_polls") == [1]
+
+
 def test_files_replace_only_older_versions_and_a_register_changes_all_releases(run, output):
     def pr_file(release_id, rows, landed_at="2024-03-01"):
         return release_file("pr.gov.test", release_id, zipped({"d.csv": csv_bytes(rows)}), "a.zip", landed_at)

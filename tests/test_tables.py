@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from payglass.cluster import local_rows
+from payglass.cluster import local_rows, session_settings
 from payglass.storage.commits import ConcurrentWriteError
-from payglass.storage.table import KeyedTable, Table
+from payglass.storage.table import KeyedTable, Outputs, Table
 from tests.support import files_under, values_of
 
 
@@ -63,14 +63,29 @@ def test_merge_finds_date_and_null_partitions(spark, tmp_path):
     assert values_of(table.read(), "month", "n") == [(None, 2), (date(2024, 1, 1), 2)]
 
 
-def test_a_keyed_merge_rewrites_only_its_bucket(spark, frame, tmp_path):
-    def greatest(rows):
-        return rows.groupBy("part").max("n").toDF("part", "n")
+def test_any_number_of_partitions_can_be_replaced(spark, frame, tmp_path):
+    table = Table(spark, tmp_path, ["part"]).append(frame(*((part, 1) for part in "abcde")))
+    with session_settings(spark, {"spark.payglass.controlRows": "2"}):
+        assert table.partitions_of(frame(*((part, 1) for part in "abcdz"))) == {(part,) for part in "abcd"}
 
-    keyed = KeyedTable(spark, tmp_path, ["part"], 4)
-    keyed.merge(frame(*((key, 1) for key in "abcdefgh")), greatest)
-    keyed.merge(frame(("a", 5)), greatest)
-    assert values_of(keyed.read(), "n") == [1] * 7 + [5]
-    assert len(keyed.table.retired_folders()) == 1
-    with pytest.raises(ValueError, match="bucket_of_4"):
-        KeyedTable(spark, tmp_path, ["part"], 8)
+
+def greatest(rows):
+    return rows.groupBy("part").max("n").toDF("part", "n")
+
+
+def test_a_keyed_merge_writes_only_the_keys_that_it_changes(spark, frame, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    keyed = outputs.keyed_table("greatest", ["part"])
+    keyed.merge(frame(*((str(key), 1) for key in range(1_000))), greatest)
+    keyed.merge(frame(*((str(key), 5 * (key % 2)) for key in range(10))), greatest)
+    assert values_of(outputs.read("greatest"), "n") == [1] * 995 + [5] * 5
+    assert spark.read.parquet(keyed.table.folders()[-1]).count() == 10
+
+
+def test_superseded_rows_are_dropped_once_there_are_many_writes(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("payglass.storage.table._MOST_WRITES", 2)
+    keyed = KeyedTable(spark, tmp_path, ["part"])
+    for rows in ([("a", 1), ("a", 2), ("b", 1)], [("a", 3)], [("c", 4)], [("a", 5), ("a", 6)]):
+        keyed.put(frame(*rows))
+    assert values_of(keyed.read(), "part", "n") == [("a", 5), ("a", 6), ("b", 1), ("c", 4)]
+    assert len(keyed.table.folders()) == 2

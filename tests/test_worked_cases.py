@@ -12,14 +12,14 @@ from payglass.cluster import local_rows
 from payglass.operators.meetings import live_meetings
 from payglass.plans import history
 from payglass.plans.legislature import payslip_average_pay
-from payglass.plans.lookups import export_matches_json
+from payglass.plans.lookups import export_matches_json, exported_matches_folder
 from payglass.plans.meetings import upsert_meeting_revisions
 from payglass.plans.payrolls import backfill_all_releases
 from payglass.sources import catalog, invites, listings, probes
-from payglass.storage.table import Outputs
+from payglass.storage.table import KeyedTable, Outputs
 from tests import samples
 from tests.samples import calendar, csv_bytes, invite, listing, meeting, pay_line, probe, release_file, zipped
-from tests.support import at, land, rows_of, table, values_of
+from tests.support import at, files_under, land, rows_of, table, values_of
 
 
 def test_every_layout_gives_the_pay_worked_out_by_hand(spark, tmp_path):
@@ -102,7 +102,7 @@ def test_links_rank_by_month_then_page_order_and_too_few_give_nothing(spark):
         annexes("202413_d", "199901_e"),
         annexes("202401_f"),
     ]
-    shown = listings.shown_releases(table(spark, "portal_pages", pages), catalog.LINK_READERS)
+    shown = listings.shown_releases(table(spark, "portal_pages", pages), catalog.listing_readers(catalog.SOURCES))
     assert [
         release_id[-5] for *_, release_id in values_of(shown, "page_id", "release_rank", "release_id")
     ] == list("zced")
@@ -186,6 +186,25 @@ def test_late_lines_split_and_join_stored_intervals(spark, tmp_path):
     assert merge(*late) == merge() == [(1, 1, 10, False), (2, 2, 15, False), (3, 5, 10, True)]
 
 
+def test_lines_count_once_whatever_their_landing_time_and_wherever_a_run_stops(spark, tmp_path, monkeypatch):
+    def merge(*lines):
+        intervals = history.merge_pay_intervals(spark, land(tmp_path / "in", pay_lines=lines), tmp_path / "out")
+        return values_of(intervals, "from_month", "to_month", "recurring_pay")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    merge(pay_line("01/2021", "10", landed_at="2021-07-01"))
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(KeyedTable, "merge", stop)
+        merge(pay_line("02/2021", "10", landed_at="2021-07-01"), pay_line("03/2021", "10", landed_at="2020-12-31"))
+    expected = [(date(2021, 1, 1), date(2021, 4, 1), 10)]
+    assert merge(pay_line("04/2021", "10", landed_at="2021-06-01", line_id=-1)) == expected
+    written = files_under(tmp_path / "out")
+    assert merge() == expected
+    assert files_under(tmp_path / "out") == written
+
+
 def test_recomputing_a_month_replaces_only_that_month_and_sums_stay_exact(spark, tmp_path):
     lines = [pay_line(month, "999999999999999,99") for month in ("01/2022", "02/2022")]
     inputs = land(tmp_path / "in", pay_lines=lines, agencies=[samples.agency("es.gov.test")])
@@ -234,7 +253,7 @@ def test_the_export_keeps_nulls_is_replaced_on_a_rerun_and_lists_rejects(spark,
     outputs = Outputs(spark, tmp_path / "out")
     for _ in range(2):
         export_matches_json(spark, inputs, output_dir=outputs.folder)
-    (line,) = values_of(spark.read.text(outputs.table("matches", file_format="json").folders()), "value")
+    (line,) = values_of(spark.read.text(exported_matches_folder(spark, outputs.folder)), "value")
     assert json.loads(line) == {"orgao": "HEALTH", "nome": ' ANA "\\ SÁ', "valor": None, "email": emails[0]}
     rejected = values_of(outputs.table("rejected_addresses").read(), "problem", "email")
     assert rejected == [("invalid", emails[1]), ("unrouted", emails[2])]
