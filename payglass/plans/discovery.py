@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payglass.analytics.polling import outages
 from payglass.cluster import spread
 from payglass.sources import catalog, listings, probes
+from payglass.sources.source import Source
 from payglass.sources.tables import Tables
 
+_LINKING = (catalog.ES, catalog.SP, catalog.PE, catalog.STATE_COURT)
+_ANNOUNCING = (catalog.MG, catalog.RO, catalog.AUDIT_COURT)
+
 
 def page_links(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every anchor of every saved portal page."""
     return listings.anchors(_pages(spark, input_dir))
 
 
-def page_announced_month(spark: SparkSession, input_dir: str) -> DataFrame:
+def page_announced_month(spark: SparkSession, input_dir: str, sources: Sequence[Source] = _ANNOUNCING) -> DataFrame:
     """The month that each saved listing announces by banner, preselected options or API records."""
-    pages = listings.successful_listings(_pages(spark, input_dir), *catalog.MONTH_READERS)
-    return listings.shown_releases(pages, catalog.MONTH_READERS).drop("release_rank", "fetched_at")
+    return _shown(spark, input_dir, sources).drop("release_rank")
 
 
 def page_script_releases(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -26,10 +31,9 @@ def page_script_releases(spark: SparkSession, input_dir: str) -> DataFrame:
     return listings.script_releases(_pages(spark, input_dir))
 
 
-def listing_latest_releases(spark: SparkSession, input_dir: str) -> DataFrame:
+def listing_latest_releases(spark: SparkSession, input_dir: str, sources: Sequence[Source] = _LINKING) -> DataFrame:
     """The newest release links on each saved listing."""
-    pages = listings.successful_listings(_pages(spark, input_dir), *catalog.LINK_READERS)
-    return listings.shown_releases(pages, catalog.LINK_READERS).drop("fetched_at")
+    return _shown(spark, input_dir, sources)
 
 
 def resolve_download_links(spark: SparkSession, input_dir: str, portal: str = catalog.PE.portal) -> DataFrame:
@@ -37,14 +41,16 @@ def resolve_download_links(spark: SparkSession, input_dir: str, portal: str = ca
     return listings.download_links(_pages(spark, input_dir), portal)
 
 
-def latest_available_month(spark: SparkSession, input_dir: str) -> DataFrame:
+def latest_available_month(
+    spark: SparkSession, input_dir: str, sources: Sequence[Source] = catalog.SOURCES
+) -> DataFrame:
     """The probe log replayed: which month each probed portal had available on each day."""
-    return probes.available_month_by_day(Tables(spark, input_dir)["release_probes"], catalog.PROBE_RULES)
+    return probes.available_month_by_day(Tables(spark, input_dir)["release_probes"], catalog.probe_rules(sources))
 
 
-def latest_complete_release(spark: SparkSession, input_dir: str) -> DataFrame:
+def latest_complete_release(spark: SparkSession, input_dir: str, portal: str = catalog.FEDERAL.portal) -> DataFrame:
     """The probe log replayed: each federal pay system's newest complete archive on each day."""
-    return probes.complete_month_by_day(Tables(spark, input_dir)["release_probes"], catalog.FEDERAL.portal)
+    return probes.complete_month_by_day(Tables(spark, input_dir)["release_probes"], portal)
 
 
 def portal_outages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -52,5 +58,10 @@ def portal_outages(spark: SparkSession, input_dir: str) -> DataFrame:
     return outages(Tables(spark, input_dir)["portal_pages"])
 
 
+def _shown(spark: SparkSession, input_dir: str, sources: Sequence[Source]) -> DataFrame:
+    readers = catalog.listing_readers(sources)
+    return listings.shown_releases(listings.successful_listings(_pages(spark, input_dir), *readers), readers)
+
+
 def _pages(spark: SparkSession, input_dir: str) -> DataFrame:
     return spread(Tables(spark, input_dir)["portal_pages"], "page_id")

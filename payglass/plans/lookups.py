@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from payglass.analytics import lookups
 from payglass.cluster import concurrently, materialize_with
 from payglass.functions.dates import REPORTING_DATE
-from payglass.operators.joins import size_in_memory
-from payglass.operators.matching import lookup, match_keyed, portal_names, present, route, with_keys
+from payglass.operators.agencies import COUNTRY_SUFFIX
+from payglass.operators.matching import address_volume, lookup, match_keyed, portal_names, present, route, with_keys
 from payglass.plans.agencies import merge_resolved_agencies, stored_dimension
 from payglass.plans.refresh import refresh
 from payglass.sources.catalog import SOURCES
@@ -51,11 +51,11 @@ def refresh_and_lookup_pay(
     addresses: DataFrame | None = None,
     as_of: datetime = REPORTING_DATE,
     sources: Sequence[Source] = SOURCES,
+    country_suffix: str = COUNTRY_SUFFIX,
 ) -> DataFrame:
     """The whole run: resolve new agencies, refresh the portals that the addresses reach, then look them up.
 
-    Where a load fails, the earlier snapshot answers. A release with an unreadable file is tried again only
-    once that file has landed anew.
+    Where a load fails, the earlier snapshot answers. Searches prefer hosts that end in ``country_suffix``.
     """
     tables = Tables(spark, input_dir)
     store = open_store(tables, store_dir)
@@ -65,22 +65,32 @@ def refresh_and_lookup_pay(
         spark,
         [
             lambda: _Screened(asked, portal_names(portals), output_dir),
-            lambda: merge_resolved_agencies(tables, store.folder.path),
+            lambda: merge_resolved_agencies(tables, store.folder.path, country_suffix),
         ],
     )
     reached = [source for source in sources if source.portal in screened.portals_reached]
     agencies = stored_dimension(spark, store.folder.path)
-    refresh(tables, store, reached, as_of, agencies, portals, retry_unreadable=False)
+    refresh(tables, store, reached, as_of, agencies, portals)
     return screened.look_up(store.rows())
 
 
 def export_matches_json(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the JSON table ``matches`` with the lookup results, and return them as read back."""
+    """Replace the JSON table ``matches`` with the lookup results, and return them as read back.
+
+    Each run writes a new folder. ``exported_matches_folder`` tells the calling application which one is live.
+    """
     matches = lookup_pay(spark, input_dir, store_dir, output_dir)
     records = matches.selectExpr("agency AS orgao", "staff_name AS nome", "monthly_pay AS valor", "email")
-    return Outputs(spark, output_dir).table("matches", file_format="json").overwrite(records).read()
+    export = Outputs(spark, output_dir).table("matches", file_format="json").overwrite(records)
+    _log.info("the export is in %s", *export.folders())
+    return export.read()
+
+
+def exported_matches_folder(spark: SparkSession, output_dir: str) -> str | None:
+    """The plain folder of JSON files that holds the last export and nothing else, if there has been one."""
+    return next(iter(Outputs(spark, output_dir).table("matches", file_format="json").folders()), None)
 
 
 def route_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -133,15 +143,14 @@ class _Screened:
             "if(is_valid, portal, NULL) AS portal",
             "CASE WHEN NOT is_valid THEN 'invalid' WHEN portal IS NULL THEN 'unrouted' END AS problem",
         )
-        keyed = with_keys(routed)
         self._keyed, found = materialize_with(
-            keyed,
+            with_keys(routed, "portal"),
             invalid=F.expr("count(if(problem = 'invalid', 1, NULL))"),
             unrouted=F.expr("count(if(problem = 'unrouted', 1, NULL))"),
             portals=F.collect_set("portal"),
-            n_bytes=size_in_memory(keyed),
+            **address_volume(),
         )
-        self.portals_reached, self._n_bytes = set(found["portals"]), found["n_bytes"]
+        self.portals_reached, self._volume = set(found["portals"]), found
         if found["invalid"] or found["unrouted"]:
             _log.warning("%d addresses are invalid and %d have no portal", found["invalid"], found["unrouted"])
         if output_dir:
@@ -150,4 +159,4 @@ class _Screened:
 
     def look_up(self, payroll: DataFrame) -> DataFrame:
         """The rows of ``payroll`` behind the addresses."""
-        return present(match_keyed(self._keyed.where("problem IS NULL"), self._n_bytes, payroll, "portal"))
+        return present(match_keyed(self._keyed.where("problem IS NULL"), self._volume, payroll, "portal"))

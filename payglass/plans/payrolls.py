@@ -17,7 +17,7 @@ from payglass.sources import catalog
 from payglass.sources.files import current_files, read_records, unreadable_files
 from payglass.sources.source import Source, layouts_of, load_all, register_source
 from payglass.sources.tables import Tables
-from payglass.storage.store import SnapshotStore
+from payglass.storage.store import SnapshotStore, open_store
 from payglass.storage.table import Outputs
 
 _RESULT = ["release_id", *MANDATORY_COLUMNS]
@@ -28,12 +28,13 @@ def build_payroll(
 ) -> DataFrame:
     """Load a source's newest release into the store and return its payroll.
 
-    A release that the store already holds is not loaded again. One with unreadable files is not
-    published; what could be read is returned all the same, and ``SnapshotStore.problems`` says what is
-    missing. Errors in the source's own code are raised.
+    Other portals keep their snapshots, and a release that was loaded before is not loaded again. One with
+    unreadable files is not published; what could be read is returned all the same, and ``SnapshotStore.problems``
+    says what is missing. Errors in the source's own code are raised.
     """
-    store = SnapshotStore(spark, store_dir)
-    (run,) = refresh(Tables(spark, input_dir), store, [source], as_of, stored_dimension(spark, store_dir))
+    tables = Tables(spark, input_dir)
+    store = open_store(tables, store_dir) if store_dir else SnapshotStore(spark)
+    (run,) = refresh(tables, store, [source], as_of, stored_dimension(spark, store_dir), reload_seeded=True)
     if run.error:
         raise run.error
     snapshot = store.current[source.portal] if run.outcome == UNCHANGED else run.snapshot
@@ -157,7 +158,7 @@ def backfill_all_releases(
     tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
     payroll = outputs.table("payroll", "portal", "release_id")
     records = stage(read_records(current_files(tables["release_files"]), layouts_of(sources)), "portal")
-    landed = payroll.partitions_of(tables["release_files"]) if payroll.exists else set()
+    landed = payroll.partitions_of(tables["release_files"])
     concurrently(
         spark,
         [

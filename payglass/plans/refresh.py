@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from datetime import datetime
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payglass.cluster import collect_bounded, concurrently, stage
@@ -17,7 +18,7 @@ from payglass.functions.fingerprints import fingerprint_of
 from payglass.sources.files import current_files, read_records, unreadable_files
 from payglass.sources.source import Releases, Source, layouts_of
 from payglass.sources.tables import Tables
-from payglass.storage.store import Snapshot, SnapshotStore
+from payglass.storage.store import FailedLoad, Snapshot, SnapshotStore
 
 REBUILT, UNCHANGED, FAILED = "rebuilt", "unchanged", "failed"
 
@@ -33,6 +34,7 @@ class PortalRun:
     outcome: str | None = None
     reason: str | None = None
     error: Exception | None = None
+    records: DataFrame | None = None
     snapshot: Snapshot | None = None
 
     def fail(self, reason: str) -> None:
@@ -49,41 +51,64 @@ def refresh(
     as_of: datetime,
     agencies: DataFrame | None = None,
     portals: DataFrame | None = None,
-    retry_unreadable: bool = True,
+    reload_seeded: bool = False,
 ) -> list[PortalRun]:
     """Rebuild the portals whose releases changed. One that fails keeps its snapshot and stops no other.
 
-    ``agencies`` stands in for the input's dimension. With ``portals``, digests are written as well. Without
-    ``retry_unreadable``, a release is not loaded again while a file that could not be read is still current.
+    A load that was not fit to publish is tried again only once its releases, files, layout or agencies change.
+    ``agencies`` stands in for the input's dimension. With ``portals``, digests are written as well. With
+    ``reload_seeded``, a snapshot that came from the seed is rebuilt even if it names the newest releases.
     """
     spark = tables.spark
     runs = [PortalRun(source) for source in sources]
-    concurrently(spark, [_isolated(run, partial(_pick, run, tables, store, as_of)) for run in runs])
-    troubled = [run for run in runs if not run.outcome and run.source.layout and store.has_problems(run.source.portal)]
-    if troubled and not retry_unreadable:
-        _fail_if_still_unreadable(tables, store, troubled)
+    concurrently(spark, [_isolated(run, partial(_pick, run, tables, store, as_of, reload_seeded)) for run in runs])
+    inputs = _Inputs(tables, agencies, [run.source for run in runs if run.outcome is None])
+    for run in runs:
+        earlier = store.failed_load(run.source.portal)
+        if run.outcome is None and earlier and earlier.inputs and earlier.inputs == inputs.fingerprint(run):
+            run.snapshot = earlier.snapshot
+            run.fail(earlier.reason)
 
     changed = [run for run in runs if run.outcome is None]
-    with_files = [run for run in changed if run.source.layout]
-    records = _decode(tables, with_files) if with_files else None
-    steps = [partial(_audit, records, with_files)] if with_files else []
-    for run in changed:
-        releases = Releases(run.source, tables, records, run.release_ids, agencies)
-        steps.append(_isolated(run, partial(_load, run, releases, store, as_of)))
+    steps = [partial(_audit, group) for group in _decode(tables, [run for run in changed if run.source.layout])]
+    steps += [_isolated(run, partial(_load, run, tables, agencies, store, as_of)) for run in changed if not run.outcome]
     concurrently(spark, steps)
 
     for run in changed:
         if run.snapshot and run.snapshot.folder is None:
             run.fail("the payroll is empty")
         run.outcome = run.outcome or REBUILT
+    unfit = [run for run in changed if run.outcome == FAILED and run.snapshot]
     store.publish(
         [run.snapshot for run in changed if run.outcome == REBUILT],
         portals,
-        failed=[run.snapshot for run in changed if run.outcome == FAILED and run.snapshot],
+        failed=[FailedLoad(run.snapshot, run.reason, inputs.fingerprint(run)) for run in unfit],
     )
     return runs
 
 
+class _Inputs:
+    """The tables that loads read, listed before they run, so that whatever lands meanwhile counts as a change."""
+
+    def __init__(self, tables: Tables, agencies: DataFrame | None, sources: Sequence[Source]):
+        names = {name for source in sources for name in source.input_tables}
+        self._tables = {name: tables[name] for name in names if tables.has(name)}
+        if agencies is not None:
+            self._tables["agencies"] = agencies
+
+    def fingerprint(self, run: PortalRun) -> str | None:
+        """A hash of all that the portal's load depends on, or None if its source does not say what that is."""
+        if not run.source.input_tables:
+            return None
+        described = [run.release_ids, run.source.layout]
+        for name in (name for name in run.source.input_tables if name in self._tables):
+            rows = self._tables[name].drop("file_bytes", "page_body")
+            if "portal" in rows.columns:
+                rows = rows.where(_is_needed(run) if name == "release_files" else F.col("portal") == run.source.portal)
+            described.append(tuple(rows.selectExpr("sum(CAST(xxhash64(*) AS decimal(28)))").first()))
+        return hashlib.sha256(repr(described).encode()).hexdigest()
+
+
 def _isolated(run: PortalRun, step: Callable[[], None]) -> Callable[[], None]:
     """A step that runs a source's own code, and so may raise anything."""
 
@@ -97,40 +122,45 @@ def _isolated(run: PortalRun, step: Callable[[], None]) -> Callable[[], None]:
     return guarded
 
 
-def _pick(run: PortalRun, tables: Tables, store: SnapshotStore, as_of: datetime) -> None:
+def _pick(run: PortalRun, tables: Tables, store: SnapshotStore, as_of: datetime, reload_seeded: bool) -> None:
     picked = collect_bounded(run.source.newest_releases(tables, as_of), "picked releases")
     run.release_ids = tuple(sorted({row.release_id for row in picked}))
     stored = store.current.get(run.source.portal)
     if not run.release_ids:
         run.fail("no release was found")
-    elif stored and stored.fingerprint == fingerprint_of(run.release_ids):
+    elif stored and stored.fingerprint == fingerprint_of(run.release_ids) and not (reload_seeded and stored.is_seeded):
         run.outcome = UNCHANGED
 
 
-def _needed_files(tables: Tables, runs: Sequence[PortalRun]) -> DataFrame:
-    needed = (
-        (F.col("portal") == run.source.portal) & F.col("release_id").isin(run.source.layout.needs(run.release_ids))
-        for run in runs
-    )
-    return current_files(tables["release_files"].where(reduce(or_, needed)))
+def _is_needed(run: PortalRun) -> Column:
+    """Whether a landed file belongs to the releases of the run."""
+    release_ids = run.source.layout.needs(run.release_ids) if run.source.layout else list(run.release_ids)
+    return (F.col("portal") == run.source.portal) & F.col("release_id").isin(release_ids)
 
 
-def _fail_if_still_unreadable(tables: Tables, store: SnapshotStore, runs: Sequence[PortalRun]) -> None:
-    unreadable = _needed_files(tables, runs).join(store.left_out(), "file_id", "left_semi")
-    blocked = {row.portal for row in collect_bounded(unreadable.select("portal").distinct(), "portals")}
-    for run in runs:
-        if run.source.portal in blocked:
-            run.fail("a file that could not be read has not landed again")
+def _decode(tables: Tables, runs: Sequence[PortalRun]) -> list[Sequence[PortalRun]]:
+    """Read the files of all runs in one pass or, should that fail, portal by portal. Returns the groups read."""
 
+    def read(group: Sequence[PortalRun]) -> None:
+        files = current_files(tables["release_files"].where(reduce(or_, map(_is_needed, group))))
+        records = stage(read_records(files, layouts_of(run.source for run in group)), "portal")
+        for run in group:
+            run.records = records
 
-def _decode(tables: Tables, runs: Sequence[PortalRun]) -> DataFrame:
-    """Read the files of all changed portals in one pass."""
-    return stage(read_records(_needed_files(tables, runs), layouts_of(run.source for run in runs)), "portal")
+    if len(runs) > 1:
+        try:
+            read(runs)
+            return [runs]
+        except Exception as error:
+            _log.warning("reading all files at once failed (%s), so each portal is read alone", type(error).__name__)
+    concurrently(tables.spark, [_isolated(run, partial(read, [run])) for run in runs])
+    return [[run] for run in runs if run.outcome is None]
 
 
-def _audit(records: DataFrame, runs: Sequence[PortalRun]) -> None:
+def _audit(runs: Sequence[PortalRun]) -> None:
     """A release with a missing or unreadable part would understate the payroll, so it is not published."""
-    releases = records.where("row_no = 0").groupBy("portal", "release_id").agg(F.expr("count(problem) AS n_unreadable"))
+    files = runs[0].records.where("row_no = 0")
+    releases = files.groupBy("portal", "release_id").agg(F.expr("count(problem) AS n_unreadable"))
     landed = collect_bounded(releases, "picked releases")
     for run in runs:
         own = {row.release_id: row.n_unreadable for row in landed if row.portal == run.source.portal}
@@ -140,11 +170,11 @@ def _audit(records: DataFrame, runs: Sequence[PortalRun]) -> None:
             run.fail(f"no files have landed for {', '.join(missing)}")
 
 
-def _load(run: PortalRun, releases: Releases, store: SnapshotStore, as_of: datetime) -> None:
+def _load(run: PortalRun, tables: Tables, agencies: DataFrame | None, store: SnapshotStore, as_of: datetime) -> None:
     portal = run.source.portal
-    payroll = releases.load()
+    payroll = Releases(run.source, tables, run.records, run.release_ids, agencies).load()
     if run.source.layout:
-        unreadable = unreadable_files(releases.records).where(F.col("portal") == portal)
+        unreadable = unreadable_files(run.records).where(F.col("portal") == portal)
         described = unreadable.withColumn("problem", F.expr("problem || ' (file ' || file_id || ')'"))
         payroll = payroll.unionByName(described, allowMissingColumns=True)
     (run.snapshot,) = store.write(payroll, [store.new_snapshot(portal, run.release_ids, as_of)])

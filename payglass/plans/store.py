@@ -21,7 +21,7 @@ from payglass.plans.refresh import FAILED, refresh
 from payglass.sources.catalog import SOURCES
 from payglass.sources.source import Source, registered_portals
 from payglass.sources.tables import Tables
-from payglass.storage.store import SnapshotStore, open_store
+from payglass.storage.store import SnapshotStore, open_store, snapshot_history
 
 
 def refresh_payroll_store(
@@ -112,7 +112,7 @@ def publish_snapshots(spark: SparkSession, input_dir: str, store_dir: str | None
     if pending:
         numbered = with_row_numbers(store.rows(pending).drop("row_no", "fingerprint"), ["portal"], "row_no")
         written = store.write(numbered, [replace(snapshot, is_numbered=True) for snapshot in pending])
-    store.publish(written, tables["portals"])
+    store.publish(written, tables["portals"], forget_history=True)
     return store.rows().select(
         "row_id", "portal", "fingerprint", "row_no", "staff_name", "monthly_pay", "agency", "acronym", "agency_domain"
     )
@@ -132,6 +132,5 @@ def snapshot_freshness(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: datetime = REPORTING_DATE
 ) -> DataFrame:
     """Health check: fingerprint, size, age and freshness of every snapshot."""
-    store = SnapshotStore(spark, store_dir)
-    manifest = store.manifest(store.history()) if store.current else Tables(spark, input_dir)["snapshots"]
+    manifest, _ = snapshot_history(Tables(spark, input_dir), store_dir)
     return snapshots.freshness(manifest, as_of)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,44 +16,34 @@ from payglass.sources.layouts import Layout, Part
 from payglass.sources.source import Releases, Source, layouts_of
 from payglass.sources.tables import Tables
 
-# Portals that list their releases as links, announce one month, or can only be probed.
-LINK_READERS = {
-    "es.gov.test": listings.titled_csv_links,
-    "sp.gov.test": listings.named_archive_links,
-    "pe.gov.test": listings.catalogue_links,
-    "foro.jus.test": listings.annex_links,
-}
-MONTH_READERS = {
-    "mg.gov.test": listings.period_banner,
-    "ro.gov.test": listings.preselected_month,
-    "contas.tc.test": listings.api_records,
-}
-LISTING_READERS = LINK_READERS | MONTH_READERS
-PROBE_RULES = {
-    "pa.gov.test": probes.HAS_RECORDS,
-    "pr.gov.test": probes.NOT_REDIRECTED,
-    "ms.gov.test": probes.FIRST_AFTER_NOT_FOUND,
-}
-
 # The legislature's release id is the payslip key of the common month: this, then the month's number.
 _MONTH_KEY = "Valor"
 
 
-def pick_from_listing(tables: Tables, portal: str, as_of: datetime) -> DataFrame:
-    """The releases that the portal's current listing shows."""
-    listing = listings.current_listing(tables["portal_pages"], portal)
-    return listings.shown_releases(listing, {portal: LISTING_READERS[portal]})
+@dataclass(frozen=True)
+class PickFromListing:
+    """Picks the releases that a portal's current listing shows to ``reader``."""
+
+    reader: listings.Reader
+
+    def __call__(self, tables: Tables, portal: str, as_of: datetime) -> DataFrame:
+        return listings.shown_releases(listings.current_listing(tables, portal), {portal: self.reader})
 
 
-def pick_by_probing(tables: Tables, portal: str, as_of: datetime) -> DataFrame:
-    """The newest month that the probes found."""
-    month = probes.available_month(tables["release_probes"], portal, PROBE_RULES[portal], as_of)
-    return month.selectExpr("date_format(pay_month, 'yyyy-MM') AS release_id")
+@dataclass(frozen=True)
+class PickByProbing:
+    """Picks the newest month that a portal's probes found by ``rule``."""
+
+    rule: probes.Availability
+
+    def __call__(self, tables: Tables, portal: str, as_of: datetime) -> DataFrame:
+        month = probes.available_month(tables["release_probes"], portal, self.rule, as_of)
+        return month.selectExpr("date_format(pay_month, 'yyyy-MM') AS release_id")
 
 
 def pick_complete_archives(tables: Tables, portal: str, as_of: datetime) -> DataFrame:
     """For each pay system, the newest listed month whose archive is complete."""
-    listed = listings.script_releases(listings.current_listing(tables["portal_pages"], portal)).where("is_candidate")
+    listed = listings.script_releases(listings.current_listing(tables, portal)).where("is_candidate")
     months = probes.complete_months(tables["release_probes"], portal).join(listed, "pay_month", "left_semi")
     newest = F.expr("date_format(max(pay_month), 'yyyyMM') || '_' || pay_system AS release_id")
     return months.groupBy("pay_system").agg(newest)
@@ -147,31 +139,31 @@ FEDERAL = Source(
 )
 ES = Source(
     "es.gov.test",
-    pick_from_listing,
+    PickFromListing(listings.titled_csv_links),
     load_state_lines,
     Layout("csv", Part({"agency": 1, "staff_name": 4, "label": 16, "flag": 17}, {"amount": 19}), separator=","),
 )
 MG = Source(
     "mg.gov.test",
-    pick_from_listing,
+    PickFromListing(listings.period_banner),
     load_salary_and_occasional_pay,
     Layout("csv", Part({"staff_name": 1, "agency": 6}, {"salary": 9, "occasional_pay": 16})),
 )
 SP = Source(
     "sp.gov.test",
-    pick_from_listing,
+    PickFromListing(listings.named_archive_links),
     load_salary_and_other_pay,
     Layout("csv", Part({"staff_name": "NOME", "agency": 2}, {"salary": 3, "other_pay": 5})),
 )
 PE = Source(
     "pe.gov.test",
-    pick_from_listing,
+    PickFromListing(listings.catalogue_links),
     load_salary_and_other_pay,
     Layout("csv", Part({"agency": 0, "staff_name": 3}, {"salary": 9, "other_pay": 12}), decimal_mark="."),
 )
 PR = Source(
     "pr.gov.test",
-    pick_by_probing,
+    PickByProbing(probes.NOT_REDIRECTED),
     load_with_standing_register,
     Layout(
         "zip",
@@ -183,7 +175,7 @@ PR = Source(
 )
 PA = Source(
     "pa.gov.test",
-    pick_by_probing,
+    PickByProbing(probes.HAS_RECORDS),
     load_gross,
     Layout(
         "json",
@@ -192,7 +184,7 @@ PA = Source(
 )
 MS = Source(
     "ms.gov.test",
-    pick_by_probing,
+    PickByProbing(probes.FIRST_AFTER_NOT_FOUND),
     load_gross,
     Layout(
         "json", Part({"staff_id": "matricula", "staff_name": "nome", "agency": "orgao"}, {"gross": "remuneracaoFixa"})
@@ -200,13 +192,13 @@ MS = Source(
 )
 RO = Source(
     "ro.gov.test",
-    pick_from_listing,
+    PickFromListing(listings.preselected_month),
     load_active_staff,
     Layout("xlsx", Part({"staff_name": 0, "agency": 1, "status": 3}, {"gross": 7}), sheet=0),
 )
 AUDIT_COURT = Source(
     "contas.tc.test",
-    pick_from_listing,
+    PickFromListing(listings.api_records),
     load_audit_court,
     Layout(
         "csv",
@@ -216,11 +208,11 @@ AUDIT_COURT = Source(
 )
 STATE_COURT = Source(
     "foro.jus.test",
-    pick_from_listing,
+    PickFromListing(listings.annex_links),
     load_state_court,
     Layout("ods", Part({"staff_name": "NOME", "label": 8, "flag": "TIPO"}, {"amount": "VALOR"}), sheet=2),
 )
-LEGISLATURE = Source("al.es.gov.test", pick_common_month, load_legislature)
+LEGISLATURE = Source("al.es.gov.test", pick_common_month, load_legislature, reads=("legislature_pages",))
 COMPANY = Source(
     "corp.test",
     pick_greatest_landed,
@@ -238,3 +230,18 @@ COMPANY = Source(
 
 SOURCES = (FEDERAL, ES, MG, SP, PE, PR, PA, MS, RO, AUDIT_COURT, STATE_COURT, LEGISLATURE, COMPANY)
 LAYOUTS = layouts_of(SOURCES)
+
+
+def sources_under(country_suffix: str) -> tuple[Source, ...]:
+    """The built-in sources with root domains that end in another suffix, such as ``.br``."""
+    return tuple(replace(source, portal=source.portal.rpartition(".")[0] + country_suffix) for source in SOURCES)
+
+
+def listing_readers(sources: Iterable[Source]) -> dict[str, listings.Reader]:
+    """The readers of the sources that announce their releases on a listing, by portal."""
+    return {source.portal: source.pick.reader for source in sources if isinstance(source.pick, PickFromListing)}
+
+
+def probe_rules(sources: Iterable[Source]) -> dict[str, probes.Availability]:
+    """The rules of the sources that can only be probed, by portal."""
+    return {source.portal: source.pick.rule for source in sources if isinstance(source.pick, PickByProbing)}

@@ -5,13 +5,15 @@ Here the saved pages become three tables, and the way from a person to their pay
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import spread
+from payglass.cluster import local_rows, spread
 from payglass.functions.json import is_json, json_fields, json_objects
 from payglass.functions.text import first_match, matches
-from payglass.operators.joins import balanced_join
 from payglass.operators.running import with_running_total
 from payglass.operators.versions import latest
 
@@ -32,13 +34,12 @@ _ITEM_SCHEMA = f"struct<{_LINE_FIELDS}, SubVerbaList: array<struct<{_LINE_FIELDS
 
 def roster_entries(pages: DataFrame) -> DataFrame:
     """Every entry of the current roster pages, with its place ``pos`` on its page."""
-    entries = _roster_pages(pages).select("page_key", F.posexplode("entries"))
-    return entries.selectExpr("page_key", "pos", "col.Matricula AS staff_id", "col.Nome AS staff_name")
+    return _entries(_current(pages, "roster"))
 
 
 def numbered_roster(pages: DataFrame) -> DataFrame:
     """The roster with its entries numbered from 1 across all pages."""
-    counted = with_running_total(_roster_pages(pages), [], ["page_key"], "size(entries)")
+    counted = with_running_total(_entries_by_page(_current(pages, "roster")), [], ["page_key"], "size(entries)")
     entries = counted.selectExpr("page_key", "running_total - size(entries) AS n_before", "posexplode(entries)")
     return entries.selectExpr(
         "n_before + pos + 1 AS roster_pos", "page_key", "col.Matricula AS staff_id", "col.Nome AS staff_name"
@@ -106,27 +107,28 @@ def average_pay(month_no: Column) -> Column:
 def entries_with_payslips(pages: DataFrame) -> DataFrame:
     """Each roster entry with its payslip components. ``problem`` says where the way to them broke off."""
     contracts = open_contracts(pages).select("staff_id", "contract_id")
-    joined = balanced_join(roster_entries(pages), contracts, ["staff_id"], "left")
+    joined = roster_entries(pages).join(contracts, "staff_id", "left")
     problem = """CASE
         WHEN contract_id IS NULL THEN concat_ws(': ', 'no open contract', staff_id)
         WHEN has_thirteenth IS NULL THEN 'no payslip: ' || staff_id
     END"""
-    reached = balanced_join(joined, payslip_components(pages), ["contract_id"], "left")
+    reached = joined.join(payslip_components(pages), "contract_id", "left")
     return reached.withColumn("problem", F.expr(problem))
 
 
 def sampled_months(pages: DataFrame) -> DataFrame:
     """The last paid months of the first roster entries with their votes; ties go to the later month.
 
-    Only the pages of these few entries are parsed, so choosing the month costs little.
+    The few entries are followed step by step, each step reading only the pages that the one before names.
     """
-    sample = roster_entries(pages).orderBy("page_key", "pos").limit(MONTH_SAMPLE).select("staff_id")
-    contracts = open_contracts(_pages_of(pages, sample, "staff_id")).join(F.broadcast(sample), "staff_id")
-    payslips = payslip_components(_pages_of(pages, contracts, "contract_id"))
-    months = payslips.join(F.broadcast(contracts), "contract_id").where("month_no IS NOT NULL")
-    votes = months.groupBy("month_no").agg(F.expr("count(*) AS n_sampled"))
-    rank = F.expr("row_number() OVER (PARTITION BY n_sampled > 0 ORDER BY n_sampled DESC, month_no DESC)")
-    return votes.withColumn("is_chosen", rank == 1)
+    staff_ids = _first_staff_ids(pages)
+    contract_of = dict(open_contracts(_pages_of(pages, staff_ids)).select("staff_id", "contract_id").collect())
+    payslips = payslip_components(_pages_of(pages, contract_of.values()))
+    month_of = dict(payslips.select("contract_id", "month_no").collect())
+    votes = Counter(filter(None, (month_of.get(contract_of.get(staff_id)) for staff_id in staff_ids)))
+    chosen = max(votes, key=lambda month_no: (votes[month_no], month_no), default=None)
+    rows = [(month_no, n_sampled, month_no == chosen) for month_no, n_sampled in votes.items()]
+    return local_rows(pages.sparkSession, rows, "month_no int, n_sampled bigint, is_chosen boolean")
 
 
 def month_votes(pages: DataFrame) -> DataFrame:
@@ -141,14 +143,29 @@ def _current(pages: DataFrame, kind: str) -> DataFrame:
     return current.select("page_id", "page_key", "page_body")
 
 
-def _pages_of(pages: DataFrame, sample: DataFrame, key: str) -> DataFrame:
-    return pages.join(F.broadcast(sample.selectExpr(f"{key} AS page_key")), "page_key", "left_semi")
+def _first_staff_ids(pages: DataFrame) -> list[str | None]:
+    """The first pages nearly always hold the first entries. Only if they do not is the whole roster parsed."""
+    roster = _current(pages, "roster")
+    for searched in (roster.orderBy("page_key").limit(MONTH_SAMPLE), roster):
+        entries = _entries(searched).orderBy("page_key", "pos").take(MONTH_SAMPLE)
+        if len(entries) == MONTH_SAMPLE:
+            break
+    return [entry.staff_id for entry in entries]
+
+
+def _pages_of(pages: DataFrame, keys: Iterable[str | None]) -> DataFrame:
+    return pages.where(F.col("page_key").isin([key for key in keys if key is not None]))
+
+
+def _entries(roster: DataFrame) -> DataFrame:
+    entries = _entries_by_page(roster).select("page_key", F.posexplode("entries"))
+    return entries.selectExpr("page_key", "pos", "col.Matricula AS staff_id", "col.Nome AS staff_name")
 
 
-def _roster_pages(pages: DataFrame) -> DataFrame:
+def _entries_by_page(roster: DataFrame) -> DataFrame:
     first_valid = F.slice(F.filter(matches(F.col("page_body"), _DATA_ARRAY), is_json), 1, 1)
     entries = F.transform(first_valid, lambda text: json_objects(text, "Matricula string, Nome string"))
-    return _current(pages, "roster").select("page_key", F.explode(entries).alias("entries"))
+    return roster.select("page_key", F.explode(entries).alias("entries"))
 
 
 def _payslips(pages: DataFrame) -> DataFrame:

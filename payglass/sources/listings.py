@@ -11,15 +11,19 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payglass.cluster import collect_bounded
 from payglass.functions import html
 from payglass.functions.arrays import by_key, first_where, let
 from payglass.functions.dates import MONTH_NAMES, month_of, named_month, slashed_month
 from payglass.functions.json import is_json, json_fields, json_objects, parse_json
 from payglass.functions.text import first_match, fold, last_segment, matches
 from payglass.operators.versions import latest
+from payglass.sources.tables import Tables
 
 Reader = Callable[[Column], Column]
 
+_SUCCESSFUL_LISTING = "page_kind = 'listing' AND http_status = 200"
+
 # How the portals spell their releases in links, banners and scripts.
 _CSV_TITLE = r"Remuneracoes-([0-9]{2})_([0-9]{4})\.csv"
 _ARCHIVE_HREF = rf"remuneracao_({'|'.join(MONTH_NAMES)})_([0-9]{{4}})\.rar"
@@ -115,19 +119,25 @@ def api_records(body: Column) -> Column:
 
 def successful_listings(pages: DataFrame, *portals: str) -> DataFrame:
     """The listings that the portals answered with status 200."""
-    return pages.where("page_kind = 'listing' AND http_status = 200").where(F.col("portal").isin(*portals))
+    return pages.where(_SUCCESSFUL_LISTING).where(F.col("portal").isin(*portals))
 
 
-def current_listing(pages: DataFrame, portal: str) -> DataFrame:
-    """The last successful listing of a portal."""
-    return successful_listings(pages, portal).orderBy(F.desc("fetched_at"), F.desc("page_id")).limit(1)
+def current_listing(tables: Tables, portal: str) -> DataFrame:
+    """The last successful listing of a portal. One pass without the bodies finds those of all portals."""
+    page_id = tables.once(_current_listing_ids).get(portal)
+    return tables["portal_pages"].where(F.col("page_id") == page_id)
 
 
 def shown_releases(listings: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
     """One row for each release that a listing shows to its portal's reader, ranked from the newest."""
-    releases = by_key(F.col("portal"), {portal: read(F.col("page_body")) for portal, read in readers.items()})
-    shown = listings.select("page_id", "portal", "fetched_at", F.posexplode(releases))
-    return shown.selectExpr("page_id", "pos + 1 AS release_rank", "portal", "col.*", "fetched_at")
+    shown = listings.select("page_id", "portal", F.posexplode(_read(readers)))
+    return shown.selectExpr("page_id", "pos + 1 AS release_rank", "portal", "col.*")
+
+
+def shown_release_ids(listings: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
+    """One row for each listing and each different release id that it shows."""
+    shown = listings.select("portal", "fetched_at", F.explode(F.array_distinct(_read(readers).release_id)))
+    return shown.withColumnRenamed("col", "release_id").where("release_id IS NOT NULL")
 
 
 def anchors(pages: DataFrame) -> DataFrame:
@@ -166,6 +176,15 @@ def download_links(pages: DataFrame, portal: str) -> DataFrame:
     return releases.dropna().distinct().join(downloads, "release_id", "left")
 
 
+def _current_listing_ids(tables: Tables) -> dict[str, int]:
+    by_portal = tables["portal_pages"].where(_SUCCESSFUL_LISTING).groupBy("portal")
+    return dict(collect_bounded(by_portal.agg(F.expr("max(struct(fetched_at, page_id)).page_id")), "portals"))
+
+
+def _read(readers: Mapping[str, Reader]) -> Column:
+    return by_key(F.col("portal"), {portal: read(F.col("page_body")) for portal, read in readers.items()})
+
+
 def _newest_links(
     body: Column,
     is_release: Callable[[Column], Column],

@@ -27,7 +27,11 @@ class Source:
 
     ``pick(tables, portal, as_of)`` returns the newest releases in a column ``release_id``.
     ``load(releases)`` returns their payroll: the five mandatory columns and, if it likes, ``release_id``
-    and ``problem``. Rows with a problem are reported instead of published.
+    and ``problem``. Rows with a problem are reported instead of published. ``reads`` names any further landed
+    tables that it uses.
+
+    ``name``, by default the portal's first label, stays the same when the source is moved to another root domain
+    with ``dataclasses.replace``.
     """
 
     portal: str
@@ -36,6 +40,17 @@ class Source:
     layout: Layout | None = None
     jurisdiction: str | None = None
     portal_url: str | None = None
+    reads: tuple[str, ...] = ()
+    name: str = ""
+
+    def __post_init__(self):
+        object.__setattr__(self, "name", self.name or self.portal.partition(".")[0])
+
+    @property
+    def input_tables(self) -> tuple[str, ...]:
+        """The landed tables that a load depends on; none if the source has neither a layout nor ``reads``."""
+        own = ("release_files", *self.reads) if self.layout else self.reads
+        return own and (*own, "portals", "agencies")
 
     def newest_releases(self, tables: Tables, as_of: datetime) -> DataFrame:
         """Run the release choice: ``portal`` and each non-null ``release_id``."""

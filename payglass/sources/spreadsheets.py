@@ -12,10 +12,14 @@ _OFFICE = "{urn:oasis:names:tc:opendocument:xmlns:office:1.0}"
 _TABLE = "{urn:oasis:names:tc:opendocument:xmlns:table:1.0}"
 _TEXT = "{urn:oasis:names:tc:opendocument:xmlns:text:1.0}"
 _ODS_NUMBER_TYPES = ("float", "currency", "percentage")
-_ODS_WHITE_SPACE = {f"{_TEXT}s": " ", f"{_TEXT}tab": "\t", f"{_TEXT}line-break": "\n"}
+_ODS_WHITE_SPACE = {f"{_TEXT}tab": "\t", f"{_TEXT}line-break": "\n"}
 
-# Neither format allows a wider sheet.
+# Neither format allows a wider or a longer sheet.
 _MOST_COLUMNS = 16_384
+_MOST_ROWS = 2**24
+
+# A few bytes of repeat counts can stand for more text than any task can hold. Such a file counts as damaged.
+_MOST_REPEATED_CHARS = 2**28
 
 
 class Number(str):
@@ -49,6 +53,7 @@ def ods_rows(workbook: ZipFile, sheet_no: int) -> Iterator[list[str]]:
         if element.tag == f"{_TABLE}table":
             sheets_read += 1
         elif sheets_read == sheet_no:
+            _check_repeats(sum(abs(int(space.get(f"{_TEXT}c", 1))) for space in element.iter(f"{_TEXT}s")))
             cells: list[str] = []
             position = 0
             for cell in element:
@@ -56,7 +61,11 @@ def ods_rows(workbook: ZipFile, sheet_no: int) -> Iterator[list[str]]:
                 _put(cells, position, _ods_value(cell), times)
                 position += times
             if cells:
-                yield from repeat(cells, int(element.get(f"{_TABLE}number-rows-repeated", 1)))
+                times = int(element.get(f"{_TABLE}number-rows-repeated", 1))
+                if times > _MOST_ROWS:
+                    raise ValueError("a row lies outside the sheet")
+                _check_repeats(times * sum(map(len, cells)))
+                yield from repeat(cells, times)
     if sheets_read <= sheet_no:
         raise ValueError(f"sheet {sheet_no + 1} is missing")
 
@@ -69,6 +78,11 @@ def _elements(workbook: ZipFile, member: str, tag_endings: str | tuple[str, ...]
                 element.clear()
 
 
+def _check_repeats(n_chars: int) -> None:
+    if n_chars > _MOST_REPEATED_CHARS:
+        raise ValueError(f"the repeats in a row stand for {n_chars} characters")
+
+
 def _put(cells: list[str], position: int, value: str, times: int = 1) -> None:
     if value:
         if position + times > _MOST_COLUMNS:
@@ -101,8 +115,10 @@ def _xlsx_value(cell: Element, shared: list[str]) -> str:
 
 
 def _ods_text(element: Element) -> str:
+    if element.tag == f"{_TEXT}s":
+        return " " * int(element.get(f"{_TEXT}c", 1))
     if element.tag in _ODS_WHITE_SPACE:
-        return _ODS_WHITE_SPACE[element.tag] * int(element.get(f"{_TEXT}c", 1))
+        return _ODS_WHITE_SPACE[element.tag]
     return (element.text or "") + "".join(_ods_text(child) + (child.tail or "") for child in element)
 
 

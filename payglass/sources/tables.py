@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from threading import Lock
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payglass.storage.folder import Folder
 
+T = TypeVar("T")
+
 SCHEMAS = {
     "portals": "portal string, jurisdiction string, portal_url string, fixed_agency string, fixed_acronym string",
     "agencies": "portal string, agency string, acronym string, agency_domain string",
@@ -41,6 +46,7 @@ SCHEMAS = {
     ),
     "invites": "invite_id bigint, received_at timestamp, transfer_encoding string, payload string",
 }
+SCHEMAS["new_portal_files"] = SCHEMAS["release_files"]
 
 
 @dataclass(frozen=True)
@@ -49,6 +55,8 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    _answers: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -61,6 +69,13 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def once(self, question: Callable[[Tables], T]) -> T:
+        """``question(self)``, worked out only the first time that any of a job's threads asks."""
+        with self._lock:
+            if question not in self._answers:
+                self._answers[question] = question(self)
+            return self._answers[question]
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it."""
         # By default Spark would skip a file that is moved in with a time stamp more than a week old.

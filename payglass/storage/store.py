@@ -36,12 +36,16 @@ _ROW_SCHEMA = (
     "staff_name string, monthly_pay double, agency string, acronym string, agency_domain string"
 )
 _LEFT_OUT_SCHEMA = f"{_ROW_SCHEMA}, file_id bigint, problem string"
+_SEED_TABLES = ("snapshots", "snapshot_rows")
 _DIGEST_SCHEMA = "tld string, uf string, portal string, subs array<struct<d: string, c: bigint>>"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A manifest entry. The rows lie in ``folder``, or else under their id in the table ``seed_table``."""
+    """A manifest entry. The rows lie in ``folder``, or else under their id in the table ``seed_table``.
+
+    Rows that came from the seed stay ``is_seeded`` once copied, as they may differ from what has landed since.
+    """
 
     snapshot_id: int
     portal: str
@@ -52,26 +56,51 @@ class Snapshot:
     folder: str | None = None
     problems_folder: str | None = None
     is_numbered: bool = False
+    is_seeded: bool = False
     seed_table: str | None = None
 
 
+@dataclass(frozen=True)
+class FailedLoad:
+    """A load that was written but not fit to publish, and a fingerprint of the ``inputs`` that it had."""
+
+    snapshot: Snapshot
+    reason: str
+    inputs: str | None
+
+
 class SnapshotStore:
     """A store folder. A new store starts from the snapshots in ``seed``, which are read where they lie."""
 
     def __init__(self, spark: SparkSession, path: str | None = None, seed: Tables | None = None):
         self.spark = spark
         self.folder = Folder(spark, path or scratch_folder(spark))
-        self._log = CommitLog(self.folder, {"snapshots": [], "retired": [], "digests": {}, "problems": {}})
-        snapshots = [Snapshot(**entry) for entry in self._log.state["snapshots"]]
-        if seed is not None and self._log.version == 0:
-            snapshots = _seed_snapshots(seed)
+        self._log = CommitLog(
+            self.folder, {"snapshots": [], "retired": [], "seed": None, "digests": {}, "problems": {}, "failed": {}}
+        )
+        snapshots, self._seed = [Snapshot(**entry) for entry in self._log.state["snapshots"]], self._log.state["seed"]
+        if seed is not None and self.is_new:
+            snapshots, self._seed = _read_seed(seed)
         self.current = {snapshot.portal: snapshot for snapshot in snapshots}
-        self._new_ids = count(max((snapshot.snapshot_id for snapshot in snapshots), default=0) + 1)
-
-    def history(self) -> list[Snapshot]:
-        """The current snapshots, and the retired ones whose rows housekeeping has not removed yet."""
-        retired = [Snapshot(**entry) for entry in self._log.state["retired"]]
-        return [*self.current.values(), *(s for s in retired if s.folder is None or self.folder.find(s.folder))]
+        last_seeded = self._seed["last_id"] if self._seed else 0
+        self._new_ids = count(max([last_seeded, *(snapshot.snapshot_id for snapshot in snapshots)]) + 1)
+
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return self._log.version == 0
+
+    def history(self) -> tuple[DataFrame, DataFrame]:
+        """Manifest and rows of all snapshots: current, seeded, and retired but not yet removed by housekeeping."""
+        retired = (Snapshot(**entry) for entry in self._log.state["retired"])
+        own = [snapshot for snapshot in self.current.values() if not snapshot.seed_table]
+        own += [snapshot for snapshot in retired if snapshot.folder is None or self.folder.find(snapshot.folder)]
+        manifest, rows = self.manifest(own), self.rows(own).drop("portal", "fingerprint", "release_id", "row_no")
+        if not self._seed:
+            return manifest, rows
+        seed = Tables(self.spark, self._seed["folder"])
+        older, older_rows = (seed[name].where(f"snapshot_id <= {self._seed['last_id']}") for name in _SEED_TABLES)
+        return manifest.unionByName(older), rows.unionByName(manifests.without_nan(older_rows))
 
     def manifest(self, snapshots: Collection[Snapshot] | None = None) -> DataFrame:
         """The current snapshots, or the given ones, in the shape of the landed table ``snapshots``."""
@@ -98,9 +127,10 @@ class SnapshotStore:
         """``left_out`` counted by problem: unreadable files, unknown agencies and the like."""
         return self.left_out().groupBy("portal", "release_id", "problem").agg(F.expr("count(*) AS n_rows"))
 
-    def has_problems(self, portal: str) -> bool:
-        """Whether the portal's last load left anything out."""
-        return portal in self._log.state["problems"]
+    def failed_load(self, portal: str) -> FailedLoad | None:
+        """The portal's last load, if that was not fit to publish."""
+        entry = self._log.state["failed"].get(portal)
+        return entry and FailedLoad(**entry | {"snapshot": Snapshot(**entry["snapshot"])})
 
     def digests(self, as_of: datetime) -> DataFrame:
         """The stored digests. Whether a portal is ``refreshed`` depends on the day, so it is added here."""
@@ -111,6 +141,7 @@ class SnapshotStore:
     def retired_folders(self) -> list[str]:
         """Folders that the manifest no longer names or never named. Housekeeping may remove them."""
         live = {snapshot.folder for snapshot in self.current.values()}
+        live.update(entry["snapshot"]["folder"] for entry in self._log.state["failed"].values())
         live.update(self._log.state["digests"].values(), self._log.state["problems"].values())
         found = self.folder.find("loads/*/kept=*/portal=*/fingerprint=*") + self.folder.find("digests/*/root=*")
         return [f"{self.folder.path}/{folder}" for folder in found if folder not in live]
@@ -146,11 +177,16 @@ class SnapshotStore:
         ]
 
     def publish(
-        self, snapshots: Sequence[Snapshot] = (), portals: DataFrame | None = None, failed: Sequence[Snapshot] = ()
+        self,
+        snapshots: Sequence[Snapshot] = (),
+        portals: DataFrame | None = None,
+        failed: Sequence[FailedLoad] = (),
+        forget_history: bool = False,
     ) -> None:
-        """Put written snapshots in force once they have been read back, and note the problems of ``failed`` loads.
+        """Put written snapshots in force once they have been read back, and remember ``failed`` loads.
 
-        With ``portals``, each of them that lacks an up-to-date digest gets one in the same step.
+        With ``portals``, each of them that lacks an up-to-date digest gets one in the same step. Replaced and
+        seeded snapshots stay in the ``history`` until a step with ``forget_history``.
         """
         replaced = {snapshot.portal: snapshot for snapshot in snapshots}
         current = self.current | replaced
@@ -161,16 +197,24 @@ class SnapshotStore:
         not_read_back = [snapshot for snapshot in snapshots if snapshot.portal not in digests]
         if not_read_back:
             self.rows(not_read_back).select().write.format("noop").mode("append").save()
-        problems = self._log.state["problems"] | {s.portal: s.problems_folder for s in [*snapshots, *failed]}
-        retired = [old for old in self.current.values() if old.snapshot_id != current[old.portal].snapshot_id]
-        if snapshots or failed or digests != self._log.state["digests"]:
+
+        state = self._log.state
+        loaded = [*snapshots, *(load.snapshot for load in failed)]
+        problems = state["problems"] | {snapshot.portal: snapshot.problems_folder for snapshot in loaded}
+        failures = state["failed"] | {load.snapshot.portal: asdict(load) for load in failed}
+        outdated = [old for old in self.current.values() if old.snapshot_id != current[old.portal].snapshot_id]
+        retired = [] if forget_history else state["retired"] + [asdict(old) for old in outdated if not old.seed_table]
+        seed = None if forget_history else self._seed
+        if loaded or (digests, retired, seed) != (state["digests"], state["retired"], self._seed):
             self._log.commit(
                 snapshots=[asdict(snapshot) for snapshot in current.values()],
-                retired=self._log.state["retired"] + [asdict(snapshot) for snapshot in retired],
+                retired=retired,
+                seed=seed,
                 digests=digests,
                 problems={portal: folder for portal, folder in problems.items() if folder},
+                failed={portal: load for portal, load in failures.items() if portal not in replaced},
             )
-            self.current = current
+            self.current, self._seed = current, seed
 
     def _write_digests(self, portals: DataFrame, names: set[str], snapshots: list[Snapshot]) -> dict[str, str]:
         if not names:
@@ -211,20 +255,14 @@ def open_store(tables: Tables, store_dir: str | None = None) -> SnapshotStore:
 def snapshot_history(tables: Tables, store_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """All snapshots and their rows: those of a store that has been written to, or else those of the input."""
     store = SnapshotStore(tables.spark, store_dir)
-    if not store.current:
-        return tables["snapshots"], manifests.without_nan(tables["snapshot_rows"])
-    snapshots = store.history()
-    return store.manifest(snapshots), store.rows(snapshots).drop("portal")
-
-
-def _seed_snapshots(seed: Tables) -> list[Snapshot]:
-    current = manifests.current_snapshots(seed["snapshots"]).selectExpr(
-        "snapshot_id",
-        "portal",
-        "fingerprint",
-        "release_ids",
-        "unix_micros(published_at) AS published_micros",
-        "n_bytes",
-    )
-    rows_path = Folder(seed.spark, seed.path("snapshot_rows")).path
-    return [Snapshot(**row.asDict(), seed_table=rows_path) for row in collect_bounded(current, "portals")]
+    return (tables["snapshots"], manifests.without_nan(tables["snapshot_rows"])) if store.is_new else store.history()
+
+
+def _read_seed(seed: Tables) -> tuple[list[Snapshot], dict | None]:
+    """The seed's current snapshots, and where to find the older ones: in its folder, up to its last id."""
+    with_last_id = seed["snapshots"].withColumn("last_id", F.expr("max(snapshot_id) OVER (PARTITION BY portal)"))
+    fields = ["snapshot_id", "portal", "fingerprint", "release_ids", "unix_micros(published_at)", "n_bytes"]
+    current = collect_bounded(manifests.current_snapshots(with_last_id).selectExpr("last_id", *fields), "portals")
+    located = Tables(seed.spark, Folder(seed.spark, seed.folder).path)
+    snapshots = [Snapshot(*entry, is_seeded=True, seed_table=located.path("snapshot_rows")) for _, *entry in current]
+    return snapshots, {"folder": located.folder, "last_id": max(row.last_id for row in current)} if current else None

@@ -1,20 +1,29 @@
 """The life of a store: new releases, failed loads, stops and sources of one's own."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from payglass.plans.agencies import extend_agencies
+from payglass.plans.landing import scan_ods_releases
 from payglass.plans.lookups import lookup_pay, lookup_pay_as_of, refresh_and_lookup_pay
 from payglass.plans.payrolls import backfill_all_releases, build_payroll, payroll_mg
 from payglass.plans.reports import snapshot_changes
-from payglass.plans.store import coverage_digest, refresh_payroll_store, snapshot_freshness, stale_portals
+from payglass.plans.store import (
+    coverage_digest,
+    publish_snapshots,
+    refresh_payroll_store,
+    snapshot_freshness,
+    stale_portals,
+)
 from payglass.sources import catalog
 from payglass.sources.source import register_source
 from payglass.storage.commits import CommitLog
 from payglass.storage.store import SnapshotStore
+from payglass.storage.table import Outputs
 from tests import samples
 from tests.samples import banner, mg_file, release_file
 from tests.support import at, files_under, land, values_of
@@ -60,9 +69,8 @@ OWN_PAYROLL = ["'RUI SA' STAFF_NAME", "5 monthly_pay", "'HQ' agency", "'' acrony
 def test_a_rerun_on_the_same_release_writes_nothing(spark, site):
     first = values_of(payroll_mg(spark, site.inputs, site.store), "release_id", "monthly_pay")
     written = files_under(site.store)
-    assert values_of(
-        payroll_mg(spark, site.inputs, site.store), "release_id", "monthly_pay"
-    ) == first == [("0124", 1000)]
+    second = values_of(payroll_mg(spark, site.inputs, site.store), "release_id", "monthly_pay")
+    assert first == second == [("0124", 1000)]
     assert files_under(site.store) == written
 
 
@@ -198,3 +206,107 @@ def test_a_backfill_rerun_replaces_releases_even_with_nothing(spark, site, tmp_p
     assert backfill() == ["0124", "1223"]
     land(site.inputs, release_files=[mg_file("1223", {}, landed_at="2024-03-02")])
     assert backfill() == ["0124"]
+
+
+@pytest.fixture
+def seeded(spark, site):
+    """The site with earlier snapshots: two of another portal, the older with the greater id, and one of its own."""
+    es = "es.gov.test"
+    stored = [(9, es, "2024-01-01", 1.0), (2, es, "2024-02-01", 2.0), (3, MG, "2024-02-01", 3.0)]
+    land(
+        site.inputs,
+        portals=[samples.portal(es)],
+        snapshots=[
+            {"snapshot_id": number, "portal": portal, "release_ids": ["0124"], "n_bytes": 1, "published_at": at(day)}
+            for number, portal, day, _ in stored
+        ],
+        snapshot_rows=[
+            {
+                "row_id": number,
+                "snapshot_id": number,
+                "staff_name": "ANA LIMA",
+                "monthly_pay": pay,
+                **samples.agency(portal),
+            }
+            for number, portal, _, pay in [*stored, (10, MG, "never published", 4.0)]
+        ],
+        lookup_requests=[
+            samples.request(1, f"ana.lima@{es}", "2024-01-15"), samples.request(2, f"ana.lima@{MG}", "2024-04-01")
+        ],
+    )
+    return spark, site.inputs, site.store
+
+
+def test_a_single_portal_job_leaves_the_other_seeded_portals_in_place(seeded):
+    assert values_of(lookup_pay(*seeded), "monthly_pay") == [2, 3]
+    assert values_of(payroll_mg(*seeded), "monthly_pay") == [1000]
+    assert values_of(lookup_pay(*seeded), "monthly_pay") == [2, 1000]
+    assert values_of(snapshot_changes(*seeded), "old_pay", "new_pay") == [(1, 2), (3, 1000)]
+    assert values_of(lookup_pay_as_of(*seeded), "n_matches", "max_pay") == [(1, 1), (1, 1000)]
+
+
+def test_a_digest_keeps_the_history_and_only_publishing_forgets_it(seeded):
+    def history():
+        reports = {snapshot_freshness: "snapshot_id", snapshot_changes: "old_pay", lookup_pay_as_of: "max_pay"}
+        return [values_of(report(*seeded), column) for report, column in reports.items()]
+
+    before = history()
+    coverage_digest(*seeded)
+    assert history() == before == [[2, 3, 9], [1], [1, 3]]
+    publish_snapshots(*seeded)
+    assert history() == [[2, 3], [], [None, 3]]
+    assert values_of(payroll_mg(*seeded), "monthly_pay") == [1000]
+
+
+def test_a_failed_release_is_loaded_again_only_when_its_files_or_agencies_change(spark, site):
+    def loaded_once():
+        first = values_of(payroll_mg(spark, site.inputs, site.store), "staff_name")
+        written = files_under(site.store)
+        assert values_of(payroll_mg(spark, site.inputs, site.store), "staff_name") == first
+        assert files_under(site.store) == written
+        return first
+
+    land(site.inputs, release_files=[mg_file("0124", {"EVA": "9"}, landed_at="2024-03-02", agency_name="NEW UNIT")])
+    assert loaded_once() == []
+    land(site.inputs, release_files=[release_file(MG, "0124", b"", "b.csv")])
+    assert loaded_once() == []
+    land(site.inputs, agencies=[samples.agency(MG, "NEW UNIT")])
+    assert loaded_once() == ["EVA"] and site.stored() == []
+    land(site.inputs, release_files=[mg_file("0124", {"RUI": "9"}, "b.csv", landed_at="2024-03-02")])
+    assert loaded_once() == ["EVA", "RUI"] and len(site.stored()) == 2
+
+
+def test_files_that_cannot_be_decoded_stop_no_other_portal(spark, site, tmp_path):
+    # The absurd repeat counts are made up for the test.
+    rows = [samples.ods_row(f'<text:s text:c="{10**15}"/>'), samples.ods_row("NOME", repeats=10**15)]
+    broken = [release_file("ods.test", "r", samples.ods(row), f"{number}.ods") for number, row in enumerate(rows)]
+    portals = [samples.portal("ods.test"), samples.portal("crash.test")]
+    land(site.inputs, portals=portals, release_files=[*broken, release_file("crash.test", "r", b"A")])
+    assert scan_ods_releases(spark, site.inputs, tmp_path / "out").isEmpty()
+    assert Outputs(spark, tmp_path / "out").read("quarantine").count() == 2
+
+    spreadsheets = replace(catalog.STATE_COURT, portal="ods.test", pick=catalog.pick_greatest_landed)
+    crashing = replace(
+        catalog.COMPANY, portal="crash.test", layout=replace(catalog.COMPANY.layout, separator="too long")
+    )
+    assert site.refresh(spreadsheets, crashing) == {MG: "rebuilt", "ods.test": "failed", "crash.test": "failed"}
+
+
+def test_built_in_sources_refresh_and_answer_under_another_suffix(spark, tmp_path):
+    mg, pa = "mg.gov.br", "pa.gov.br"
+    hits = "".join(f'<a href="https://{host}/"><h3>x</h3></a>' for host in ("abroad.test", f"unit.{mg}"))
+    page = b'{"data": [{"nome": "RUI SA", "orgao": "HEALTH", "salario_bruto": 9}]}'
+    inputs = land(
+        tmp_path,
+        portals=[samples.portal(mg), samples.portal(pa)],
+        agencies=[samples.agency(pa)],
+        portal_pages=[banner("Janeiro/2024") | {"portal": mg}],
+        release_probes=[samples.probe(pa, "2024-01", n_records=1)],
+        release_files=[
+            mg_file("0124", {"EVA REIS": "90"}) | {"portal": mg}, release_file(pa, "2024-01", page, "a.json")
+        ],
+        search_pages=[{"search_id": 1, "portal": mg, "agency": "HEALTH", "engine_no": 2, "page_body": hits}],
+        lookup_requests=[samples.request(1, f"eva.reis@unit.{mg}"), samples.request(2, f"rui.sa@{pa}")],
+    )
+    answers = refresh_and_lookup_pay(spark, inputs, sources=catalog.sources_under(".br"), country_suffix=".br")
+    assert values_of(answers, "portal", "monthly_pay") == [(mg, 100), (pa, 10)]
