@@ -7,6 +7,8 @@ the stack.
 from __future__ import annotations
 
 import re
+from functools import cache
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ _TAG = rf"</?[a-zA-Z]{_TAG_REST}"
 _ATTRIBUTE = r"""[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _NOT_CONTENT = rf"(?is)<!--.*?(?:-->|\z)|<(script|style){_NAME_END}.*?(?:</\1\s*>|\z)"
 
+# A name without its semicolon is no reference before "=", where it is more likely a URL's parameter.
+_REFERENCE = r"&(?:#[0-9]++;?|#[xX]\p{XDigit}++;?|\p{Alnum}++(?:;|(?!=)))"
+
 
 def _element(name: str) -> str:
     """A start tag and its content, which ends at the next tag of the same name."""
@@ -33,19 +38,38 @@ def _attribute_value(name: str) -> str:
     return rf"<[a-z][^\s/>]*+(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+{wanted}{value}"
 
 
-def _unescape(text: Column) -> Column:
-    """Decode character references, with the Apache Commons routine that ships with Spark."""
-    decoded = F.try_reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        F.replace(text, F.lit("&apos;"), F.lit("'")),
-    )
-    return F.coalesce(F.when(F.contains(text, F.lit("&")), decoded), text)
+@cache
+def _decoder() -> str:
+    """SQL for the function that decodes a text. It cuts the text up first, so nothing is decoded twice."""
+    # The table is searched from its end, where the names of HTML 4, which pages use most, are put.
+    names = sorted(html5, key=lambda name: name.removesuffix(";") in name2codepoint)
+    table = "".join(f"\1&{name}\2{html5[name]}" for name in names).replace("\\", "\\\\").replace("'", "\\'")
+    named = f"substring_index(substring_index('{table}', '\1' || piece || '\2', -1), '\1', 1)"
+    # Numbers from 128 to 159 stand for the characters of Windows-1252.
+    windows = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
+    digits = r"left(regexp_extract(piece, r'#[xX]?0*(\p{XDigit}+)'), 8)"
+    number = f"bigint(conv({digits}, if(piece ILIKE '&#x%', 16, 10), 10))"
+    character = f"""CASE
+        WHEN code BETWEEN 128 AND 159 THEN substr('{windows}', code - 127, 1)
+        WHEN code = 0 OR code BETWEEN 55296 AND 57343 OR code > 1114111 THEN '\N{REPLACEMENT CHARACTER}'
+        ELSE decode(unhex('0000FEFF' || lpad(hex(code), 8, '0')), 'UTF-32')
+    END"""
+    decoded = f"""CASE
+        WHEN piece NOT RLIKE r'\\A{_REFERENCE}\\z' THEN piece
+        WHEN piece LIKE '&#%' THEN transform(array({number}), code -> {character})[0]
+        ELSE transform(array({named}), found -> if(found = '', piece, found))[0]
+    END"""
+    pieces = f"regexp_extract_all(text, r'{_REFERENCE}|&[^&]*+|[^&]++', 0)"
+    return f"text -> if(contains(text, '&'), array_join(transform({pieces}, piece -> {decoded}), ''), text)"
+
+
+def _unescape_all(texts: Column) -> Column:
+    return F.call_function("transform", texts, F.expr(_decoder()))
 
 
 def unescape(text: Column) -> Column:
-    """The text with its character references decoded."""
-    return let(text, _unescape)
+    """The text with its HTML5 character references decoded."""
+    return F.get(_unescape_all(F.array(text)), 0)
 
 
 def content(page: Column) -> Column:
@@ -65,12 +89,12 @@ def holds(element: Column, name: str) -> Column:
 
 def attribute(element: Column, name: str) -> Column:
     """The value of an attribute of the element itself; empty if it has no value and null if absent."""
-    return F.get(F.transform(matches(element, rf"(?i)\A{_attribute_value(name)}"), _unescape), 0)
+    return F.get(_unescape_all(matches(element, rf"(?i)\A{_attribute_value(name)}")), 0)
 
 
 def attributes_within(element: Column, name: str) -> Column:
     """The values of an attribute on the element and on all elements inside it."""
-    return F.transform(matches(element, rf"(?i){_attribute_value(name)}"), _unescape)
+    return _unescape_all(matches(element, rf"(?i){_attribute_value(name)}"))
 
 
 def text_of(element: Column) -> Column:

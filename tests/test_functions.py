@@ -3,6 +3,7 @@
 import hashlib
 from datetime import date
 from decimal import Decimal
+from html.entities import html5
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -146,3 +147,16 @@ def test_calendar_times(spark):
         return calendar.instant(F.get(F.split(case, r"\|"), 0), F.get(F.split(case, r"\|"), 1))
 
     check(spark, instant, cases | dict.fromkeys(unknown_zones + impossible))
+
+
+def test_character_references_are_decoded_once(spark):
+    cases = {
+        "Remuneracoes-01&lowbar;2024&period;csv": "Remuneracoes-01_2024.csv",
+        "&sol; &amp;sol; &amp;#47; &amp": "/ &sol; &#47; &",
+        "&#150;&#x1F600;&#00065&#XFEFF;": "–😀A\ufeff",
+        "&#0;&#xD800;&#99999999999999999999;": "\ufffd" * 3,
+        "?a=1&copy=2&unknown; & &#; &": "?a=1&copy=2&unknown; & &#; &",
+        "": "",
+        None: None,
+    }
+    check(spark, html.unescape, cases | {f"&{name} ": f"{decoded} " for name, decoded in html5.items()})
