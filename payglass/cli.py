@@ -10,6 +10,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from payglass.cluster import build_session
 from payglass.plans import (
     agencies,
     discovery,
+    downloads,
     history,
     landing,
     legislature,
@@ -33,8 +35,10 @@ from payglass.streaming import pay_lines as pay_line_streams
 from payglass.streaming import releases as release_streams
 from payglass.streaming.runner import Pace
 
-_BATCH = (lookups, store, payrolls, agencies, meetings, landing, discovery, legislature, history, reports, models)
+_PAYROLL = (lookups, store, downloads, payrolls, agencies, meetings)
+_ANALYSIS = (landing, discovery, legislature, history, reports, models)
 _STREAMING = (release_streams, lookup_streams, meeting_streams, pay_line_streams)
+_MODULES = (*_PAYROLL, *_ANALYSIS, *_STREAMING)
 
 
 def _instant(text: str) -> datetime:
@@ -55,11 +59,11 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The functions that need nothing but a session and an input folder, by name."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' functions that need nothing but a session and an input folder, by name."""
     return {
         name: function
-        for module in (*_BATCH, *_STREAMING)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -67,10 +71,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job and show the head of its result, or save all of it."""
-    options = vars(_parser().parse_args(argv))
-    job, save_to = jobs()[options.pop("job")], options.pop("save", None)
+    options = vars(_parser(modules).parse_args(argv))
+    job, save_to = jobs(modules)[options.pop("job")], options.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session(f"payglass {job.__name__}")
     for parameter in _parameters(job):
@@ -85,10 +89,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="payglass", description="Jobs on public payroll data.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         described = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=described.splitlines()[0], description=described, argument_default=argparse.SUPPRESS

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import zoneinfo
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from payglass.functions.arrays import let
 from payglass.functions.text import first_match, matches
 
 _EVENT = r"(?imd)^BEGIN:VEVENT(\n(?:(?!(?:BEGIN|END):VEVENT$).*+\n)*+)END:VEVENT$"
@@ -15,6 +17,11 @@ _NESTED_BLOCK = r"(?is)\nBEGIN:([^\n]*+).*?(?:\nEND:\1(?=\n)|\z)"
 _PARAMETERS = r'(?:;(?:"[^"\n]*+"|[^":\n]++)*+)?+'
 _TZID = r'(?i)\A(?:;(?!TZID=)(?:"[^"]*+"|[^";]++)*+)*+;TZID="?+([^";]*+)'
 _TIME = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})Z?\z"
+_DURATION_TIME = r"T(?:[0-9]++H(?:[0-9]++M(?:[0-9]++S)?)?|[0-9]++M(?:[0-9]++S)?|[0-9]++S)"
+_DURATION = rf"(?i)\A[+-]?P(?:[0-9]++W|[0-9]++D(?:{_DURATION_TIME})?|{_DURATION_TIME})\z"
+
+_SECONDS_PER_DAY = 86_400
+_FIRST_DAY, _LAST_DAY = ((day - date(1970, 1, 1)).days for day in (date.min, date.max))
 
 
 def from_base64(payload: Column) -> Column:
@@ -73,6 +80,29 @@ def instant(time: Column, zone_name: Column) -> Column:
     return F.concat(clock_text(time, "$1-$2-$3 $4:$5:$6 "), effective_zone).try_cast("timestamp_ltz")
 
 
+def instant_after(time: Column, zone_name: Column, duration: Column) -> Column:
+    """The instant a duration after a date or time value; null if either is unreadable or the result is out of range.
+
+    As RFC 5545 has it, weeks and days move the value's own clock, and the rest is elapsed time.
+    """
+
+    def amount(unit: str) -> Column:
+        magnitude = F.zeroifnull(first_match(duration, rf"(?i)(?<![0-9])([0-9]++){unit}").cast("double"))
+        return F.when(duration.startswith("-"), -magnitude).otherwise(magnitude)
+
+    day = F.unix_date(clock_text(time, "$1-$2-$3").try_cast("date")) + 7 * amount("W") + amount("D")
+    moved_day = F.when(day.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(day.try_cast("int")))
+    moved = F.concat(F.replace(moved_day.cast("string"), F.lit("-")), F.substr(time, F.lit(9)))
+    seconds = let(moved, lambda value: F.unix_seconds(instant(value, zone_name)))
+    return F.when(duration.rlike(_DURATION), in_range(seconds + 3600 * amount("H") + 60 * amount("M") + amount("S")))
+
+
+def in_range(seconds: Column) -> Column:
+    """The instant so many seconds after 1970 began, if it lies in the years 1 to 9999."""
+    first, last = _FIRST_DAY * _SECONDS_PER_DAY, (_LAST_DAY + 1) * _SECONDS_PER_DAY - 1
+    return let(seconds, lambda value: F.when(value.between(first, last), F.timestamp_seconds(value.try_cast("bigint"))))
+
+
 @cache
 def _zones_without_region() -> str:
     """Spark also takes offsets and abbreviations for zones, so names without a slash are checked first."""

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from payglass.analytics import meetings as reports
 from payglass.analytics.meetings import HOURS_PER_MONTH
-from payglass.cluster import collect_bounded, concurrently, stage
+from payglass.cluster import concurrently, stage
 from payglass.functions.dates import utc_month
 from payglass.operators import meetings
-from payglass.operators.joins import balanced_join
+from payglass.operators.joins import salted_join
 from payglass.operators.matching import lookup, portal_names
 from payglass.plans.lookups import searchable_payroll
 from payglass.sources import invites
 from payglass.sources.tables import Tables
-from payglass.storage.table import DEFAULT_BUCKETS, Outputs, Table
+from payglass.storage.table import Outputs, Table
 
 
 def parse_invites(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -26,6 +26,13 @@ def parse_invites(spark: SparkSession, input_dir: str) -> DataFrame:
     return _parsed(spark, input_dir).select("invite_id", "is_valid", *invites.MEETING_FIELDS)
 
 
+def complete_meeting_ends(spark: SparkSession, input_dir: str, mailed: DataFrame | None = None) -> DataFrame:
+    """End and length of each valid invite in ``mailed``, by default all, also where it states no end."""
+    parsed = invites.parse(Tables(spark, input_dir)["invites"] if mailed is None else mailed)
+    ended = invites.with_completed_ends(parsed.where("is_valid"))
+    return ended.select("invite_id", "uid", "start_ts", "end_ts", "end_source", "duration_seconds")
+
+
 def meeting_participants(spark: SparkSession, input_dir: str) -> DataFrame:
     """Who takes part in each invite, and which portal serves their address."""
     return meetings.participants(_parsed(spark, input_dir), portal_names(Tables(spark, input_dir)["portals"]))
@@ -69,7 +76,7 @@ def ingest_meetings(
 
     def salary_rows() -> DataFrame:
         pay = lookup(seats, portals, payroll).selectExpr("email", "monthly_pay AS amount")
-        return balanced_join(seats, pay, ["email"]).drop("email")
+        return salted_join(seats, pay, ["email"]).drop("email")
 
     contents = {
         "events": lambda: parsed.where("problem IS NULL").drop("participants", "problem"),
@@ -95,21 +102,19 @@ def ingest_meetings(
     )
 
 
-def upsert_meeting_revisions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, n_buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def upsert_meeting_revisions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the invites month by month into the table ``meetings`` and return the live ones.
 
     The table keeps each meeting's winning version even if that is a cancellation, so a late older version
     cannot revive it and merging a batch again changes nothing. Unusable invites go to ``quarantine``.
     """
     outputs = Outputs(spark, output_dir)
-    stored, quarantine = outputs.keyed_table("meetings", ["uid"], n_buckets), outputs.table("quarantine")
+    stored, quarantine = outputs.keyed_table("meetings", ["uid"]), outputs.table("quarantine")
     revisions = meetings.revisions(_parsed(spark, input_dir))
-    batches = stage(revisions.withColumn("received_month", utc_month(F.col("received_at"))))
+    batches = stage(revisions.withColumn("received_month", utc_month(F.col("received_at"))), "received_month")
 
     def merge_batches() -> None:
-        for (month,) in sorted(collect_bounded(batches.select("received_month").distinct(), "months")):
+        for month in sorted(batches.select(F.collect_set("received_month")).first()[0]):
             stored.merge(meetings.versions(batches.where(F.col("received_month") == month)), meetings.winners)
 
     concurrently(spark, [merge_batches, lambda: quarantine.add_missing(meetings.unusable(batches), "invite_id")])

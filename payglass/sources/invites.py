@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payglass.cluster import spread
 from payglass.functions import calendar
+from payglass.functions.arrays import by_key
 
 MEETING_FIELDS = [
     "uid",
@@ -30,7 +31,7 @@ def decode(invites: DataFrame) -> DataFrame:
 
 
 def parse(invites: DataFrame) -> DataFrame:
-    """Add ``MEETING_FIELDS``, ``participants`` and the times as written, ``start_value`` and ``end_value``.
+    """Add ``MEETING_FIELDS``, ``participants`` and the times as written, such as ``start_value``.
 
     No invite fails the job. A bad one has a ``problem``, and its fields are null.
     """
@@ -60,7 +61,30 @@ def parse(invites: DataFrame) -> DataFrame:
             "end_ts": calendar.instant(F.col("end_value"), F.col("end_zone")),
             "participants": F.expr("sort_array(array_union(attendees, array(organizer)))"),
         }
-    ).drop("any_event", "event", "start_zone", "end_zone")
+    ).drop("any_event", "event", "end_zone")
+
+
+def with_completed_ends(parsed: DataFrame) -> DataFrame:
+    """Fill in ``end_ts`` where an event states none, say from what in ``end_source``, and add ``duration_seconds``.
+
+    A stated end (``dtend``) comes before a ``duration``. Without either, a start that is a date lasts ``all_day`` and
+    any other is an ``instant``. If what applies is unreadable, the end stays null.
+    """
+    source = """CASE
+        WHEN end_value IS NOT NULL THEN 'dtend'
+        WHEN duration_value IS NOT NULL THEN 'duration'
+        WHEN length(start_value) = 8 AND start_ts IS NOT NULL THEN 'all_day'
+        ELSE 'instant'
+    END"""
+    start = F.col("start_value"), F.col("start_zone")
+    ends = {
+        "dtend": calendar.in_range(F.unix_seconds("end_ts")),
+        "duration": calendar.instant_after(*start, F.col("duration_value")),
+        "all_day": calendar.in_range(F.expr("unix_seconds(start_ts + INTERVAL 24 HOURS)")),
+        "instant": calendar.in_range(F.unix_seconds("start_ts")),
+    }
+    ended = parsed.withColumn("end_source", F.expr(source)).withColumn("end_ts", by_key(F.col("end_source"), ends))
+    return ended.withColumn("duration_seconds", F.unix_seconds("end_ts") - F.unix_seconds("start_ts"))
 
 
 def _properties(event: Column) -> dict[str, Column]:
@@ -73,6 +97,7 @@ def _properties(event: Column) -> dict[str, Column]:
         "start_zone": calendar.zone(event, "DTSTART"),
         "end_value": calendar.value(event, "DTEND"),
         "end_zone": calendar.zone(event, "DTEND"),
+        "duration_value": calendar.value(event, "DURATION"),
         "location": calendar.text(event, "LOCATION"),
         "summary": calendar.text(event, "SUMMARY"),
         "description": calendar.text(event, "DESCRIPTION"),
