@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from payglass.cluster import materialize, stage
 from payglass.functions.arrays import look_up
+from payglass.functions.json import json_fields
 from payglass.functions.text import fold, substrings
-from payglass.operators.joins import balanced_join
+from payglass.sources.files import json_records, tabular_records
 from payglass.sources.layouts import Layout
 
 # The layout fields that play each role.
@@ -36,18 +37,36 @@ _IN_TABLE = f"PARTITION BY {', '.join(_TABLE)}"
 _SMOOTHING = 0.05
 
 
-def infer_layouts(records: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+def cells_of(files: DataFrame, formats: Mapping[str, Layout], sheet: int | None = None) -> DataFrame:
+    """Every cell of the readable files with its table and column. A JSON key is a ``header`` without a ``cell_no``."""
+    unknown = Layout("csv", separator=None, sheet=sheet)
+    tabular = tabular_records(files.where("file_type != 'json'"), formats, all_cells=True, otherwise=unknown)
+    records = stage(tabular.where("problem IS NULL").drop("problem", "member_name", "is_number"))
+    headers = records.where("row_no = 0").selectExpr(
+        "file_id", "part", "xxhash64(lower(to_json(cells))) AS header_id", "cells AS headers"
+    )
+    rows = records.where("row_no > 0").join(headers, ["file_id", "part"])
+    cells = rows.selectExpr(*_TABLE, "headers", "posexplode(cells) AS (cell_no, cell)")
+
+    objects = json_records(files.where("file_type = 'json'"), formats).where("row_no > 0")
+    fields = objects.select("*", F.explode(json_fields(F.get("cells", 0), "map<string, string>")))
+    return cells.selectExpr(*_TABLE, "cell_no", "upper(headers[cell_no]) AS header", "cell").union(
+        fields.selectExpr("portal", "release_id", "part", "0L", "int(NULL)", "upper(key)", "nullif(value, '')")
+    )
+
+
+def infer_layouts(cells: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     """For each table and role the likeliest column, or null if none is likely, beside the configured one.
 
     ``agrees`` is false where a layout may be out of date, and null for portals that have none.
     """
-    columns = materialize(_with_traits(_column_statistics(records)).withColumn("known_role", _known_role(layouts)))
+    columns = materialize(_with_traits(_column_statistics(cells)).withColumn("known_role", _known_role(layouts)))
     # A column plays one role, so its odds for a role stand against "none" and all other roles together.
     share = f"exp(log_odds) / (1 + sum(exp(log_odds)) OVER (PARTITION BY {', '.join(_COLUMN)}))"
     scored = _with_log_odds(columns, list(layouts)).withColumn("confidence", F.expr(share))
     best = scored.groupBy(*_TABLE, "role").agg(
         F.expr("max(struct(confidence > 0.5, log_odds, -cell_no, cell_no, header, confidence)) AS best"),
-        F.expr("min(cell_no) FILTER (WHERE known_role = role) AS configured_cell_no"),
+        F.expr("min(struct(cell_no, header)) FILTER (WHERE known_role = role) AS configured"),
     )
     chosen = best.selectExpr(
         *_TABLE,
@@ -55,23 +74,20 @@ def infer_layouts(records: DataFrame, layouts: Mapping[str, Layout]) -> DataFram
         "if(best.confidence > 0.5, best.cell_no, NULL) AS cell_no",
         "if(best.confidence > 0.5, best.header, NULL) AS header",
         "best.confidence",
-        "configured_cell_no",
+        "configured.cell_no AS configured_cell_no",
+        "configured.header AS configured_header",
     )
     has_layout = F.col("portal").isin(list(layouts))
-    return chosen.withColumn("agrees", F.when(has_layout, F.expr("cell_no <=> configured_cell_no")))
+    agrees = F.expr("cell_no <=> configured_cell_no AND header <=> configured_header")
+    return chosen.withColumn("agrees", F.when(has_layout, agrees))
 
 
-def _column_statistics(records: DataFrame) -> DataFrame:
-    """Describe the columns that are mostly filled. The patterns run only once for each distinct value."""
-    records = stage(records.where("problem IS NULL").drop("problem", "member_name", "is_number"))
-    headers = records.where("row_no = 0").selectExpr("file_id", "part", "xxhash64(lower(to_json(cells))) AS header_id")
-    cells = balanced_join(records, headers, ["file_id", "part"]).selectExpr(
-        *_TABLE, "row_no = 0 AS is_header", "posexplode(cells) AS (cell_no, cell)"
-    )
-    values = cells.groupBy(*_TABLE, "cell_no", "is_header", "cell").count()
+def _column_statistics(cells: DataFrame) -> DataFrame:
+    """Describe every column. The patterns run only once for each distinct value."""
+    values = cells.groupBy(*_COLUMN, "cell").count()
     described = values.selectExpr(
         "*",
-        "if(is_header OR cell IS NULL, 0, count) AS n",
+        "if(cell IS NULL, 0, count) AS n",
         r"try_cast(replace(regexp_substr(cell, r'\A *-?[0-9]{1,15}[.,][0-9]+ *\z'), ',', '.') AS double) AS money",
     )
     means = {
@@ -81,8 +97,7 @@ def _column_statistics(records: DataFrame) -> DataFrame:
         "money_share": "int(money IS NOT NULL)",
         "log_money": "log10(1 + abs(money))",
     }
-    statistics = described.groupBy(*_TABLE, "cell_no").agg(
-        F.expr("max(cell) FILTER (WHERE is_header) AS header"),
+    statistics = described.groupBy(*_COLUMN).agg(
         F.expr("sum(n) AS n_filled"),
         F.expr("count_if(n > 0) AS n_values"),
         *(
@@ -90,13 +105,13 @@ def _column_statistics(records: DataFrame) -> DataFrame:
             for name, value in means.items()
         ),
     )
-    fullest = F.expr(f"max(n_filled) OVER ({_IN_TABLE})")
-    return statistics.withColumn("fullest", fullest).where("n_filled > fullest / 2")
+    return statistics.withColumn("fullest", F.expr(f"max(n_filled) OVER ({_IN_TABLE})"))
 
 
 def _with_traits(statistics: DataFrame) -> DataFrame:
     """Traits are relative to the column's kind and table, as absolute sizes differ widely between portals."""
     kind = """CASE
+        WHEN n_filled = 0 THEN 'empty'
         WHEN money_share > 0.5 THEN 'money'
         WHEN letter_share < 0.5 THEN 'code'
         WHEN length < 2 THEN 'letter'
@@ -106,6 +121,7 @@ def _with_traits(statistics: DataFrame) -> DataFrame:
     traits = {
         "kind": "''",
         "beside a flag": f"bool_or(kind = 'letter' AND n_values > 1) OVER ({_IN_TABLE})",
+        "mostly filled": "n_filled > fullest / 2",
         "length": "floor(log2(length))",
         "spaces": "least(round(n_spaces), 3)",
         "variety": "ceil(3 * ln(n_values) / ln(n_filled + 1))",

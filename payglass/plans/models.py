@@ -11,7 +11,7 @@ from payglass.operators.matching import lookup
 from payglass.operators.snapshots import without_nan
 from payglass.plans.lookups import searchable_payroll
 from payglass.sources.catalog import LAYOUTS
-from payglass.sources.files import current_files, tabular_records
+from payglass.sources.files import current_files
 from payglass.sources.tables import Tables
 
 
@@ -49,11 +49,18 @@ def forecast_agency_payroll(
 
 
 def infer_portal_layout(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell from their content which columns of each current tabular release hold which field."""
-    files = current_files(Tables(spark, input_dir)["release_files"]).where("file_type != 'json'")
-    # Reading without the layouts' header names lets a release whose headers changed be judged too.
+    """Tell from their content which columns or JSON keys of each current release hold which field.
+
+    Downloads of portals that have no layout yet may lie in ``release_files`` or in ``new_portal_files``. Of the
+    latter's workbooks the first sheet is read.
+    """
+    tables = Tables(spark, input_dir)
+    # Reading without the layouts' header names and separators lets a release in which they changed be judged too.
     formats = {portal: layout.without_fields() for portal, layout in LAYOUTS.items()}
-    return layouts.infer_layouts(tabular_records(files, formats, all_cells=True), LAYOUTS)
+    cells = layouts.cells_of(current_files(tables["release_files"]), formats)
+    if tables.has("new_portal_files"):
+        cells = cells.union(layouts.cells_of(current_files(tables["new_portal_files"]), {}, sheet=0))
+    return layouts.infer_layouts(cells, LAYOUTS)
 
 
 def link_staff_across_portals(spark: SparkSession, input_dir: str) -> DataFrame:

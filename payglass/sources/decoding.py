@@ -10,6 +10,7 @@ import struct
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import replace
 from itertools import chain, islice
 from typing import NamedTuple
 from xml.etree.ElementTree import ParseError
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from payglass.sources.layouts import Layout, Part
+from payglass.sources.layouts import SEPARATORS, Layout, Part
 from payglass.sources.spreadsheets import Number, ods_rows, xlsx_rows
 
 _CODECS = {"UTF-8": "utf-8-sig", "ISO-8859-1": "latin-1"}
@@ -56,14 +57,14 @@ class _Chunk(NamedTuple):
 
 
 def decode_files(
-    batches: Iterable[pa.RecordBatch], layouts: Mapping[str, Layout], all_cells: bool
+    batches: Iterable[pa.RecordBatch], layouts: Mapping[str, Layout], otherwise: Layout, all_cells: bool
 ) -> Iterator[pa.RecordBatch]:
     """Decode landed files into the records that ``payglass.sources.files`` describes."""
     csv.field_size_limit(2**31 - 1)
     pending: list[_Chunk] = []
     n_cells = 0
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-        layout = layouts.get(file["portal"]) or Layout(file["file_type"])
+        layout = layouts.get(file["portal"]) or replace(otherwise, file_type=file["file_type"])
         for chunk in _all_or_nothing(file, layout, all_cells):
             pending.append(chunk)
             n_cells += len(chunk.cells) + chunk.n_rows
@@ -133,8 +134,11 @@ def _open(file: dict, layout: Layout, part: Part) -> tuple[str | None, Iterator[
     return None, _SHEET_READERS[layout.file_type](ZipFile(data), layout.sheet_no)
 
 
-def _csv_rows(data, codec: str, separator: str) -> Iterator[list[str]]:
-    return filter(None, csv.reader(io.TextIOWrapper(data, codec, newline=""), delimiter=separator, strict=True))
+def _csv_rows(data, codec: str, separator: str | None) -> Iterator[list[str]]:
+    lines = io.TextIOWrapper(data, codec, newline="")
+    header = next((line for line in lines if line.strip("\r\n")), "")
+    separator = separator or max(SEPARATORS, key=header.count)
+    return filter(None, csv.reader(chain([header], lines), delimiter=separator, strict=True))
 
 
 def _positions(part: Part, header: list[str]) -> list[int]:

@@ -17,11 +17,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import spread
+from payglass.cluster import spread, stage
 from payglass.functions.arrays import by_key
 from payglass.functions.json import json_fields, parse_json
 from payglass.functions.money import amount
-from payglass.operators.joins import broadcast_if_small
 from payglass.sources import decoding, layouts, spreadsheets
 from payglass.sources.layouts import PAY, Layout, Part
 
@@ -40,13 +39,16 @@ for _module in (decoding, layouts, spreadsheets):
 
 
 def with_is_current(files: DataFrame) -> DataFrame:
-    """Mark the last landed version of each file. Only names landed twice are joined, so no bytes move."""
+    """Mark the last landed version of each file.
+
+    Only names landed twice are joined. Storing them first shows Spark how few they are, so that no bytes move.
+    """
     relanded = (
         files.groupBy(*FILE_KEY)
         .agg(F.expr("max(struct(landed_at, file_id)).file_id AS current_id"), F.expr("count(*) AS n_versions"))
         .where("n_versions > 1")
     )
-    marked = files.join(broadcast_if_small(relanded), FILE_KEY, "left")
+    marked = files.join(stage(relanded), FILE_KEY, "left")
     return marked.selectExpr(*files.columns, "nvl(current_id, file_id) = file_id AS is_current")
 
 
@@ -75,10 +77,15 @@ def read_records(files: DataFrame, by_portal: Mapping[str, Layout], other_portal
     return reduce(DataFrame.unionByName, branches)
 
 
-def tabular_records(files: DataFrame, by_portal: Mapping[str, Layout], all_cells: bool = False) -> DataFrame:
-    """The records of CSV, ZIP, XLSX and ODS files: all cells, or those that the layouts name."""
+def tabular_records(
+    files: DataFrame, by_portal: Mapping[str, Layout], all_cells: bool = False, otherwise: Layout = Layout("csv")
+) -> DataFrame:
+    """The records of CSV, ZIP, XLSX and ODS files: all cells, or those that the layouts name.
+
+    Files of other portals are read in their own format, with the separator and sheet of ``otherwise``.
+    """
     needed = files.select("file_id", "portal", "release_id", "file_type", "text_charset", "file_bytes")
-    decode = partial(decoding.decode_files, layouts=dict(by_portal), all_cells=all_cells)
+    decode = partial(decoding.decode_files, layouts=dict(by_portal), otherwise=otherwise, all_cells=all_cells)
     return spread(needed, "file_id").mapInArrow(decode, RECORD_SCHEMA)
 
 

@@ -11,6 +11,8 @@ REGISTER = "register"
 # The sheet that holds the payroll, counted from 0, unless a layout names another.
 DEFAULT_SHEETS = {"xlsx": 0, "ods": 2}
 
+SEPARATORS = ";,\t|"
+
 
 @dataclass(frozen=True)
 class Part:
@@ -34,14 +36,15 @@ class Layout:
     """A portal's file format, with its pay table and maybe a staff register.
 
     The register comes inside each archive or, with ``standing_register``, as a release of its own. That
-    release is called ``register``, a name which no payroll release may have.
+    release is called ``register``, a name which no payroll release may have. Without a ``separator``, each
+    text is split at the commonest of ``SEPARATORS`` in its header line.
     """
 
     file_type: str
     pay: Part = field(default_factory=Part)
     register: Part | None = None
     standing_register: bool = False
-    separator: str = ";"
+    separator: str | None = ";"
     decimal_mark: str = ","
     sheet: int | None = None
 
@@ -56,9 +59,9 @@ class Layout:
         return DEFAULT_SHEETS[self.file_type] if self.sheet is None else self.sheet
 
     def without_fields(self) -> Layout:
-        """The same file format with no demands on the columns."""
+        """The same file format with no demands on the columns or on what separates them."""
         register = self.register and Part(member=self.register.member)
-        return replace(self, pay=Part(member=self.pay.member), register=register)
+        return replace(self, pay=Part(member=self.pay.member), register=register, separator=None)
 
     def needs(self, release_ids: Iterable[str]) -> list[str]:
         """The releases whose files must be read to load these."""

@@ -1,5 +1,6 @@
 """The models on small inputs with a known answer, and their blindness to held-out data."""
 
+import json
 import random
 from datetime import date
 
@@ -95,24 +96,25 @@ def test_linking_needs_more_evidence_the_commoner_a_name_is(spark, any_scale):
     rows = [(row_id, "p", *row) for row_id, row in enumerate(crowd + cases)]
     schema = "row_id bigint, portal string, truth string, staff_name string, agency string, monthly_pay double"
     linked = rows_of(linkage.link_people(local_rows(spark, rows, schema)))
-    assert len(grouped(linked, "truth")) == len(grouped(linked, "person_id")) == len(
-        grouped(linked, "truth", "person_id")
-    )
+    n_people = len(grouped(linked, "truth"))
+    assert len(grouped(linked, "person_id")) == len(grouped(linked, "truth", "person_id")) == n_people
 
 
-def test_the_columns_of_a_new_portal_are_found_without_helpful_headers(spark, landed, tmp_path):
+def test_the_columns_of_new_portals_are_found_without_helpful_headers(spark, landed, tmp_path):
     readable = (files.read(file) for file in landed["release_files"] if file["portal"] == "es.gov.test")
     lines = [row for tables in readable if tables for row in tables[0][2]]
     shuffled = [
         {0: row[19] or "", 2: row[16] or "", 3: row[4] or "", 4: row[17] or "", 6: row[1] or ""} for row in lines
     ]
+    sparse = [row if number % 5 < 2 else row | {0: "", 4: ""} for number, row in enumerate(shuffled)]
+    records = [{f"c{place}": cell for place, cell in row.items()} for row in shuffled]
+    new = [
+        release_file("semicolon.test", "r", csv_bytes(shuffled, width=7)),
+        release_file("sparse-comma.test", "r", csv_bytes(sparse, ",", width=7)),
+        release_file("json.test", "r", json.dumps({"data": records}).encode(), "a.json"),
+    ]
     known = [file for file in landed["release_files"] if file["portal"] != "es.gov.test"]
-    inputs = land(tmp_path, release_files=[*known, release_file("new.test", "r", csv_bytes(shuffled, width=7))])
-    inferred = infer_portal_layout(spark, inputs).where("portal = 'new.test'")
-    assert dict(values_of(inferred, "role", "cell_no")) == {
-        "recurring_pay": 0,
-        "label": 2,
-        "name": 3,
-        "flag": 4,
-        "agency": 6,
-    }
+    inferred = infer_portal_layout(spark, land(tmp_path, release_files=known + new)).where("release_id = 'r'")
+    roles = {"recurring_pay": "C0", "label": "C2", "name": "C3", "flag": "C4", "agency": "C6"}
+    expected = [(file["portal"], role, header) for file in new for role, header in roles.items()]
+    assert values_of(inferred, "portal", "role", "header") == sorted(expected)
