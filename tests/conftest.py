@@ -55,6 +55,8 @@ def any_scale(request, spark):
 
 @pytest.fixture(scope="session")
 def input_dir(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("tables"))
 
 

@@ -20,7 +20,26 @@ def plan_of(df):
     return text.getvalue()
 
 
-def test_every_job_takes_empty_tables_and_plans_no_nested_loop(spark, tmp_path):
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of everything that a job writes or checkpoints on the way to its result."""
+    plans, frame = [], type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return df
+
+    monkeypatch.setattr(frame, "write", property(lambda df: write(noted(df))))
+    monkeypatch.setattr(frame, "checkpoint", lambda df: checkpoint(noted(df)))
+    return plans
+
+
+def nested_loops(plans):
+    return [plan for plan in plans if "CartesianProduct" in plan or "NestedLoop" in plan]
+
+
+def test_every_job_takes_empty_tables_and_plans_no_nested_loop(spark, tmp_path, stored_plans):
     inputs = land(tmp_path, **dict.fromkeys(SCHEMAS, ()))
 
     def run(job):
@@ -28,15 +47,26 @@ def test_every_job_takes_empty_tables_and_plans_no_nested_loop(spark, tmp_path):
         assert result.collect() == [], job.__name__
         return result
 
-    for name, result in zip(cli.jobs(), concurrently(spark, [partial(run, job) for job in cli.jobs().values()])):
-        assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoop")), name
+    results = concurrently(spark, [partial(run, job) for job in cli.jobs().values()])
+    assert len(stored_plans) > len(results) and not nested_loops([*stored_plans, *map(plan_of, results)])
+
+
+def test_no_step_of_the_joining_jobs_is_a_nested_loop_on_filled_tables(spark, input_dir, stored_plans, any_scale):
+    jobs = [
+        lookups.lookup_pay_as_of,
+        lookups.suggest_unmatched_addresses,
+        meetings.ingest_meetings,
+        meetings.meeting_circles,
+    ]
+    results = concurrently(spark, [partial(job, spark, input_dir) for job in jobs])
+    assert len(stored_plans) > len(results) and not nested_loops([*stored_plans, *map(plan_of, results)])
 
 
 @pytest.mark.parametrize(
     "job", [lookups.lookup_pay, meetings.parse_invites, discovery.listing_latest_releases, history.pay_spikes]
 )
-def test_matching_and_text_parsing_stay_in_the_jvm(spark, input_dir, job):
-    plan = plan_of(job(spark, input_dir))
+def test_matching_and_text_parsing_stay_in_the_jvm(spark, input_dir, job, stored_plans):
+    plan = plan_of(job(spark, input_dir)) + "".join(stored_plans)
     assert "Python" not in plan and "Arrow" not in plan
 
 
