@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from payglass.cluster import local_rows
 from payglass.llm import jobs
 from payglass.llm.url_filter import Rule, canonical_url, judge_urls, with_possible_hits
