@@ -57,7 +57,10 @@ class _Chunk(NamedTuple):
 
 
 def decode_files(
-    batches: Iterable[pa.RecordBatch], layouts: Mapping[str, Layout], otherwise: Layout, all_cells: bool
+    batches: Iterable[pa.RecordBatch],
+    layouts: Mapping[str, Layout],
+    all_cells: bool,
+    otherwise: Layout = Layout("csv"),
 ) -> Iterator[pa.RecordBatch]:
     """Decode landed files into the records that ``payglass.sources.files`` describes."""
     csv.field_size_limit(2**31 - 1)

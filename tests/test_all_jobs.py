@@ -1,6 +1,7 @@
 """What must hold for every job, and the shape of the plans that matter most at scale."""
 
 import io
+import re
 from contextlib import redirect_stdout
 from functools import partial
 
@@ -67,7 +68,7 @@ def test_no_step_of_the_joining_jobs_is_a_nested_loop_on_filled_tables(spark, in
 )
 def test_matching_and_text_parsing_stay_in_the_jvm(spark, input_dir, job, stored_plans):
     plan = plan_of(job(spark, input_dir)) + "".join(stored_plans)
-    assert "Python" not in plan and "Arrow" not in plan
+    assert not re.search("Python|InPandas|InArrow", plan)
 
 
 def test_a_report_scans_only_current_snapshots_and_cuts_groups_before_the_shuffle(spark, input_dir):

@@ -113,7 +113,8 @@ def test_the_columns_of_new_portals_are_found_without_helpful_headers(spark, lan
         release_file("sparse-comma.test", "r", csv_bytes(sparse, ",", width=7)),
         release_file("json.test", "r", json.dumps({"data": records}).encode(), "a.json"),
     ]
-    known = [file for file in landed["release_files"] if file["portal"] != "es.gov.test"]
+    others = (file for file in landed["release_files"] if file["portal"] != "es.gov.test")
+    known = [file | {"file_id": -number} for number, file in enumerate(others)]
     inferred = infer_portal_layout(spark, land(tmp_path, release_files=known + new)).where("release_id = 'r'")
     roles = {"recurring_pay": "C0", "label": "C2", "name": "C3", "flag": "C4", "agency": "C6"}
     expected = [(file["portal"], role, header) for file in new for role, header in roles.items()]
