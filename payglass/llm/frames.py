@@ -1,10 +1,15 @@
-"""DataFrame steps that the corpus operators share.
+"""Steps that the corpus operators share.
 
 Operators that add columns keep all others, whatever their names, and replace those named like their results.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,3 +79,10 @@ def bounded_sample(df: DataFrame, size: int, label: str | None = None) -> DataFr
         return likely.orderBy("draw").limit(size).select("row.*")
     place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
     return likely.withColumn("place", place).where(F.col("place") <= size).select("row.*")
+
+
+def slices(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
+    """The whole texts of a task's batch, about ``n_bytes`` at a time."""
+    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // n_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
+    return (texts[start:end] for start, end in zip(cuts, cuts[1:]))

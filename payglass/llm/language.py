@@ -8,7 +8,6 @@ table gives no rows, and other columns pass through.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payglass.llm.crf import Posterior
-from payglass.llm.frames import bounded_sample, settle, with_fields
+from payglass.llm.frames import bounded_sample, settle, slices, with_fields
 
 UNDETERMINED = "und"
 
@@ -91,7 +90,7 @@ def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("array<struct<word: string, lang: string, probability: double>>")
     def word_languages(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([labelled(some) for some in _slices(texts)])
+        return pa.concat_arrays([labelled(some) for some in slices(texts, _BYTES_AT_ONCE)])
 
     return docs.withColumn("words", word_languages(F.make_valid_utf8("text")))
 
@@ -110,7 +109,7 @@ def _prediction(model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def language(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([judged(some) for some in _slices(texts)])
+        return pa.concat_arrays([judged(some) for some in slices(texts, _BYTES_AT_ONCE)])
 
     return language(F.make_valid_utf8("text"))
 
@@ -197,10 +196,3 @@ def _fit(passages: pa.Table) -> LanguageModel:
 def _frequent_words(texts: pa.Array) -> pa.Array:
     words = _Words(texts, [])
     return words.spellings.filter(np.bincount(words.codes, minlength=len(words.spellings)) >= _LEXICON_MIN_COUNT)
-
-
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive whole texts, a few megabytes at a time."""
-    filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _BYTES_AT_ONCE
-    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
-    return (texts[start:end] for start, end in zip(cuts, cuts[1:]))

@@ -12,17 +12,26 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from payglass.llm.frames import slices
+
 # How the byte-level pre-tokenizer splits a text.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Code points that all recent Unicode versions class alike: Latin, Greek, Cyrillic, punctuation, kana, Han and Hangul.
 STABLE_RANGES = ((0x0, 0x52F), (0x1E00, 0x20BF), (0x3000, 0x30FF), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))
 
+# The bytes with which no white space begins in UTF-8.
+_BEGINS_NO_SPACE = ~np.isin(np.arange(256), [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()])
+
+# Separates words that are encoded together. It lies outside the stable ranges, so no ordinary text holds it.
+_WORD_END, _WORD_END_ID = "\uffff", 2**32 - 1
+_BYTES_AT_ONCE = 8 << 20
+
 
 class Encoder:
     """The ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    For a plain byte-level BPE, tiktoken computes the same ids from the same vocabulary about six times as fast, and
+    For a plain byte-level BPE, tiktoken computes the same ids from the same vocabulary many times as fast, and
     is used for ordinary texts. Those with an added token, a very long run, or a code point outside ``STABLE_RANGES``
     always go through ``tokenizers``.
     """
@@ -36,11 +45,34 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, none of which may be null."""
-        for text, is_unusual in zip(texts, pc.match_substring_regex(texts, self._unusual).to_pylist()):
-            if is_unusual or self._ranks is None:
-                yield np.array(self._general.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
-            else:
-                yield self._fast.encode_to_numpy(text.as_py(), disallowed_special=())
+        for some in slices(texts.cast(pa.string()), _BYTES_AT_ONCE):
+            is_unusual = pc.or_(pc.match_substring_regex(some, self._unusual), self._ranks is None)
+            ordinary = self._word_by_word(some.filter(pc.invert(is_unusual)))
+            for text, needs_general in zip(some, is_unusual.to_pylist()):
+                if needs_general:
+                    yield np.array(self._general.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
+                else:
+                    yield next(ordinary)
+
+    def _word_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """A space before anything but white space always begins a token, so each distinct word is encoded only once."""
+        data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+        bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+        begins = np.zeros(len(data) + 1, bool)
+        begins[:-2] = (data[:-1] == ord(" ")) & _BEGINS_NO_SPACE[data[1:]]
+        begins[bounds - 1] = False
+        begins[bounds] = True
+        cuts = np.flatnonzero(begins).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+
+        listed = _WORD_END.join([*words.dictionary.to_numpy(zero_copy_only=False), ""])
+        known = self._fast.encode_to_numpy(listed, allowed_special="all")
+        ends = np.flatnonzero(known == _WORD_END_ID)
+        codes = words.indices.to_numpy()
+        sizes = (np.diff(ends, prepend=-1) - 1)[codes]
+        places = np.append(0, np.cumsum(sizes))
+        ids = known[np.arange(places[-1]) + np.repeat(ends[codes] - places[1:], sizes)]
+        yield from np.split(ids, places[np.searchsorted(cuts, bounds[1:-1])])
 
     @cached_property
     def _general(self) -> Tokenizer:
@@ -51,7 +83,8 @@ class Encoder:
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bytes", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+        marks = {_WORD_END: _WORD_END_ID}
+        return tiktoken.Encoding("bytes", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens=marks)
 
 
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:

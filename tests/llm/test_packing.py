@@ -102,3 +102,4 @@ def test_the_encoder_gives_the_ids_of_the_tokenizers_library(name):
     texts += ["", "<|endoftext|>", "😀 ༀ", " " * 20_000, "a" * 20_000, "é" * 20_000]
     found = [ids.tolist() for ids in Encoder(tokenizer.to_str()).encode(pa.array(texts))]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [len(ids) for ids in Encoder(tokenizer.to_str()).encode(pa.array(["", ""]))] == [0, 0]
