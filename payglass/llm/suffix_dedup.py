@@ -5,7 +5,7 @@ least hash of the short grams within their first ``min_length`` bytes. Consecuti
 travel together as one *piece* of text. Each shard sorts its suffixes with the difference-cover algorithm and compares
 adjacent prefixes. Hashes only route the text; what is removed is decided on the bytes.
 
-Three exact reductions keep shards small. A piece whose anchor occurs nowhere else is not sent. Of equal pieces only the
+Three exact reductions keep shards small. A piece that is alone with its anchor is left out. Of equal pieces only the
 earliest is sent. And the pieces of an anchor that would overfill a shard are cut again under longer grams.
 """
 
@@ -27,11 +27,13 @@ _PLACE = [*DOCUMENT_KEY, "start"]
 _SPAN = "doc long, digest long, start long, end long"
 _BYTE_CODES = np.random.default_rng(0).integers(-(2**63), 2**63, 256)
 _MIXER = 0x2545F4914F6CDD1D
+# An anchor is cut again once its pieces would fill this many shards.
+_CROWDED_SHARDS = 4
 _STARTS_AT_ONCE = 1 << 14
 _PIECES_PER_BATCH = 1 << 15
 
 
-def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, shard_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, shard_bytes: int = 1 << 17) -> DataFrame:
     """Add ``kept_bytes`` and ``removed_spans``, the maximal removed runs as byte offsets ``start`` and ``end``.
 
     A byte goes if it lies in a string of ``min_length`` UTF-8 bytes that also starts earlier in the input: in a
@@ -60,12 +62,12 @@ def _repeated_spans(texts: DataFrame, min_length: int, shard_bytes: int) -> Data
     pieces, found = _shared_pieces(texts, min_length, gram), []
     while True:
         pieces = settle(pieces)
-        earliest = pieces.groupBy("anchor", "data").agg(F.min(F.struct(*_PLACE, "end")).alias("span"))
+        earliest = pieces.groupBy("anchor", "data").agg(F.min(F.struct(*_PLACE, "end", "n_seen")).alias("span"))
         distinct = settle(earliest.select("anchor", "data", "span.*"))
         found.append(pieces.join(distinct, _PLACE, "left_anti").select(*_PLACE, "end"))
 
         loads = distinct.groupBy("anchor").agg(F.expr("sum(end - start) AS n_bytes"), F.expr("count(*) AS n_pieces"))
-        crowded = settle(loads.where(f"n_bytes > {shard_bytes} AND n_pieces > 1")) if longer_grams else None
+        crowded = settle(loads.where(f"n_bytes > {_CROWDED_SHARDS * shard_bytes} AND n_pieces > 1")) if longer_grams else None
         if crowded is None or crowded.count() == 0:
             return reduce(DataFrame.unionByName, [*found, _sorted_in_shards(distinct, min_length, shard_bytes)])
         found.append(_sorted_in_shards(distinct.join(crowded, "anchor", "left_anti"), min_length, shard_bytes))
@@ -80,12 +82,12 @@ def _shared_pieces(texts: DataFrame, min_length: int, gram: int) -> DataFrame:
     outlines = settle(outlines.selectExpr(*_PLACE, "end - start AS size", "anchor", "n_seen"))
     shared = settle(outlines.groupBy("anchor").agg(F.expr("sum(n_seen) AS n")).where("n > 1").select("anchor"))
     wanted = outlines.join(shared, "anchor", "left_semi").groupBy(*DOCUMENT_KEY)
-    wanted = settle(wanted.agg(F.expr("collect_set(struct(anchor, start, size)) AS outlines")))
+    wanted = settle(wanted.agg(F.expr("collect_set(struct(anchor, start, size, n_seen)) AS outlines")))
 
     def filled(data: Column, outline: Column) -> Column:
         anchor, start, size = outline["anchor"], outline["start"], outline["size"]
         fields = {"anchor": anchor, "start": start, "end": start + size, "data": F.substring(data, start + 1, size)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.struct(*(value.alias(name) for name, value in fields.items()), outline["n_seen"].alias("n_seen"))
 
     pieces = let(F.col("data"), lambda data: F.transform("outlines", lambda outline: filled(data, outline)))
     return texts.join(wanted, DOCUMENT_KEY).select(*DOCUMENT_KEY, F.inline(pieces))
@@ -102,7 +104,11 @@ def _sorted_in_shards(pieces: DataFrame, min_length: int, shard_bytes: int) -> D
 
 def _repeats_in_shard(shard: pa.Table, min_length: int) -> pa.Table:
     """With the pieces laid end to end in corpus order, earlier in the shard is earlier in the corpus."""
-    shard = shard.sort_by([(name, "ascending") for name in _PLACE])
+    anchors = np.unique(shard["anchor"].to_numpy(), return_inverse=True)[1]
+    has_company = np.bincount(anchors, shard["n_seen"].to_numpy())[anchors] > 1
+    shard = shard.filter(has_company).sort_by([(name, "ascending") for name in _PLACE])
+    if not len(shard):
+        return shard.select([*_PLACE, "end"])
     data = np.frombuffer(b"".join(shard["data"].to_numpy()), np.uint8)
     sizes = shard["end"].to_numpy() - shard["start"].to_numpy()
     ends = np.cumsum(sizes)
