@@ -25,6 +25,7 @@ from payglass.llm.frames import DOCUMENT_KEY, document_key, settle, text_bytes,
 
 _PLACE = [*DOCUMENT_KEY, "start"]
 _SPAN = "doc long, digest long, start long, end long"
+_OUTLINES = "doc long, digest long, start long, skip long, size long, anchor long, n_seen long"
 _BYTE_CODES = np.random.default_rng(0).integers(-(2**63), 2**63, 256)
 _MIXER = 0x2545F4914F6CDD1D
 # An anchor is cut again once its pieces would fill this many shards.
@@ -48,7 +49,7 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, shard_byt
         raise ValueError("min_length must be at least 3")
     keys = [column.alias(name) for name, column in document_key().items()]
     texts = docs.select(*keys, F.lit(0).cast("long").alias("start"), text_bytes().alias("data"))
-    spans = _repeated_spans(texts, min_length, shard_bytes)
+    spans = reduce(DataFrame.unionByName, _repeated_spans(texts, min_length, shard_bytes))
     by_document = spans.groupBy(*DOCUMENT_KEY).agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans"))
     joined, match = with_match(docs, document_key(), settle(by_document))
     cut = F.arrow_udf(_cut, "kept_bytes binary, removed_spans array<struct<start: long, end: long>>")
@@ -56,41 +57,38 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, shard_byt
     return result.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
-def _repeated_spans(texts: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
-    """Byte ranges, possibly overlapping, that together cover exactly what has to go."""
-    gram, *longer_grams = (min_length * thirds // 3 for thirds in (1, 2, 3))
-    pieces, found = _shared_pieces(texts, min_length, gram), []
-    while True:
-        pieces = settle(pieces)
+def _repeated_spans(texts: DataFrame, min_length: int, shard_bytes: int) -> Iterator[DataFrame]:
+    """Tables of byte ranges, possibly overlapping, that together cover exactly what has to go."""
+    for gram in (min_length * sixths // 6 for sixths in (2, 4, 5, 6)):
+        pieces = settle(_shared_pieces(texts, min_length, gram))
         earliest = pieces.groupBy("anchor", "data").agg(F.min(F.struct(*_PLACE, "end", "n_seen")).alias("span"))
         distinct = settle(earliest.select("anchor", "data", "span.*"))
-        found.append(pieces.join(distinct, _PLACE, "left_anti").select(*_PLACE, "end"))
+        yield pieces.join(distinct, _PLACE, "left_anti").select(*_PLACE, "end")
 
-        loads = distinct.groupBy("anchor").agg(F.expr("sum(end - start) AS n_bytes"), F.expr("count(*) AS n_pieces"))
-        crowded = settle(loads.where(f"n_bytes > {_CROWDED_SHARDS * shard_bytes} AND n_pieces > 1")) if longer_grams else None
-        if crowded is None or crowded.count() == 0:
-            return reduce(DataFrame.unionByName, [*found, _sorted_in_shards(distinct, min_length, shard_bytes)])
-        found.append(_sorted_in_shards(distinct.join(crowded, "anchor", "left_anti"), min_length, shard_bytes))
-        recut = partial(_pieces, min_length=min_length, gram=longer_grams.pop(0), with_data=True)
-        pieces = distinct.join(crowded, "anchor", "left_semi").mapInArrow(recut, f"{_SPAN}, anchor long, n_seen long, data binary")
+        loads = distinct.groupBy("anchor").agg(F.expr("sum(end - start) AS n_bytes"))
+        crowded = settle(loads.where((F.col("n_bytes") > _CROWDED_SHARDS * shard_bytes) & (gram < min_length)))
+        if crowded.count() == 0:
+            yield _sorted_in_shards(distinct, min_length, shard_bytes)
+            return
+        yield _sorted_in_shards(distinct.join(crowded, "anchor", "left_anti"), min_length, shard_bytes)
+        texts = distinct.join(crowded, "anchor", "left_semi").select(*_PLACE, "data")
 
 
 def _shared_pieces(texts: DataFrame, min_length: int, gram: int) -> DataFrame:
-    """The pieces whose anchor occurs more than once. Anchors are counted first, without any text."""
-    cut = partial(_pieces, min_length=min_length, gram=gram, with_data=False)
-    outlines = texts.mapInArrow(cut, f"{_SPAN}, anchor long, n_seen long")
-    outlines = settle(outlines.selectExpr(*_PLACE, "end - start AS size", "anchor", "n_seen"))
+    """The pieces of ``data`` whose anchor occurs more than once. Anchors are counted first, without any text."""
+    outlines = settle(texts.mapInArrow(partial(_outlines, min_length=min_length, gram=gram), _OUTLINES))
     shared = settle(outlines.groupBy("anchor").agg(F.expr("sum(n_seen) AS n")).where("n > 1").select("anchor"))
-    wanted = outlines.join(shared, "anchor", "left_semi").groupBy(*DOCUMENT_KEY)
-    wanted = settle(wanted.agg(F.expr("collect_set(struct(anchor, start, size, n_seen)) AS outlines")))
+    wanted = outlines.join(shared, "anchor", "left_semi").groupBy(*_PLACE)
+    wanted = settle(wanted.agg(F.expr("collect_set(struct(skip, size, anchor, n_seen)) AS outlines")))
 
     def filled(data: Column, outline: Column) -> Column:
-        anchor, start, size = outline["anchor"], outline["start"], outline["size"]
-        fields = {"anchor": anchor, "start": start, "end": start + size, "data": F.substring(data, start + 1, size)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()), outline["n_seen"].alias("n_seen"))
+        skip, size = outline["skip"], outline["size"]
+        fields = {"start": F.col("start") + skip, "end": F.col("start") + skip + size}
+        fields |= {"anchor": outline["anchor"], "n_seen": outline["n_seen"], "data": F.substring(data, skip + 1, size)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     pieces = let(F.col("data"), lambda data: F.transform("outlines", lambda outline: filled(data, outline)))
-    return texts.join(wanted, DOCUMENT_KEY).select(*DOCUMENT_KEY, F.inline(pieces))
+    return texts.join(wanted, _PLACE).select(*DOCUMENT_KEY, F.inline(pieces))
 
 
 def _sorted_in_shards(pieces: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
@@ -120,35 +118,31 @@ def _repeats_in_shard(shard: pa.Table, min_length: int) -> pa.Table:
     return pa.table(keys | {"start": firsts + shift, "end": lasts + shift + min_length})
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], min_length: int, gram: int, with_data: bool) -> Iterator[pa.RecordBatch]:
-    """Cut texts into pieces such that every string of ``min_length`` bytes starts in exactly one, and ends in it too."""
-    keys, outlines, contents, n_waiting = [], [], [], 0
+def _outlines(batches: Iterator[pa.RecordBatch], min_length: int, gram: int) -> Iterator[pa.RecordBatch]:
+    """Cut texts into pieces such that every string of ``min_length`` bytes lies whole in exactly one."""
+    origins, outlines, n_waiting = [], [], 0
 
     def finished() -> pa.RecordBatch:
-        doc, digest, offset = np.repeat(np.array(keys).T, [len(outline[0]) for outline in outlines], axis=1)
-        start, end, anchor, n_seen = map(np.concatenate, zip(*outlines))
-        columns = {"doc": doc, "digest": digest, "start": offset + start, "end": offset + end, "anchor": anchor, "n_seen": n_seen}
-        return pa.record_batch(columns | ({"data": contents} if with_data else {}))
+        *place, at = np.repeat(np.array(origins).T, [len(outline[0]) for outline in outlines], axis=1)
+        skip, size, anchor, n_seen = map(np.concatenate, zip(*outlines))
+        return pa.record_batch([*place, at + skip, size, anchor, n_seen], [*_PLACE, "skip", "size", "anchor", "n_seen"])
 
     for batch in batches:
-        for doc, digest, offset, text in zip(*(batch[name].to_pylist() for name in _PLACE), batch["data"]):
+        for *place, text in zip(*(batch[name].to_pylist() for name in _PLACE), batch["data"]):
             text = text.as_py()
             for at in range(0, len(text) - min_length + 1, _STARTS_AT_ONCE):
-                block = text[at : at + _STARTS_AT_ONCE + min_length - 1]
-                keys.append((doc, digest, offset + at))
-                outlines.append(outline := _outline(block, min_length, gram))
-                if with_data:
-                    contents += [block[start:end] for start, end in zip(outline[0].tolist(), outline[1].tolist())]
-                n_waiting += len(outline[0])
+                origins.append((*place, at))
+                outlines.append(_outline(text[at : at + _STARTS_AT_ONCE + min_length - 1], min_length, gram))
+                n_waiting += len(outlines[-1][0])
                 if n_waiting >= _PIECES_PER_BATCH:
                     yield finished()
-                    keys, outlines, contents, n_waiting = [], [], [], 0
-    if keys:
+                    origins, outlines, n_waiting = [], [], 0
+    if origins:
         yield finished()
 
 
 def _outline(text: bytes, min_length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Each piece's start, end and anchor, and a count that exceeds 1 if the piece might repeat within itself."""
+    """Each piece's offset, size and anchor, and a count that exceeds 1 if the piece might repeat within itself."""
     codes = _BYTE_CODES.take(np.frombuffer(text, np.uint8))
     grams = _over_windows(codes, gram, lambda left, right: (left ^ (left >> 29)) * _MIXER + right)
     anchors = _over_windows(grams, min_length - gram + 1, np.minimum)
@@ -159,7 +153,7 @@ def _outline(text: bytes, min_length: int, gram: int) -> tuple[np.ndarray, ...]:
     starts = cuts[:-1]
     comes_into_view = begins[:-1] | (grams[min_length - gram :] == anchors)
     n_seen = np.add.reduceat(comes_into_view, starts, dtype=np.int64)
-    return starts, cuts[1:] + (min_length - 1), anchors[starts], n_seen
+    return starts, cuts[1:] - starts + (min_length - 1), anchors[starts], n_seen
 
 
 def _over_windows(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
