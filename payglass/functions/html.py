@@ -44,7 +44,8 @@ def _decoder() -> str:
     # The table is searched from its end, where the names of HTML 4, which pages use most, are put.
     names = sorted(html5, key=lambda name: name.removesuffix(";") in name2codepoint)
     table = "".join(f"\1&{name}\2{html5[name]}" for name in names).replace("\\", "\\\\").replace("'", "\\'")
-    named = f"substring_index(substring_index('{table}', '\1' || piece || '\2', -1), '\1', 1)"
+    # An unknown name finds nothing, which leaves what stands before the table: the piece itself.
+    named = f"substring_index(substring_index(piece || '{table}', '\1' || piece || '\2', -1), '\1', 1)"
     # Numbers from 128 to 159 stand for the characters of Windows-1252.
     windows = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
     digits = r"left(regexp_extract(piece, r'#[xX]?0*(\p{XDigit}+)'), 8)"
@@ -57,19 +58,20 @@ def _decoder() -> str:
     decoded = f"""CASE
         WHEN piece NOT RLIKE r'\\A{_REFERENCE}\\z' THEN piece
         WHEN piece LIKE '&#%' THEN transform(array({number}), code -> {character})[0]
-        ELSE transform(array({named}), found -> if(found = '', piece, found))[0]
+        ELSE {named}
     END"""
     pieces = f"regexp_extract_all(text, r'{_REFERENCE}|&[^&]*+|[^&]++', 0)"
     return f"text -> if(contains(text, '&'), array_join(transform({pieces}, piece -> {decoded}), ''), text)"
 
 
-def _unescape_all(texts: Column) -> Column:
+def unescape_all(texts: Column) -> Column:
+    """``unescape`` of each text in an array. The decoder is large, so a plan gains from holding it only once."""
     return F.call_function("transform", texts, F.expr(_decoder()))
 
 
 def unescape(text: Column) -> Column:
     """The text with its HTML5 character references decoded."""
-    return F.get(_unescape_all(F.array(text)), 0)
+    return F.get(unescape_all(F.array(text)), 0)
 
 
 def content(page: Column) -> Column:
@@ -89,17 +91,27 @@ def holds(element: Column, name: str) -> Column:
 
 def attribute(element: Column, name: str) -> Column:
     """The value of an attribute of the element itself; empty if it has no value and null if absent."""
-    return F.get(_unescape_all(matches(element, rf"(?i)\A{_attribute_value(name)}")), 0)
-
-
-def attributes_within(element: Column, name: str) -> Column:
-    """The values of an attribute on the element and on all elements inside it."""
-    return _unescape_all(matches(element, rf"(?i){_attribute_value(name)}"))
+    return unescape(raw_attribute(element, name))
 
 
 def text_of(element: Column) -> Column:
     """All text inside an element, without tags and outer white space."""
-    return strip(unescape(F.regexp_replace(element, _TAG, "")))
+    return strip(unescape(raw_text(element)))
+
+
+def raw_attribute(element: Column, name: str) -> Column:
+    """``attribute`` as written."""
+    return first_match(element, rf"(?i)\A{_attribute_value(name)}")
+
+
+def raw_attributes_within(element: Column, name: str) -> Column:
+    """The values, as written, of an attribute on the element and on all elements inside it."""
+    return matches(element, rf"(?i){_attribute_value(name)}")
+
+
+def raw_text(element: Column) -> Column:
+    """All text inside an element, as written but without tags."""
+    return F.regexp_replace(element, _TAG, "")
 
 
 def first_within_class(markup: Column, class_name: str, name: str) -> Column:

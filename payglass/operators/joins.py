@@ -29,7 +29,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     sizes = both.groupBy(*keys).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
     n_tasks = F.expr(f"ceil(double(_left) * _right / {limit_of(spark, 'rowsPerTask')})")
     hot = sizes.withColumn("_n_tasks", n_tasks).where("_n_tasks > 1")
-    if hot.count() == 0:
+    if hot.isEmpty():
         return left.drop("_row").join(right.drop("_row"), keys)
 
     # Of all grids with that many cells, this one copies the fewest rows.

@@ -16,7 +16,7 @@ from payglass.functions import html
 from payglass.functions.arrays import by_key, first_where, let
 from payglass.functions.dates import MONTH_NAMES, month_of, named_month, slashed_month
 from payglass.functions.json import is_json, json_fields, json_objects, parse_json
-from payglass.functions.text import first_match, fold, last_segment, matches
+from payglass.functions.text import first_match, fold, last_segment, matches, strip
 from payglass.operators.versions import latest
 from payglass.sources.tables import Tables
 
@@ -38,13 +38,18 @@ _DOWNLOAD_TEXT = "Baixar"
 
 def links(body: Column) -> Column:
     """A page's anchors, in order, as ``(href, title, link_text, is_csv)``."""
+
+    def decoded(anchor: Column) -> Column:
+        own = F.array(html.raw_attribute(anchor, "href"), html.raw_attribute(anchor, "title"), html.raw_text(anchor))
+        return html.unescape_all(F.concat(own, html.raw_attributes_within(anchor, "data-format")))
+
     return F.transform(
-        html.elements(html.content(body), "a"),
-        lambda anchor: F.struct(
-            html.attribute(anchor, "href").alias("href"),
-            html.attribute(anchor, "title").alias("title"),
-            html.text_of(anchor).alias("link_text"),
-            F.array_contains(html.attributes_within(anchor, "data-format"), "csv").alias("is_csv"),
+        F.transform(html.elements(html.content(body), "a"), decoded),
+        lambda texts: F.struct(
+            texts[0].alias("href"),
+            texts[1].alias("title"),
+            strip(texts[2]).alias("link_text"),
+            F.array_contains(F.slice(texts, 4, F.size(texts)), "csv").alias("is_csv"),
         ),
     )
 
@@ -214,7 +219,8 @@ def _month_in(text: Column, pattern: str, year: int, month: int) -> Column:
 
 def _selected(selects: Column, select_id: str) -> Column:
     select = first_where(selects, lambda element: html.attribute(element, "id") == select_id)
-    return first_where(html.elements(select, "option"), lambda option: F.isnotnull(html.attribute(option, "selected")))
+    options = html.elements(select, "option")
+    return first_where(options, lambda option: F.isnotnull(html.raw_attribute(option, "selected")))
 
 
 def _announce(month: Column, id_pattern: str) -> Column:
