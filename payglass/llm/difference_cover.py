@@ -36,7 +36,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 
 def repeated_starts(data: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
-    """Of the starts that ``counts`` marks, those whose ``length`` bytes also follow an earlier marked one."""
+    """Of the starts that ``counts`` marks, mark those whose ``length`` bytes also follow an earlier marked one."""
     starts = suffix_array(data.astype(np.int64) + 1)
     starts = starts[counts[starts]]
     windows, step = sliding_window_view(data, length), max(1, _BYTES_AT_ONCE // length)
@@ -46,7 +46,7 @@ def repeated_starts(data: np.ndarray, counts: np.ndarray, length: int) -> np.nda
         is_new[at : at + step] = (prefixes[1:] != prefixes[:-1]).any(axis=1)
     repeats = counts.copy()
     repeats[np.minimum.reduceat(starts, np.flatnonzero(is_new))] = False
-    return np.flatnonzero(repeats)
+    return repeats
 
 
 def _sorted_sample(text: np.ndarray, n: int) -> np.ndarray:

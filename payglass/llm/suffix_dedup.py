@@ -5,36 +5,38 @@ least hash of the short grams within their first ``min_length`` bytes. Consecuti
 travel together as one *piece* of text. Each shard sorts its suffixes with the difference-cover algorithm and compares
 adjacent prefixes. Hashes only route the text; what is removed is decided on the bytes.
 
-Three exact reductions keep shards small. A piece that is alone with its anchor is left out. Of equal pieces only the
-earliest is sent. And the pieces of an anchor that would overfill a shard are cut again under longer grams.
+A piece that is alone with its anchor cannot repeat and is not sent, and of equal pieces a shard sorts only the
+earliest. An anchor with more pieces than a shard holds is salted over several. The strings that come first in those
+shards go round again, now each under its own hash, until no anchor is crowded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from payglass.functions.arrays import let
 from payglass.llm.difference_cover import repeated_starts
 from payglass.llm.frames import DOCUMENT_KEY, document_key, settle, text_bytes, with_fields, with_match
 
 _PLACE = [*DOCUMENT_KEY, "start"]
-_SPAN = "doc long, digest long, start long, end long"
+_JUDGED = pa.schema(dict.fromkeys([*_PLACE, "end"], pa.int64()) | {"data": pa.binary()})
 _OUTLINES = "doc long, digest long, start long, skip long, size long, anchor long, n_seen long"
 _BYTE_CODES = np.random.default_rng(0).integers(-(2**63), 2**63, 256)
 _MIXER = 0x2545F4914F6CDD1D
-# An anchor is cut again once its pieces would fill this many shards.
-_CROWDED_SHARDS = 4
 _STARTS_AT_ONCE = 1 << 14
 _PIECES_PER_BATCH = 1 << 15
 
 
-def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, shard_bytes: int = 1 << 17) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, shard_bytes: int = 1 << 19) -> DataFrame:
     """Add ``kept_bytes`` and ``removed_spans``, the maximal removed runs as byte offsets ``start`` and ``end``.
 
     A byte goes if it lies in a string of ``min_length`` UTF-8 bytes that also starts earlier in the input: in a
@@ -45,8 +47,8 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, shard_byt
     are ordered by a hash. Rows equal in id and text are one document and all get its result. An empty table gives no
     rows, and other columns pass through.
     """
-    if min_length < 3:
-        raise ValueError("min_length must be at least 3")
+    if not 3 <= min_length <= shard_bytes // 8:
+        raise ValueError("min_length must be at least 3, and at most an eighth of shard_bytes")
     keys = [column.alias(name) for name, column in document_key().items()]
     texts = docs.select(*keys, F.lit(0).cast("long").alias("start"), text_bytes().alias("data"))
     spans = reduce(DataFrame.unionByName, _repeated_spans(texts, min_length, shard_bytes))
@@ -59,63 +61,77 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, shard_byt
 
 def _repeated_spans(texts: DataFrame, min_length: int, shard_bytes: int) -> Iterator[DataFrame]:
     """Tables of byte ranges, possibly overlapping, that together cover exactly what has to go."""
-    for gram in (min_length * sixths // 6 for sixths in (2, 4, 5, 6)):
-        pieces = settle(_shared_pieces(texts, min_length, gram))
-        earliest = pieces.groupBy("anchor", "data").agg(F.min(F.struct(*_PLACE, "end", "n_seen")).alias("span"))
-        distinct = settle(earliest.select("anchor", "data", "span.*"))
-        yield pieces.join(distinct, _PLACE, "left_anti").select(*_PLACE, "end")
-
-        loads = distinct.groupBy("anchor").agg(F.expr("sum(end - start) AS n_bytes"))
-        crowded = settle(loads.where((F.col("n_bytes") > _CROWDED_SHARDS * shard_bytes) & (gram < min_length)))
-        if crowded.count() == 0:
-            yield _sorted_in_shards(distinct, min_length, shard_bytes)
+    for gram in chain([min_length // 3], repeat(min_length)):
+        outlines = settle(texts.mapInArrow(partial(_outlines, min_length=min_length, gram=gram), _OUTLINES))
+        counted = outlines.groupBy("anchor").agg(F.expr("sum(n_seen) AS n"), F.expr("sum(size) AS n_bytes"))
+        shared = settle(counted.where("n > 1").drop("n"))
+        n_bytes, most_bytes = shared.selectExpr("zeroifnull(sum(n_bytes))", "zeroifnull(max(n_bytes))").first()
+
+        salt = f"pmod(xxhash64(digest, start + skip), ceil(n_bytes / {shard_bytes}))"
+        shard = f"pmod(xxhash64(anchor, {salt}), {1 + n_bytes // shard_bytes}) AS shard"
+        routed = outlines.join(shared, "anchor").selectExpr("*", shard, f"n_bytes > {shard_bytes} AS is_salted")
+        judged = settle(_sorted_in_shards(_with_text(routed, texts), min_length))
+        yield judged.where("data IS NULL").drop("data")
+        if most_bytes <= shard_bytes:
             return
-        yield _sorted_in_shards(distinct.join(crowded, "anchor", "left_anti"), min_length, shard_bytes)
-        texts = distinct.join(crowded, "anchor", "left_semi").select(*_PLACE, "data")
+        texts = judged.where("data IS NOT NULL").drop("end")
 
 
-def _shared_pieces(texts: DataFrame, min_length: int, gram: int) -> DataFrame:
-    """The pieces of ``data`` whose anchor occurs more than once. Anchors are counted first, without any text."""
-    outlines = settle(texts.mapInArrow(partial(_outlines, min_length=min_length, gram=gram), _OUTLINES))
-    shared = settle(outlines.groupBy("anchor").agg(F.expr("sum(n_seen) AS n")).where("n > 1").select("anchor"))
-    wanted = outlines.join(shared, "anchor", "left_semi").groupBy(*_PLACE)
-    wanted = settle(wanted.agg(F.expr("collect_set(struct(skip, size, anchor, n_seen)) AS outlines")))
+def _with_text(outlines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The outlined pieces with their bytes. A text is shuffled once, however many of its pieces are wanted."""
+    passed_on = ["anchor", "n_seen", "shard", "is_salted"]
+    wanted = settle(outlines.groupBy(*_PLACE).agg(F.collect_set(F.struct("skip", "size", *passed_on)).alias("wanted")))
 
     def filled(data: Column, outline: Column) -> Column:
-        skip, size = outline["skip"], outline["size"]
-        fields = {"start": F.col("start") + skip, "end": F.col("start") + skip + size}
-        fields |= {"anchor": outline["anchor"], "n_seen": outline["n_seen"], "data": F.substring(data, skip + 1, size)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.struct(
+            (F.col("start") + outline["skip"]).alias("start"),
+            F.substring(data, outline["skip"] + 1, outline["size"]).alias("data"),
+            *(outline[name].alias(name) for name in passed_on),
+        )
 
-    pieces = let(F.col("data"), lambda data: F.transform("outlines", lambda outline: filled(data, outline)))
-    return texts.join(wanted, _PLACE).select(*DOCUMENT_KEY, F.inline(pieces))
+    pieces = let(F.col("data"), lambda data: F.transform("wanted", lambda outline: filled(data, outline)))
+    return texts.dropDuplicates(_PLACE).join(wanted, _PLACE).select(*DOCUMENT_KEY, F.inline(pieces))
 
 
-def _sorted_in_shards(pieces: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
-    def repeats(shard: pa.Table) -> pa.Table:
-        return _repeats_in_shard(shard, min_length)
+def _sorted_in_shards(pieces: DataFrame, min_length: int) -> DataFrame:
+    """Repeated spans, with null ``data``, and the stretches of salted pieces that are not settled yet, with theirs."""
 
-    n_shards = 1 + pieces.selectExpr("zeroifnull(sum(end - start))").first()[0] // shard_bytes
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), n_shards))
-    return dealt.groupBy("shard").applyInArrow(repeats, _SPAN)
+    def judged(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([(name, "ascending") for name in _PLACE])
+        shard = shard.append_column("end", pc.add(shard["start"], pc.binary_length(shard["data"])))
+        contents = shard["data"].combine_chunks().dictionary_encode().indices.to_numpy()
+        is_copy = np.diff(np.maximum.accumulate(contents), prepend=-1) == 0
+        distinct = shard.filter(~is_copy)
+        anchors = np.unique(distinct["anchor"].to_numpy(), return_inverse=True)[1]
+        has_company = np.bincount(anchors, distinct["n_seen"].to_numpy())[anchors] > 1
+        sorted_out = _sort_out(distinct.filter(has_company | distinct["is_salted"].to_numpy()), min_length)
+        copies = shard.select([*_PLACE, "end"]).filter(is_copy)
+        return pa.concat_tables([_JUDGED.empty_table(), copies, *sorted_out], promote_options="default")
 
+    return pieces.groupBy("shard").applyInArrow(judged, from_arrow_schema(_JUDGED))
 
-def _repeats_in_shard(shard: pa.Table, min_length: int) -> pa.Table:
+
+def _sort_out(pieces: pa.Table, min_length: int) -> Iterator[pa.Table]:
     """With the pieces laid end to end in corpus order, earlier in the shard is earlier in the corpus."""
-    anchors = np.unique(shard["anchor"].to_numpy(), return_inverse=True)[1]
-    has_company = np.bincount(anchors, shard["n_seen"].to_numpy())[anchors] > 1
-    shard = shard.filter(has_company).sort_by([(name, "ascending") for name in _PLACE])
-    if not len(shard):
-        return shard.select([*_PLACE, "end"])
-    data = np.frombuffer(b"".join(shard["data"].to_numpy()), np.uint8)
-    sizes = shard["end"].to_numpy() - shard["start"].to_numpy()
+    if not len(pieces):
+        return
+    data = b"".join(pieces["data"].to_numpy())
+    sizes = pc.binary_length(pieces["data"]).to_numpy()
     ends = np.cumsum(sizes)
-    starts = repeated_starts(data, np.arange(len(data)) + min_length <= np.repeat(ends, sizes), min_length)
-    firsts, lasts = starts[np.diff(starts, prepend=-2) > 1], starts[np.diff(starts, append=len(data) + 1) > 1]
-    owners = np.searchsorted(ends, firsts, "right")
-    shift = (shard["end"].to_numpy() - ends)[owners]
-    keys = {name: shard[name].take(owners) for name in DOCUMENT_KEY}
-    return pa.table(keys | {"start": firsts + shift, "end": lasts + shift + min_length})
+    is_start = np.arange(len(data)) + min_length <= np.repeat(ends, sizes)
+    is_repeat = repeated_starts(np.frombuffer(data, np.uint8), is_start, min_length)
+
+    def stretches(marked: np.ndarray, with_data: bool) -> pa.Table:
+        firsts, beyond = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
+        lasts, owners = beyond + min_length - 1, np.searchsorted(ends, firsts, "right")
+        shift = (pieces["end"].to_numpy() - ends)[owners]
+        columns = {name: pieces[name].take(owners) for name in DOCUMENT_KEY}
+        if with_data:
+            columns["data"] = pa.array([data[first:last] for first, last in zip(firsts, lasts)], pa.binary())
+        return pa.table(columns | {"start": firsts + shift, "end": lasts + shift})
+
+    yield stretches(is_repeat, with_data=False)
+    yield stretches(is_start & ~is_repeat & np.repeat(pieces["is_salted"].to_numpy(), sizes), with_data=True)
 
 
 def _outlines(batches: Iterator[pa.RecordBatch], min_length: int, gram: int) -> Iterator[pa.RecordBatch]:
