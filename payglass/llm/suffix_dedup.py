@@ -80,17 +80,19 @@ def _repeated_spans(texts: DataFrame, min_length: int, shard_bytes: int) -> Iter
 def _with_text(outlines: DataFrame, texts: DataFrame) -> DataFrame:
     """The outlined pieces with their bytes. A text is shuffled once, however many of its pieces are wanted."""
     passed_on = ["anchor", "n_seen", "shard", "is_salted"]
-    wanted = settle(outlines.groupBy(*_PLACE).agg(F.collect_set(F.struct("skip", "size", *passed_on)).alias("wanted")))
+    place = F.struct(*_PLACE).alias("place")
+    wanted = settle(outlines.groupBy(place).agg(F.collect_set(F.struct("skip", "size", *passed_on)).alias("wanted")))
 
     def filled(data: Column, outline: Column) -> Column:
         return F.struct(
-            (F.col("start") + outline["skip"]).alias("start"),
+            (F.col("place.start") + outline["skip"]).alias("start"),
             F.substring(data, outline["skip"] + 1, outline["size"]).alias("data"),
             *(outline[name].alias(name) for name in passed_on),
         )
 
     pieces = let(F.col("data"), lambda data: F.transform("wanted", lambda outline: filled(data, outline)))
-    return texts.dropDuplicates(_PLACE).join(wanted, _PLACE).select(*DOCUMENT_KEY, F.inline(pieces))
+    distinct = texts.groupBy(place).agg(F.first("data").alias("data"))
+    return settle(distinct.join(wanted, "place").select("place.doc", "place.digest", F.inline(pieces)))
 
 
 def _sorted_in_shards(pieces: DataFrame, min_length: int) -> DataFrame:
