@@ -61,7 +61,7 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, shard_byt
 
 def _repeated_spans(texts: DataFrame, min_length: int, shard_bytes: int) -> Iterator[DataFrame]:
     """Tables of byte ranges, possibly overlapping, that together cover exactly what has to go."""
-    for gram in chain([min_length // 3], repeat(min_length)):
+    for gram in chain([(min_length + 3) // 4], repeat(min_length)):
         outlines = settle(texts.mapInArrow(partial(_outlines, min_length=min_length, gram=gram), _OUTLINES))
         counted = outlines.groupBy("anchor").agg(F.expr("sum(n_seen) AS n"), F.expr("sum(size) AS n_bytes"))
         shared = settle(counted.where("n > 1").drop("n"))
@@ -69,7 +69,8 @@ def _repeated_spans(texts: DataFrame, min_length: int, shard_bytes: int) -> Iter
 
         salt = f"pmod(xxhash64(digest, start + skip), ceil(n_bytes / {shard_bytes}))"
         shard = f"pmod(xxhash64(anchor, {salt}), {1 + n_bytes // shard_bytes}) AS shard"
-        routed = outlines.join(shared, "anchor").selectExpr("*", shard, f"n_bytes > {shard_bytes} AS is_salted")
+        wanted = outlines.join(shared.hint("shuffle_hash"), "anchor")
+        routed = wanted.selectExpr("*", shard, f"n_bytes > {shard_bytes} AS is_salted")
         judged = settle(_sorted_in_shards(_with_text(routed, texts), min_length))
         yield judged.where("data IS NULL").drop("data")
         if most_bytes <= shard_bytes:
