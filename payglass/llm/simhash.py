@@ -25,6 +25,17 @@ _SHINGLES_AT_ONCE = 1 << 15
 _COMPARISONS_AT_ONCE = 1 << 16
 _CELL_BASE = 256
 _DOCUMENTS_FOR_QUARTERS = 20_000_000
+_FEWEST_ROWS_TO_SPLIT = 128
+
+# Masks for the two halves of the fingerprint, then for those of each half, and so on down to single bits.
+_HALVES = np.array(
+    [
+        [(2**width - 1) << at, (2**width - 1) << at + width]
+        for width in (32, 16, 8, 4, 2, 1)
+        for at in range(0, 64, 2 * width)
+    ],
+    np.uint64,
+)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -66,8 +77,9 @@ def links(fingerprints: DataFrame, max_distance: int, n_parts: int = 2, tile_siz
 
     Distinct fingerprints fall into cells by the population counts of their ``n_parts`` equal parts, and cells are cut
     into tiles of about ``tile_size``. Flipping a bit changes one count by one, so two tiles whose counts differ by more
-    than ``max_distance`` in all never meet. Every other pair of tiles is compared in full and returns a spanning
-    forest, so the edges do not grow with the square of a group of near copies.
+    than ``max_distance`` in all never meet. A task splits each other pair of tiles by the counts of ever smaller parts
+    and skips by the same rule. It compares what is left in full and returns a spanning forest, so the edges do not
+    grow with the square of a group of near copies.
     """
     if n_parts not in (1, 2, 4):
         raise ValueError("n_parts must be 1, 2 or 4")
@@ -132,10 +144,51 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iter
 def _roots(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
     """For ``left`` followed by ``right``, the first place that each is connected to."""
     roots = np.arange(len(left) + len(right))
-    height = max(1, _COMPARISONS_AT_ONCE // len(right))
-    for top in range(0, len(left), height):
-        distances = np.bitwise_count(left[top : top + height, None] ^ right)
-        if distances.min() <= max_distance:
-            rows, columns = np.divmod(np.flatnonzero(distances <= max_distance), len(right))
-            roots = unite(roots, top + rows, len(left) + columns)
-    return roots
+    waiting, n_waiting = [np.empty((2, 0), np.int64)], 0
+    for rows, columns in _near_pairs(left, right, max_distance):
+        waiting.append(np.stack([rows, len(left) + columns]))
+        n_waiting += len(rows)
+        # Uniting passes over all places, so it waits for as many links.
+        if n_waiting >= len(roots):
+            roots, waiting, n_waiting = unite(roots, *np.hstack(waiting)), waiting[:1], 0
+    return unite(roots, *np.hstack(waiting))
+
+
+def _near_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places in ``left`` and in ``right`` of all pairs within ``max_distance``, a bounded number at a time."""
+    for rows, columns in tiles_in_reach(left, right, max_distance):
+        own, others = left[rows, None], right[columns]
+        height = max(1, _COMPARISONS_AT_ONCE // len(others))
+        for top in range(0, len(own), height):
+            distances = np.bitwise_count(own[top : top + height] ^ others)
+            if distances.min() <= max_distance:
+                down, across = np.divmod(np.flatnonzero(distances <= max_distance), len(others))
+                yield rows[top + down], columns[across]
+
+
+def tiles_in_reach(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut ``left`` into tiles, each with the places in ``right`` whose population counts are near enough to its own.
+
+    All of ``left`` must have one population count. Within a tile, all rows agree in the counts of the parts so far, and
+    ``gaps`` holds each column's total difference from them, which its distance to any of the rows cannot be below.
+    """
+
+    def split(rows: np.ndarray, columns: np.ndarray, gaps: np.ndarray, depth: int) -> Iterator[tuple]:
+        is_small = len(rows) < _FEWEST_ROWS_TO_SPLIT or len(rows) * len(columns) <= 2 * _COMPARISONS_AT_ONCE
+        if is_small or depth == len(_HALVES):
+            yield rows, columns
+            return
+        own_low, own_high = _counts(left[rows] & _HALVES[depth, :, None])
+        low, high = _counts(right[columns] & _HALVES[depth, :, None])
+        whole = own_low[0] + own_high[0]
+        elsewhere = gaps - abs(low + high - whole)
+        for count in np.unique(own_low):
+            finer = elsewhere + abs(low - count) + abs(high - (whole - count))
+            if len(near := np.flatnonzero(finer <= max_distance)):
+                yield from split(rows[own_low == count], columns[near], finer[near], depth + 1)
+
+    return split(np.arange(len(left)), np.arange(len(right)), abs(_counts(right) - _counts(left[0])), 0)
+
+
+def _counts(bits: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits).view(np.int8)

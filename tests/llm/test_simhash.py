@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -97,3 +98,27 @@ def test_skipping_tiles_loses_no_link(spark, n_parts, distance, tile_size):
 def test_a_crowd_of_near_copies_gives_few_edges(spark):
     crowd = [(1 << high | 1 << low,) for high in range(63) for low in range(high)]
     assert simhash.links(local_rows(spark, crowd, "fingerprint long"), 4).count() < 5 * len(crowd)
+
+
+def a_tile_and_near_copies(distance):
+    chance = np.random.default_rng(distance)
+    marks = chance.integers(0, 2**64, 80_000, dtype=np.uint64)
+    tile = marks[np.bitwise_count(marks) == 32]
+    flips = np.uint64(1) << chance.integers(0, 64, (distance, len(tile)), dtype=np.uint64)
+    return tile, tile ^ np.bitwise_xor.reduce(flips)
+
+
+@pytest.mark.parametrize("distance", [0, 3, 4, 7])
+def test_finer_tiles_hold_each_near_pair_once(distance):
+    left, right = a_tile_and_near_copies(distance)
+    n_near = np.zeros(len(left), np.int64)
+    for rows, columns in simhash.tiles_in_reach(left, right, distance):
+        n_near[rows] += (np.bitwise_count(left[rows, None] ^ right[columns]) <= distance).sum(axis=1)
+    assert n_near.tolist() == [np.count_nonzero(np.bitwise_count(mark ^ right) <= distance) for mark in left]
+
+
+@pytest.mark.parametrize("distance", [0, 3, 4])
+def test_finer_tiles_skip_most_pairs_up_to_the_default_distance(distance):
+    left, right = a_tile_and_near_copies(distance)
+    n_compared = sum(len(rows) * len(columns) for rows, columns in simhash.tiles_in_reach(left, right, distance))
+    assert n_compared < len(left) * len(right) / 2
