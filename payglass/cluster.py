@@ -45,6 +45,11 @@ def build_session(app_name: str = "payglass", settings: dict[str, str] | None =
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A job is many short queries. These let them share compiled code, and spare describing each plan at length.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
