@@ -1,8 +1,8 @@
 """Learn from the known layouts which columns of a release hold name, agency, label, flag and recurring pay.
 
-Each column is described by coarse traits of its cells and by the trigrams of its header. Naive Bayes then
-gives the odds of each role. A portal's own columns are left out of the counts when it is judged, so known
-portals are treated like new ones and their results show how well the model works.
+Each column is described by coarse traits of its cells, the words that they most often begin with, and the trigrams of
+its header. Naive Bayes then gives the odds of each role. A portal's own columns are left out of the counts when it is
+judged, so known portals are treated like new ones and their results show how well the model works.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from payglass.cluster import materialize, stage
 from payglass.functions.arrays import look_up
 from payglass.functions.json import json_fields
 from payglass.functions.text import fold, substrings
+from payglass.operators.versions import top_per_group
 from payglass.sources.files import json_records, tabular_records
 from payglass.sources.layouts import Layout
 
@@ -36,6 +37,8 @@ _IN_TABLE = f"PARTITION BY {', '.join(_TABLE)}"
 # Added to every count, so that one unseen trait cannot rule a role out.
 _SMOOTHING = 0.05
 
+_WORDS_PER_COLUMN = 5
+
 
 def cells_of(files: DataFrame, formats: Mapping[str, Layout], sheet: int | None = None) -> DataFrame:
     """Every cell of the readable files with its table and column. A JSON key is a ``header`` without a ``cell_no``."""
@@ -60,7 +63,9 @@ def infer_layouts(cells: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
 
     ``agrees`` is false where a layout may be out of date, and null for portals that have none.
     """
-    columns = materialize(_with_traits(_column_statistics(cells)).withColumn("known_role", _known_role(layouts)))
+    values = cells.groupBy(*_COLUMN, "cell").count()
+    described = _with_traits(_with_leading_words(_column_statistics(values), values))
+    columns = materialize(described.withColumn("known_role", _known_role(layouts)))
     # A column plays one role, so its odds for a role stand against "none" and all other roles together.
     share = f"exp(log_odds) / (1 + sum(exp(log_odds)) OVER (PARTITION BY {', '.join(_COLUMN)}))"
     scored = _with_log_odds(columns, list(layouts)).withColumn("confidence", F.expr(share))
@@ -82,9 +87,8 @@ def infer_layouts(cells: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     return chosen.withColumn("agrees", F.when(has_layout, agrees))
 
 
-def _column_statistics(cells: DataFrame) -> DataFrame:
+def _column_statistics(values: DataFrame) -> DataFrame:
     """Describe every column. The patterns run only once for each distinct value."""
-    values = cells.groupBy(*_COLUMN, "cell").count()
     described = values.selectExpr(
         "*",
         "if(cell IS NULL, 0, count) AS n",
@@ -108,6 +112,17 @@ def _column_statistics(cells: DataFrame) -> DataFrame:
     return statistics.withColumn("fullest", F.expr(f"max(n_filled) OVER ({_IN_TABLE})"))
 
 
+def _with_leading_words(statistics: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the ``words`` that most cells begin with. They tell agencies, posts and labels apart, which look alike."""
+    # As a struct, a column joins even if its number or header is null.
+    place = F.struct(*_COLUMN).alias("place")
+    word = F.regexp_substr(fold(F.col("cell")), F.lit(r"\p{L}{3,}")).alias("word")
+    counted = values.groupBy(place, word).agg(F.sum("count").alias("n"))
+    commonest = top_per_group(counted, ["place"], [F.desc("n"), "word"], _WORDS_PER_COLUMN, "word_no")
+    words = commonest.groupBy("place").agg(F.expr("collect_list('begins with ' || word) AS words"))
+    return statistics.select("*", place).join(words, "place").drop("place")
+
+
 def _with_traits(statistics: DataFrame) -> DataFrame:
     """Traits are relative to the column's kind and table, as absolute sizes differ widely between portals."""
     kind = """CASE
@@ -130,7 +145,9 @@ def _with_traits(statistics: DataFrame) -> DataFrame:
         "magnitude": "floor(log_money * 1.5)",
     }
     listed = ", ".join(f"concat(kind, ' {name} ', {value})" for name, value in traits.items())
-    described = statistics.withColumn("kind", F.expr(kind)).selectExpr(*_COLUMN, f"array({listed}) AS traits")
+    described = statistics.withColumn("kind", F.expr(kind)).selectExpr(
+        *_COLUMN, f"array({listed}) || if(kind = 'text', words, array()) AS traits"
+    )
     header_trigrams = substrings(fold(F.expr("nvl(header, '')")), 3)
     return described.withColumn("traits", F.array_union("traits", header_trigrams))
 
