@@ -98,7 +98,8 @@ def nearest_embeddings(spark: SparkSession, input_dir: str, k: int = 20) -> Data
 def url_verdicts(spark: SparkSession, input_dir: str, block_list: DataFrame | None = None) -> DataFrame:
     """Whether each page is allowed or blocked, by the standing rules and then by a table of listed ``url`` values."""
     pages = read_table(spark, input_dir, "pages")
-    judged = judge_urls(pages, pages.where(F.lit(False)) if block_list is None else block_list, URL_RULES)
+    listed = pages.where(F.lit(False)) if block_list is None else block_list
+    judged = judge_urls(pages, listed, URL_RULES, salt_by=["page_id"])
     return judged.select("page_id", "host", "path", "rule", "verdict", "is_listed")
 
 

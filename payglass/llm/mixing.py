@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payglass.llm.frames import settle, uniform
+from payglass.llm.hot_keys import HotKeys, n_rows
 from payglass.operators.running import with_running_total
 
 # As a struct, a null source joins and sorts like any other.
@@ -71,19 +72,22 @@ def _planned(docs: DataFrame, carried: str, weights: DataFrame, recipe: Recipe)
     )
     sized = settle(measured).withColumn("appeal", F.pow("size", F.lit(recipe.length_bias)).cast("decimal(18, 4)"))
     sources = _with_targets(_source_totals(sized, weights), recipe.share, recipe.max_epochs)
+    hot_sources = HotKeys(sources, ["source"])
 
-    ranked = sized.join(sources, "source").withColumn("rank", _pareto_rank())
-    candidates = ranked.where("size > 0 AND rest > 0").select("source", "rank", "row_no", "size", "rest")
+    def ranked(by_source: DataFrame) -> DataFrame:
+        return hot_sources.join(sized, by_source, ["row_no"]).withColumn("rank", _pareto_rank())
+
+    candidates = ranked(sources).where("size > 0 AND rest > 0").select("source", "rank", "row_no", "size", "rest")
     in_order = with_running_total(candidates, ["source"], ["rank", "row_no"], "size")
     chosen = in_order.where("running_total - size / 2 <= rest")
-    cutoffs = settle(chosen.groupBy("source").agg(F.expr("max(struct(rank, row_no)) AS cutoff")))
+    cutoffs = chosen.groupBy("source").agg(F.expr("max(struct(rank, row_no)) AS cutoff"))
     copies = F.expr("whole + int(size > 0 AND nvl(struct(rank, row_no) <= cutoff, false))")
-    return ranked.join(cutoffs, "source", "left").withColumn("copies", copies)
+    return ranked(settle(sources.join(cutoffs, "source", "left"))).withColumn("copies", copies)
 
 
 def _source_totals(sized: DataFrame, weights: DataFrame) -> DataFrame:
     totals = sized.groupBy("source").agg(
-        F.expr("sum(size) AS source_size"), F.expr("double(sum(appeal * size)) AS mass")
+        F.expr("sum(size) AS source_size"), F.expr("double(sum(appeal * size)) AS mass"), n_rows()
     )
     given = weights.groupBy(F.expr(_SOURCE)).agg(F.expr("double(max(weight)) AS weight"))
     return settle(totals.join(given, "source", "left").withColumn("weight", F.expr("greatest(weight, 0D)")))

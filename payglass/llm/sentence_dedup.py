@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payglass.llm.frames import DOCUMENT_KEY, document_key, settle, with_fields, with_match
+from payglass.llm.hot_keys import HotKeys, n_rows
 
 _SENTENCE_END = re.compile(r"""[\n.!?…。！？](?:(?<=[\n。！？])|["'”’»)\]]{0,3}(?=\s))\s*""")
 _SPANS = "doc long, digest long, start int, size int, high long, low long"
@@ -64,8 +65,8 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     spans = settle(texts.mapInArrow(partial(_hashed_spans, rule=rule), _SPANS))
 
     place = F.struct(*DOCUMENT_KEY, "start")
-    counted = spans.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    later = spans.join(settle(counted.where("n > 1").drop("n")), ["high", "low"]).where(place > F.col("first"))
+    repeated = settle(spans.groupBy("high", "low").agg(F.min(place).alias("first"), n_rows()).where("n_rows > 1"))
+    later = HotKeys(repeated, ["high", "low"]).join(spans, repeated, ["digest", "start"]).where(place > F.col("first"))
     by_document = settle(later.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_set(array(start, size)) AS spans")))
 
     joined, match = with_match(docs, document_key(), by_document)

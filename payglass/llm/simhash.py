@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payglass.llm.frames import DOCUMENT_KEY, document_key, settle, text_bytes, unused_name
+from payglass.llm.hot_keys import HotKeys, n_rows
 from payglass.operators.graph import connected_components
 from payglass.operators.union_find import unite
 
@@ -24,7 +25,7 @@ _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _COMPARISONS_AT_ONCE = 1 << 16
 _CELL_BASE = 256
-_DOCUMENTS_FOR_QUARTERS = 20_000_000
+_FINGERPRINTS_FOR_QUARTERS = 20_000_000
 _FEWEST_ROWS_TO_SPLIT = 128
 
 # Masks for the two halves of the fingerprint, then for those of each half, and so on down to single bits.
@@ -45,16 +46,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     lead to; it is null only if all those ids are. Repeated rows and ids each get a row, and only fingerprints link
     them. Other columns are ignored, and no documents give no rows.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
-    least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(settle(least), "component").select("doc_id", "fingerprint", "component_id")
+    marked = _marked(docs, shingle_words)
+    distinct = _with_components(marked, F.col("doc_id"), max_distance)
+    groups = settle(distinct.groupBy("component").agg(F.min("least").alias("component_id"), n_rows()))
+    named = HotKeys(groups, ["component"]).join(distinct.select("fingerprint", "component"), groups, ["fingerprint"])
+    joined = HotKeys(distinct, ["fingerprint"]).join(marked, named.select("fingerprint", "component_id"), ["digest"])
+    return joined.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one whole row of each group: the one with the least ``doc_id``, nulls last, ties settled by content."""
-    grouped = _grouped(docs, shingle_words, max_distance)
+    distinct = _with_components(_marked(docs, shingle_words), F.struct(*DOCUMENT_KEY), max_distance)
     key = unused_name(docs)
-    survivors = grouped.groupBy("component").agg(F.min(F.struct(*DOCUMENT_KEY)).alias(key))
+    survivors = distinct.groupBy("component").agg(F.min("least").alias(key))
     others = F.to_json(F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns)))
     keyed = docs.withColumn(key, F.struct(*(column.alias(name) for name, column in document_key().items())))
     place = unused_name(keyed)
@@ -103,13 +107,18 @@ def links(fingerprints: DataFrame, max_distance: int, n_parts: int = 2, tile_siz
     return pairs.mapInArrow(partial(_compare_tiles, max_distance=max_distance), "src long, dst long")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _marked(docs: DataFrame, shingle_words: int) -> DataFrame:
     keys = [column.alias(name) for name, column in document_key().items()]
-    marked = settle(docs.select("doc_id", *keys, fingerprint(text_bytes(), shingle_words).alias("fingerprint")))
+    return settle(docs.select("doc_id", *keys, fingerprint(text_bytes(), shingle_words).alias("fingerprint")))
+
+
+def _with_components(marked: DataFrame, order: Column, max_distance: int) -> DataFrame:
+    """Each distinct fingerprint with its ``n_rows``, their ``least`` value of ``order``, and its ``component``."""
+    distinct = settle(marked.groupBy("fingerprint").agg(F.min(order).alias("least"), n_rows()))
     # Finer cells skip more comparisons, but pay off only once they fill their tiles. The links are the same.
-    n_parts = 4 if marked.count() >= _DOCUMENTS_FOR_QUARTERS else 2
-    components = connected_components(links(marked, max_distance, n_parts)).withColumnRenamed("node", "fingerprint")
-    joined = marked.join(components, "fingerprint", "left")
+    n_parts = 4 if distinct.count() >= _FINGERPRINTS_FOR_QUARTERS else 2
+    components = connected_components(links(distinct, max_distance, n_parts)).withColumnRenamed("node", "fingerprint")
+    joined = distinct.join(components, "fingerprint", "left")
     return settle(joined.withColumn("component", F.nvl("component", "fingerprint")))
 
 

@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from payglass.functions.arrays import let
 from payglass.llm.difference_cover import repeated_starts
 from payglass.llm.frames import DOCUMENT_KEY, document_key, settle, text_bytes, with_fields, with_match
+from payglass.llm.hot_keys import HotKeys
 
 _PLACE = [*DOCUMENT_KEY, "start"]
 _JUDGED = pa.schema(dict.fromkeys([*_PLACE, "end"], pa.int64()) | {"data": pa.binary()})
@@ -63,13 +64,13 @@ def _repeated_spans(texts: DataFrame, min_length: int, shard_bytes: int) -> Iter
     """Tables of byte ranges, possibly overlapping, that together cover exactly what has to go."""
     for gram in chain([(min_length + 3) // 4], repeat(min_length)):
         outlines = settle(texts.mapInArrow(partial(_outlines, min_length=min_length, gram=gram), _OUTLINES))
-        counted = outlines.groupBy("anchor").agg(F.expr("sum(n_seen) AS n"), F.expr("sum(size) AS n_bytes"))
-        shared = settle(counted.where("n > 1").drop("n"))
+        counted = outlines.groupBy("anchor").agg(F.expr("sum(n_seen) AS n_rows"), F.expr("sum(size) AS n_bytes"))
+        shared = settle(counted.where("n_rows > 1"))
         n_bytes, most_bytes = shared.selectExpr("zeroifnull(sum(n_bytes))", "zeroifnull(max(n_bytes))").first()
 
         salt = f"pmod(xxhash64(digest, start + skip), ceil(n_bytes / {shard_bytes}))"
         shard = f"pmod(xxhash64(anchor, {salt}), {1 + n_bytes // shard_bytes}) AS shard"
-        wanted = outlines.join(shared.hint("shuffle_hash"), "anchor")
+        wanted = HotKeys(shared, ["anchor"]).join(outlines, shared, ["digest", "start", "skip"], hint="shuffle_hash")
         routed = wanted.selectExpr("*", shard, f"n_bytes > {shard_bytes} AS is_salted")
         judged = settle(_sorted_in_shards(_with_text(routed, texts), min_length))
         yield judged.where("data IS NULL").drop("data")

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payglass.cluster import limit_of
-from payglass.llm.frames import settle, unused_name, with_fields, with_match
+from payglass.llm.frames import settle, unused_name, with_fields
+from payglass.llm.hot_keys import HotKeys, n_rows
 
 _AUTHORITY = r"://([^/?#]*)"
 _PATH = r"://[^/?#]*([^?#]*)"
@@ -43,7 +44,11 @@ class Rule:
 
 
 def judge_urls(
-    pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] = (), bits_per_url: float = 16
+    pages: DataFrame,
+    block_list: DataFrame,
+    rules: Sequence[Rule] = (),
+    bits_per_url: float = 16,
+    salt_by: Sequence[str] = ("url",),
 ) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule``, ``is_listed`` and the ``verdict`` for each row's ``url``.
 
@@ -52,21 +57,25 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path, is never listed, and is allowed. URLs of any length
     are used whole. Repeated pages each get a row, repeats in the list count once, either table may be empty, and other
-    columns pass through.
+    columns pass through. The pages of a very common URL are spread over tasks by ``salt_by``, best their id.
     """
     listed = settle(block_list.select(canonical_url(F.col("url")).alias("url")).dropna().distinct())
     key = unused_name(pages)
-    screened, maybe = with_possible_hits(pages.withColumn(key, canonical_url(F.col("url"))), key, listed, bits_per_url)
-    joined, match = with_match(screened.where(maybe), {"url": F.col(key)}, listed.hint("shuffle_hash"))
-    confirmed = joined.withColumn(maybe, F.col(match).isNotNull()).drop(match)
-    checked = screened.where(~F.col(maybe)).union(confirmed)
+    keyed = pages.withColumn(key, canonical_url(F.col("url")))
+    screened, maybe = with_possible_hits(keyed, key, listed, bits_per_url, salt_by)
+    match = unused_name(screened)
+    joined = _hash_joined(screened.where(maybe), listed.toDF(key).withColumn(match, F.lit(True)), key, salt_by)
+    confirmed = joined.withColumn(maybe, F.col(match).isNotNull()).drop(key, match)
+    checked = screened.where(~F.col(maybe)).drop(key).union(confirmed)
 
     url = F.col("url")
     located = checked.withColumns({"host": host_of(url), "path": _part(url, _PATH), "is_listed": F.col(maybe)})
-    return with_fields(located, _decision(rules)).drop(key, maybe)
+    return with_fields(located, _decision(rules)).drop(maybe)
 
 
-def with_possible_hits(df: DataFrame, key: str, listed: DataFrame, bits_per_url: float) -> tuple[DataFrame, str]:
+def with_possible_hits(
+    df: DataFrame, key: str, listed: DataFrame, bits_per_url: float, salt_by: Sequence[str] = ("url",)
+) -> tuple[DataFrame, str]:
     """Add a flag that is true wherever ``key`` is a ``url`` of ``listed`` and seldom elsewhere, and tell its name.
 
     A URL sets one bit in each word of one 512-bit block, so a test looks up a single row. The filter grows with the
@@ -83,9 +92,13 @@ def with_possible_hits(df: DataFrame, key: str, listed: DataFrame, bits_per_url:
     words = [F.bit_or(bit).alias(f"word{at}") for at, bit in enumerate(bits("url"))]
     blocks = settle(listed.groupBy(block("url").alias("block")).agg(*words))
     fits = n_blocks * _BYTES_PER_BLOCK_ROW <= limit_of(df.sparkSession, "broadcastBytes")
-    joined, match = with_match(df, {"block": block(key)}, blocks.hint("broadcast" if fits else "shuffle_hash"))
+    number = unused_name(df)
+    placed = df.withColumn(number, block(key))
+    match = unused_name(placed)
+    table = blocks.select(F.col("block").alias(number), F.struct("*").alias(match))
+    joined = placed.join(F.broadcast(table), number, "left") if fits else _hash_joined(placed, table, number, salt_by)
     all_set = reduce(and_, (F.col(match)[f"word{at}"].bitwiseAND(bit) != 0 for at, bit in enumerate(bits(key))))
-    return joined.withColumn(match, F.col(key).isNotNull() & F.coalesce(all_set, F.lit(False))), match
+    return joined.drop(number).withColumn(match, F.col(key).isNotNull() & F.coalesce(all_set, F.lit(False))), match
 
 
 def host_of(url: Column) -> Column:
@@ -106,6 +119,11 @@ def canonical_url(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat_ws("?", F.concat(host, path), query))
 
 
+def _hash_joined(pages: DataFrame, table: DataFrame, key: str, salt_by: Sequence[str]) -> DataFrame:
+    hot = HotKeys(pages.groupBy(key).agg(n_rows()), [key])
+    return hot.join(pages, table, salt_by, "left", hint="shuffle_hash")
+
+
 def _part(url: Column, pattern: str) -> Column:
     return F.regexp_extract(F.nvl(url, F.lit("")), pattern, 1)
 
