@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from payglass.functions.arrays import let
 from payglass.llm.difference_cover import repeated_starts
-from payglass.llm.frames import DOCUMENT_KEY, document_key, settle, text_bytes, with_fields, with_match
+from payglass.llm.frames import DOCUMENT_KEY, document_key, settle, text_bytes, with_match
 from payglass.llm.hot_keys import HotKeys
 
 _PLACE = [*DOCUMENT_KEY, "start"]
@@ -54,27 +54,29 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 100, shard_byt
     texts = docs.select(*keys, F.lit(0).cast("long").alias("start"), text_bytes().alias("data"))
     spans = reduce(DataFrame.unionByName, _repeated_spans(texts, min_length, shard_bytes))
     by_document = spans.groupBy(*DOCUMENT_KEY).agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans"))
-    joined, match = with_match(docs, document_key(), settle(by_document))
-    cut = F.arrow_udf(_cut, "kept_bytes binary, removed_spans array<struct<start: long, end: long>>")
-    result = with_fields(joined, cut(text_bytes(), F.col(match)["spans"])).drop(match)
+    runs = settle(by_document.withColumn("spans", _merged(F.col("spans"))))
+    joined, match = with_match(docs, document_key(), runs.hint("shuffle_hash"))
+    removed = F.coalesce(F.col(match)["spans"], F.array())
+    result = joined.withColumns({"kept_bytes": _without(text_bytes(), removed), "removed_spans": removed}).drop(match)
     return result.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
 def _repeated_spans(texts: DataFrame, min_length: int, shard_bytes: int) -> Iterator[DataFrame]:
     """Tables of byte ranges, possibly overlapping, that together cover exactly what has to go."""
+    # Each sighting of an anchor brings less than twice ``min_length`` bytes with it.
+    per_shard = shard_bytes // (2 * min_length)
     for gram in chain([(min_length + 3) // 4], repeat(min_length)):
         outlines = settle(texts.mapInArrow(partial(_outlines, min_length=min_length, gram=gram), _OUTLINES))
-        counted = outlines.groupBy("anchor").agg(F.expr("sum(n_seen) AS n_rows"), F.expr("sum(size) AS n_bytes"))
-        shared = settle(counted.where("n_rows > 1"))
-        n_bytes, most_bytes = shared.selectExpr("zeroifnull(sum(n_bytes))", "zeroifnull(max(n_bytes))").first()
+        shared = settle(outlines.groupBy("anchor").agg(F.expr("sum(n_seen) AS n_rows")).where("n_rows > 1"))
+        n_shared, most_shared = shared.selectExpr("zeroifnull(sum(n_rows))", "zeroifnull(max(n_rows))").first()
 
-        salt = f"pmod(xxhash64(digest, start + skip), ceil(n_bytes / {shard_bytes}))"
-        shard = f"pmod(xxhash64(anchor, {salt}), {1 + n_bytes // shard_bytes}) AS shard"
+        salt = f"pmod(xxhash64(digest, start + skip), ceil(n_rows / {per_shard}))"
+        shard = f"pmod(xxhash64(anchor, {salt}), {1 + n_shared // per_shard}) AS shard"
         wanted = HotKeys(shared, ["anchor"]).join(outlines, shared, ["digest", "start", "skip"], hint="shuffle_hash")
-        routed = wanted.selectExpr("*", shard, f"n_bytes > {shard_bytes} AS is_salted")
+        routed = wanted.selectExpr("*", shard, f"n_rows > {per_shard} AS is_salted")
         judged = settle(_sorted_in_shards(_with_text(routed, texts), min_length))
         yield judged.where("data IS NULL").drop("data")
-        if most_bytes <= shard_bytes:
+        if most_shared <= per_shard:
             return
         texts = judged.where("data IS NOT NULL").drop("end")
 
@@ -82,19 +84,20 @@ def _repeated_spans(texts: DataFrame, min_length: int, shard_bytes: int) -> Iter
 def _with_text(outlines: DataFrame, texts: DataFrame) -> DataFrame:
     """The outlined pieces with their bytes. A text is shuffled once, however many of its pieces are wanted."""
     passed_on = ["anchor", "n_seen", "shard", "is_salted"]
-    place = F.struct(*_PLACE).alias("place")
-    wanted = settle(outlines.groupBy(place).agg(F.collect_set(F.struct("skip", "size", *passed_on)).alias("wanted")))
+    wanted = settle(outlines.groupBy(*_PLACE).agg(F.collect_set(F.struct("skip", "size", *passed_on)).alias("wanted")))
 
     def filled(data: Column, outline: Column) -> Column:
         return F.struct(
-            (F.col("place.start") + outline["skip"]).alias("start"),
+            (F.col("start") + outline["skip"]).alias("start"),
             F.substring(data, outline["skip"] + 1, outline["size"]).alias("data"),
             *(outline[name].alias(name) for name in passed_on),
         )
 
     pieces = let(F.col("data"), lambda data: F.transform("wanted", lambda outline: filled(data, outline)))
-    distinct = texts.groupBy(place).agg(F.first("data").alias("data"))
-    return settle(distinct.join(wanted, "place").select("place.doc", "place.digest", F.inline(pieces)))
+    # One grouping both drops repeated rows and brings a text to its outlines.
+    together = texts.unionByName(wanted, allowMissingColumns=True).groupBy(*_PLACE)
+    met = together.agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("data", "wanted")))
+    return met.select(*DOCUMENT_KEY, F.inline(pieces))
 
 
 def _sorted_in_shards(pieces: DataFrame, min_length: int) -> DataFrame:
@@ -185,20 +188,19 @@ def _over_windows(values: np.ndarray, width: int, combine: Callable[..., np.ndar
     return values
 
 
-def _cut(texts: pa.Array, sorted_spans: pa.Array) -> pa.Array:
-    kept, removed = [], []
-    for text, spans in zip(texts, sorted_spans):
-        edges = _merged_edges(spans.values) if spans.is_valid else []
-        text = text.as_py()
-        kept.append(b"".join(text[start:end] for start, end in zip([0, *edges[1::2]], [*edges[::2], len(text)])))
-        removed.append(list(zip(edges[::2], edges[1::2])))
-    spans_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    columns = [pa.array(kept, texts.type), pa.array(removed, spans_type)]
-    return pa.StructArray.from_arrays(columns, ["kept_bytes", "removed_spans"])
+def _merged(spans: Column) -> Column:
+    """The maximal runs that sorted spans cover. No string starts in two spans, so their ends are sorted as well."""
+    firsts = F.filter(spans, lambda span, at: F.nvl(span["start"] > F.get(spans, at - 1)["end"], F.lit(True)))
+    lasts = F.filter(spans, lambda span, at: F.nvl(span["end"] < F.get(spans, at + 1)["start"], F.lit(True)))
+    return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last["end"]))
 
 
-def _merged_edges(spans: pa.StructArray) -> list[int]:
-    """Start, end, start, end and so on of the maximal runs that sorted spans cover."""
-    starts, reached = spans.field("start").to_numpy(), np.maximum.accumulate(spans.field("end").to_numpy())
-    gaps = np.flatnonzero(starts[1:] > reached[:-1])
-    return [int(starts[0]), *np.column_stack([reached[gaps], starts[gaps + 1]]).ravel().tolist(), int(reached[-1])]
+def _without(data: Column, runs: Column) -> Column:
+    """The bytes between the runs. Casting them to text and back changes none, even where a character is split."""
+
+    def joined(data: Column) -> Column:
+        starts, ends = F.concat(F.lit([0]), runs["end"]), F.concat(runs["start"], F.array(F.octet_length(data)))
+        gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+        return F.concat_ws("", gaps).cast("binary")
+
+    return let(data, joined)
