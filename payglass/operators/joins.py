@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from payglass.cluster import concurrently, limit_of, stage
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], are_stored: bool = False) -> DataFrame:
     """Inner join that cuts each key with more than ``spark.payglass.rowsPerTask`` result rows into a grid of tasks.
 
     Each side is computed once and stored. Salts come from the stored row numbers, so even equal rows are spread, and
-    a retried task sends every row to the same place again. Any number of keys may be hot.
+    a retried task sends every row to the same place again. Any number of keys may be hot. Sides that merely
+    scan stored rows, as ``are_stored`` says, are written again only if a key turns out to be hot.
     """
     spark, keys = left.sparkSession, list(keys)
-    numbered = (side.dropna(subset=keys).withColumn("_row", F.monotonically_increasing_id()) for side in (left, right))
-    left, right = concurrently(spark, [partial(stage, side) for side in numbered])
+    sides = [side.dropna(subset=keys) for side in (left, right)]
+    left, right = sides if are_stored else _stored_with_row_numbers(sides)
 
     both = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
     sizes = both.groupBy(*keys).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
@@ -31,6 +32,8 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     hot = sizes.withColumn("_n_tasks", n_tasks).where("_n_tasks > 1")
     if hot.isEmpty():
         return left.drop("_row").join(right.drop("_row"), keys)
+    if are_stored:
+        left, right = _stored_with_row_numbers(sides)
 
     # Of all grids with that many cells, this one copies the fewest rows.
     shaped = hot.withColumn("_n_left", F.expr("least(ceil(sqrt(_n_tasks * (_left / _right))), _n_tasks)"))
@@ -49,3 +52,8 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
     joined = dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), cell)
     return joined.drop("_left_salt", "_right_salt")
+
+
+def _stored_with_row_numbers(sides: Sequence[DataFrame]) -> list[DataFrame]:
+    numbered = [side.withColumn("_row", F.monotonically_increasing_id()) for side in sides]
+    return concurrently(sides[0].sparkSession, [partial(stage, side) for side in numbered])

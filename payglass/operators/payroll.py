@@ -54,7 +54,7 @@ def pay_per_person(lines: DataFrame, keys: Sequence[str], counts: Column | None
 def join_register(pay: DataFrame, register: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give one row with full pay for each of a person's register rows. A placeholder id may be very common."""
     posts = register.drop(*(column for column in pay.columns if column not in keys))
-    return salted_join(pay, posts, keys)
+    return salted_join(pay, posts, keys, are_stored=True)
 
 
 def with_agency_domain(rows: DataFrame, agencies: DataFrame, portal: str) -> DataFrame:

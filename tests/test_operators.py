@@ -105,6 +105,15 @@ def test_salted_join_equals_a_plain_one(spark, any_scale):
     left = local_rows(spark, list(enumerate(["hot"] * 300 + [None] * 50 + list("abcabz"))), "id int, key string")
     right = local_rows(spark, list(enumerate(["hot"] * 3 + ["a"] * 40 + [None, "b", "y"])), "value int, key string")
     assert_same_rows(salted_join(left, right, ["key"]), left.join(right, "key"))
+    assert_same_rows(salted_join(left, right, ["key"], are_stored=True), left.join(right, "key"))
+
+
+def test_salted_join_writes_stored_sides_again_only_for_a_hot_key(spark):
+    unique, equal = (spark.range(3000).selectExpr(f"{key} AS key") for key in ("id", "id % 1"))
+    assert not salted_join(unique, unique, ["key"], are_stored=True).inputFiles()
+    tasks = salted_join(equal, equal, ["key"], are_stored=True).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 9_000_000 and max(sizes) < 4_500_000
 
 
 def test_salted_join_spreads_a_key_that_multiplies_and_computes_each_side_once(spark):
