@@ -1,8 +1,9 @@
 """The corpus operators as jobs over a folder of tables, with the settings used in production.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``embeddings``
-(vec_id, embedding) and ``pages`` (page_id, url), each as ``<table>.parquet``. Most jobs return an audit with counts and
-digests instead of the texts, so that two runs are cheap to compare.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``embeddings`` (vec_id, embedding, label), ``conversations`` (conv_id, turn, role, text) and ``pages`` (page_id, url),
+each as ``<table>.parquet``. Most jobs return an audit with counts and digests instead of the texts, so that two runs
+are cheap to compare.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payglass.llm import language, mixing, neighbours, packing, pii, quality, simhash
+from payglass.llm import hard_negatives, language, mixing, neighbours, packing, pii, quality, simhash, toxicity
 from payglass.llm.frames import settle, text_bytes
+from payglass.llm.prefix_trie import build_trie
 from payglass.llm.sentence_dedup import remove_repeated_sentences
 from payglass.llm.suffix_dedup import remove_repeated_substrings
 from payglass.llm.url_filter import Rule, judge_urls
@@ -129,3 +131,22 @@ def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_path: str | Non
     pieces = packing.pack(read_table(spark, input_dir, "documents"), tokenizer_path or default_tokenizer())
     digested = pieces.withColumn("ids_crc32", F.crc32("ids"))
     return digested.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "row_id")
+
+
+def conversation_trie(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and the bytes that sharing saves below it."""
+    return build_trie(read_table(spark, input_dir, "conversations"))
+
+
+def training_triples(spark: SparkSession, input_dir: str, embeddings: DataFrame | None = None) -> DataFrame:
+    """Positives and their hard negatives for every embedding whose id is divisible by 100."""
+    rows = read_table(spark, input_dir, "embeddings") if embeddings is None else embeddings
+    return hard_negatives.mine(rows, rows.where("vec_id % 100 = 0"))
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the labels is held out of training, so that accuracy can be measured."""
+    held_out = F.expr("nvl(crc32(string(doc_id)) % 3 = 1, false)")
+    docs = read_table(spark, input_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, input_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -27,3 +27,23 @@ SELECT q.vec_id AS query_id, r.vec_id, list_dot_product(q.embedding::DOUBLE[], r
 FROM embeddings q JOIN embeddings r ON q.vec_id % 20 = 0 AND q.vec_id != r.vec_id
 QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY score DESC, r.vec_id) <= 20
 """
+
+TRAINING_TRIPLES = """
+WITH rounded AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+), scored AS (
+    SELECT a.vec_id AS anchor_id, r.vec_id, a.label = r.label AS is_alike,
+           list_dot_product(a.vector, r.vector)::BIGINT AS score
+    FROM rounded a JOIN rounded r ON a.vec_id % 100 = 0 AND a.vec_id != r.vec_id
+), positives AS (
+    FROM scored WHERE is_alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT p.anchor_id, p.vec_id AS positive_id,
+       row_number() OVER (PARTITION BY p.anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n
+  ON n.anchor_id = p.anchor_id AND NOT n.is_alike AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+QUALIFY rank <= 5
+"""
