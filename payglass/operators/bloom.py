@@ -25,5 +25,12 @@ class BloomFilter:
 
     def passing(self, df: DataFrame) -> DataFrame:
         """All rows whose ``hash`` is in the filter, and at most about one in two hundred of the others."""
+        return self._tested(df, "left_semi")
+
+    def failing(self, df: DataFrame) -> DataFrame:
+        """The rows that are not ``passing``, and whose ``hash`` is therefore surely not in the filter."""
+        return self._tested(df, "left_anti")
+
+    def _tested(self, df: DataFrame, how: str) -> DataFrame:
         is_set = f"_row = {self._row} AND ~_words[{self._word}] & ({self._bits}) = 0"
-        return df.join(self._rows, F.expr(is_set), "left_semi")
+        return df.join(self._rows, F.expr(is_set), how)
