@@ -1,7 +1,8 @@
 """Remove repeated passages by sliding spans of sentences (after Raffel et al., 2020).
 
 A sentence ends at a line break, or at a full stop, question or exclamation mark before white space, and keeps that
-white space. Sentences are equal if their words are, however they are spaced.
+white space. A clause that a comma, semicolon or colon sets off counts as a sentence too, because a quoted passage
+seldom begins and ends where its host's sentences do. Sentences are equal if their words are, however they are spaced.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from payglass.llm.frames import DOCUMENT_KEY, document_key, settle, with_fields, with_match
 from payglass.llm.hot_keys import HotKeys, n_rows
 
-_SENTENCE_END = re.compile(r"""[\n.!?…。！？](?:(?<=[\n。！？])|["'”’»)\]]{0,3}(?=\s))\s*""")
+_SENTENCE_END = re.compile(r"""[\n.!?…,;:。！？，；](?:(?<=[\n。！？，；])|["'”’»)\]]{0,3}(?=\s))\s*""")
 _SPANS = "doc long, digest long, start int, size int, high long, low long"
 _SPANS_PER_BATCH = 1 << 15
 
@@ -31,9 +32,9 @@ _SPANS_PER_BATCH = 1 << 15
 class SpanRule:
     """A run of sentences counts if it has ``sentences`` of them and ``min_words``, or ``enough_words`` in fewer."""
 
-    sentences: int = 3
+    sentences: int = 2
     min_words: int = 20
-    enough_words: int = 50
+    enough_words: int = 20
 
     def spans(self, word_counts: list[int]) -> list[tuple[int, int]]:
         """Start and exclusive end of the shortest run that counts from each sentence on, and up to each.

@@ -30,7 +30,7 @@ def plain_result(rows, rule=SpanRule()):
 
 
 def test_sentence_boundaries():
-    sentences = ['\n He said "stop." ', "Pi is 3.14!? ", "No mark\r\n\n", "一。", "End"]
+    sentences = ['\n He said "stop." ', "Pi is 3.14!? ", "At 9:30, ", "1,000; ", "No mark\r\n\n", "一。", "End"]
     assert split_sentences("".join(sentences)) == sentences
     assert split_sentences(" \n") == []
 
@@ -47,6 +47,21 @@ def test_texts_of_few_sentences(spark):
     assert_same_rows(remove_repeated_sentences(documents(spark, rows), rule).select(COLUMNS), plain_result(rows, rule))
 
 
+def test_passages_that_begin_and_end_inside_sentences_are_caught_and_clean_texts_stay(spark):
+    chance = random.Random(1)
+
+    def words(n):
+        return [f"w{chance.randrange(5000)}{chance.choices(['', ',', '.'], [86, 7, 7])[0]}" for _ in range(n)]
+
+    originals = [words(300) for _ in range(200)]
+    quoting = [words(40) + original[chance.randrange(200) :][:55] + words(40) for original in originals]
+    rows = [(doc_id, " ".join(text)) for doc_id, text in enumerate(originals + quoting)]
+    result = values_of(remove_repeated_sentences(documents(spark, rows)), "doc_id", "text")
+    assert result[:200] == rows[:200]
+    assert sum(len(text.split()) <= 135 - 20 for _, text in result[200:]) >= 0.93 * 200
+    assert all(text.split()[:40] == own[:40] for (_, text), own in zip(result[200:], quoting))
+
+
 def test_odd_rows(spark):
     text, long, short = prose(1, 30), prose(2, 100_000), "Yes. No. Maybe."
     rows = [
