@@ -108,8 +108,7 @@ def url_verdicts(spark: SparkSession, input_dir: str, block_list: DataFrame | No
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the corpus's size, whose sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, input_dir, "documents")
-    plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+    return mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def texts_without_repeats(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from payglass.llm.frames import settle, uniform
 from payglass.llm.hot_keys import HotKeys, n_rows
 from payglass.operators.running import with_running_total
 
+_SPACE = r"\x20\x09-\x0D"
+
 # As a struct, a null source joins and sorts like any other.
 _SOURCE = "struct(source IS NULL AS is_null, string(source) AS name) AS source"
 
@@ -32,37 +34,47 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 class Recipe:
     """The mix has ``share`` of all words, and no document more than ``max_epochs`` times.
 
-    Within a source, a document's chance of being sampled goes with ``size ** length_bias``.
+    Within a source, a document's chance of being sampled goes with ``size ** length_bias``. A source may miss its
+    target by the share ``tolerance`` for the sake of taking only whole documents.
     """
 
     share: float = 1.0
     max_epochs: int = 3
     length_bias: float = 0.25
     seed: int = 0
+    tolerance: float = 0.01
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """Each row's ``doc_id`` and ``size``, its source's ``source_size`` and ``target``, and its ``copies`` in the mix.
+    """Each row's ``doc_id`` and ``size``, its source's ``source_size`` and ``target``, and what the mix takes of it.
 
-    The sources divide the words by their ``weight``. A target stops at ``max_epochs`` times its source, and the excess
-    is shared again by weight. Every document first gets the whole copies that its source's target makes certain. The
-    rest of the target is one sample of fixed size in words: documents are ranked by random odds over their inclusion
-    odds and taken in that order. So a source misses its target by half a document at most. Reruns agree.
+    That is ``taken`` words, in so many whole ``copies``. The sources divide the words by their ``weight``. A target
+    stops at ``max_epochs`` times its source, and the excess is shared again by weight. Every document first gets the
+    whole copies that its source's target makes certain. The rest of the target is one sample of fixed size in words:
+    documents are ranked by random odds over their inclusion odds and taken in that order. The one that crosses the
+    target is taken or left, whichever comes nearer. If even that misses by more than the ``tolerance``, it gives just
+    the words that are needed. Reruns agree.
 
     A null text has size 0, gets only the whole copies and adds nothing. Null is a source like any other, and a source
     without a weight is left out of the mix. Long texts are counted whole. Repeated rows and null or repeated ids are
-    sampled as separate documents. An empty table gives no rows. Other columns are ignored.
+    sampled as separate documents. Rows tie only if they agree in id and text, and as many of them are taken as the
+    target needs. An empty table gives no rows. Other columns are ignored.
     """
-    return _planned(docs, "doc_id", weights, recipe).select("row.doc_id", "size", "source_size", "target", "copies")
+    taken = ["size * copies + extra_words AS taken", "copies"]
+    return _planned(docs, "doc_id", weights, recipe).selectExpr("row.doc_id", "size", "source_size", "target", *taken)
 
 
 def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """Each row, with all its columns, as many times as ``plan_mix`` says."""
-    return _planned(docs, "*", weights, recipe).select(F.inline(F.array_repeat("row", "copies")))
+    """Each row, with all its columns, as many times as ``plan_mix`` says. A part of a copy has the first words."""
+    first_words = F.format_string(rf"\A(?:[{_SPACE}]*+[^{_SPACE}]++){{%d}}+", "extra_words")
+    part = F.col("row").withField("text", F.regexp_substr("row.text", first_words))
+    whole = F.array_repeat("row", "copies")
+    copies = F.when(F.col("extra_words") > 0, F.concat(whole, F.array(part))).otherwise(whole)
+    return _planned(docs, "*", weights, recipe).select(F.inline(copies))
 
 
 def _planned(docs: DataFrame, carried: str, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    size = F.regexp_count(F.nvl("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    size = F.regexp_count(F.nvl("text", F.lit("")), F.lit(f"[^{_SPACE}]+")).cast("long")
     measured = docs.select(
         F.struct(carried).alias("row"),
         F.expr(_SOURCE),
@@ -77,12 +89,22 @@ def _planned(docs: DataFrame, carried: str, weights: DataFrame, recipe: Recipe)
     def ranked(by_source: DataFrame) -> DataFrame:
         return hot_sources.join(sized, by_source, ["row_no"]).withColumn("rank", _pareto_rank())
 
-    candidates = ranked(sources).where("size > 0 AND rest > 0").select("source", "rank", "row_no", "size", "rest")
-    in_order = with_running_total(candidates, ["source"], ["rank", "row_no"], "size")
-    chosen = in_order.where("running_total - size / 2 <= rest")
-    cutoffs = chosen.groupBy("source").agg(F.expr("max(struct(rank, row_no)) AS cutoff"))
-    copies = F.expr("whole + int(size > 0 AND nvl(struct(rank, row_no) <= cutoff, false))")
-    return ranked(settle(sources.join(cutoffs, "source", "left"))).withColumn("copies", copies)
+    candidates = ranked(sources).where("size > 0 AND rest > 0")
+    in_order = with_running_total(
+        candidates.select("source", "rank", "row_no", "size", "rest", "target"), ["source"], ["rank", "row_no"], "size"
+    )
+    crossing = (
+        in_order.where("running_total >= rest AND running_total - size < rest")
+        .withColumn("needed", F.expr("rest - (running_total - size)"))
+        .withColumn("nearer", F.expr("if(2 * needed >= size, size, 0)"))
+    )
+    last_words = f"if(abs(nearer - needed) <= {float(recipe.tolerance)!r}D * target, nearer, bigint(round(needed)))"
+    cutoffs = crossing.selectExpr("source", "struct(rank, row_no) AS cutoff", f"{last_words} AS last_words")
+    sampled = "CASE WHEN struct(rank, row_no) < cutoff THEN size WHEN row_no = cutoff.row_no THEN last_words ELSE 0 END"
+    planned = ranked(settle(sources.join(cutoffs, "source", "left"))).withColumn("sampled", F.expr(sampled))
+    return planned.selectExpr(
+        "*", "whole + int(size > 0 AND sampled = size) AS copies", "if(sampled < size, sampled, 0) AS extra_words"
+    )
 
 
 def _source_totals(sized: DataFrame, weights: DataFrame) -> DataFrame:
