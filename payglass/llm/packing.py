@@ -1,11 +1,12 @@
 """Pack tokenized documents into training sequences by the sum-of-squares rule (Csirik et al., 2006).
 
-Each partition is packed online where it lies, so no text or token is shuffled, and only the sequences still being
-filled are held in memory.
+Each partition is packed where it lies, so no text or token is shuffled. The packer sees only lengths. Meanwhile the ids
+wait in a local sort, which Spark can spill, and come out of it next to their places.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from itertools import count, islice
@@ -24,19 +25,20 @@ from payglass.storage.folder import Folder
 _COUNTS = ("doc_id", "row_id", "doc_tokens", "start", "length", "sequence_id", "offset")
 _PIECES = pa.schema(dict.fromkeys(_COUNTS, pa.int64()) | {"ids": pa.binary()})
 _IDS_PER_PARTITION = 1 << 33
-_PIECES_PER_BATCH = 2048
+_ROWS_PER_BATCH = 1024
 
 
 class Piece(NamedTuple):
-    """Consecutive ``ids`` of a document, after ``start`` others."""
+    """So many consecutive ids of a document, after ``start`` others."""
 
-    document: tuple
+    row_id: int
     start: int
-    ids: np.ndarray
+    length: int
 
     def cut(self, length: int) -> tuple[Piece, Piece]:
-        """The first ``length`` ids, and the rest."""
-        return self._replace(ids=self.ids[:length]), self._replace(start=self.start + length, ids=self.ids[length:])
+        """The first ``length`` ids, or all if there are fewer, and the rest."""
+        length = min(length, self.length)
+        return self._replace(length=length), Piece(self.row_id, self.start + length, self.length - length)
 
 
 def pack(
@@ -51,25 +53,29 @@ def pack(
 
     A null text is empty and so is just ``end_id``. Texts of any length are packed whole. Repeated rows, and null or
     repeated ids, are separate documents. An empty table gives no rows, and other columns are ignored. Rows are taken in
-    the order of id and text, so a retried task packs exactly as before.
+    a shuffled order, which keeps copies apart. It follows from their ids and texts, so a retried task packs as before.
     """
     folder, _, name = str(tokenizer_path).rpartition("/")
     encoder = Encoder(Folder(docs.sparkSession, folder or ".").read(name).decode())
 
-    def documents(batches: Iterator[pa.RecordBatch], row_ids: Iterator[int]) -> Iterator[Piece]:
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                ended = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
-                yield Piece((doc_id, next(row_ids), len(ended)), 0, ended)
+    def ids_and_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_id, lengths = TaskContext.get().partitionId() * _IDS_PER_PARTITION, array("q")
+
+        def documents() -> Iterator[dict]:
+            for batch in batches:
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                    ended = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
+                    yield {"doc_id": doc_id, "row_id": first_id + len(lengths), "ids": ended.tobytes()}
+                    lengths.append(len(ended))
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() * _IDS_PER_PARTITION
-        rows = _rows(sequences(documents(batches, count(first_id)), capacity, max_padding), first_id)
-        while some := list(islice(rows, _PIECES_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*some)], schema=_PIECES)
+        yield from _in_batches(documents())
+        order = map(int, np.random.default_rng(0).permutation(len(lengths)))
+        windows = sequences((Piece(first_id + at, 0, lengths[at]) for at in order), capacity, max_padding)
+        yield from _in_batches(_places(windows, first_id))
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(nvl(text, '')) AS text")
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(packed, from_arrow_schema(_PIECES))
+    placed = texts.sortWithinPartitions("doc_id", "text").mapInArrow(ids_and_places, from_arrow_schema(_PIECES))
+    return placed.sortWithinPartitions("row_id", "start").mapInArrow(_with_ids, from_arrow_schema(_PIECES))
 
 
 def assemble(pieces: DataFrame) -> DataFrame:
@@ -79,18 +85,13 @@ def assemble(pieces: DataFrame) -> DataFrame:
     return ordered.selectExpr("sequence_id", ids, "pieces.offset AS offsets")
 
 
-def sequences(
-    documents: Iterable[Piece], capacity: int, max_padding: float, max_open: int = 8192
-) -> Iterator[list[Piece]]:
-    """Pack a stream. Whenever ``max_open`` windows are partly filled, they are closed and packing starts afresh."""
+def sequences(documents: Iterable[Piece], capacity: int, max_padding: float) -> Iterator[list[Piece]]:
+    """Pack a stream. A window is handed over once it is full or the stream ends, and any number may be open."""
     packer = SumOfSquaresPacker(capacity)
     for rest in documents:
-        while len(rest.ids):
+        while rest.length:
             piece, rest = rest.cut(capacity)
-            yield from packer.place(piece._replace(ids=piece.ids.copy()))
-        if packer.n_open >= max_open:
-            yield from packer.close(max_padding)
-            packer = SumOfSquaresPacker(capacity)
+            yield from packer.place(piece)
     yield from packer.close(max_padding)
 
 
@@ -98,7 +99,7 @@ class SumOfSquaresPacker:
     """Partly filled windows by fill level. ``counts[level]`` is their number, and stays 0 for empty and full."""
 
     def __init__(self, capacity: int):
-        self.capacity, self.n_open, self._n_full = capacity, 0, 0
+        self.capacity, self._n_full = capacity, 0
         self.counts = np.zeros(capacity + 1, np.int32)
         self._windows: dict[int, list[list[Piece]]] = defaultdict(list)
 
@@ -112,17 +113,16 @@ class SumOfSquaresPacker:
 
     def place(self, piece: Piece) -> Iterator[list[Piece]]:
         """Put a piece at its best level, and hand over its window if that fills it."""
-        level = self.best_level(len(piece.ids))
+        level = self.best_level(piece.length)
         window = self._take(level) if level else []
         window.append(piece)
-        level += len(piece.ids)
+        level += piece.length
         if level == self.capacity:
             self._n_full += 1
             yield window
         else:
             self._windows[level].append(window)
             self.counts[level] += 1
-            self.n_open += 1
 
     def close(self, max_padding: float) -> Iterator[list[Piece]]:
         """Hand over all windows, fullest first. Once the padding is used up, gaps are filled from the emptiest."""
@@ -136,8 +136,8 @@ class SumOfSquaresPacker:
                 loose = loose or self._take(levels.popleft())
                 piece, rest = loose.pop().cut(room)
                 window.append(piece)
-                room -= len(piece.ids)
-                if len(rest.ids):
+                room -= piece.length
+                if rest.length:
                     loose.append(rest)
             yield window
         if loose:
@@ -145,13 +145,34 @@ class SumOfSquaresPacker:
 
     def _take(self, level: int) -> list[Piece]:
         self.counts[level] -= 1
-        self.n_open -= 1
         return self._windows[level].pop()
 
 
-def _rows(windows: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
+def _places(windows: Iterable[list[Piece]], first_id: int) -> Iterator[dict]:
     for sequence_id, window in enumerate(windows, first_id):
         offset = 0
         for piece in window:
-            yield *piece.document, piece.start, len(piece.ids), sequence_id, offset, piece.ids.tobytes()
-            offset += len(piece.ids)
+            yield piece._asdict() | {"sequence_id": sequence_id, "offset": offset}
+            offset += piece.length
+
+
+def _with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each place its ids, from the row with all of the document's that comes just before its places."""
+
+    def pieces() -> Iterator[dict]:
+        document = None
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_PER_BATCH):
+                for row in batch.slice(first, _ROWS_PER_BATCH).to_pylist():
+                    if row["start"] is None:
+                        document = row
+                    else:
+                        ids = document["ids"][4 * row["start"] : 4 * (row["start"] + row["length"])]
+                        yield row | {"doc_id": document["doc_id"], "doc_tokens": len(document["ids"]) // 4, "ids": ids}
+
+    return _in_batches(pieces())
+
+
+def _in_batches(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _PIECES)

@@ -25,7 +25,7 @@ _BEGINS_NO_SPACE = ~np.isin(np.arange(256), [chr(code).encode()[0] for code in r
 
 # Separates words that are encoded together. It lies outside the stable ranges, so no ordinary text holds it.
 _WORD_END, _WORD_END_ID = "\uffff", 2**32 - 1
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 2 << 20
 
 
 class Encoder:

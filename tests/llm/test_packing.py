@@ -80,17 +80,27 @@ def test_each_placement_leaves_the_least_sum_of_squares():
 
     for size in chance.choices(range(1, 21), weights=range(1, 21), k=500):
         least = min(squares_after(level, size) for level in range(21 - size) if level == 0 or packer.counts[level])
-        list(packer.place(packing.Piece((), 0, np.zeros(size))))
+        list(packer.place(packing.Piece(0, 0, size)))
         assert (packer.counts**2).sum() == least
 
 
-def test_documents_that_never_fit_together_are_cut_and_few_windows_stay_open():
-    stream = (packing.Piece((number,), 0, np.zeros(11)) for number in range(1000))
-    windows = packing.sequences(stream, capacity=20, max_padding=0.01, max_open=100)
-    first = next(windows)
-    assert next(stream).document == (100,)
-    fills = [sum(len(piece.ids) for piece in window) for window in [first, *windows]]
-    assert sum(fills) == 11 * 999 and np.mean(fills) > 0.97 * 20
+def test_documents_that_never_fit_together_are_cut_at_the_end():
+    windows = packing.sequences((packing.Piece(n, 0, 11) for n in range(1000)), capacity=20, max_padding=0.01)
+    fills = [sum(piece.length for piece in window) for window in windows]
+    assert sum(fills) == 11 * 1000 and np.mean(fills) > 0.98 * 20
+
+
+def test_any_number_of_windows_may_wait_for_the_documents_that_fill_them():
+    stream = (packing.Piece(n, 0, length) for n, length in enumerate([11] * 20_000 + [9] * 20_000))
+    windows = list(packing.sequences(stream, capacity=20, max_padding=0.01))
+    assert [[piece.length for piece in window] for window in windows] == [[11, 9]] * 20_000
+
+
+def test_copies_seldom_share_a_sequence(spark):
+    rows = [(doc_id, prose(doc_id, 5 + doc_id % 9)) for doc_id in range(600) for _ in range(3)]
+    pieces = rows_of(packing.pack(documents(spark, rows).coalesce(1), jobs.default_tokenizer(), capacity=128))
+    windows = [[piece["doc_id"] for piece in own] for own in gapless(pieces, "sequence_id", "offset").values()]
+    assert np.mean([len(set(ids)) < len(ids) for ids in windows]) < 0.03
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
