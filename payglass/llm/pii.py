@@ -23,6 +23,28 @@ _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 _CONTEXT_CHARS = 40
 _CUE_WEIGHT = 0.3
 
+# The countries that have international bank account numbers of each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -38,7 +60,7 @@ class Kind:
     confirms: Callable[[Column], Column]
     score: float
     cues: str
-    counter_cues: str = "example|sample|dummy"
+    counter_cues: str = "(?<![.@])example|sample|dummy"
     always_kept: bool = False
 
 
@@ -71,6 +93,14 @@ def passes_mod_11(span: Column) -> Column:
     return varies & let(_digits(span), lambda digits: checks(digits, 9) & checks(digits, 10))
 
 
+def _iban_pattern() -> str:
+    """A number ends where its country's length says, so a word that follows is no part of it."""
+    rest = "[0-9]{2}(?: ?[A-Z0-9])"
+    by_length = [f"(?:{'|'.join(codes.split())}){rest}{{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()]
+    elsewhere = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}[0-9])\b(?:{'|'.join([*by_length, elsewhere])})\b"
+
+
 def _has_byte_parts(span: Column) -> Column:
     return F.forall(F.split(span, r"\."), lambda part: part.try_cast("int") <= 255)
 
@@ -118,7 +148,7 @@ KINDS = (
     ),
     Kind(
         "iban",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        pattern=_iban_pattern(),
         needs="[A-Z][0-9]{2}",
         confirms=passes_mod_97,
         score=0.7,
@@ -140,6 +170,14 @@ KINDS = (
         score=0.3,
         cues="ssn|social security",
     ),
+    Kind(
+        "secret",
+        pattern=r"""(?<=[=:"' ])(?=[A-Za-z0-9_+/-]{16})(?<=[=:] {0,3}["']?)[A-Za-z0-9_+/-]++=*+""",
+        needs="[=:]",
+        confirms=lambda span: span.rlike("[0-9]") & span.rlike("[A-Za-z]") & ~span.startswith("/"),
+        score=0.3,
+        cues=r"\w*(?:token|secret|key|password|passwd)",
+    ),
 )
 
 
