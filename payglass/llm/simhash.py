@@ -16,8 +16,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payglass.cluster import limit_of
 from payglass.llm.frames import DOCUMENT_KEY, document_key, settle, text_bytes, unused_name
 from payglass.llm.hot_keys import HotKeys, n_rows
+from payglass.operators.bloom import BYTES_PER_KEY, BloomFilter
 from payglass.operators.graph import connected_components
 from payglass.operators.union_find import unite
 
@@ -55,15 +57,27 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Exactly one whole row of each group: the one with the least ``doc_id``, nulls last, ties settled by content."""
-    distinct = _with_components(_marked(docs, shingle_words), F.struct(*DOCUMENT_KEY), max_distance)
-    key = unused_name(docs)
-    survivors = distinct.groupBy("component").agg(F.min("least").alias(key))
-    others = F.to_json(F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns)))
-    keyed = docs.withColumn(key, F.struct(*(column.alias(name) for name, column in document_key().items())))
-    place = unused_name(keyed)
-    once = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others))).where(f"{place} = 1")
-    return once.join(survivors, key, "left_semi").drop(key, place)
+    """Exactly one whole row of each group: the one with the least ``doc_id``, nulls last, ties settled by content.
+
+    Who stays is decided on keys alone. A Bloom filter of the keys that lose or are repeated then lets most rows pass
+    where they lie, and only its hits are shuffled for the exact answer. The filter never outgrows
+    ``spark.payglass.broadcastBytes``; beyond that it merely has more hits. An empty table gives no rows, and all
+    columns pass through, whatever their names.
+    """
+    marked, key = _marked(docs, shingle_words), F.struct(*DOCUMENT_KEY)
+    distinct = _with_components(marked, key, max_distance)
+    survivors = distinct.groupBy("component").agg(F.min("least").alias("key")).selectExpr("key", "true AS stays")
+    verdicts = marked.groupBy(key.alias("key")).count().join(survivors, "key", "left")
+    doubtful = settle(verdicts.where("stays IS NULL OR count > 1"))
+    most_keys = max(limit_of(docs.sparkSession, "broadcastBytes"), 0) // BYTES_PER_KEY
+    screen = BloomFilter(doubtful.selectExpr("key.digest AS hash"), min(doubtful.count(), most_keys))
+
+    keyed = docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in document_key().items()))
+    keyed = keyed.select("row", key.alias("key"), F.col("digest").alias("hash"))
+    others = F.to_json(F.col("row").dropFields("text"))
+    once = screen.passing(keyed).withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(others)))
+    cleared = once.where("place = 1").join(doubtful.where("stays IS NULL"), "key", "left_anti")
+    return screen.failing(keyed).select("row.*").union(cleared.select("row.*"))
 
 
 def fingerprint(data: Column, shingle_words: int = 4) -> Column:
