@@ -2,7 +2,7 @@
 
 Every stage works on all that the one before kept. Its result is written as Parquet to the cluster's shared folder and
 read back, so a lost executor never costs more than the stage at hand. All stages but the last return the columns they
-got.
+got, whatever their names. Every stage uses texts of any length whole, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -15,30 +15,47 @@ from payglass.llm.frames import settle
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in which no known language has half of the words."""
+    """Drop documents without letters, and those in which no known language has half of the words.
+
+    So null and empty texts go. A null ``lang`` teaches nothing but its row is judged, and repeated rows all stay or go.
+    """
     return language.keep_identified(docs, language.train(docs), min_score=0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    One of repeated rows stays, as does one of all null and empty texts. Null ids come last, and content settles ties.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with placeholders, and bring ``n_chars`` up to date."""
-    return pii.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data with placeholders. Every row stays, and null and empty texts stay as they are."""
+    return _recounted(pii.mask_personal_data(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights. Copies keep their ``doc_id``."""
-    return mixing.mix(docs, mixing.cyclic_weights(docs, jobs.SOURCE_WEIGHTS))
+    """Repeat or leave out documents until the sources have their target weights. Copies keep their ``doc_id``.
+
+    Null is a source like any other. Null and empty texts weigh nothing, and repeated rows are sampled separately.
+    """
+    return _recounted(mixing.mix(docs, mixing.cyclic_weights(docs, jobs.SOURCE_WEIGHTS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and place its pieces, with their ids, in sequences of 2,048 tokens."""
+    """Tokenize the mix and place its pieces, with their ids, in sequences of 2,048 tokens.
+
+    A null or empty text is just the end mark. Repeated rows and null ids are packed as separate documents.
+    """
     return packing.pack(docs, jobs.default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
+def _recounted(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars`` up to date, if there is such a column."""
+    return docs.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
+
+
 STAGES = [
     ("language_id", keep_identified),
     ("simhash_near_dedup", drop_near_duplicates),
