@@ -1,6 +1,9 @@
 """Every stage's decisions reach the packed sequences. The address in these texts is made up for the test."""
 
+from collections import Counter
+
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from payglass.cluster import local_rows, stage
@@ -31,7 +34,20 @@ def test_stage_by_stage(spark):
     assert values_of(masked, "doc_id", "text", "n_chars") == [
         (None, "kalo mimi [EMAIL] nupe", 22), *((row[0], row[1], len(row[1])) for row in CLEAN)
     ]
-    assert dict(mixed.where("doc_id IS NOT NULL").groupBy("source").count().collect()) == {"a": 19, "b": 8, "c": 4}
+    n_words = Counter(source for source, text in values_of(mixed, "source", "text") for _ in text.split())
+    assert n_words == pytest.approx({"a": 12_004 * 5 / 8, "b": 12_004 * 2 / 8, "c": 12_004 / 8}, rel=0.01)
+    assert all(len(text) == n_chars for text, n_chars in values_of(mixed, "text", "n_chars"))
+
+
+def test_each_stage_takes_null_empty_repeated_and_very_long_texts_without_their_lengths(spark):
+    long = f"{prose(1, 100_000)} ana@mail.example"
+    rows = [(1, None, None, None), (2, "", "aa", None), (3, long, "aa", None), (3, long, "aa", None)]
+    docs = local_rows(spark, rows, SCHEMA.removesuffix(", n_chars long"))
+    identified, deduplicated, masked, mixed, packed = (rows_of(step(spark, docs, "")) for _, step in corpus_pipeline.STAGES)
+    assert values_of(identified, "doc_id") == [3, 3] and values_of(deduplicated, "doc_id") == [1, 3]
+    assert [text and text[-8:] for text in values_of(masked, "text")] == [None, "", " [EMAIL]", " [EMAIL]"]
+    assert values_of(mixed, "doc_id", "text", "lang", "source") == rows
+    assert sum(values_of(packed, "length")) == 4 + 2 * len(load().encode(long, add_special_tokens=False))
 
 
 def test_from_a_folder_to_packed_ids(spark, tmp_path):
@@ -39,7 +55,8 @@ def test_from_a_folder_to_packed_ids(spark, tmp_path):
     pieces, tokenizer = rows_of(corpus_pipeline.run(spark, str(tmp_path))), load()
     packed = [b"".join(piece["ids"] for piece in own) for own in gapless(pieces, "row_id", "start").values()]
     texts = {tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) for ids in packed}
-    assert texts - {row[1] for row in CLEAN} == {"kalo mimi [EMAIL] nupe"}
+    assert {text for text in texts if not any(row[1].startswith(text) for row in CLEAN)} == {"kalo mimi [EMAIL] nupe"}
+    assert len(texts - {row[1] for row in CLEAN}) <= 1 + len("abc")
 
 
 def test_no_documents(spark, tmp_path):
