@@ -38,6 +38,14 @@ def _attribute_value(name: str) -> str:
     return rf"<[a-z][^\s/>]*+(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+{wanted}{value}"
 
 
+@cache
+def _old_style_reference() -> str:
+    """A name that needs no semicolon, as group 1, unless it only begins a longer name that has one."""
+    old = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+    longer = [name for name in html5 if name.startswith(tuple(old)) and name.removesuffix(";") not in old]
+    return f"&(?!{'|'.join(longer)})({'|'.join(old)});?"
+
+
 @cache
 def _decoder() -> str:
     """SQL for the function that decodes a text. It cuts the text up first, so nothing is decoded twice."""
@@ -110,8 +118,12 @@ def raw_attributes_within(element: Column, name: str) -> Column:
 
 
 def raw_text(element: Column) -> Column:
-    """All text inside an element, as written but without tags."""
-    return F.regexp_replace(element, _TAG, "")
+    """All text inside an element, without tags and not yet decoded.
+
+    In text, unlike in attributes, the longest known name after an ``&`` is a reference whatever follows it. Such names
+    get their semicolon here.
+    """
+    return F.regexp_replace(F.regexp_replace(element, _TAG, ""), _old_style_reference(), "&$1;")
 
 
 def first_within_class(markup: Column, class_name: str, name: str) -> Column:

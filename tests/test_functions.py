@@ -3,6 +3,7 @@
 import hashlib
 from datetime import date
 from decimal import Decimal
+from html import unescape
 from html.entities import html5
 
 from hypothesis import given
@@ -160,3 +161,10 @@ def test_character_references_are_decoded_once(spark):
         None: None,
     }
     check(spark, html.unescape, cases | {f"&{name} ": f"{decoded} " for name, decoded in html5.items()})
+
+
+def test_in_text_the_longest_known_name_is_a_reference_whatever_follows(spark):
+    texts = ["Remunera&ccedil&atildeo", "&notit; &notin; &notin", "?a&copy=1", "&amp;amp &ampamp;", "&no; &"]
+    texts += [f"&{name}x &{name.rstrip(';')}x;" for name in html5]
+    check(spark, html.text_of, {f"<a>[{text}]</a>": unescape(f"[{text}]") for text in texts})
+    check(spark, lambda anchor: html.attribute(anchor, "href"), {"<a href='?a&copy=1&regx'>": "?a&copy=1&regx"})
