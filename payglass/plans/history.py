@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,25 +65,37 @@ def monthly_payroll_history(
 def merge_pay_intervals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each employee's recurring pay as validity intervals in the table ``pay_intervals``.
 
-    Lines that no earlier run has taken, whatever their landing time, are first entered in the table ``taken_lines``
-    in one numbered batch for each year of landing. The history remembers the last batch that it merged, so every
-    line counts exactly once however the job is stopped or repeated.
+    Only the archive's files that ``taken_files`` does not list are read. The ids of their lines that no earlier run has
+    taken, whatever their landing time, are first entered in ``taken_lines``, in one numbered batch for each year of
+    landing. The history remembers the last batch that it merged, and the files are listed last. So every line counts
+    exactly once, however the job is stopped or repeated and even if the archive is rewritten.
     """
-    outputs = Outputs(spark, output_dir)
+    tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
     taken, history = outputs.table("taken_lines", "batch_no"), outputs.keyed_table("pay_intervals", EMPLOYEE)
-    new = lines = _lines(spark, input_dir).drop("agency", "staff_name", "job_title")
+    taken_files = outputs.table("taken_files")
+    files, lines = tables.landed_since("pay_lines", taken_files.read() if taken_files.exists else None)
+    new = lines = lines.drop("agency", "staff_name", "job_title")
+
+    def merge(batch: DataFrame, number: int) -> None:
+        history.merge(pay_lines.month_intervals(batch), pay_lines.coalesce_intervals, number)
+
+    n_batches = taken.position or 0
+    for stopped in range((history.table.position or 0) + 1, n_batches + 1):
+        merge(lines.join(taken.read([(str(stopped),)]), "line_id", "left_semi"), stopped)
     if taken.exists:
-        new = stage(lines.join(taken.read(), "line_id", "left_anti"))
+        nearby = taken.read().where(F.col("line_id").between(*lines.agg(F.min("line_id"), F.max("line_id")).first()))
+        new = stage(lines.join(nearby, "line_id", "left_anti"))
 
     year = F.year(utc_day(F.col("landed_at")))
     years = new.select(F.sort_array(F.collect_set(year))).first()[0]
     if years:
-        n_batches = taken.position or 0
-        batch_no = n_batches + F.array_position(F.lit(years), year)
-        taken.append(new.withColumn("batch_no", batch_no).drop("landed_at"), position=n_batches + len(years))
-
-    for number in range((history.table.position or 0) + 1, (taken.position or 0) + 1):
-        history.merge(pay_lines.month_intervals(taken.read([(str(number),)])), pay_lines.coalesce_intervals, number)
+        batch_no = (n_batches + F.array_position(F.lit(years), year)).alias("batch_no")
+        taken.append(new.select("line_id", batch_no), position=n_batches + len(years))
+    for number, own in enumerate(years, n_batches + 1):
+        instants = (edge.replace(year=own, tzinfo=timezone.utc) for edge in (datetime.min, datetime.max))
+        merge(new.where(F.col("landed_at").between(*instants)), number)
+    if not files.isEmpty():
+        taken_files.append(files)
     return history.read() if history.exists else pay_lines.month_intervals(lines)
 
 

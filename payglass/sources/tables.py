@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from threading import Lock
@@ -69,6 +70,15 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def landed_since(self, name: str, known_files: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """A table's files that are not among ``known_files`` or have changed, and their rows. No other is opened."""
+        listed = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
+        files = listed.select("path", "length", "modificationTime")
+        # The names are held here only as Spark holds those of any table that it reads.
+        new = (files if known_files is None else files.subtract(known_files)).toArrow()
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in new["path"].to_pylist()]
+        return self.spark.createDataFrame(new, files.schema), self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+
     def once(self, question: Callable[[Tables], T]) -> T:
         """``question(self)``, worked out only the first time that any of a job's threads asks."""
         with self._lock:

@@ -1,6 +1,7 @@
 """Business rules on inputs small enough to work out by hand. The cut-off pages and invites are made up."""
 
 import json
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -186,6 +187,21 @@ def test_late_lines_split_and_join_stored_intervals(spark, tmp_path):
     assert merge(*late) == merge() == [(1, 1, 10, False), (2, 2, 15, False), (3, 5, 10, True)]
 
 
+def test_a_merge_opens_only_new_files_and_takes_no_line_of_theirs_twice(spark, tmp_path):
+    def merge(*lines):
+        intervals = history.merge_pay_intervals(spark, land(tmp_path / "in", pay_lines=lines), tmp_path / "out")
+        return values_of(intervals, "recurring_pay")
+
+    first = pay_line("01/2021", "10")
+    assert merge(first) == [10]
+    (taken,) = (tmp_path / "in" / "pay_lines.parquet").iterdir()
+    before = taken.stat()
+    # The file is ruined on purpose, in a way that no listing shows.
+    taken.write_bytes(bytes(before.st_size))
+    os.utime(taken, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert merge(first, pay_line("01/2021", "5")) == [15]
+
+
 def test_lines_count_once_whatever_their_landing_time_and_wherever_a_run_stops(spark, tmp_path, monkeypatch):
     def merge(*lines):
         intervals = history.merge_pay_intervals(spark, land(tmp_path / "in", pay_lines=lines), tmp_path / "out")
