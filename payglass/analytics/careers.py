@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import materialize
+from payglass.cluster import materialize, stage
 from payglass.operators.agencies import AGENCY_KEY
 from payglass.operators.graph import connected_components
+from payglass.operators.joins import join_summary
 from payglass.operators.pay_lines import EMPLOYEE, typed
 
 _IDENTITY = ["portal", "agency", "staff_no", "staff_name"]
@@ -56,9 +57,9 @@ def identity_chains(lines: DataFrame) -> DataFrame:
         "node", F.expr("to_json(array(portal, staff_no))")
     )
     edges = identities.selectExpr("node AS src", "to_json(array(portal, agency, staff_name)) AS dst")
-    linked = identities.join(connected_components(edges), "node")
+    linked = stage(identities.join(connected_components(edges), "node"))
     chains = linked.groupBy("component").agg(F.expr("min(staff_no) AS chain_id"), F.expr("count(*) AS chain_size"))
-    return linked.join(chains, "component").select(*_IDENTITY, "chain_id", "chain_size")
+    return join_summary(linked, chains, ["component"]).select(*_IDENTITY, "chain_id", "chain_size")
 
 
 def _absent(months: str, offset: int) -> Column:

@@ -16,9 +16,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import materialize, materialize_with, spread
+from payglass.cluster import materialize, materialize_with, stage, spread
 from payglass.functions.text import name_key
 from payglass.operators.graph import connected_components
+from payglass.operators.joins import join_summary
 from payglass.operators.similarity import one_edit_apart
 
 # How often two rows of one person differ in spelling, and agree in agency and in pay.
@@ -42,13 +43,13 @@ def link_people(rows: DataFrame) -> DataFrame:
 
     components = connected_components(placed.selectExpr("node AS src", "explode(hubs) AS dst").where("src != dst"))
     linked = placed.drop("hubs").join(components, "node", "left")
-    linked = linked.withColumn("component", F.expr("nvl(component, node)"))
+    linked = stage(linked.withColumn("component", F.expr("nvl(component, node)")))
     people = linked.groupBy("component").agg(
         F.expr("min(row_id) AS person_id"),
         F.expr("count(*) AS person_rows"),
         F.expr("bigint(size(collect_set(portal))) AS person_portals"),
     )
-    return linked.join(people, "component").drop("component", "node")
+    return join_summary(linked, people, ["component"]).drop("component", "node")
 
 
 def _with_hubs(rows: DataFrame) -> DataFrame:

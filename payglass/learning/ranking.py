@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from payglass.cluster import materialize, materialize_with
 from payglass.functions.addresses import login_first, login_last
 from payglass.functions.text import fold, name_key, words
+from payglass.operators.joins import join_summary
 from payglass.operators.running import with_running_total
 
 TRAIN_BEFORE = datetime(2024, 2, 15, tzinfo=timezone.utc)
@@ -46,7 +47,7 @@ def _candidates(matches: DataFrame) -> DataFrame:
     names = materialize(matches.groupBy("email", "staff_name").agg(F.expr("max(monthly_pay) AS pay")))
     rivals = names.groupBy("email").agg(F.expr("count(*) AS n_names"), F.expr("max(pay) AS top_pay"))
     email = fold(F.col("email"))
-    described = names.join(rivals.where("n_names > 1"), "email").withColumns(
+    described = join_summary(names, rivals.where("n_names > 1"), ["email"]).withColumns(
         {"words": words(fold(F.col("staff_name"))), "login_first": login_first(email), "login_last": login_last(email)}
     )
     features = ", ".join(f"nanvl(zeroifnull(double({feature})), 0)" for feature in _FEATURES)

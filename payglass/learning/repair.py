@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payglass.cluster import materialize, materialize_with
+from payglass.operators.joins import join_summary
 from payglass.operators.pay_lines import EMPLOYEE, typed
 
 HOLD_OUT_FROM = date(2022, 11, 1)
@@ -93,7 +94,7 @@ def impute_amounts(lines: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> Dat
     by_distance = "transform(history, known -> struct(nvl(abs(known.day_no - day_no), 99999), known.amount AS amount))"
     own = wanted.withColumn("nearest", F.expr(f"slice(sort_array({by_distance}), 1, 3).amount"))
     own = own.withColumn("own_amount", _median("nearest")).drop("history", "nearest")
-    known = own.join(levels, EMPLOYEE, "left").join(labels, "label", "left")
+    known = join_summary(own.join(levels, EMPLOYEE, "left"), labels, ["label"], "left")
     estimate = F.coalesce("own_amount", F.expr("label_share * level"), "label_amount", F.lit(overall["usual"]))
     return known.select("line_id", "is_held_out", estimate.alias("estimated_amount"))
 

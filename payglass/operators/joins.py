@@ -1,7 +1,8 @@
-"""An equi-join for keys that may be common on both sides.
+"""Equi-joins on keys of which one may hold a large share of the rows.
 
-Joins in which one side has unique keys are left to Spark, whose adaptive execution broadcasts a small side and splits
-partitions that are large in bytes. It cannot see that a few thousand rows on each side will multiply into millions.
+Spark's adaptive execution broadcasts a small side, and splits partitions that are large in bytes if both sides come
+straight from a shuffle. It does not split a join to a fresh aggregate on the join's key, and it cannot see that a few
+thousand rows on each side will multiply into millions. These joins cover those two cases.
 """
 
 from __future__ import annotations
@@ -13,6 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payglass.cluster import concurrently, limit_of, stage
+from payglass.operators.heavy_hitters import JoinSketch
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join an aggregate that has one row per key. It is stored first, so that Spark can split a key's ``rows``."""
+    return rows.join(stage(summary), list(keys), how)
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], are_stored: bool = False) -> DataFrame:
@@ -22,22 +29,40 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], are_stor
     a retried task sends every row to the same place again. Any number of keys may be hot. Sides that merely
     scan stored rows, as ``are_stored`` says, are written again only if a key turns out to be hot.
     """
-    spark, keys = left.sparkSession, list(keys)
+    keys = list(keys)
     sides = [side.dropna(subset=keys) for side in (left, right)]
     left, right = sides if are_stored else _stored_with_row_numbers(sides)
-
     both = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
     sizes = both.groupBy(*keys).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
-    n_tasks = F.expr(f"ceil(double(_left) * _right / {limit_of(spark, 'rowsPerTask')})")
-    hot = sizes.withColumn("_n_tasks", n_tasks).where("_n_tasks > 1")
-    if hot.isEmpty():
-        return left.drop("_row").join(right.drop("_row"), keys)
-    if are_stored:
+    grids = _grids(sizes, keys)
+    if are_stored and grids is not None:
         left, right = _stored_with_row_numbers(sides)
+    return _join_in_grids(left, right, keys, grids)
+
+
+def sketched_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sketch: JoinSketch) -> DataFrame:
+    """``salted_join`` that reads each side only to join it, because a ``sketch`` tells the hot keys.
 
+    Each side has a column ``_row`` that tells its rows apart. A wrong estimate changes the tasks but never the rows.
+    """
+    sizes = sketch.sizes(keys)
+    return _join_in_grids(left, right, list(keys), None if sizes is None else _grids(sizes, keys))
+
+
+def _grids(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys with the number of shares of each side, or None if there are none."""
+    n_tasks = F.expr(f"ceil(double(_left) * _right / {limit_of(sizes.sparkSession, 'rowsPerTask')})")
+    hot = sizes.withColumn("_n_tasks", n_tasks).where("_n_tasks > 1")
+    if hot.isEmpty():
+        return None
     # Of all grids with that many cells, this one copies the fewest rows.
     shaped = hot.withColumn("_n_left", F.expr("least(ceil(sqrt(_n_tasks * (_left / _right))), _n_tasks)"))
-    grids = stage(shaped.selectExpr(*keys, "_n_left", "ceil(_n_tasks / _n_left) AS _n_right"))
+    return stage(shaped.selectExpr(*keys, "_n_left", "ceil(_n_tasks / _n_left) AS _n_right"))
+
+
+def _join_in_grids(left: DataFrame, right: DataFrame, keys: list[str], grids: DataFrame | None) -> DataFrame:
+    if grids is None:
+        return left.drop("_row").join(right.drop("_row"), keys)
     cell = [*keys, "_left_salt", "_right_salt"]
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -47,7 +72,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], are_stor
             f"explode(sequence(0L, nvl(_n_{other}, 1) - 1)) AS _{other}_salt",
         )
         # With a stated number of partitions, Spark does not merge them again for being small in bytes.
-        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return salted.drop("_row", "_n_left", "_n_right").repartition(n_partitions, *cell)
 
     joined = dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), cell)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payglass.functions.money import YEARLY_LABELS, excluded_by, uplift
-from payglass.operators.joins import salted_join
+from payglass.operators.heavy_hitters import JoinSketch
+from payglass.operators.joins import salted_join, sketched_join
 
 MANDATORY_COLUMNS = ["staff_name", "monthly_pay", "agency", "acronym", "agency_domain"]
 
@@ -51,10 +52,18 @@ def pay_per_person(lines: DataFrame, keys: Sequence[str], counts: Column | None
     return people.agg(uplift(F.zeroifnull(F.sum(counted))).alias("monthly_pay"))
 
 
-def join_register(pay: DataFrame, register: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give one row with full pay for each of a person's register rows. A placeholder id may be very common."""
-    posts = register.drop(*(column for column in pay.columns if column not in keys))
-    return salted_join(pay, posts, keys, are_stored=True)
+def join_register(
+    pay: DataFrame, register: DataFrame, keys: Sequence[str], sketch: JoinSketch | None = None
+) -> DataFrame:
+    """Give one row with full pay for each of a person's register rows.
+
+    A placeholder id may be very common. The ``sketch`` from reading the files tells, and without one ids are counted.
+    """
+    shared = [column for column in pay.columns if column not in keys]
+    if sketch is None:
+        return salted_join(pay, register.drop(*shared), keys, are_stored=True)
+    pay, register = (rows.withColumn("_row", F.struct("file_id", "row_no")) for rows in (pay, register))
+    return sketched_join(pay, register.drop(*shared), keys, sketch)
 
 
 def with_agency_domain(rows: DataFrame, agencies: DataFrame, portal: str) -> DataFrame:
