@@ -29,6 +29,7 @@ LIMITS = {
     "broadcastBytes": 64 * 1024 * 1024,
     "rowsPerTask": 1_000_000,
     "controlRows": 100_000,
+    "splitBytes": 32 * 1024 * 1024,
 }
 
 # The usual size of a Parquet row group, which is the least that a task can read.
@@ -45,6 +46,8 @@ def build_session(app_name: str = "payglass", settings: dict[str, str] | None =
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A task that writes to only a few partitions need not sort its rows by partition first.
+        "spark.sql.maxConcurrentOutputFileWriters": "16",
         # A job is many short queries. These let them share compiled code, and spare describing each plan at length.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
