@@ -18,8 +18,8 @@ from payglass.operators.snapshots import periods_in_force
 from payglass.operators.versions import top_per_group
 
 
-def answers(requests: DataFrame, portals: Sequence[str], payroll: DataFrame) -> DataFrame:
-    """Add to each request its outcome, its portal and the number and pay range of its matches."""
+def answers(requests: DataFrame, portals: Sequence[str], matches: DataFrame) -> DataFrame:
+    """Add to each request its outcome, its portal and the number and pay range of its ``matches``."""
     routed = route(requests, portals).withColumn("portal", F.expr("if(is_valid, portal, NULL)"))
     outcome = """CASE
         WHEN NOT is_valid THEN 'invalid'
@@ -28,7 +28,7 @@ def answers(requests: DataFrame, portals: Sequence[str], payroll: DataFrame) ->
         WHEN n_matches = 1 THEN 'unique'
         ELSE 'ambiguous'
     END AS outcome"""
-    answered = with_matched_pay(routed, match(routed, payroll, "portal"))
+    answered = with_matched_pay(routed, matches)
     return answered.selectExpr(*requests.columns, outcome, "portal", "n_matches", "min_pay", "max_pay")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +11,19 @@ from payglass.cluster import materialize
 from payglass.functions.addresses import host_of
 from payglass.functions.dates import SECONDS_PER_HOUR, utc_month
 from payglass.operators.graph import connected_components, page_rank
-from payglass.operators.matching import lookup, with_matched_pay
+from payglass.operators.joins import join_summary
+from payglass.operators.matching import with_matched_pay
 from payglass.operators.running import with_running_total
 
 HOURS_PER_MONTH = 200
 
 
-def priced_seats(meetings: DataFrame, portals: Sequence[str], payroll: DataFrame) -> DataFrame:
-    """One row for each participant of each meeting that has a duration, with the pay of their address."""
+def priced_seats(meetings: DataFrame, lookup: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row for each participant of each meeting that has a duration, with the pay that ``lookup`` finds."""
     hours = f"(unix_seconds(end_ts) - unix_seconds(start_ts)) / {SECONDS_PER_HOUR} AS duration_hours"
     timed = materialize(_timed(meetings).selectExpr("uid", "organizer", "start_ts", hours, "participants"))
     seats = timed.withColumn("email", F.explode("participants")).drop("participants")
-    return with_matched_pay(seats, lookup(seats, portals, payroll))
+    return with_matched_pay(seats, lookup(seats))
 
 
 def costs(seats: DataFrame, hours_per_month: float = HOURS_PER_MONTH) -> DataFrame:
@@ -89,7 +90,7 @@ def circles(meetings: DataFrame) -> DataFrame:
     sizes = placed.groupBy("component").agg(
         F.expr("min(node) AS circle_id"), F.expr("count(*) AS circle_size"), F.expr("sum(n_organized) AS n_meetings")
     )
-    sized = placed.join(sizes, "component")
+    sized = join_summary(placed, sizes, ["component"])
     return sized.selectExpr("node AS email", "circle_id", "circle_size", "n_meetings")
 
 

@@ -25,6 +25,7 @@ from payglass.plans import (
     lookups,
     meetings,
     models,
+    onboarding,
     payrolls,
     reports,
     store,
@@ -35,7 +36,7 @@ from payglass.streaming import pay_lines as pay_line_streams
 from payglass.streaming import releases as release_streams
 from payglass.streaming.runner import Pace
 
-_PAYROLL = (lookups, store, downloads, payrolls, agencies, meetings)
+_PAYROLL = (lookups, store, downloads, payrolls, onboarding, agencies, meetings)
 _ANALYSIS = (landing, discovery, legislature, history, reports, models)
 _STREAMING = (release_streams, lookup_streams, meeting_streams, pay_line_streams)
 _MODULES = (*_PAYROLL, *_ANALYSIS, *_STREAMING)

@@ -9,15 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import materialize, stage
-from payglass.functions.arrays import look_up
-from payglass.functions.json import json_fields
+from payglass.cluster import concurrently, local_rows, materialize, stage
 from payglass.functions.text import fold, substrings
 from payglass.operators.versions import top_per_group
-from payglass.sources.files import json_records, tabular_records
 from payglass.sources.layouts import Layout
 
 # The layout fields that play each role.
@@ -26,12 +23,12 @@ ROLE_FIELDS = {
     "agency": ["agency"],
     "label": ["label"],
     "flag": ["flag"],
-    "recurring_pay": ["salary", "gross", "amount", "monthly_pay"],
+    "pay": ["salary", "gross", "amount", "monthly_pay"],
 }
 
-# The files of a release that have the same header row form one table.
-_TABLE = ["portal", "release_id", "part", "header_id"]
-_COLUMN = [*_TABLE, "cell_no", "header"]
+# A portal's pay tables form one pool and its registers another, over all releases. A column is known by its name.
+_TABLE = ["is_new", "portal", "part"]
+_COLUMN = [*_TABLE, "header"]
 _IN_TABLE = f"PARTITION BY {', '.join(_TABLE)}"
 
 # Added to every count, so that one unseen trait cannot rule a role out.
@@ -40,51 +37,47 @@ _SMOOTHING = 0.05
 _WORDS_PER_COLUMN = 5
 
 
-def cells_of(files: DataFrame, formats: Mapping[str, Layout], sheet: int | None = None) -> DataFrame:
-    """Every cell of the readable files with its table and column. A JSON key is a ``header`` without a ``cell_no``."""
-    unknown = Layout("csv", separator=None, sheet=sheet)
-    tabular = tabular_records(files.where("file_type != 'json'"), formats, all_cells=True, otherwise=unknown)
-    records = stage(tabular.where("problem IS NULL").drop("problem", "member_name", "is_number"))
-    headers = records.where("row_no = 0").selectExpr(
-        "file_id", "part", "xxhash64(lower(to_json(cells))) AS header_id", "cells AS headers"
-    )
-    rows = records.where("row_no > 0").join(headers, ["file_id", "part"])
-    cells = rows.selectExpr(*_TABLE, "headers", "posexplode(cells) AS (cell_no, cell)")
-
-    objects = json_records(files.where("file_type = 'json'"), formats).where("row_no > 0")
-    fields = objects.select("*", F.explode(json_fields(F.get("cells", 0), "map<string, string>")))
-    return cells.selectExpr(*_TABLE, "cell_no", "upper(headers[cell_no]) AS header", "cell").union(
-        fields.selectExpr("portal", "release_id", "part", "0L", "int(NULL)", "upper(key)", "nullif(value, '')")
-    )
-
+def infer_layouts(rows: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """For each pool and role the likeliest column, or null if none is likely, beside the configured one.
 
-def infer_layouts(cells: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    """For each table and role the likeliest column, or null if none is likely, beside the configured one.
-
-    ``agrees`` is false where a layout may be out of date, and null for portals that have none.
+    ``rows`` are those of ``payglass.sources.pools``, with ``is_new`` for the portals that ``layouts`` is not about.
     """
-    values = cells.groupBy(*_COLUMN, "cell").count()
+    cells = rows.selectExpr(*_TABLE, "inline(arrays_zip(columns, cells)) AS (header, cell)").dropna(subset="header")
+    values, configured = concurrently(
+        rows.sparkSession,
+        [
+            lambda: stage(cells.groupBy(*_COLUMN, F.expr("nullif(cell, '') AS cell")).count()),
+            lambda: stage(_configured(rows, layouts)),
+        ],
+    )
+    roles = configured.selectExpr(*_TABLE, "configured_column AS header", "role AS known_role").dropDuplicates(_COLUMN)
     described = _with_traits(_with_leading_words(_column_statistics(values), values))
-    columns = materialize(described.withColumn("known_role", _known_role(layouts)))
+    columns = materialize(described.join(roles, _COLUMN, "left"))
     # A column plays one role, so its odds for a role stand against "none" and all other roles together.
     share = f"exp(log_odds) / (1 + sum(exp(log_odds)) OVER (PARTITION BY {', '.join(_COLUMN)}))"
-    scored = _with_log_odds(columns, list(layouts)).withColumn("confidence", F.expr(share))
-    best = scored.groupBy(*_TABLE, "role").agg(
-        F.expr("max(struct(confidence > 0.5, log_odds, -cell_no, cell_no, header, confidence)) AS best"),
-        F.expr("min(struct(cell_no, header)) FILTER (WHERE known_role = role) AS configured"),
+    likely = _with_log_odds(columns, list(layouts)).withColumn("confidence", F.expr(share)).where("confidence > 0.5")
+    best = likely.groupBy(*_TABLE, "role").agg(F.expr("max(struct(log_odds, header)).header AS inferred_column"))
+    return configured.join(best, [*_TABLE, "role"], "left").selectExpr(
+        "is_new", "portal", "part AS table_kind", "role", "inferred_column", "configured_column"
     )
-    chosen = best.selectExpr(
-        *_TABLE,
-        "role",
-        "if(best.confidence > 0.5, best.cell_no, NULL) AS cell_no",
-        "if(best.confidence > 0.5, best.header, NULL) AS header",
-        "best.confidence",
-        "configured.cell_no AS configured_cell_no",
-        "configured.header AS configured_header",
+
+
+def _configured(rows: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Each pool and role with its ``configured_column``. A position means the column there in the pool's last file."""
+    places = [
+        (False, portal, part_name, role, *((place.upper(), None) if isinstance(place, str) else (None, place)))
+        for portal, layout in layouts.items()
+        for part_name, part in layout.parts.items()
+        for role, fields in ROLE_FIELDS.items()
+        for place in [part.fields[field] for field in fields if field in part.fields][:1]
+    ]
+    schema = "is_new boolean, portal string, part string, role string, name string, position int"
+    files = rows.select(*_TABLE, "file_id", "columns").distinct()
+    pools = files.groupBy(*_TABLE).agg(F.max_by("columns", "file_id").alias("columns"))
+    placed = pools.withColumn("role", F.explode(F.lit(list(ROLE_FIELDS)))).join(
+        local_rows(rows.sparkSession, places, schema), [*_TABLE, "role"], "left"
     )
-    has_layout = F.col("portal").isin(list(layouts))
-    agrees = F.expr("cell_no <=> configured_cell_no AND header <=> configured_header")
-    return chosen.withColumn("agrees", F.when(has_layout, agrees))
+    return placed.selectExpr(*_TABLE, "role", "nvl(name, get(columns, position)) AS configured_column")
 
 
 def _column_statistics(values: DataFrame) -> DataFrame:
@@ -114,13 +107,11 @@ def _column_statistics(values: DataFrame) -> DataFrame:
 
 def _with_leading_words(statistics: DataFrame, values: DataFrame) -> DataFrame:
     """Add the ``words`` that most cells begin with. They tell agencies, posts and labels apart, which look alike."""
-    # As a struct, a column joins even if its number or header is null.
-    place = F.struct(*_COLUMN).alias("place")
     word = F.regexp_substr(fold(F.col("cell")), F.lit(r"\p{L}{3,}")).alias("word")
-    counted = values.groupBy(place, word).agg(F.sum("count").alias("n"))
-    commonest = top_per_group(counted, ["place"], [F.desc("n"), "word"], _WORDS_PER_COLUMN, "word_no")
-    words = commonest.groupBy("place").agg(F.expr("collect_list('begins with ' || word) AS words"))
-    return statistics.select("*", place).join(words, "place").drop("place")
+    counted = values.groupBy(*_COLUMN, word).agg(F.sum("count").alias("n"))
+    commonest = top_per_group(counted, _COLUMN, [F.desc("n"), "word"], _WORDS_PER_COLUMN, "word_no")
+    words = commonest.groupBy(*_COLUMN).agg(F.expr("collect_list('begins with ' || word) AS words"))
+    return statistics.join(words, _COLUMN)
 
 
 def _with_traits(statistics: DataFrame) -> DataFrame:
@@ -152,19 +143,6 @@ def _with_traits(statistics: DataFrame) -> DataFrame:
     return described.withColumn("traits", F.array_union("traits", header_trigrams))
 
 
-def _known_role(layouts: Mapping[str, Layout]) -> Column:
-    role_of = {field: role for role, fields in ROLE_FIELDS.items() for field in fields}
-    places = {
-        f"{portal}|{part_name}|{place}".lower(): role_of[field]
-        for portal, layout in layouts.items()
-        for part_name, part in layout.parts.items()
-        for field, place in part.fields.items()
-        if field in role_of
-    }
-    keys = (F.expr(f"lower(concat_ws('|', portal, part, {place}))") for place in ("cell_no", "header"))
-    return F.coalesce(*(look_up(key, places) for key in keys))
-
-
 def _with_log_odds(columns: DataFrame, known_portals: list[str]) -> DataFrame:
     """Each column with each role. The empty trait, which all columns have, carries the prior odds."""
     pairs = (
@@ -172,11 +150,9 @@ def _with_log_odds(columns: DataFrame, known_portals: list[str]) -> DataFrame:
         .withColumn("trait", F.expr("explode(array_append(traits, ''))"))
         .drop("traits")
     )
-    # A portal's releases repeat its layout, so each of its columns counts once.
-    examples = pairs.select("portal", "part", "header", "role", "trait", "known_role").distinct()
-    is_known = F.col("portal").isin(known_portals)
+    is_known = F.col("portal").isin(known_portals) & ~F.col("is_new")
     plays_role = F.expr("known_role <=> role")
-    own = examples.groupBy("portal", "role", "trait").agg(
+    own = pairs.groupBy("portal", "role", "trait").agg(
         F.count_if(is_known & plays_role).alias("n_for"), F.count_if(is_known & ~plays_role).alias("n_against")
     )
     elsewhere = own.selectExpr(

@@ -8,17 +8,16 @@ Testing each address against each row would be quadratic, and neither portal, ho
 usable join key. But in any match, every literal stretch of ``first`` and of ``last`` occurs in the name
 without spaces, and the host's literal ending ends the domain. So an address is keyed by one short fragment
 of either piece and one ending of its host. A row's keys are built up part by part: ending, last fragment,
-first fragment. After each part a Bloom filter drops what no address's key begins with, so a row only ever
+first fragment. After each part a sieve drops what no address's key begins with, so a row only ever
 reaches the join under whole keys that are asked for, and the full test runs only there.
 
-No match is lost, a very common first name, surname or host does not make a key common, and rows that no
-address asks for never reach a shuffle.
+No match is lost, a very common first name, surname or host does not make a key common, and any number of
+addresses costs one pass over the payroll. ``payglass.operators.fragment_index`` spares even that pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from payglass.cluster import collect_bounded, limit_of, materialize_with, spread
 from payglass.functions import addresses as address
 from payglass.functions.text import words
 from payglass.operators.bloom import BYTES_PER_KEY, BloomFilter
-from payglass.operators.joins import salted_join
+from payglass.operators.joins import join_summary, salted_join
 from payglass.operators.payroll import MANDATORY_COLUMNS
 
 # A fragment has the first of these lengths that its piece allows. Only a piece of nothing but wildcards has none.
@@ -39,10 +38,14 @@ _ENDING_STEP = 4
 # The ever longer beginnings of a key. Each names the length of the next fragment, so no other length is tried.
 _BEGINNINGS = ("host_key, last_size", "host_key, last_key, first_size", "host_key, last_key, first_key")
 
+# The fragment that each later beginning adds, and the piece of the login that it comes from.
+_NEW_FRAGMENTS = {1: ("last_key", address.login_last), 2: ("first_key", address.login_first)}
+
 # A filter may always have this many bytes, however low the broadcast limit is.
 _LEAST_FILTER_BYTES = 16 * 1024
 
-_FULL_DOMAIN = "lower(acronym || '.' || agency_domain)"
+FULL_DOMAIN = "lower(acronym || '.' || agency_domain)"
+JOINED_NAME = "replace(lower(staff_name), ' ')"
 
 
 def portal_names(portals: DataFrame) -> list[str]:
@@ -63,11 +66,6 @@ def route(addresses: DataFrame, portals: Sequence[str]) -> DataFrame:
     return split.withColumn("portal", address.portal_of(F.col("host"), portals))
 
 
-def lookup(addresses: DataFrame, portals: Sequence[str], payroll: DataFrame) -> DataFrame:
-    """Route each distinct ``email`` and match it against its portal's rows."""
-    return match(route(addresses.select("email"), portals).where("is_valid"), payroll, "portal")
-
-
 def match(addresses: DataFrame, payroll: DataFrame, scope: str) -> DataFrame:
     """One row for each distinct valid ``email`` and each distinct payroll row of its ``scope`` that it matches."""
     keyed = with_keys(addresses.select(scope, "email").dropna().distinct(), scope)
@@ -77,9 +75,9 @@ def match(addresses: DataFrame, payroll: DataFrame, scope: str) -> DataFrame:
 def with_keys(addresses: DataFrame, scope: str) -> DataFrame:
     """Add ``hashes``, those of the beginnings of a valid address's key. The last one is that of the whole key."""
     email = F.lower("email")
-    literal_end = F.regexp_extract(email, r"[@%_]([^@%_]*+)\z", 1)
+    end = literal_end(email)
     parts = {
-        "host_key": F.right(literal_end, F.length(literal_end) - F.length(literal_end) % _ENDING_STEP),
+        "host_key": F.right(end, F.length(end) - F.length(end) % _ENDING_STEP),
         "last_key": _fragment(address.login_last(email)),
         "first_key": _fragment(address.login_first(email)),
     }
@@ -88,46 +86,50 @@ def with_keys(addresses: DataFrame, scope: str) -> DataFrame:
     return addresses.withColumns(parts).withColumns(sizes).selectExpr(*addresses.columns, f"array({hashes}) AS hashes")
 
 
+def literal_end(email: Column) -> Column:
+    """What follows the host's last wildcard, or all of the host. It ends every domain that the address fits."""
+    return F.regexp_extract(email, r"[@%_]([^@%_]*+)\z", 1)
+
+
 def address_volume() -> dict[str, Column]:
     """The aggregates over keyed addresses by which ``match_keyed`` bounds what it broadcasts."""
-    return {"n_addresses": F.expr("count(*)"), "n_bytes": F.expr("zeroifnull(sum(64 + octet_length(email)))")}
+    return {"n_addresses": F.count("*"), "n_bytes": F.expr("64 * count(*) + zeroifnull(sum(octet_length(email)))")}
 
 
 def match_keyed(keyed: DataFrame, volume: Mapping[str, int], payroll: DataFrame, scope: str) -> DataFrame:
     """``match`` for stored addresses that have been through ``with_keys``, given their ``address_volume``."""
-    return candidates(keyed, volume, payroll, scope).where(_fits()).distinct()
+    return candidates(keyed, volume, payroll, scope).where(fits()).distinct()
 
 
 def candidates(keyed: DataFrame, volume: Mapping[str, int], payroll: DataFrame, scope: str) -> DataFrame:
     """The pairs of an address and a payroll row that share a key.
 
-    Addresses that fit ``spark.payglass.broadcastBytes`` are broadcast. Of more, only the much smaller filter is, and
-    if even that would not fit, the payroll is filtered once for each share of the keys.
+    Addresses that fit ``spark.payglass.broadcastBytes`` are broadcast, and then no row is shuffled.
     """
-    limit = limit_of(keyed.sparkSession, "broadcastBytes")
-    n_keys = len(_BEGINNINGS) * volume["n_addresses"]
     asked = keyed.withColumn("hash", F.element_at("hashes", -1))
     emails = asked.select("email", scope, "hash")
-    if volume["n_bytes"] <= limit:
-        pairs = under_asked_keys(payroll, asked, n_keys, scope).join(F.broadcast(emails), [scope, "hash"])
+    rows = under_asked_keys(payroll, asked, len(_BEGINNINGS) * volume["n_addresses"], scope)
+    if volume["n_bytes"] <= limit_of(keyed.sparkSession, "broadcastBytes"):
+        pairs = rows.join(F.broadcast(emails), [scope, "hash"])
     else:
-        n_shares = 1 + n_keys * BYTES_PER_KEY // max(limit, _LEAST_FILTER_BYTES)
-        shares = [asked.where(f"pmod(xxhash64(hash), {n_shares}) = {share}") for share in range(n_shares)]
-        rows = [stage(under_asked_keys(payroll, share, n_keys // n_shares, scope)) for share in shares]
-        pairs = salted_join(reduce(DataFrame.union, rows).distinct(), emails, [scope, "hash"])
+        pairs = salted_join(rows.distinct(), emails, [scope, "hash"])
     return pairs.select("email", scope, *MANDATORY_COLUMNS)
 
 
 def under_asked_keys(payroll: DataFrame, keyed: DataFrame, n_keys: int, scope: str) -> DataFrame:
     """Each payroll row under the ``hash`` of every key that it has and that is, but for rare errors, asked for."""
-    asked_for = BloomFilter(keyed.selectExpr("explode(hashes) AS hash"), n_keys)
+    most_keys = max(limit_of(keyed.sparkSession, "broadcastBytes"), _LEAST_FILTER_BYTES) // BYTES_PER_KEY
+    for_all_parts = BloomFilter(keyed.selectExpr("explode(hashes) AS hash"), n_keys) if n_keys <= most_keys else None
 
-    def asked(rows: DataFrame, beginning: str) -> DataFrame:
-        return asked_for.passing(rows.withColumn("hash", F.expr(f"xxhash64({scope}, {beginning})")))
+    def asked(rows: DataFrame, step: int) -> DataFrame:
+        beginning = F.expr(f"xxhash64({scope}, {_BEGINNINGS[step]})")
+        if for_all_parts:
+            return for_all_parts.passing(rows.withColumn("hash", beginning))
+        return _sieved(rows, beginning, keyed, step, most_keys)
 
     row, lengths = [scope, *MANDATORY_COLUMNS], f"explode(array{_FRAGMENT_LENGTHS})"
     # The generator makes Spark compute the texts once for each row, and not again for each fragment.
-    texts = f"stack(1, nvl({_FULL_DOMAIN}, ''), replace(lower(nvl(staff_name, '')), ' ')) AS (domain, name)"
+    texts = f"stack(1, nvl({FULL_DOMAIN}, ''), nvl({JOINED_NAME}, '')) AS (domain, name)"
     hosts = (
         spread(payroll.select(*row))
         .selectExpr("*", texts)
@@ -135,10 +137,31 @@ def under_asked_keys(payroll: DataFrame, keyed: DataFrame, n_keys: int, scope: s
         .selectExpr("*", "right(domain, host_size) AS host_key")
         .selectExpr("*", f"{lengths} AS last_size")
     )
-    lasts = _with_fragments(asked(hosts, _BEGINNINGS[0]), "last", "length(name)")
+    lasts = _with_fragments(asked(hosts, 0), "last", "length(name)")
     sized = lasts.selectExpr("*", f"{lengths} AS first_size")
-    firsts = _with_fragments(asked(sized, _BEGINNINGS[1]), "first", "last_start - 1")
-    return asked(firsts, _BEGINNINGS[2]).select(*row, "hash")
+    firsts = _with_fragments(asked(sized, 1), "first", "last_start - 1")
+    return asked(firsts, 2).select(*row, "hash")
+
+
+def fits() -> Column:
+    """The full test. Addresses without wildcards, which are nearly all, need no regular expression."""
+    email, name = F.lower("email"), F.lower("staff_name")
+    first, last, host = address.login_first(email), address.login_last(email), F.substring_index(email, "@", -1)
+    joined_name, domain = F.replace(name, F.lit(" ")), F.expr(FULL_DOMAIN)
+
+    def last_follows_first(text: Column) -> Column:
+        return F.contains(F.substr(text, F.position(first, text) + F.length(first)), last)
+
+    plainly = F.endswith(domain, host) & (
+        (F.contains(name, first) & last_follows_first(name))
+        | (F.startswith(joined_name, first) & last_follows_first(joined_name))
+    )
+    anything = F.lit("%")
+    login = F.concat(first, anything, last, anything)
+    with_wildcards = _like(domain, F.concat(anything, host)) & (
+        _like(name, F.concat(anything, login)) | _like(joined_name, login)
+    )
+    return F.when(F.expr("contains(email, '%') OR contains(email, '_')"), with_wildcards).otherwise(plainly)
 
 
 def present(matches: DataFrame) -> DataFrame:
@@ -162,7 +185,24 @@ def with_matched_pay(facts: DataFrame, matches: DataFrame, keys: Sequence[str] =
         F.expr("avg(monthly_pay) AS mean_pay"),
         F.expr("max(monthly_pay) AS max_pay"),
     )
-    return facts.join(pay, list(keys), "left").withColumn("n_matches", F.zeroifnull("n_matches"))
+    return join_summary(facts, pay, keys, "left").withColumn("n_matches", F.zeroifnull("n_matches"))
+
+
+def _sieved(rows: DataFrame, beginning: Column, keyed: DataFrame, step: int, most_keys: int) -> DataFrame:
+    """One step's sieve for very many addresses: a Bloom filter of its own if that fits, and else a semi-join.
+
+    There are far fewer fragments than keys, so a filter of those alone, cut down to the size allowed, still spares the
+    join most rows. The asked side is a plain scan, which lets Spark split a beginning that very many rows share.
+    """
+    hashes = stage(keyed.select(F.col("hashes")[step].alias("hash")).distinct())
+    n_hashes = hashes.count()
+    if n_hashes <= most_keys:
+        return BloomFilter(hashes, n_hashes).passing(rows.withColumn("hash", beginning))
+    if step in _NEW_FRAGMENTS:
+        column, piece = _NEW_FRAGMENTS[step]
+        fragments = keyed.select(F.xxhash64(_fragment(piece(F.lower("email")))).alias("hash"))
+        rows = BloomFilter(fragments, most_keys).passing(rows.withColumn("hash", F.xxhash64(column)))
+    return rows.withColumn("hash", beginning).join(hashes, "hash", "left_semi")
 
 
 def _fragment(piece: Column) -> Column:
@@ -177,27 +217,6 @@ def _with_fragments(rows: DataFrame, part: str, n_chars: str) -> DataFrame:
     return rows.selectExpr("*", starts).selectExpr("*", f"substr(name, {part}_start, {part}_size) AS {part}_key")
 
 
-def _fits() -> Column:
-    """The full test. Addresses without wildcards, which are nearly all, need no regular expression."""
-    email, name = F.lower("email"), F.lower("staff_name")
-    first, last, host = address.login_first(email), address.login_last(email), F.substring_index(email, "@", -1)
-    joined_name, domain = F.replace(name, F.lit(" ")), F.expr(_FULL_DOMAIN)
-
-    def last_follows_first(text: Column) -> Column:
-        return F.contains(F.substr(text, F.position(first, text) + F.length(first)), last)
-
-    plainly = F.endswith(domain, host) & (
-        (F.contains(name, first) & last_follows_first(name))
-        | (F.startswith(joined_name, first) & last_follows_first(joined_name))
-    )
-    anything = F.lit("%")
-    login = F.concat(first, anything, last, anything)
-    with_wildcards = _like(domain, F.concat(anything, host)) & (
-        _like(name, F.concat(anything, login)) | _like(joined_name, login)
-    )
-    return F.when(F.expr("contains(email, '%') OR contains(email, '_')"), with_wildcards).otherwise(plainly)
-
-
 def _like(text: Column, pattern: Column) -> Column:
     """``LIKE`` without an escape character, and with atomic groups so that no pattern can backtrack for hours."""
     literal = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0")

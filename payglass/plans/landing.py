@@ -91,10 +91,9 @@ def _scan(spark: SparkSession, input_dir: str, output_dir: str | None, file_type
     """The records of all files of one type. The unreadable ones go to the table ``quarantine``."""
     landed = Tables(spark, input_dir)["release_files"].where(F.col("file_type") == file_type)
     if file_type == "json":
-        decoded = files.json_records(landed, LAYOUTS)
+        records = stage(files.json_records(landed, LAYOUTS).drop("is_number"))
     else:
-        decoded = files.tabular_records(landed, LAYOUTS, all_cells=True)
-    records = stage(decoded.drop("is_number"))
+        records = files.tabular_records(landed, LAYOUTS, all_cells=True)
     unreadable = files.unreadable_files(records).withColumn("file_type", F.lit(file_type))
     Outputs(spark, output_dir).table("quarantine", "file_type").replace(unreadable, [(file_type,)])
     return records.where("row_no > 0")

@@ -13,12 +13,13 @@ from payglass.analytics import lookups
 from payglass.cluster import concurrently, materialize_with
 from payglass.functions.dates import REPORTING_DATE
 from payglass.operators.agencies import COUNTRY_SUFFIX
-from payglass.operators.matching import address_volume, lookup, match_keyed, portal_names, present, route, with_keys
+from payglass.operators.matching import address_volume, portal_names, present, route, with_keys
 from payglass.plans.agencies import merge_resolved_agencies, stored_dimension
 from payglass.plans.refresh import refresh
 from payglass.sources.catalog import SOURCES
 from payglass.sources.source import Source, registered_portals
 from payglass.sources.tables import Tables
+from payglass.storage.name_index import NameIndex, PayrollSearch
 from payglass.storage.store import open_store, snapshot_history
 from payglass.storage.table import Outputs
 
@@ -35,12 +36,25 @@ def lookup_pay(
     """The current payroll rows behind each distinct ``email`` of ``addresses``, by default of all requests.
 
     Invalid and unrouted addresses match nothing. They are counted in the log, and with an ``output_dir``
-    listed in its table ``rejected_addresses``.
+    listed in its table ``rejected_addresses``. Snapshots that ``index_payroll_store`` has indexed are not read.
     """
     tables = Tables(spark, input_dir)
-    portals, payroll = searchable_payroll(tables, store_dir)
+    payroll = searchable_payroll(tables, store_dir)
     asked = tables["lookup_requests"] if addresses is None else addresses
-    return _Screened(asked, portals, output_dir).look_up(payroll)
+    return _Screened(asked, payroll.portals, output_dir).look_up(payroll)
+
+
+def index_and_lookup_pay(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    output_dir: str | None = None,
+    addresses: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup_pay`` for a store that is asked often: snapshots are indexed on first use, and never keyed again."""
+    store = open_store(Tables(spark, input_dir), store_dir)
+    NameIndex(store).update()
+    return lookup_pay(spark, input_dir, store.folder.path, output_dir, addresses)
 
 
 def refresh_and_lookup_pay(
@@ -60,18 +74,19 @@ def refresh_and_lookup_pay(
     tables = Tables(spark, input_dir)
     store = open_store(tables, store_dir)
     portals = registered_portals(tables, sources)
+    names = portal_names(portals)
     asked = tables["lookup_requests"] if addresses is None else addresses
     screened, _ = concurrently(
         spark,
         [
-            lambda: _Screened(asked, portal_names(portals), output_dir),
+            lambda: _Screened(asked, names, output_dir),
             lambda: merge_resolved_agencies(tables, store.folder.path, country_suffix),
         ],
     )
     reached = [source for source in sources if source.portal in screened.portals_reached]
     agencies = stored_dimension(spark, store.folder.path)
     refresh(tables, store, reached, as_of, agencies, portals)
-    return screened.look_up(store.rows())
+    return screened.look_up(PayrollSearch(store, names))
 
 
 def export_matches_json(
@@ -102,9 +117,8 @@ def route_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
 def lookup_outcomes_by_host(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """For each mail host, how many addresses find no, one or several payroll rows."""
     tables = Tables(spark, input_dir)
-    portals, payroll = searchable_payroll(tables, store_dir)
-    requests = tables["lookup_requests"]
-    return lookups.outcomes_by_host(requests, lookup(requests, portals, payroll), portals)
+    payroll, requests = searchable_payroll(tables, store_dir), tables["lookup_requests"]
+    return lookups.outcomes_by_host(requests, payroll.lookup(requests), payroll.portals)
 
 
 def lookup_pay_as_of(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -117,7 +131,8 @@ def lookup_pay_as_of(spark: SparkSession, input_dir: str, store_dir: str | None
 def suggest_unmatched_addresses(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Up to three payroll names for each address that misses by an accent, a typo or the wrong host."""
     tables = Tables(spark, input_dir)
-    return lookups.suggestions(tables["lookup_requests"], *searchable_payroll(tables, store_dir))
+    payroll = searchable_payroll(tables, store_dir)
+    return lookups.suggestions(tables["lookup_requests"], payroll.portals, payroll.store.rows())
 
 
 def frequent_lookup_addresses(spark: SparkSession, input_dir: str, one_in: int = 200) -> DataFrame:
@@ -125,13 +140,13 @@ def frequent_lookup_addresses(spark: SparkSession, input_dir: str, one_in: int =
     return lookups.frequent_addresses(Tables(spark, input_dir)["lookup_requests"], one_in)
 
 
-def searchable_payroll(tables: Tables, store_dir: str | None) -> tuple[list[str], DataFrame]:
-    """The portals to route to and the store's current rows. Portals that were published in code count too."""
+def searchable_payroll(tables: Tables, store_dir: str | None) -> PayrollSearch:
+    """The store with the portals to route to. Portals that were published in code count too."""
     listed, store = concurrently(
         tables.spark, [lambda: portal_names(tables["portals"]), lambda: open_store(tables, store_dir)]
     )
     published = [portal for portal, snapshot in store.current.items() if snapshot.folder]
-    return sorted({*listed, *published}), store.rows()
+    return PayrollSearch(store, sorted({*listed, *published}))
 
 
 class _Screened:
@@ -157,6 +172,6 @@ class _Screened:
             rejected = self._keyed.where("problem IS NOT NULL").select("email", "problem")
             Outputs(addresses.sparkSession, output_dir).table("rejected_addresses").overwrite(rejected)
 
-    def look_up(self, payroll: DataFrame) -> DataFrame:
+    def look_up(self, payroll: PayrollSearch) -> DataFrame:
         """The rows of ``payroll`` behind the addresses."""
-        return present(match_keyed(self._keyed.where("problem IS NULL"), self._volume, payroll, "portal"))
+        return present(payroll.match_keyed(self._keyed.where("problem IS NULL"), self._volume))

@@ -37,6 +37,8 @@ SELECT email, portal, agency, staff_name, monthly_pay,
 FROM ({MATCHES})
 """
 
+INDEX_AND_LOOKUP_PAY = LOOKUP_PAY
+
 EXPORT_MATCHES_JSON = f"SELECT agency AS orgao, staff_name AS nome, monthly_pay AS valor, email FROM ({MATCHES})"
 
 LOOKUP_OUTCOMES_BY_HOST = f"""

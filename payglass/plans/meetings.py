@@ -14,7 +14,7 @@ from payglass.cluster import concurrently, stage
 from payglass.functions.dates import utc_month
 from payglass.operators import meetings
 from payglass.operators.joins import salted_join
-from payglass.operators.matching import lookup, portal_names
+from payglass.operators.matching import portal_names
 from payglass.plans.lookups import searchable_payroll
 from payglass.sources import invites
 from payglass.sources.tables import Tables
@@ -67,15 +67,13 @@ def ingest_meetings(
         "participants",
         "problem",
     )
-    parsed, (portals, payroll) = concurrently(
-        spark, [lambda: stage(needed), lambda: searchable_payroll(tables, store_dir)]
-    )
+    parsed, payroll = concurrently(spark, [lambda: stage(needed), lambda: searchable_payroll(tables, store_dir)])
     seats = parsed.selectExpr("event_id", "posexplode(participants) AS (seat_no, email)").selectExpr(
         "event_id || '-' || seat_no AS participant_id", "event_id", "email"
     )
 
     def salary_rows() -> DataFrame:
-        pay = lookup(seats, portals, payroll).selectExpr("email", "monthly_pay AS amount")
+        pay = payroll.lookup(seats).selectExpr("email", "monthly_pay AS amount")
         return salted_join(seats, pay, ["email"]).drop("email")
 
     contents = {
@@ -159,7 +157,8 @@ def _live(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _priced_seats(spark: SparkSession, input_dir: str, store_dir: str | None) -> DataFrame:
-    return reports.priced_seats(_live(spark, input_dir), *searchable_payroll(Tables(spark, input_dir), store_dir))
+    payroll = searchable_payroll(Tables(spark, input_dir), store_dir)
+    return reports.priced_seats(_live(spark, input_dir), payroll.lookup)
 
 
 def _add_new_events(table: Table, rows: Callable[[], DataFrame]) -> DataFrame:

@@ -6,12 +6,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payglass.learning import forecast, layouts, linkage, profiles, ranking, repair
-from payglass.operators.matching import lookup
+from payglass.learning import forecast, linkage, profiles, ranking, repair
 from payglass.operators.snapshots import without_nan
 from payglass.plans.lookups import searchable_payroll
-from payglass.sources.catalog import LAYOUTS
-from payglass.sources.files import current_files
 from payglass.sources.tables import Tables
 
 
@@ -33,7 +30,7 @@ def rank_ambiguous_matches(
     """Rank the names of each address that matches several, by what askers confirmed earlier."""
     tables = Tables(spark, input_dir)
     requests = tables["lookup_requests"]
-    return ranking.rank_names(lookup(requests, *searchable_payroll(tables, store_dir)), requests, train_before)
+    return ranking.rank_names(searchable_payroll(tables, store_dir).lookup(requests), requests, train_before)
 
 
 def cluster_pay_profiles(spark: SparkSession, input_dir: str, k: int = 6) -> DataFrame:
@@ -48,21 +45,6 @@ def forecast_agency_payroll(
     return forecast.forecast_wage_bills(Tables(spark, input_dir)["pay_lines"], cut_off, horizon)
 
 
-def infer_portal_layout(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell from their content which columns or JSON keys of each current release hold which field.
-
-    Downloads of portals that have no layout yet may lie in ``release_files`` or in ``new_portal_files``. Of the
-    latter's workbooks the first sheet is read.
-    """
-    tables = Tables(spark, input_dir)
-    # Reading without the layouts' header names and separators lets a release in which they changed be judged too.
-    formats = {portal: layout.without_fields() for portal, layout in LAYOUTS.items()}
-    cells = layouts.cells_of(current_files(tables["release_files"]), formats)
-    if tables.has("new_portal_files"):
-        cells = cells.union(layouts.cells_of(current_files(tables["new_portal_files"]), {}, sheet=0))
-    return layouts.infer_layouts(cells, LAYOUTS)
-
-
 def link_staff_across_portals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the rows of all snapshots a person id, weighing name rarity, spelling, agency and pay."""
     tables = Tables(spark, input_dir)

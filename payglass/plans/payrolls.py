@@ -8,13 +8,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payglass.analytics import screening
 from payglass.cluster import concurrently, stage
+from payglass.functions.arrays import look_up
 from payglass.functions.dates import REPORTING_DATE
 from payglass.operators.payroll import MANDATORY_COLUMNS
 from payglass.plans.agencies import stored_dimension
 from payglass.plans.refresh import UNCHANGED, refresh
 from payglass.sources import catalog
-from payglass.sources.files import current_files, read_records, unreadable_files
+from payglass.sources.files import current_files, read_files, unreadable_files
+from payglass.sources.landing_folder import list_downloads, read_downloads
+from payglass.sources.layouts import REGISTER
+from payglass.sources.records import Records
 from payglass.sources.source import Source, layouts_of, load_all, register_source
 from payglass.sources.tables import Tables
 from payglass.storage.store import SnapshotStore, open_store
@@ -155,15 +160,77 @@ def backfill_all_releases(
     A rerun replaces the releases in the input and leaves others alone. Unreadable files are listed in
     ``quarantine`` while the rest of their release loads.
     """
-    tables, outputs = Tables(spark, input_dir), Outputs(spark, output_dir)
-    payroll = outputs.table("payroll", "portal", "release_id")
-    records = stage(read_records(current_files(tables["release_files"]), layouts_of(sources)), "portal")
-    landed = payroll.partitions_of(tables["release_files"])
-    concurrently(
+    tables = Tables(spark, input_dir)
+    landed = tables["release_files"]
+    records = read_files(current_files(landed), layouts_of(sources))
+    return _replace_releases(Outputs(spark, output_dir), landed, records, tables, sources)
+
+
+def load_landing_folder(
+    spark: SparkSession,
+    input_dir: str,
+    landing_dir: str | None = None,
+    output_dir: str | None = None,
+    charset: str = "UTF-8",
+    sources: Sequence[Source] = catalog.SOURCES,
+) -> DataFrame:
+    """Load whole downloads of any size from ``<landing_dir>/<portal>/<release id>/`` into the table ``payroll``.
+
+    The landing folder is ``landing`` in the input folder unless another is named, and its CSV files are in ``charset``.
+    Of the input's tables only ``agencies`` and ``portals`` are read. Many tasks share a large file, so it may be far
+    above the 2 GB that a cell of ``release_files`` can hold. Rows, reruns and ``quarantine`` are as in
+    ``backfill_all_releases``, and the quarantine also has each file's path.
+    """
+    tables, layouts = Tables(spark, input_dir), layouts_of(sources)
+    downloads = list_downloads(spark, landing_dir or f"{input_dir}/landing", layouts, charset)
+    records = read_downloads(downloads, layouts)
+    return _replace_releases(Outputs(spark, output_dir), downloads, records, tables, sources)
+
+
+def screen_releases(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    min_kept_share: float = 0.5,
+    max_pay_shift: float = 0.25,
+    sources: Sequence[Source] = catalog.SOURCES,
+) -> DataFrame:
+    """Compare each landed release's staff and pay with the release before it, to catch a bad one before it is used.
+
+    A release is held if it has no rows, keeps less than ``min_kept_share`` of the people, or moves the distribution of
+    pay by more than ``max_pay_shift``. Those are listed with their reasons in the table ``held_releases``, and
+    unreadable files in ``quarantine``.
+    """
+    tables, outputs, layouts = Tables(spark, input_dir), Outputs(spark, output_dir), layouts_of(sources)
+    landed = tables["release_files"].where(F.col("portal").isin(list(layouts)))
+    series_chars = look_up(F.col("portal"), {source.portal: source.series_chars for source in sources}).cast("int")
+    payroll_files = landed.where(F.col("release_id") != REGISTER)
+    records, releases = concurrently(
         spark,
         [
-            lambda: payroll.replace(load_all(sources, tables, records), landed),
-            lambda: outputs.table("quarantine").overwrite(unreadable_files(records)),
+            lambda: read_files(current_files(landed), layouts),
+            lambda: stage(screening.in_series(payroll_files, F.right("release_id", series_chars))),
+        ],
+    )
+    compared = screening.compare(releases, stage(load_all(sources, tables, records)))
+    judged = stage(screening.with_reasons(compared, min_kept_share, max_pay_shift))
+    outputs.table("held_releases").overwrite(judged.where("is_held").drop("is_held"))
+    outputs.table("quarantine").overwrite(unreadable_files(records.rows))
+    return judged.drop("reasons")
+
+
+def _replace_releases(
+    outputs: Outputs, files: DataFrame, records: Records, tables: Tables, sources: Sequence[Source]
+) -> DataFrame:
+    """Put the payroll of the releases of ``files`` in place of what they had, and list the unreadable files."""
+    payroll, unreadable = outputs.table("payroll", "portal", "release_id"), unreadable_files(records.rows)
+    if "path" in files.columns:
+        unreadable = unreadable.join(files.select("file_id", "path"), "file_id")
+    concurrently(
+        tables.spark,
+        [
+            lambda: payroll.replace(load_all(sources, tables, records), payroll.partitions_of(files)),
+            lambda: outputs.table("quarantine").overwrite(unreadable),
         ],
     )
     return payroll.read()

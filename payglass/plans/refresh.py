@@ -13,11 +13,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import collect_bounded, concurrently, stage
+from payglass.cluster import collect_bounded, concurrently
 from payglass.functions.fingerprints import fingerprint_of
-from payglass.sources.files import current_files, read_records, unreadable_files
+from payglass.sources.files import current_files, read_files, unreadable_files
+from payglass.sources.records import Records
 from payglass.sources.source import Releases, Source, layouts_of
 from payglass.sources.tables import Tables
+from payglass.storage.name_index import NameIndex
 from payglass.storage.store import FailedLoad, Snapshot, SnapshotStore
 
 REBUILT, UNCHANGED, FAILED = "rebuilt", "unchanged", "failed"
@@ -34,7 +36,7 @@ class PortalRun:
     outcome: str | None = None
     reason: str | None = None
     error: Exception | None = None
-    records: DataFrame | None = None
+    records: Records | None = None
     snapshot: Snapshot | None = None
 
     def fail(self, reason: str) -> None:
@@ -84,6 +86,7 @@ def refresh(
         portals,
         failed=[FailedLoad(run.snapshot, run.reason, inputs.fingerprint(run)) for run in unfit],
     )
+    NameIndex(store).keep_up()
     return runs
 
 
@@ -143,7 +146,7 @@ def _decode(tables: Tables, runs: Sequence[PortalRun]) -> list[Sequence[PortalRu
 
     def read(group: Sequence[PortalRun]) -> None:
         files = current_files(tables["release_files"].where(reduce(or_, map(_is_needed, group))))
-        records = stage(read_records(files, layouts_of(run.source for run in group)), "portal")
+        records = read_files(files, layouts_of(run.source for run in group))
         for run in group:
             run.records = records
 
@@ -159,7 +162,7 @@ def _decode(tables: Tables, runs: Sequence[PortalRun]) -> list[Sequence[PortalRu
 
 def _audit(runs: Sequence[PortalRun]) -> None:
     """A release with a missing or unreadable part would understate the payroll, so it is not published."""
-    files = runs[0].records.where("row_no = 0")
+    files = runs[0].records.rows.where("row_no = 0")
     releases = files.groupBy("portal", "release_id").agg(F.expr("count(problem) AS n_unreadable"))
     landed = collect_bounded(releases, "picked releases")
     for run in runs:
@@ -172,9 +175,10 @@ def _audit(runs: Sequence[PortalRun]) -> None:
 
 def _load(run: PortalRun, tables: Tables, agencies: DataFrame | None, store: SnapshotStore, as_of: datetime) -> None:
     portal = run.source.portal
-    payroll = Releases(run.source, tables, run.records, run.release_ids, agencies).load()
+    rows, sketch = (run.records.rows, run.records.sketches.get(portal)) if run.records else (None, None)
+    payroll = Releases(run.source, tables, rows, run.release_ids, agencies, sketch).load()
     if run.source.layout:
-        unreadable = unreadable_files(run.records).where(F.col("portal") == portal)
+        unreadable = unreadable_files(rows).where(F.col("portal") == portal)
         described = unreadable.withColumn("problem", F.expr("problem || ' (file ' || file_id || ')'"))
         payroll = payroll.unionByName(described, allowMissingColumns=True)
     (run.snapshot,) = store.write(payroll, [store.new_snapshot(portal, run.release_ids, as_of)])

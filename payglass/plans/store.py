@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payglass.cluster import concurrently
+from payglass.cluster import concurrently, local_rows
 from payglass.functions.arrays import look_up
 from payglass.functions.dates import REPORTING_DATE
 from payglass.operators import snapshots
@@ -21,6 +21,7 @@ from payglass.plans.refresh import FAILED, refresh
 from payglass.sources.catalog import SOURCES
 from payglass.sources.source import Source, registered_portals
 from payglass.sources.tables import Tables
+from payglass.storage.name_index import NameIndex
 from payglass.storage.store import SnapshotStore, open_store, snapshot_history
 
 
@@ -113,11 +114,25 @@ def publish_snapshots(spark: SparkSession, input_dir: str, store_dir: str | None
         numbered = with_row_numbers(store.rows(pending).drop("row_no", "fingerprint"), ["portal"], "row_no")
         written = store.write(numbered, [replace(snapshot, is_numbered=True) for snapshot in pending])
     store.publish(written, tables["portals"], forget_history=True)
+    NameIndex(store).keep_up()
     return store.rows().select(
         "row_id", "portal", "fingerprint", "row_no", "staff_name", "monthly_pay", "agency", "acronym", "agency_domain"
     )
 
 
+def index_payroll_store(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Give each current snapshot a stored index of name fragments, and report its numbers of keys and entries.
+
+    From then on, lookups join the index instead of keying the payroll again, and every job that publishes a snapshot
+    indexes it too. An index has some forty entries for each row, so it pays in a store that is asked far more often
+    than it is refreshed.
+    """
+    index = NameIndex(open_store(Tables(spark, input_dir), store_dir))
+    index.update()
+    sizes = [(portal, own.snapshot_id, own.n_keys, own.n_entries) for portal, own in index.current().items()]
+    return local_rows(spark, sizes, "portal string, snapshot_id bigint, n_keys bigint, n_entries bigint")
+
+
 def coverage_digest(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: datetime = REPORTING_DATE
 ) -> DataFrame:

@@ -30,3 +30,16 @@ FROM portals p
 LEFT JOIN domains ON domains.portal = p.portal
 LEFT JOIN ({CURRENT_SNAPSHOTS}) s ON s.portal = p.portal
 """
+
+INDEX_PAYROLL_STORE = f"""
+WITH searchable AS (
+    SELECT DISTINCT * EXCLUDE (row_id), replace(lower(staff_name), ' ', '') AS name
+    FROM ({CURRENT_PAYROLL}) WHERE staff_name IS NOT NULL
+), filed AS (
+    SELECT snapshot_id, ending, fragment FROM searchable,
+        unnest(['', right(lower(acronym || '.' || agency_domain), length(portal) + 4)]) AS endings(ending),
+        unnest(list_distinct([''] || [name[start:start + 3] FOR start IN range(1, length(name) - 2)])) AS cut(fragment)
+)
+SELECT portal, snapshot_id, count(DISTINCT ending || ' ' || fragment) AS n_keys, count(fragment) AS n_entries
+FROM ({CURRENT_SNAPSHOTS}) LEFT JOIN filed USING (snapshot_id) GROUP BY ALL
+"""

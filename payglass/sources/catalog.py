@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payglass.functions.money import uplift
-from payglass.operators.payroll import gross_pay, is_recurring, join_register, pay_per_person
+from payglass.operators.payroll import gross_pay, is_recurring, pay_per_person
 from payglass.sources import legislature, listings, probes
 from payglass.sources.layouts import Layout, Part
 from payglass.sources.source import Releases, Source, layouts_of
@@ -62,15 +62,14 @@ def pick_greatest_landed(tables: Tables, portal: str, as_of: datetime) -> DataFr
 
 def load_federal(releases: Releases) -> DataFrame:
     """Pay rows get their agencies from the register of the same release."""
-    posts = join_register(releases.pay(), releases.register(), ["release_id", "staff_id"])
-    return releases.with_agency_domain(posts.withColumn("monthly_pay", uplift(gross_pay(["salary", "other_pay"]))))
+    monthly = gross_pay(["salary", "other_pay"])
+    return releases.with_agency_domain(releases.posts().withColumn("monthly_pay", uplift(monthly)))
 
 
 def load_with_standing_register(releases: Releases) -> DataFrame:
     """Pay rows get names and agencies from the one undated register. Pay that is not monthly is taken out."""
-    posts = join_register(releases.pay(), releases.register(), ["staff_id"])
     monthly = gross_pay(["gross"], subtract=["not_monthly"])
-    return releases.with_agency_domain(posts.withColumn("monthly_pay", uplift(monthly)))
+    return releases.with_agency_domain(releases.posts().withColumn("monthly_pay", uplift(monthly)))
 
 
 def load_salary_and_other_pay(releases: Releases) -> DataFrame:
@@ -136,6 +135,7 @@ FEDERAL = Source(
         pay=Part({"staff_id": 2, "staff_name": 4}, {"salary": 5, "other_pay": 15}, member="Remuneracao"),
         register=Part({"staff_id": 0, "agency": 24}, member="^(?!.*Remuneracao).*Cadastro"),
     ),
+    series_chars=5,
 )
 ES = Source(
     "es.gov.test",

@@ -1,4 +1,7 @@
-"""The executor side of reading release files: Arrow batches of files in, Arrow batches of rows out."""
+"""The executor side of reading release files: Arrow batches of files or parts of files in, batches of cells out.
+
+Most of what comes out is of the kind ``ROWS`` and needs nothing more. ``payglass.sources.records`` finishes the rest.
+"""
 
 from __future__ import annotations
 
@@ -8,23 +11,36 @@ import lzma
 import re
 import struct
 import zlib
-from collections import deque
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import replace
-from itertools import chain, islice
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
+from itertools import chain, islice, repeat
+from typing import BinaryIO, NamedTuple
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile, ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
+
+from payglass.sources.csv_records import crossings, lines_starting_in, record_blocks
+from payglass.sources.layouts import SEPARATORS, STAFF_ID, Layout, Part
+from payglass.sources.remote import open_file
+from payglass.sources.spreadsheets import Number, Reference, SharedStrings, ods_runs, xlsx_rows
 
-from payglass.sources.layouts import SEPARATORS, Layout, Part
-from payglass.sources.spreadsheets import Number, ods_rows, xlsx_rows
+# The kinds of output: finished rows; blocks of CSV text, as separator, text and header; rows with references to shared
+# strings; those strings, as number and text; the problem of a file of which something else has come out; and sampled
+# staff ids, with ``n_repeats`` as their weight.
+ROWS, BLOCKS, CODED_ROWS, STRINGS, RETRACTED, STAFF_IDS = "rows", "blocks", "coded", "strings", "retracted", "staff_ids"
+
+DECODED_SCHEMA = (
+    "kind string, file_id bigint, portal string, release_id string, part string, member_name string, problem string, "
+    "row_no bigint, n_repeats bigint, cells array<string>, is_number array<boolean>, is_reference array<boolean>"
+)
 
-_CODECS = {"UTF-8": "utf-8-sig", "ISO-8859-1": "latin-1"}
-_SHEET_READERS = {"xlsx": xlsx_rows, "ods": ods_rows}
+_CODECS = {"UTF-8": "utf-8", "ISO-8859-1": "latin-1"}
 _LEGACY_WORKBOOK_MARK = b"\xd0\xcf\x11\xe0"
 _DAMAGE = (
     ValueError,
@@ -41,107 +57,275 @@ _DAMAGE = (
     lzma.LZMAError,
 )
 
-# A chunk takes about 2 MB, so a task holds back at most about 200 MB of a file.
+# A chunk takes about 2 MB. A file of up to so many chunks is held back until it has proved sound.
 CELLS_PER_CHUNK = 200_000
-CHUNKS_HELD = 100
+CHUNKS_HELD = 8
+
+# Blocks are small enough for Spark's readers, which take thousands of rows at a time.
+_BLOCK_BYTES = 32 * 1024
+_BLOCKS_PER_CHUNK = 64
+_BYTES_PER_BATCH = 8 * 1024 * 1024
+
+
+class _Origin(NamedTuple):
+    """What all rows of a chunk share."""
+
+    kind: str
+    file_id: int | None
+    portal: str
+    release_id: str
+    part: str | None = None
+    member_name: str | None = None
+    problem: str | None = None
 
 
 class _Chunk(NamedTuple):
-    """Consecutive rows of one table, their cells in one flat array."""
+    """Rows of one width, each standing for ``n_repeats``, with their cells and the cells' marks in flat arrays."""
 
-    origin: tuple
-    first_row_no: int
-    n_rows: int
+    origin: _Origin
+    row_nos: np.ndarray
+    n_repeats: np.ndarray
     cells: pa.StringArray
     is_number: np.ndarray
+    is_reference: np.ndarray
 
+    @classmethod
+    def of_text(cls, origin: _Origin, row_nos: Iterable[int], cells: Iterable[str]) -> _Chunk:
+        """Rows that are not repeated and whose cells have no marks."""
+        numbers, texts = np.array(row_nos, np.int64), pa.array(cells, pa.string())
+        return cls(origin, numbers, np.ones_like(numbers), texts, np.zeros(len(texts), bool), np.zeros(0, bool))
 
-def decode_files(
-    batches: Iterable[pa.RecordBatch],
-    layouts: Mapping[str, Layout],
-    all_cells: bool,
-    otherwise: Layout = Layout("csv"),
-) -> Iterator[pa.RecordBatch]:
-    """Decode landed files into the records that ``payglass.sources.files`` describes."""
-    csv.field_size_limit(2**31 - 1)
-    pending: list[_Chunk] = []
-    n_cells = 0
-    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-        layout = layouts.get(file["portal"]) or replace(otherwise, file_type=file["file_type"])
-        for chunk in _all_or_nothing(file, layout, all_cells):
-            pending.append(chunk)
-            n_cells += len(chunk.cells) + chunk.n_rows
-            if n_cells >= CELLS_PER_CHUNK:
-                yield _to_arrow(pending)
-                pending, n_cells = [], 0
-    if pending:
-        yield _to_arrow(pending)
-
-
-def _all_or_nothing(file: dict, layout: Layout, all_cells: bool) -> Iterable[_Chunk]:
-    """Hold rows back until the file has proved sound. One too large to hold is read a second time."""
-    try:
-        chunks = _chunks(file, layout, all_cells)
-        held = list(islice(chunks, CHUNKS_HELD))
-        is_large = bool(deque(chunks, maxlen=1))
-    except _DAMAGE as error:
-        problem = f"unreadable {file['file_type']} file: {error}"
-        return [_Chunk(_origin(file, None, None, problem), 0, 1, pa.array([], pa.string()), np.zeros(0, bool))]
-    return _chunks(file, layout, all_cells) if is_large else held
-
-
-def _chunks(file: dict, layout: Layout, all_cells: bool) -> Iterator[_Chunk]:
-    if not file["file_bytes"]:
-        raise ValueError("it is empty")
-    if file["file_type"] != layout.file_type:
-        raise ValueError(f"the portal publishes {layout.file_type}")
-    for part_name, part in layout.parts_in(file["release_id"]).items():
-        member_name, rows = _open(file, layout, part)
-        header = next(rows, None)
-        if header is None:
-            raise ValueError("the header row is missing")
-        width, positions = len(header), _positions(part, header)
-        origin = _origin(file, part_name, member_name, None)
-        rows, row_no = chain([header], rows), 0
-        while some := list(islice(rows, max(1, CELLS_PER_CHUNK // width))):
-            fitted = (row if len(row) == width else (row + [""] * width)[:width] for row in some)
-            if all_cells:
+
+@dataclass(frozen=True)
+class Decoder:
+    """Reads files by their portals' ``layouts``: all cells, or those that the layouts name.
+
+    Other portals' files are read in their own format, with the separator and sheet of ``otherwise``. A task parses no
+    CSV text above ``split_bytes`` itself, and holds no more of a workbook's shared strings. ``peaks`` names the
+    portals and parts whose staff ids are sampled, as ``payglass.operators.heavy_hitters`` describes.
+    """
+
+    layouts: Mapping[str, Layout]
+    all_cells: bool = False
+    otherwise: Layout = Layout("csv")
+    split_bytes: int = 2**25
+    peaks: Mapping[tuple[str, str], Accumulator] = field(default_factory=dict)
+    sampling_step: int = 1
+
+    def files(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Decode whole files from their ``file_bytes``."""
+
+        def chunks(file: dict) -> Iterator[_Chunk]:
+            data = file["file_bytes"] or b""
+            for part_name in self._checked_layout(file, len(data)).parts_in(file["release_id"]):
+                yield from self._table(file, part_name, partial(io.BytesIO, data), len(data))
+
+        return self._decode(batches, chunks, is_whole_file=True)
+
+    def tables(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Decode one ``part`` of each archive or workbook, streaming it from its ``path``."""
+
+        def chunks(file: dict) -> Iterator[_Chunk]:
+            self._checked_layout(file, file["n_bytes"])
+            yield from self._table(file, file["part"], partial(open_file, file["path"]), file["n_bytes"])
+
+        return self._decode(batches, chunks)
+
+    def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Parse what another task has put out as ``BLOCKS``."""
+
+        def chunks(block: dict) -> Iterator[_Chunk]:
+            separator, text, *header = (cell or "" for cell in block["cells"])
+            rows = _csv_rows(io.StringIO(text, newline=""), separator)
+            yield from self._rows(_origin(block), header, zip(rows, repeat(1)), block["row_no"])
+
+        return self._decode(batches, chunks)
+
+    def summaries(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add to each range of a CSV file its ``crossings``: what a reader meets from outside and from inside quotes."""
+        kind = pa.list_(pa.struct({"first_record": pa.int64(), "n_records": pa.int64(), "ends_quoted": pa.bool_()}))
+
+        def summary(piece: dict) -> list[tuple]:
+            try:
+                text = self._text_at(piece)
+            except _DAMAGE:
+                return [(None, 0, False)] * 2
+            with text.open() as file:
+                offset, lines = lines_starting_in(file, piece["start"], piece["end"], text.may_have_mark)
+            both = crossings(lines, text.separator.encode(text.codec))
+            return [(offset + int(starts[0]) if len(starts) else None, len(starts), quoted) for starts, quoted in both]
+
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            yield batch.append_column("crossings", pa.array(map(summary, batch.to_pylist()), kind))
+
+    def ranges(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Parse the whole records from ``start`` to ``end`` of CSV files, of which the first is number ``row_no``."""
+
+        def chunks(piece: dict) -> Iterator[_Chunk]:
+            text = self._text_at(piece)
+            if piece["is_cut_off"]:
+                raise ValueError("unexpected end of data")
+            with text.open() as file:
+                file.seek(piece["start"])
+                lines = io.TextIOWrapper(io.BytesIO(file.read(piece["end"] - piece["start"])), text.codec, newline="")
+            rows = _csv_rows(lines, text.separator)
+            yield from self._rows(_origin(piece), text.header, zip(rows, repeat(1)), piece["row_no"])
+
+        return self._decode(batches, chunks)
+
+    def _decode(
+        self, batches: Iterable[pa.RecordBatch], read: Callable[[dict], Iterator[_Chunk]], is_whole_file: bool = False
+    ) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        pending: list[_Chunk] = []
+        n_cells = n_bytes = 0
+        for work in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for chunk in _or_problem(work, read(work), is_whole_file):
+                pending.append(chunk)
+                n_cells, n_bytes = n_cells + len(chunk.cells) + len(chunk.row_nos), n_bytes + chunk.cells.nbytes
+                if n_cells >= CELLS_PER_CHUNK or n_bytes >= _BYTES_PER_BATCH:
+                    yield _to_arrow([*pending, *self._sampled_staff_ids(pending)])
+                    pending, n_cells, n_bytes = [], 0, 0
+        if pending:
+            yield _to_arrow([*pending, *self._sampled_staff_ids(pending)])
+
+    def _layout(self, portal: str) -> Layout:
+        return self.layouts.get(portal, self.otherwise)
+
+    def _checked_layout(self, file: dict, n_bytes: int) -> Layout:
+        layout = self.layouts.get(file["portal"]) or replace(self.otherwise, file_type=file["file_type"])
+        if not n_bytes:
+            raise ValueError("it is empty")
+        if file["file_type"] != layout.file_type:
+            raise ValueError(f"the portal publishes {layout.file_type}")
+        return layout
+
+    def _text_at(self, piece: dict) -> _Text:
+        separator = self._checked_layout(piece, piece["n_bytes"]).separator
+        return _Text(partial(open_file, piece["path"]), piece["text_charset"], separator)
+
+    def _table(self, file: dict, part_name: str, opened: Callable[[], BinaryIO], n_bytes: int) -> Iterator[_Chunk]:
+        layout, origin = self._checked_layout(file, n_bytes), _origin(file)._replace(part=part_name)
+        if layout.file_type == "csv":
+            return self._csv_table(origin, _Text(opened, file["text_charset"], layout.separator), n_bytes)
+        if layout.file_type == "zip":
+            archive, pattern = ZipFile(opened()), layout.parts[part_name].member
+            members = [m for m in archive.infolist() if re.search(pattern, m.filename) and not m.is_dir()]
+            if not members:
+                raise ValueError(f"no member matches '{pattern}'")
+            text = _Text(partial(archive.open, members[-1]), "ISO-8859-1", layout.separator)
+            return self._csv_table(origin._replace(member_name=members[-1].filename), text, members[-1].file_size)
+        if layout.file_type not in ("xlsx", "ods"):
+            raise ValueError("the file type is not supported")
+        if opened().read(len(_LEGACY_WORKBOOK_MARK)) == _LEGACY_WORKBOOK_MARK:
+            raise ValueError("it is a legacy .xls workbook; save it as .xlsx")
+        if layout.file_type == "xlsx":
+            return self._xlsx_table(origin, ZipFile(opened()), layout.sheet_no)
+        runs = ods_runs(ZipFile(opened()), layout.sheet_no)
+        first = _header_of(runs)
+        return self._rows(origin, first[0], chain([first], runs), has_marks=True)
+
+    def _csv_table(self, origin: _Origin, text: _Text, n_bytes: int) -> Iterator[_Chunk]:
+        """Parse a small text. A large one is only cut into blocks, which is many times as fast."""
+        if n_bytes <= self.split_bytes:
+            yield from self._rows(origin, text.header, zip(text.rows, repeat(1)))
+            return
+        blocks = record_blocks(text.open(), text.separator.encode(text.codec), _BLOCK_BYTES, text.may_have_mark)
+        while some := list(islice(blocks, _BLOCKS_PER_CHUNK)):
+            cells = [cell for _, data in some for cell in (text.separator, data.decode(text.codec), *text.header)]
+            yield _Chunk.of_text(origin._replace(kind=BLOCKS), [row_no for row_no, _ in some], cells)
+
+    def _xlsx_table(self, origin: _Origin, workbook: ZipFile, sheet_no: int) -> Iterator[_Chunk]:
+        shared = SharedStrings(workbook, self.split_bytes)
+        rows = xlsx_rows(workbook, sheet_no, shared)
+        header = shared.spelt_out(_header_of(rows))
+        yield from self._rows(origin, header, zip(chain([header], rows), repeat(1)), has_marks=True)
+        others = shared.not_held()
+        while some := list(islice(others, max(1, CELLS_PER_CHUNK // 8))):
+            yield _Chunk.of_text(origin._replace(kind=STRINGS), [0] * len(some), list(chain.from_iterable(some)))
+
+    def _rows(
+        self,
+        origin: _Origin,
+        header: list[str],
+        runs: Iterator[tuple[list[str], int]],
+        row_no: int = 0,
+        has_marks: bool = False,
+    ) -> Iterator[_Chunk]:
+        """Fit rows, each given with its number of repeats, to the header's width, and pick the wanted cells."""
+        width, positions = len(header), _positions(self._layout(origin.portal).parts[origin.part], header)
+        while some := list(islice(runs, max(1, CELLS_PER_CHUNK // width))):
+            fitted = (row if len(row) == width else (row + [""] * width)[:width] for row, _ in some)
+            if self.all_cells:
                 cells = list(chain.from_iterable(fitted))
             else:
                 cells = [row[at] if at < width else "" for row in fitted for at in positions]
-            is_number = np.zeros(len(cells), bool)
-            if layout.file_type in _SHEET_READERS:
-                is_number[:] = [isinstance(cell, Number) for cell in cells]
-            yield _Chunk(origin, row_no, len(some), pa.array(cells, pa.string()), is_number)
-            row_no += len(some)
-
-
-def _open(file: dict, layout: Layout, part: Part) -> tuple[str | None, Iterator[list[str]]]:
-    """The archive member that holds a table, if any, and the table's rows."""
-    data = io.BytesIO(file["file_bytes"])
-    if layout.file_type == "csv":
-        charset = (file["text_charset"] or "UTF-8").upper()
+            n_repeats = np.array([times for _, times in some], np.int64)
+            ends = row_no + np.cumsum(n_repeats)
+            chunk = _Chunk.of_text(origin, ends - n_repeats, cells)._replace(n_repeats=n_repeats)
+            yield _marked(chunk, cells) if has_marks else chunk
+            row_no = int(ends[-1])
+
+    def _sampled_staff_ids(self, chunks: list[_Chunk]) -> Iterator[_Chunk]:
+        """A threshold sample of a batch's staff ids. The batch's commonest id is also added to the table's peak."""
+        tables = defaultdict(list)
+        for chunk in chunks:
+            kind, _, portal, release_id, part, *_ = chunk.origin
+            if kind == ROWS and (portal, part) in self.peaks:
+                names = list(self.layouts[portal].parts[part].fields)
+                places = np.flatnonzero(chunk.row_nos) * len(names) + names.index(STAFF_ID)
+                tables[portal, release_id, part].append(chunk.cells.take(places).drop_null())
+        chance = np.random.default_rng([chunks[0].origin.file_id % 2**64, chunks[0].row_nos[0]])
+        for (portal, release_id, part), ids in tables.items():
+            counted = pc.value_counts(pa.chunked_array(ids))
+            counts = counted.field("counts").to_numpy()
+            self.peaks[portal, part].add(int(counts.max(initial=0)))
+            kept = np.flatnonzero(counts > chance.random(len(counts)) * self.sampling_step)
+            if len(kept):
+                origin = _Origin(STAFF_IDS, None, portal, release_id, part)
+                sample = _Chunk.of_text(origin, [0] * len(kept), counted.field("values").take(kept))
+                yield sample._replace(n_repeats=np.maximum(counts[kept], self.sampling_step))
+
+
+class _Text:
+    """A CSV text whose header has been read. Without a separator, the commonest in the header line is taken."""
+
+    def __init__(self, opened: Callable[[], BinaryIO], charset: str | None, separator: str | None):
+        charset = (charset or "UTF-8").upper()
         if charset not in _CODECS:
             raise ValueError(f"charset {charset} is not supported")
-        return None, _csv_rows(data, _CODECS[charset], layout.separator)
-    if layout.file_type == "zip":
-        archive = ZipFile(data)
-        members = [m for m in archive.infolist() if re.search(part.member, m.filename) and not m.is_dir()]
-        if not members:
-            raise ValueError(f"no member matches '{part.member}'")
-        return members[-1].filename, _csv_rows(archive.open(members[-1]), _CODECS["ISO-8859-1"], layout.separator)
-    if layout.file_type not in _SHEET_READERS:
-        raise ValueError("the file type is not supported")
-    if file["file_bytes"].startswith(_LEGACY_WORKBOOK_MARK):
-        raise ValueError("it is a legacy .xls workbook; save it as .xlsx")
-    return None, _SHEET_READERS[layout.file_type](ZipFile(data), layout.sheet_no)
-
-
-def _csv_rows(data, codec: str, separator: str | None) -> Iterator[list[str]]:
-    lines = io.TextIOWrapper(data, codec, newline="")
-    header = next((line for line in lines if line.strip("\r\n")), "")
-    separator = separator or max(SEPARATORS, key=header.count)
-    return filter(None, csv.reader(chain([header], lines), delimiter=separator, strict=True))
+        self.open, self.codec, self.may_have_mark = opened, _CODECS[charset], charset == "UTF-8"
+        lines = io.TextIOWrapper(opened(), "utf-8-sig" if self.may_have_mark else self.codec, newline="")
+        first_line = next((line for line in lines if line.strip("\r\n")), "")
+        self.separator = separator or max(SEPARATORS, key=first_line.count)
+        rows = _csv_rows(chain([first_line], lines), self.separator)
+        self.header = _header_of(rows)
+        self.rows = chain([self.header], rows)
+
+
+def _or_problem(work: dict, chunks: Iterator[_Chunk], is_whole_file: bool) -> Iterator[_Chunk]:
+    """The chunks, or the damage that ends them. It is ``RETRACTED`` if anything else of the file may have come out."""
+    is_alone = is_whole_file
+    try:
+        held = list(islice(chunks, CHUNKS_HELD))
+        is_alone = False
+        yield from chain(held, chunks)
+    except _DAMAGE as error:
+        file_type = work.get("file_type", "zip" if work.get("member_name") else "csv")
+        file = _Origin(ROWS if is_alone else RETRACTED, work["file_id"], work["portal"], work["release_id"])
+        yield _Chunk.of_text(file._replace(problem=f"unreadable {file_type} file: {error}"), [work.get("row_no", 0)], [])
+
+
+def _csv_rows(lines: Iterable[str], separator: str) -> Iterator[list[str]]:
+    return filter(None, csv.reader(lines, delimiter=separator, strict=True))
+
+
+def _header_of(rows: Iterator):
+    header = next(rows, None)
+    if header is None:
+        raise ValueError("the header row is missing")
+    return header
 
 
 def _positions(part: Part, header: list[str]) -> list[int]:
@@ -152,25 +336,41 @@ def _positions(part: Part, header: list[str]) -> list[int]:
     return [names.index(place.lower()) if isinstance(place, str) else place for place in part.fields.values()]
 
 
-def _origin(file: dict, part: str | None, member_name: str | None, problem: str | None) -> tuple:
-    return file["file_id"], file["portal"], file["release_id"], part, member_name, problem
+def _origin(work: dict) -> _Origin:
+    return _Origin(ROWS, work["file_id"], work["portal"], work["release_id"], work.get("part"), work.get("member_name"))
+
+
+def _marked(chunk: _Chunk, cells: list[str]) -> _Chunk:
+    """A chunk of a sheet, with its number cells and references marked."""
+    types = list(map(type, cells))
+    chunk = chunk._replace(is_number=np.array([kind is Number for kind in types], bool))
+    if Reference not in types:
+        return chunk
+    is_reference = np.array([kind is Reference for kind in types])
+    return chunk._replace(origin=chunk.origin._replace(kind=CODED_ROWS), is_reference=is_reference)
 
 
 def _to_arrow(chunks: list[_Chunk]) -> pa.RecordBatch:
-    n_rows = [chunk.n_rows for chunk in chunks]
+    origins, row_nos, n_repeats, cells, is_number, is_reference = zip(*chunks)
+    n_rows = list(map(len, row_nos))
     chunk_of_row = np.repeat(np.arange(len(chunks)), n_rows)
-    file_ids, *texts = zip(*(chunk.origin for chunk in chunks))
-    origins = [pa.array(file_ids, pa.int64()), *(pa.array(text, pa.string()) for text in texts)]
-    row_nos = np.concatenate([np.arange(chunk.n_rows, dtype=np.int64) + chunk.first_row_no for chunk in chunks])
-    widths = np.repeat([len(chunk.cells) // chunk.n_rows for chunk in chunks], n_rows)
-    offsets = pa.array(np.concatenate([[0], np.cumsum(widths)]), pa.int32())
-    cells = pa.concat_arrays([chunk.cells for chunk in chunks])
+
+    def lists(by_chunk: tuple, values: pa.Array | np.ndarray) -> pa.Array:
+        widths = np.repeat([len(flat) // n for flat, n in zip(by_chunk, n_rows)], n_rows)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(widths)), pa.int32()), values)
+
+    texts = pa.concat_arrays(cells)
+    columns = {
+        name: pa.array(values, pa.int64() if name == "file_id" else pa.string()).take(chunk_of_row)
+        for name, values in zip(_Origin._fields, zip(*origins))
+    }
     return pa.record_batch(
-        [
-            *(origin.take(chunk_of_row) for origin in origins),
-            pa.array(row_nos),
-            pa.ListArray.from_arrays(offsets, pc.if_else(pc.equal(cells, ""), None, cells)),
-            pa.ListArray.from_arrays(offsets, np.concatenate([chunk.is_number for chunk in chunks])),
-        ],
-        names=["file_id", "portal", "release_id", "part", "member_name", "problem", "row_no", "cells", "is_number"],
+        {
+            **columns,
+            "row_no": np.concatenate(row_nos),
+            "n_repeats": np.concatenate(n_repeats),
+            "cells": lists(cells, pc.if_else(pc.equal(texts, ""), None, texts)),
+            "is_number": lists(is_number, np.concatenate(is_number)),
+            "is_reference": lists(is_reference, np.concatenate(is_reference)),
+        }
     )

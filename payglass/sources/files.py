@@ -1,8 +1,4 @@
-"""Turn landed release files into records.
-
-All five formats give the same records (``RECORD_SCHEMA``). Row 0 of each table is its header, and rows
-count on from 1. An unreadable file gives only a row 0, which says why in ``problem``, so one pass
-yields both the data and the audit.
+"""Turn landed release files into the records that ``payglass.sources.records`` describes.
 
 The files arrive as a binary column, which Spark's CSV reader cannot take, and three of the formats are
 ZIP containers. These are decoded in Arrow batches; JSON stays in the JVM.
@@ -11,7 +7,6 @@ ZIP containers. These are decoded in Arrow batches; JSON stays in the JVM.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -21,20 +16,17 @@ from payglass.cluster import spread, stage
 from payglass.functions.arrays import by_key
 from payglass.functions.json import json_fields, parse_json
 from payglass.functions.money import amount
-from payglass.sources import decoding, layouts, spreadsheets
+from payglass.sources import csv_records, decoding, layouts, remote, spreadsheets
 from payglass.sources.layouts import PAY, Layout, Part
+from payglass.sources.records import Records, decoder_for, store_records
 
-RECORD_SCHEMA = (
-    "file_id bigint, portal string, release_id string, part string, member_name string, problem string, "
-    "row_no bigint, cells array<string>, is_number array<boolean>"
-)
 FILE_KEY = ["portal", "release_id", "file_name"]
 
 # Number cells may have more decimals than amount text.
-_NUMBER_CELL = "decimal(28,10)"
+NUMBER_CELL = "decimal(28,10)"
 
 # The decoders travel with the tasks, so executors need no copy of this package.
-for _module in (decoding, layouts, spreadsheets):
+for _module in (csv_records, decoding, layouts, remote, spreadsheets):
     cloudpickle.register_pickle_by_value(_module)
 
 
@@ -57,8 +49,8 @@ def current_files(files: DataFrame) -> DataFrame:
     return with_is_current(files).where("is_current").drop("is_current")
 
 
-def read_records(files: DataFrame, by_portal: Mapping[str, Layout], other_portals: bool = False) -> DataFrame:
-    """The records of files in any format, with only the cells that their layouts name.
+def read_files(files: DataFrame, by_portal: Mapping[str, Layout], other_portals: bool = False) -> Records:
+    """Store the records of files in any format, with only the cells that their layouts name.
 
     Files of portals without a layout are skipped, unless ``other_portals`` is set.
     """
@@ -69,24 +61,28 @@ def read_records(files: DataFrame, by_portal: Mapping[str, Layout], other_portal
         is_json |= ~has_layout & (F.col("file_type") == "json")
     else:
         files = files.where(has_layout)
-    branches = []
+    decoder, decoded, pages = decoder_for(files.sparkSession, by_portal), None, None
     if other_portals or len(json_portals) < len(by_portal):
-        branches.append(tabular_records(files.where(~is_json), by_portal))
-    if other_portals or json_portals or not branches:
-        branches.append(json_records(files.where(is_json), by_portal))
-    return reduce(DataFrame.unionByName, branches)
+        decoded = _decoded(files.where(~is_json), decoder)
+    if other_portals or json_portals or decoded is None:
+        pages = json_records(files.where(is_json), by_portal)
+    return store_records(decoder, decoded, pages)
+
+
+def read_records(files: DataFrame, by_portal: Mapping[str, Layout], other_portals: bool = False) -> DataFrame:
+    """Just the rows of ``read_files``."""
+    return read_files(files, by_portal, other_portals).rows
 
 
 def tabular_records(
     files: DataFrame, by_portal: Mapping[str, Layout], all_cells: bool = False, otherwise: Layout = Layout("csv")
 ) -> DataFrame:
-    """The records of CSV, ZIP, XLSX and ODS files: all cells, or those that the layouts name.
+    """The stored records of CSV, ZIP, XLSX and ODS files: all cells, or those that the layouts name.
 
     Files of other portals are read in their own format, with the separator and sheet of ``otherwise``.
     """
-    needed = files.select("file_id", "portal", "release_id", "file_type", "text_charset", "file_bytes")
-    decode = partial(decoding.decode_files, layouts=dict(by_portal), otherwise=otherwise, all_cells=all_cells)
-    return spread(needed, "file_id").mapInArrow(decode, RECORD_SCHEMA)
+    decoder = decoder_for(files.sparkSession, by_portal, all_cells, otherwise)
+    return store_records(decoder, _decoded(files, decoder)).rows
 
 
 def json_records(files: DataFrame, by_portal: Mapping[str, Layout]) -> DataFrame:
@@ -155,6 +151,11 @@ def unreadable_files(records: DataFrame) -> DataFrame:
     return records.where("problem IS NOT NULL").select("file_id", "portal", "release_id", "problem")
 
 
+def _decoded(files: DataFrame, decoder: decoding.Decoder) -> DataFrame:
+    needed = files.select("file_id", "portal", "release_id", "file_type", "text_charset", "file_bytes")
+    return spread(needed, "file_id").mapInArrow(decoder.files, decoding.DECODED_SCHEMA)
+
+
 def _field(layout: Layout, part: Part, name: str) -> Column:
     """The typed value of one of a part's fields in a record."""
     if layout.file_type == "json":
@@ -167,4 +168,4 @@ def _field(layout: Layout, part: Part, name: str) -> Column:
     from_text = amount(cell, layout.decimal_mark)
     if layout.file_type not in layouts.DEFAULT_SHEETS:
         return from_text
-    return F.when(F.get("is_number", at), cell.try_cast(_NUMBER_CELL)).otherwise(from_text)
+    return F.when(F.get("is_number", at), cell.try_cast(NUMBER_CELL)).otherwise(from_text)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 PAY = "pay"
 REGISTER = "register"
 
+# The field by which pay rows find their rows in the register.
+STAFF_ID = "staff_id"
+
 # The sheet that holds the payroll, counted from 0, unless a layout names another.
 DEFAULT_SHEETS = {"xlsx": 0, "ods": 2}
 
@@ -58,10 +61,10 @@ class Layout:
         """The sheet to read from a workbook."""
         return DEFAULT_SHEETS[self.file_type] if self.sheet is None else self.sheet
 
-    def without_fields(self) -> Layout:
-        """The same file format with no demands on the columns or on what separates them."""
-        register = self.register and Part(member=self.register.member)
-        return replace(self, pay=Part(member=self.pay.member), register=register, separator=None)
+    @property
+    def joins_on_staff_id(self) -> bool:
+        """Whether there is a register, and both tables have a staff id."""
+        return bool(self.register) and all(STAFF_ID in part.texts for part in self.parts.values())
 
     def needs(self, release_ids: Iterable[str]) -> list[str]:
         """The releases whose files must be read to load these."""

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payglass.cluster import local_rows
-from payglass.operators.payroll import conform, with_agency_domain, with_fixed_agency
+from payglass.operators.heavy_hitters import JoinSketch
+from payglass.operators.payroll import conform, join_register, with_agency_domain, with_fixed_agency
 from payglass.sources.files import typed_rows
-from payglass.sources.layouts import PAY, REGISTER, Layout
+from payglass.sources.layouts import PAY, REGISTER, STAFF_ID, Layout
+from payglass.sources.records import Records
 from payglass.sources.tables import Tables
 
 Pick = Callable[[Tables, str, datetime], DataFrame]
@@ -31,7 +33,8 @@ class Source:
     tables that it uses.
 
     ``name``, by default the portal's first label, stays the same when the source is moved to another root domain
-    with ``dataclasses.replace``.
+    with ``dataclasses.replace``. If the portal publishes several series of releases side by side, the last
+    ``series_chars`` characters of a release id tell which it belongs to.
     """
 
     portal: str
@@ -42,6 +45,7 @@ class Source:
     portal_url: str | None = None
     reads: tuple[str, ...] = ()
     name: str = ""
+    series_chars: int = 0
 
     def __post_init__(self):
         object.__setattr__(self, "name", self.name or self.portal.partition(".")[0])
@@ -67,6 +71,7 @@ class Releases:
     records: DataFrame | None
     release_ids: tuple[str, ...] = ()
     agencies: DataFrame | None = None
+    sketch: JoinSketch | None = None
 
     def pay(self) -> DataFrame:
         """The pay rows, with the fields that the layout names."""
@@ -76,6 +81,11 @@ class Releases:
         """The staff register's rows, with the fields that the layout names."""
         return self._rows(REGISTER)
 
+    def posts(self) -> DataFrame:
+        """The pay rows joined by ``staff_id`` to the standing register, or else to that of their own release."""
+        keys = [STAFF_ID] if self.source.layout.standing_register else ["release_id", STAFF_ID]
+        return join_register(self.pay(), self.register(), keys, self.sketch)
+
     def with_agency_domain(self, rows: DataFrame) -> DataFrame:
         """Look each row's agency up in the dimension."""
         agencies = self.tables["agencies"] if self.agencies is None else self.agencies
@@ -114,9 +124,13 @@ def register_source(
     return Source(portal.lower(), pick, load, layout, jurisdiction, portal_url)
 
 
-def load_all(sources: Iterable[Source], tables: Tables, records: DataFrame) -> DataFrame:
+def load_all(sources: Iterable[Source], tables: Tables, records: Records) -> DataFrame:
     """The payrolls of all releases in ``records``, one after the other; nothing is merged or averaged."""
-    payrolls = [Releases(source, tables, records).load() for source in sources if source.layout]
+    payrolls = [
+        Releases(source, tables, records.rows, sketch=records.sketches.get(source.portal)).load()
+        for source in sources
+        if source.layout
+    ]
     return reduce(DataFrame.unionByName, payrolls).where("problem IS NULL").drop("problem")
 
 

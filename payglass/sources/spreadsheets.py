@@ -1,11 +1,16 @@
-"""Stream the rows of one sheet out of an Excel or OpenDocument workbook; Spark has no reader for either."""
+"""Stream the rows of one sheet out of an Excel or OpenDocument workbook; Spark has no reader for either.
+
+Memory grows neither with a sheet nor with its repeats or its table of shared strings. A repeated row comes once with
+its count, and a string that is not held comes as a reference. Spark expands the one and joins the other.
+"""
 
 from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
-from itertools import repeat
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from itertools import islice
+from sys import getsizeof
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from zipfile import ZipFile
 
 _OFFICE = "{urn:oasis:names:tc:opendocument:xmlns:office:1.0}"
@@ -13,20 +18,71 @@ _TABLE = "{urn:oasis:names:tc:opendocument:xmlns:table:1.0}"
 _TEXT = "{urn:oasis:names:tc:opendocument:xmlns:text:1.0}"
 _ODS_NUMBER_TYPES = ("float", "currency", "percentage")
 _ODS_WHITE_SPACE = {f"{_TEXT}tab": "\t", f"{_TEXT}line-break": "\n"}
+_ODS_SHEET, _ODS_ROW, _ODS_PARAGRAPH, _ODS_SPACES = f"{_TABLE}table", f"{_TABLE}table-row", f"{_TEXT}p", f"{_TEXT}s"
+_ODS_VALUE_TYPE, _ODS_CELL_REPEATS = f"{_OFFICE}value-type", f"{_TABLE}number-columns-repeated"
+_SHARED_STRINGS = "xl/sharedStrings.xml"
 
 # Neither format allows a wider or a longer sheet.
 _MOST_COLUMNS = 16_384
 _MOST_ROWS = 2**24
 
-# A few bytes of repeat counts can stand for more text than any task can hold. Such a file counts as damaged.
-_MOST_REPEATED_CHARS = 2**28
+# A few bytes of repeat counts can make one row longer than any task can hold. Such a file counts as damaged.
+_MOST_CHARS_PER_ROW = 2**28
 
 
 class Number(str):
     """A number cell's value as the file spells it."""
 
 
-def xlsx_rows(workbook: ZipFile, sheet_no: int) -> Iterator[list[str]]:
+class Reference(str):
+    """In place of a cell's text, its number among the workbook's shared strings."""
+
+
+class SharedStrings:
+    """A workbook's table of shared strings, of which the first ``most_bytes`` are held.
+
+    Writers list strings in the order of their first use, so the common ones are among those. Of the others, one bit
+    tells whether they are empty.
+    """
+
+    def __init__(self, workbook: ZipFile, most_bytes: int):
+        self._workbook, self._held, self._empty, self._n_strings = workbook, [], bytearray(), 0
+        for number, text in enumerate(self._read()):
+            most_bytes -= getsizeof(text)
+            if most_bytes >= 0:
+                self._held.append(text)
+            elif not text:
+                self._empty.extend(bytes(number // 8 + 1 - len(self._empty)))
+                self._empty[-1] |= 1 << number % 8
+            self._n_strings += 1
+
+    def __getitem__(self, number: int) -> str:
+        """A string's text if it is held or empty, and else a ``Reference``."""
+        if 0 <= number < len(self._held):
+            return self._held[number]
+        if not 0 <= number < self._n_strings:
+            raise IndexError(f"shared string {number} is missing")
+        is_empty = number // 8 < len(self._empty) and self._empty[number // 8] >> number % 8 & 1
+        return "" if is_empty else Reference(number)
+
+    def not_held(self) -> Iterator[list[str]]:
+        """Number and text of each string that a ``Reference`` may stand for, read from the workbook again."""
+        if len(self._held) < self._n_strings:
+            numbered = islice(enumerate(self._read()), len(self._held), None)
+            yield from ([str(number), text] for number, text in numbered if text)
+
+    def spelt_out(self, cells: list[str]) -> list[str]:
+        """One row without references, for a header whose names are needed at once."""
+        wanted = {cell for cell in cells if isinstance(cell, Reference)}
+        texts = dict(islice((entry for entry in self.not_held() if entry[0] in wanted), len(wanted)))
+        return [texts[cell] if isinstance(cell, Reference) else cell for cell in cells]
+
+    def _read(self) -> Iterator[str]:
+        if _SHARED_STRINGS in self._workbook.namelist():
+            yield from map(_xlsx_text, _elements(self._workbook, _SHARED_STRINGS, "}si"))
+
+
+def xlsx_rows(workbook: ZipFile, sheet_no: int, shared: SharedStrings) -> Iterator[list[str]]:
     """The non-empty rows of a sheet, each ending at its last non-empty cell."""
     sheets = fromstring(workbook.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")
     if sheet_no >= len(sheets):
@@ -34,8 +90,6 @@ def xlsx_rows(workbook: ZipFile, sheet_no: int) -> Iterator[list[str]]:
     link_id = {name.rpartition("}")[2]: value for name, value in sheets[sheet_no].items()}["id"]
     links = fromstring(workbook.read("xl/_rels/workbook.xml.rels"))
     targets = {link.get("Id"): link.get("Target", "") for link in links}
-    has_shared = "xl/sharedStrings.xml" in workbook.namelist()
-    shared = [_xlsx_text(item) for item in _elements(workbook, "xl/sharedStrings.xml", "}si")] if has_shared else []
     for row in _elements(workbook, posixpath.normpath(posixpath.join("/xl", targets[link_id]))[1:], "}row"):
         cells: list[str] = []
         position = -1
@@ -46,47 +100,66 @@ def xlsx_rows(workbook: ZipFile, sheet_no: int) -> Iterator[list[str]]:
             yield cells
 
 
-def ods_rows(workbook: ZipFile, sheet_no: int) -> Iterator[list[str]]:
-    """The non-empty rows of a sheet with repeats expanded. Long empty runs cost nothing."""
+def ods_runs(workbook: ZipFile, sheet_no: int) -> Iterator[tuple[list[str], int]]:
+    """The non-empty rows of a sheet, each with the number of times that it stands there. Empty runs cost nothing."""
     sheets_read = 0
-    for element in _elements(workbook, "content.xml", (f"{_TABLE}table", f"{_TABLE}table-row")):
-        if element.tag == f"{_TABLE}table":
+    for element in _elements(workbook, "content.xml", _ODS_ROW, container=_ODS_SHEET):
+        if element.tag == _ODS_SHEET:
             sheets_read += 1
         elif sheets_read == sheet_no:
-            _check_repeats(sum(abs(int(space.get(f"{_TEXT}c", 1))) for space in element.iter(f"{_TEXT}s")))
+            _check_repeats(sum(abs(int(space.get(f"{_TEXT}c", 1))) for space in element.iter(_ODS_SPACES)))
             cells: list[str] = []
             position = 0
             for cell in element:
-                times = int(cell.get(f"{_TABLE}number-columns-repeated", 1))
+                times = int(cell.get(_ODS_CELL_REPEATS, 1))
                 _put(cells, position, _ods_value(cell), times)
                 position += times
-            if cells:
-                times = int(element.get(f"{_TABLE}number-rows-repeated", 1))
-                if times > _MOST_ROWS:
-                    raise ValueError("a row lies outside the sheet")
-                _check_repeats(times * sum(map(len, cells)))
-                yield from repeat(cells, times)
+            times = int(element.get(f"{_TABLE}number-rows-repeated", 1)) if cells else 0
+            if times > _MOST_ROWS:
+                raise ValueError("a row lies outside the sheet")
+            if times > 0:
+                _check_repeats(sum(map(len, cells)))
+                yield cells, times
     if sheets_read <= sheet_no:
         raise ValueError(f"sheet {sheet_no + 1} is missing")
 
 
-def _elements(workbook: ZipFile, member: str, tag_endings: str | tuple[str, ...]) -> Iterator[Element]:
+def _elements(workbook: ZipFile, member: str, tag_ending: str, container: str | None = None) -> Iterator[Element]:
+    """Each whole element with the tag, and each ``container`` once it has ended. They then leave the growing tree."""
+
+    def harvest(parent: Element, may_grow: bool) -> Iterator[Element]:
+        n_ended = max(len(parent) - may_grow, 0)
+        for at, child in enumerate(parent):
+            is_wanted = child.tag.endswith(tag_ending)
+            if not is_wanted:
+                yield from harvest(child, may_grow=at == n_ended)
+            if at < n_ended and (is_wanted or child.tag == container):
+                yield child
+        del parent[:n_ended]
+
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
     with workbook.open(member) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith(tag_endings):
-                yield element
-                element.clear()
+        while data := stream.read(1 << 16):
+            parser.feed(data)
+            yield from harvest(document, may_grow=True)
+    parser.close()
+    yield from harvest(document, may_grow=False)
 
 
 def _check_repeats(n_chars: int) -> None:
-    if n_chars > _MOST_REPEATED_CHARS:
+    if n_chars > _MOST_CHARS_PER_ROW:
         raise ValueError(f"the repeats in a row stand for {n_chars} characters")
 
 
 def _put(cells: list[str], position: int, value: str, times: int = 1) -> None:
-    if value:
-        if position + times > _MOST_COLUMNS:
-            raise ValueError("a cell lies outside the sheet")
+    if not value:
+        return
+    if position + times > _MOST_COLUMNS:
+        raise ValueError("a cell lies outside the sheet")
+    if position == len(cells) and times == 1:
+        cells.append(value)
+    else:
         cells.extend([""] * (position - len(cells)))
         cells[position : position + times] = [value] * times
 
@@ -99,10 +172,12 @@ def _column_no(cell_name: str) -> int:
 
 
 def _xlsx_text(item: Element) -> str:
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        return item[0].text or ""
     return "".join(text.text or "" for text in [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")])
 
 
-def _xlsx_value(cell: Element, shared: list[str]) -> str:
+def _xlsx_value(cell: Element, shared: SharedStrings) -> str:
     kind = cell.get("t", "n")
     for child in cell:
         if child.tag.endswith("}is"):
@@ -115,14 +190,14 @@ def _xlsx_value(cell: Element, shared: list[str]) -> str:
 
 
 def _ods_text(element: Element) -> str:
-    if element.tag == f"{_TEXT}s":
+    if element.tag == _ODS_SPACES:
         return " " * int(element.get(f"{_TEXT}c", 1))
     if element.tag in _ODS_WHITE_SPACE:
         return _ODS_WHITE_SPACE[element.tag]
-    return (element.text or "") + "".join(_ods_text(child) + (child.tail or "") for child in element)
+    return (element.text or "") + "".join([_ods_text(child) + (child.tail or "") for child in element])
 
 
 def _ods_value(cell: Element) -> str:
-    if cell.get(f"{_OFFICE}value-type") in _ODS_NUMBER_TYPES:
+    if cell.get(_ODS_VALUE_TYPE) in _ODS_NUMBER_TYPES:
         return Number(cell.get(f"{_OFFICE}value", ""))
-    return "\n".join([_ods_text(child) for child in cell if child.tag == f"{_TEXT}p"])
+    return "\n".join([_ods_text(child) for child in cell if child.tag == _ODS_PARAGRAPH])

@@ -59,8 +59,8 @@ def stream_lookup_pay(
     answers = outputs.table("answers", "month")
 
     def answer(batch: DataFrame, batch_no: int) -> None:
-        new = _Requests(batch).not_in(answers)
-        answers.append(lookups.answers(new, *searchable_payroll(tables, store_dir)), batch_no)
+        new, payroll = _Requests(batch).not_in(answers), searchable_payroll(tables, store_dir)
+        answers.append(lookups.answers(new, payroll.portals, payroll.lookup(new)), batch_no)
 
     run_stream(tables.stream("lookup_requests", pace.files_per_batch), answer, outputs, pace)
     return answers.read().drop("requested_at", "month")

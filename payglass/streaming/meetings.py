@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payglass.cluster import concurrently, materialize
 from payglass.operators import meetings
-from payglass.operators.matching import lookup, with_matched_pay
+from payglass.operators.matching import with_matched_pay
 from payglass.plans.lookups import searchable_payroll
 from payglass.sources import invites
 from payglass.sources.tables import Tables
@@ -34,7 +34,7 @@ def stream_meeting_calendar(
         email = F.expr("explode_outer(if(is_cancelled, NULL, participants))")
         winners = meetings.winners(meetings.versions(revisions))
         seats = winners.withColumn("email", email).drop("participants", "summary")
-        priced = with_matched_pay(seats, lookup(seats, *searchable_payroll(tables, store_dir)))
+        priced = with_matched_pay(seats, searchable_payroll(tables, store_dir).lookup(seats))
         calendar.merge(priced, _seats_of_winners, batch_no)
 
     def apply(batch: DataFrame, batch_no: int) -> None:

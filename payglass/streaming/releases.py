@@ -13,6 +13,7 @@ from payglass.sources import listings
 from payglass.sources.catalog import SOURCES, listing_readers
 from payglass.sources.files import FILE_KEY, read_records, unreadable_files
 from payglass.sources.layouts import REGISTER
+from payglass.sources.records import Records
 from payglass.sources.source import Source, layouts_of, load_all
 from payglass.sources.tables import Tables
 from payglass.storage.table import Outputs, Partition
@@ -97,7 +98,7 @@ class _ReleaseLoader:
         concurrently(
             self._tables.spark,
             [
-                lambda: self._payroll.replace(load_all(sources, self._tables, records), touched),
+                lambda: self._payroll.replace(load_all(sources, self._tables, Records(records, {})), touched),
                 lambda: self._quarantine.add_missing(unreadable_files(records), "file_id"),
             ],
         )

@@ -46,15 +46,15 @@ def _read(file):
         assert isinstance(elements, list)
         return [(None, [], elements)]
     if kind == "csv":
-        raw = [(None, _csv(data.decode(file["text_charset"] or "UTF-8").removeprefix("\ufeff"), separator))]
+        raw = [(None, csv_rows(data.decode(file["text_charset"] or "UTF-8").removeprefix("\ufeff"), separator))]
     else:
         archive = zipfile.ZipFile(io.BytesIO(data))
         if kind == "zip":
             raw = [
-                (name, _csv(archive.read(name).decode("latin-1"), ";")) for name in _members(file, archive.namelist())
+                (name, csv_rows(archive.read(name).decode("latin-1"), ";")) for name in _members(file, archive.namelist())
             ]
         else:
-            raw = [(None, _without_empty_ends({"xlsx": _xlsx, "ods": _ods}[kind](archive)))]
+            raw = [(None, sheet_rows(archive, kind))]
     tables = []
     for name, (header, *rows) in raw:
         header = [cell.upper() for cell in header]
@@ -71,11 +71,12 @@ def _members(file, names):
     return [pay[-1], [name for name in names if "Cadastro" in name and name not in pay][-1]]
 
 
-def _csv(text, separator):
+def csv_rows(text, separator):
     return [row for row in csv.reader(io.StringIO(text, newline=""), delimiter=separator, strict=True) if row]
 
 
-def _without_empty_ends(rows):
+def sheet_rows(archive, kind, ods_sheet=2):
+    rows = _xlsx(archive) if kind == "xlsx" else _ods(archive, ods_sheet)
     for row in rows:
         while row and not row[-1]:
             row.pop()
@@ -111,8 +112,8 @@ def _xlsx(archive):
     return rows
 
 
-def _ods(archive):
-    sheet = minidom.parseString(archive.read("content.xml")).getElementsByTagName("table:table")[2]
+def _ods(archive, sheet_no):
+    sheet = minidom.parseString(archive.read("content.xml")).getElementsByTagName("table:table")[sheet_no]
     rows = []
     for row in sheet.getElementsByTagName("table:table-row"):
         cells = []

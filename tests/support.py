@@ -4,6 +4,7 @@ import math
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -40,6 +41,18 @@ def land(folder, **tables):
     return str(folder)
 
 
+def download(folder, files, transcode=False):
+    """Put rows of ``release_files`` into a landing folder, and with ``transcode`` their Latin-1 texts into UTF-8."""
+    for file in files:
+        name, data = file["file_name"], file["file_bytes"] or b""
+        if transcode and file["text_charset"] == "ISO-8859-1" and file["file_type"] in ("csv", "json"):
+            data = data.decode("latin-1").encode()
+        release = Path(folder) / file["portal"] / quote(file["release_id"], safe="")
+        release.mkdir(parents=True, exist_ok=True)
+        (release / (name if name.lower().endswith(file["file_type"]) else f"{name}.{file['file_type']}")).write_bytes(data)
+    return str(folder)
+
+
 def table(spark, name, rows):
     """Dicts as a DataFrame with the schema of a landed table."""
     columns = StructType.fromDDL(SCHEMAS[name]).names

@@ -118,11 +118,11 @@ def test_an_unreadable_file_gives_its_reason_and_no_rows(spark):
 
 
 @pytest.mark.parametrize(("ending", "n_records"), [(b"", 20_001), (b"\xff", 1)])
-def test_a_file_too_large_to_hold_is_still_all_or_nothing(monkeypatch, ending, n_records):
+def test_a_file_too_large_to_hold_is_still_all_or_nothing(spark, monkeypatch, ending, n_records):
     monkeypatch.setattr(decoding, "CELLS_PER_CHUNK", 100)
     data = b"N\n" + b"".join(b"%d\n" % n for n in range(1, 20_001)) + ending
-    batches = decoding.decode_files([pa.RecordBatch.from_pylist([release_file("other.test", "r", data)])], {}, True)
-    records = pa.Table.from_batches(batches).to_pylist()
+    landed = table(spark, "release_files", [release_file("other.test", "r", data)])
+    records = rows_of(files.tabular_records(landed, {}, all_cells=True).orderBy("row_no"))
     assert [record["row_no"] for record in records] == list(range(n_records))
     assert all(record["cells"] == [str(record["row_no"])] for record in records[1:])
 
@@ -135,7 +135,7 @@ def test_no_damage_makes_a_decoder_raise(name, changes):
         place = int(share * len(data))
         data[place : place + max(len(replacement), 1)] = replacement
     landed = pa.RecordBatch.from_pylist([release_file("other.test", "r", bytes(data), name)])
-    records = pa.Table.from_batches(decoding.decode_files([landed], {}, True))
+    records = pa.Table.from_batches(decoding.Decoder({}, all_cells=True).files([landed]))
     assert len(records) == 1 or records["problem"].null_count == len(records)
 
 

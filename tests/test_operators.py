@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from payglass.cluster import local_rows, materialize_with
+from payglass.cluster import local_rows, materialize_with, session_settings
 from payglass.operators import matching
 from payglass.operators.graph import connected_components, page_rank
 from payglass.operators.joins import salted_join
@@ -93,6 +93,23 @@ def test_a_row_is_keyed_only_by_whole_keys_that_are_asked_for(spark, any_scale):
     assert matching.under_asked_keys(payroll, keyed, 3 * len(emails), "portal").count() < 1.5 * len(names)
 
 
+def test_any_number_of_addresses_costs_one_pass_over_the_payroll(spark):
+    n_read, draw = spark.sparkContext.accumulator(0), random.Random(2)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    logins = sorted({".".join("".join(draw.choices("abcdefghijklmnop", k=7)) for _ in "fl") for _ in range(12_000)})
+    emails, names = [f"{login}@x.test" for login in logins], [login.replace(".", " DA ") for login in logins[::4]]
+    keyed, volume, payroll = keyed_inputs(spark, emails, names)
+    with session_settings(spark, {"spark.payglass.broadcastBytes": "0"}):
+        matches = matching.match_keyed(keyed, volume, payroll.mapInArrow(counted, payroll.schema), "portal")
+    assert values_of(matches, "email", "staff_name") == list(zip(emails[::4], names))
+    assert n_read.value == len(names)
+
+
 def test_short_logins_meet_only_names_that_hold_their_letters(spark, any_scale):
     emails = [f"{first}.{last}@x.test" for first, last in product(["q", "z", "qz", "zq", "a"], ["q", "zz", "qa"])]
     keyed, volume, payroll = keyed_inputs(spark, emails, [*(f"MARIA SILVA {n}" for n in range(500)), "ZE QUIM"])
