@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by inner product, through a forest of random-projection trees.
 
 The trees are fitted on a bounded sample and every row is filed under its leaf in each tree. A query picks leaves from
-all trees through one priority queue, meets their rows in blocks, and is scored against them exactly.
+all trees through one priority queue, and is scored exactly against the rows in those leaves. Each row lies in one block
+with the numbers of its leaves, and batches of queries come to it. So a row is moved once and a pair is scored once, in
+however many trees they meet.
 
 Tables have ``vec_id`` and ``embedding``; other columns are ignored. A row takes no part if its id is null, or if its
 vector is null, zero, or has a null or non-finite component or length. Short vectors count as padded with zeros. Rows
@@ -19,14 +21,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from payglass.llm.frames import bounded_sample, settle
 from payglass.llm.projection_forest import ProjectionForest
 
-_SHORTLISTS = "query_id long, ids array<long>, scores array<double>"
+_SHORTLISTS = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _SMALLEST_LEAF = 32
 _SAMPLES_PER_LEAF = 16
+_SMALLEST_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -83,11 +87,11 @@ def tune(index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.95, n
     return replace(index, n_probes=n_probes, recall=float(np.mean(np.array(needed) <= n_probes)))
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int, block_rows: int = 1024) -> DataFrame:
+def search(index: VectorIndex, queries: DataFrame, k: int, block_rows: int = 32_768) -> DataFrame:
     """Each query's ``k`` best rows found, or all if there are fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the inner product in double precision. Ties go to the smaller id, and a query never finds its own id.
-    A leaf with more than ``block_rows`` rows or queries is spread over as many tasks as it needs.
+    A task holds about ``block_rows`` rows and as many queries, however many of them share a leaf.
     """
     forest, dimensions, n_probes = index.forest, index.dimensions, index.n_probes
 
@@ -97,28 +101,24 @@ def search(index: VectorIndex, queries: DataFrame, k: int, block_rows: int = 102
         return pa.array([forest.probe(point, n_probes, k + 1) for point in points], pa.list_(pa.int32()))
 
     def reranked(asking: pa.Table, rows: pa.Table) -> pa.Table:
-        return pa.table(_shortlists(asking, rows, dimensions, k))
+        return _best_in_leaves(asking, rows.sort_by("vec_id"), dimensions, k)
 
     planned = settle(_usable(queries).distinct().select("vec_id", "embedding", probed("embedding").alias("leaves")))
-    asking, rows = (df.select("vec_id", "embedding", F.explode("leaves").alias("leaf")) for df in (planned, index.rows))
-    visits = asking.selectExpr("leaf", "true AS is_query").unionByName(rows.selectExpr("leaf", "false AS is_query"))
-    sizes = visits.groupBy("leaf").agg(
-        F.expr(f"ceil(count_if(is_query) / {block_rows}) AS n_query_blocks"),
-        F.expr(f"ceil(count_if(NOT is_query) / {block_rows}) AS n_row_blocks"),
-    )
-    # One row per leaf, and the sample bounds the leaves.
-    sizes = F.broadcast(settle(sizes.where("n_query_blocks > 0 AND n_row_blocks > 0")))
+    n_rows, cores = index.rows.count(), queries.sparkSession.sparkContext.defaultParallelism
+    n_blocks = {
+        "query": ceil(max(planned.count(), 1) / block_rows),
+        "row": ceil(max(n_rows / block_rows, min(n_rows / _SMALLEST_BLOCK, cores), 1)),
+    }
 
     def in_blocks(df: DataFrame, own: str, other: str) -> GroupedData:
         blocks = [
-            f"pmod(xxhash64(vec_id, embedding), n_{own}_blocks) AS {own}_block",
-            f"explode(sequence(0L, n_{other}_blocks - 1)) AS {other}_block",
+            f"pmod(xxhash64(vec_id, embedding), {n_blocks[own]}) AS {own}_block",
+            f"explode(sequence(0L, {n_blocks[other] - 1})) AS {other}_block",
         ]
-        placed = df.join(sizes, "leaf").selectExpr("leaf", "vec_id", "embedding", *blocks)
-        return placed.groupBy("leaf", "query_block", "row_block")
+        return df.selectExpr("*", *blocks).groupBy("query_block", "row_block")
 
-    met = in_blocks(asking, "query", "row").cogroup(in_blocks(rows, "row", "query"))
-    return _best(met.applyInArrow(reranked, _SHORTLISTS), k)
+    met = in_blocks(planned, "query", "row").cogroup(in_blocks(index.rows, "row", "query"))
+    return _best(met.applyInArrow(reranked, from_arrow_schema(_SHORTLISTS)), k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -134,24 +134,48 @@ def _brute_force(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame:
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_shortlists(queries, batch, dimensions, k) for batch in batches)
 
-    return _best(index.rows.drop("leaves").mapInArrow(scanned, _SHORTLISTS), k)
+    return _best(index.rows.drop("leaves").mapInArrow(scanned, from_arrow_schema(_SHORTLISTS)), k)
 
 
-def _shortlists(queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimensions: int, k: int) -> pa.RecordBatch:
-    """Each query's best ``k`` of ``rows``, and one more in case it is the query itself."""
+def _shortlists(queries: pa.Table, rows: pa.RecordBatch, dimensions: int, k: int) -> pa.RecordBatch:
+    """Each query's best of all ``rows``."""
     rows = rows.sort_by("vec_id")
+    points, vectors = _matrix(queries["embedding"], dimensions), _matrix(rows["embedding"], dimensions)
+    ids, scores = _top(points, vectors, rows["vec_id"].to_numpy(), k)
+    return pa.record_batch({"query_id": queries["vec_id"].to_numpy(), "ids": _lists(ids), "scores": _lists(scores)})
+
+
+def _best_in_leaves(queries: pa.Table, rows: pa.Table, dimensions: int, k: int) -> pa.Table:
+    """Each query's best of the ``rows``, sorted by id, that share at least one of its ``leaves``."""
+    points, vectors = _matrix(queries["embedding"], dimensions), _matrix(rows["embedding"], dimensions)
+    ids, leaves = rows["vec_id"].to_numpy(), pc.list_flatten(rows["leaves"]).to_numpy()
+    by_leaf = np.argsort(leaves)
+    leaves, holders = leaves[by_leaf], pc.list_parent_indices(rows["leaves"].combine_chunks()).to_numpy()[by_leaf]
+    found = {"query_id": [], "ids": [], "scores": []}
+    for query_id, point, probed in zip(queries["vec_id"].to_pylist(), points, queries["leaves"]):
+        starts, ends = (np.searchsorted(leaves, probed.values.to_numpy(), side) for side in ("left", "right"))
+        sizes, is_candidate = ends - starts, np.zeros(len(ids), bool)
+        is_candidate[holders[np.arange(sizes.sum()) + np.repeat(ends - sizes.cumsum(), sizes)]] = True
+        if sizes.any():
+            (best_ids,), (scores,) = _top(point[None], vectors[is_candidate], ids[is_candidate], k)
+            for column, value in zip(found.values(), (query_id, best_ids, scores)):
+                column.append(value)
+    return pa.table(found, _SHORTLISTS)
+
+
+def _top(points: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each point the best ``k`` of the sorted ``ids`` and their scores, and one more in case it is the query."""
     # Unlike a matrix product, this rounds a pair alike wherever it stands, so equal vectors tie exactly.
-    scores = np.einsum("qd,nd->qn", _matrix(queries["embedding"], dimensions), _matrix(rows["embedding"], dimensions))
-    ids, firsts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-    if len(ids) < len(rows):
-        scores = np.maximum.reduceat(scores, firsts, axis=1)
+    scores = np.einsum("qd,nd->qn", points, vectors)
+    firsts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    if len(firsts) < len(ids):
+        ids, scores = ids[firsts], np.maximum.reduceat(scores, firsts, axis=1)
     n_best = min(k + 1, len(ids))
     bars = np.partition(scores, -n_best, axis=1)[:, [-n_best]]
     above, level = scores > bars, scores == bars
     chosen = above | (level & (level.cumsum(axis=1) <= n_best - above.sum(axis=1, keepdims=True)))
     places = chosen.nonzero()[1].reshape(-1, n_best)
-    best = {"ids": _lists(ids[places]), "scores": _lists(np.take_along_axis(scores, places, axis=1))}
-    return pa.record_batch({"query_id": queries["vec_id"].to_numpy(), **best})
+    return ids[places], np.take_along_axis(scores, places, axis=1)
 
 
 def _best(shortlists: DataFrame, k: int) -> DataFrame:
