@@ -35,9 +35,9 @@ class Posterior:
 def _messages(potentials: np.ndarray, begins: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """What reaches each position from the earlier ones, up to a factor.
 
-    The ``n`` positions are cut into about √n stretches that advance side by side: once to find how each stretch maps
-    the belief entering it to the one leaving it, and again with the true entering beliefs. So even one very long
-    sequence takes only some √n array operations.
+    The ``n`` positions are cut into about √n stretches that advance side by side, so even one very long sequence takes
+    only some √n array operations. Each stretch starts from a guess, and then again from the belief that left the one
+    before it, until that changes nothing. A chain soon forgets where it began, so two passes are the rule.
     """
     n_labels, n = potentials.shape
     length = isqrt(n) + 1
@@ -47,22 +47,15 @@ def _messages(potentials: np.ndarray, begins: np.ndarray, moves: np.ndarray) ->
     restarts = [np.flatnonzero(step) for step in np.pad(begins, (0, padding)).reshape(-1, length).T]
     n_stretches = steps.shape[2]
 
-    def passed_on(beliefs: np.ndarray, restarting: np.ndarray) -> np.ndarray:
-        messages = moves.T @ beliefs
-        messages[..., restarting] = beliefs[..., restarting].sum(axis=-2, keepdims=True)
-        return messages
-
-    through = np.repeat(np.eye(n_labels)[:, :, None], n_stretches, axis=2)
-    for step, restarting in zip(steps, restarts):
-        through = passed_on(through, restarting) * (step / through.sum(axis=(0, 1)))
-
-    beliefs = np.ones((n_labels, n_stretches))
-    for stretch in range(1, n_stretches):
-        leaving = beliefs[:, stretch - 1] @ through[:, :, stretch - 1]
-        beliefs[:, stretch] = leaving / leaving.sum()
-
-    arriving = np.empty_like(steps)
-    for at, (step, restarting) in enumerate(zip(steps, restarts)):
-        arriving[at] = passed_on(beliefs / beliefs.sum(axis=0), restarting)
-        beliefs = arriving[at] * step
+    arriving, entering = np.empty_like(steps), np.full((n_labels, n_stretches), 1 / n_labels)
+    for _ in range(n_stretches):
+        beliefs = entering
+        for at, (step, restarting) in enumerate(zip(steps, restarts)):
+            arriving[at] = moves.T @ beliefs
+            arriving[at][:, restarting] = 1
+            beliefs = arriving[at] * step
+            beliefs /= beliefs.sum(axis=0)
+        if np.allclose(entering[:, 1:], beliefs[:, :-1], rtol=1e-12, atol=0):
+            break
+        entering[:, 1:] = beliefs[:, :-1]
     return arriving.transpose(1, 2, 0).reshape(n_labels, -1)[:, :n]

@@ -4,6 +4,7 @@ import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from payglass.cluster import local_rows
@@ -43,6 +44,30 @@ def test_forward_backward_is_exact(lengths):
     assert np.allclose(posterior.expected_transitions(), moves)
 
 
+def test_evidence_travels_along_a_chain_that_hardly_forgets():
+    scores, transitions = np.zeros((2, 400)), np.array([[0.0, -7.0], [-7.0, 0.0]])
+    scores[0, 0] = 30
+    marginals = Posterior(scores, np.arange(400) == 0, transitions).marginals()
+    assert np.allclose(marginals[0], (1 + np.tanh(3.5) ** np.arange(400)) / 2)
+
+
+def test_features_are_the_grams_affixes_and_word_lists_of_each_spelling():
+    def number(gram):
+        value = 0
+        for char in gram:
+            value = (value + ord(char)) * 0x9E3779B97F4A7C15 % 2**64
+        return value >> 47
+
+    spellings, lexicons = ["a", "no", "ügh", "kalomi", "дане"], [["no", "ka"], ["no", "дане"]]
+    expected = []
+    for place, word in enumerate(f"<{spelling}>" for spelling in spellings):
+        spans = {(at, at + n) for n in (1, 2, 3) for at in range(len(word) - n + 1)}
+        spans |= {span for n in (4, 5) if n <= len(word) for span in ((0, n), (len(word) - n, len(word)))}
+        expected += [(place, number(word[start:end])) for start, end in spans]
+        expected += [(place, 2**17 + n) for n, listed in enumerate(lexicons) if word[1:-1] in listed]
+    assert sorted(zip(*language._features(pa.array(spellings), list(map(pa.array, lexicons))))) == sorted(expected)
+
+
 def test_held_out_accuracy(spark, input_dir, landed):
     truth = {row["doc_id"]: row["lang"] for row in landed["documents"] if row["lang"] and row["text"]}
     found = rows_of(jobs.document_languages(spark, input_dir))
