@@ -47,3 +47,22 @@ FROM positives p JOIN scored n
   ON n.anchor_id = p.anchor_id AND NOT n.is_alike AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
 QUALIFY rank <= 5
 """
+
+# Each page with the standing ``rule`` that fits it best and that rule's ``verdict``, both null if none fits.
+RULED_PAGES = """
+WITH rules(verdict, host, path) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+           ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+), located AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+), ruled AS (
+    SELECT *, (SELECT arg_max([r.host || r.path, r.verdict], length(r.host || r.path)) FROM rules r
+               WHERE ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)) AS best
+    FROM located p
+)
+SELECT page_id, host, path, best[1] AS rule, best[2] AS verdict FROM ruled
+"""

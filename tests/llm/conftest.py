@@ -8,6 +8,6 @@ import pytest
 def corpus_sql(input_dir):
     """Run a statement in DuckDB over the corpus tables and return its rows as dicts."""
     connection = duckdb.connect()
-    for name in ("documents", "embeddings"):
+    for name in ("documents", "embeddings", "pages"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{input_dir}/{name}.parquet'")
     return lambda statement: connection.sql(statement).to_arrow_table().to_pylist()

@@ -1,13 +1,15 @@
 """Rule statistics against SQL, and the isolation forest on held-out labels."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from payglass.cluster import local_rows
 from payglass.llm import jobs, jobs_sql, quality
 from payglass.llm.isolation_forest import IsolationForest
-from tests.llm.corpus import documents, prose, with_clashes
-from tests.support import assert_same_rows, values_of
+from tests.llm.corpus import documents, prose, with_clashes, words_of
+from tests.support import assert_same_rows, rows_of, values_of
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -24,6 +26,23 @@ def test_the_job_counts_like_sql(spark, input_dir, corpus_sql):
     assert verdicts.where("base_failed AND kept").count() == 0
 
 
+def test_the_job_counts_like_plain_loops_and_no_threshold_misjudges_fewer_labels(spark, input_dir, landed):
+    verdicts = {row["doc_id"]: row for row in rows_of(jobs.quality_verdicts(spark, input_dir))}
+    for document in landed["documents"]:
+        text, row = document["text"] or "", verdicts[document["doc_id"]]
+        words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+        windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
+        seen = Counter(windows)
+        repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+        counts = [len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))]
+        assert [row[name] for name in BASE[:5]] == [*counts, len(repeated)]
+
+    labelled = [(verdicts[label["doc_id"]], label["quality"] == 1) for label in landed["labels"]]
+    labelled = [(row, is_good) for row, is_good in labelled if not row["base_failed"]]
+    fewest = min(sum((row["anomaly"] <= bar["anomaly"]) != good for row, good in labelled) for bar, _ in labelled)
+    assert sum(row["kept"] != is_good for row, is_good in labelled) == fewest
+
+
 def test_held_out_labels(spark, input_dir):
     measured = quality.measure(jobs.read_table(spark, input_dir, "documents"))
     labels = jobs.read_table(spark, input_dir, "labels")
@@ -66,3 +85,21 @@ def test_path_lengths_set_an_outlier_apart():
     scores = IsolationForest.grow(points, n_trees=50, points_per_tree=256, seed=0).scores(points)
     assert scores[-1] > 0.8 > scores[:-1].max() and np.median(scores) < 0.5
     assert IsolationForest.grow(np.ones((64, 2)), 5, 64, 0).scores(np.ones((1, 2))) == pytest.approx(0.5)
+
+
+def test_scores_equal_a_walk_down_each_tree():
+    def usual(n):
+        return 2 * sum(1 / i for i in range(1, n)) - 2 * (n - 1) / n
+
+    def path_length(tree, point):
+        node, company, n_splits = 1, points, 0
+        while node < forest.features.shape[1] and np.isfinite(forest.thresholds[tree, node]):
+            feature, threshold = forest.features[tree, node], forest.thresholds[tree, node]
+            company = company[(company[:, feature] > threshold) == (point[feature] > threshold)]
+            node, n_splits = 2 * node + (point[feature] > threshold), n_splits + 1
+        return n_splits + usual(len(company))
+
+    points = np.random.default_rng(1).integers(0, 5, (40, 3)).astype(float)
+    forest = IsolationForest.grow(points, n_trees=7, points_per_tree=40, seed=0)
+    expected = [2 ** (-np.mean([path_length(tree, point) for tree in range(7)]) / usual(40)) for point in points]
+    assert forest.scores(points) == pytest.approx(expected)

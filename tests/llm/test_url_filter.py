@@ -3,7 +3,7 @@
 import re
 
 from payglass.cluster import local_rows
-from payglass.llm import jobs
+from payglass.llm import jobs, jobs_sql
 from payglass.llm.url_filter import Rule, canonical_url, judge_urls, with_possible_hits
 from tests.llm.corpus import assert_runs_no_python, with_clashes
 from tests.support import assert_same_rows, evaluate, values_of
@@ -33,6 +33,21 @@ def test_the_job_applies_the_rules(spark, input_dir, landed):
     )
 
 
+def test_the_job_blocks_listed_urls_that_no_rule_fits(spark, input_dir, landed, corpus_sql):
+    listed = {row["url"] for row in landed["pages"][::3]}
+    respelt = [f"{url.replace('://', '://WWW.', '://www.' not in url)}#top" for url in listed]
+    block_list = urls(spark, respelt + [f"http://unseen{n}.example/" for n in range(20_000)])
+    ruled = {row["page_id"]: row for row in corpus_sql(jobs_sql.RULED_PAGES)}
+    expected = []
+    for page in landed["pages"]:
+        row, is_listed = plain_verdict(page["url"]), page["url"] in listed
+        assert row["rule"] == ruled[page["page_id"]]["rule"]
+        verdict = "block" if is_listed and not row["rule"] else row["verdict"]
+        expected.append(row | {"page_id": page["page_id"], "is_listed": is_listed, "verdict": verdict})
+    assert any(row["is_listed"] and not row["rule"] for row in expected)
+    assert_same_rows(jobs.url_verdicts(spark, input_dir, block_list), expected)
+
+
 def test_odd_urls(spark):
     values = [
         None,
