@@ -94,7 +94,7 @@ def merge_pay_intervals(spark: SparkSession, input_dir: str, output_dir: str | N
     for number, own in enumerate(years, n_batches + 1):
         instants = (edge.replace(year=own, tzinfo=timezone.utc) for edge in (datetime.min, datetime.max))
         merge(new.where(F.col("landed_at").between(*instants)), number)
-    if not files.isEmpty():
+    if years or not lines.isEmpty():
         taken_files.append(files)
     return history.read() if history.exists else pay_lines.month_intervals(lines)
 

@@ -77,7 +77,10 @@ class Tables:
         # The names are held here only as Spark holds those of any table that it reads.
         new = (files if known_files is None else files.subtract(known_files)).toArrow()
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in new["path"].to_pylist()]
-        return self.spark.createDataFrame(new, files.schema), self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        reader = self.spark.read.schema(SCHEMAS[name])
+        if any(f"/{name}.parquet/" in path for path in paths):
+            reader = reader.option("basePath", self.path(name))
+        return self.spark.createDataFrame(new, files.schema), reader.parquet(*paths)
 
     def once(self, question: Callable[[Tables], T]) -> T:
         """``question(self)``, worked out only the first time that any of a job's threads asks."""

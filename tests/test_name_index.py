@@ -11,6 +11,8 @@ from payglass.operators import fragment_index
 from payglass.plans import lookups, store
 from payglass.storage.name_index import NameIndex
 from payglass.storage.store import SnapshotStore
+from payglass.streaming.lookups import stream_lookup_pay
+from payglass.streaming.runner import Pace
 from tests import samples
 from tests.plain.payrolls import COLUMNS, matching_rows
 from tests.support import files_under, land, values_of
@@ -95,6 +97,14 @@ def test_one_address_opens_only_its_own_buckets(spark, indexed, index_plans):
     assert "SelectedBucketsCount: 1 out of 8" in index_plans[1]
 
 
+def test_every_batch_of_a_stream_is_answered_from_the_index(spark, indexed, index_plans):
+    emails = [f"joão.lima@{PORTAL}", f"ana.silva@{PORTAL}"]
+    for number, email in enumerate(emails):
+        land(indexed[0], lookup_requests=[samples.request(number, email)])
+    answers = stream_lookup_pay(spark, *indexed, pace=Pace(files_per_batch=1))
+    assert values_of(answers, "request_id", "n_matches") == [(n, len(brute_force([e]))) for n, e in enumerate(emails)]
+
+
 def test_a_refresh_indexes_only_the_snapshots_that_it_replaces(spark, tmp_path):
     def refresh(month, release_id, salaries):
         land(tmp_path, portal_pages=[samples.banner(month)], release_files=[samples.mg_file(release_id, salaries)])
