@@ -1,15 +1,14 @@
 """Pack tokenized documents into training sequences by the sum-of-squares rule (Csirik et al., 2006).
 
-Each partition is packed where it lies, so no text or token is shuffled. The packer sees only lengths. Meanwhile the ids
-wait in a local sort, which Spark can spill, and come out of it next to their places.
+The ids are stored once, and each partition of them is packed where it lies, so no text or token is shuffled. The packer
+sees only lengths. Meanwhile the ids wait in a local sort, which Spark can spill, and then stream past their places.
 """
 
 from __future__ import annotations
 
-from array import array
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from payglass.llm.frames import settle
 from payglass.llm.tokens import Encoder
 from payglass.storage.folder import Folder
 
 _COUNTS = ("doc_id", "row_id", "doc_tokens", "start", "length", "sequence_id", "offset")
 _PIECES = pa.schema(dict.fromkeys(_COUNTS, pa.int64()) | {"ids": pa.binary()})
+_DOCUMENTS = pa.schema({"doc_id": pa.int64(), "ids": pa.binary()})
 _IDS_PER_PARTITION = 1 << 33
 _ROWS_PER_BATCH = 1024
 
@@ -58,24 +59,25 @@ def pack(
     folder, _, name = str(tokenizer_path).rpartition("/")
     encoder = Encoder(Folder(docs.sparkSession, folder or ".").read(name).decode())
 
-    def ids_and_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id, lengths = TaskContext.get().partitionId() * _IDS_PER_PARTITION, array("q")
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = (
+            (doc_id, np.append(ids, np.uint32(end_id)).astype("<u4", copy=False).tobytes())
+            for batch in batches
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
+        )
+        return _in_batches(documents, _DOCUMENTS)
 
-        def documents() -> Iterator[dict]:
-            for batch in batches:
-                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                    ended = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
-                    yield {"doc_id": doc_id, "row_id": first_id + len(lengths), "ids": ended.tobytes()}
-                    lengths.append(len(ended))
-
-        yield from _in_batches(documents())
-        order = map(int, np.random.default_rng(0).permutation(len(lengths)))
-        windows = sequences((Piece(first_id + at, 0, lengths[at]) for at in order), capacity, max_padding)
-        yield from _in_batches(_places(windows, first_id))
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_batch = (zip(batch["doc_id"].to_pylist(), batch["length"].to_pylist(), batch["ids"]) for batch in batches)
+        first_id = TaskContext.get().partitionId() * _IDS_PER_PARTITION
+        return _in_batches(_pieces(chain.from_iterable(by_batch), first_id, capacity, max_padding), _PIECES)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(nvl(text, '')) AS text")
-    placed = texts.sortWithinPartitions("doc_id", "text").mapInArrow(ids_and_places, from_arrow_schema(_PIECES))
-    return placed.sortWithinPartitions("row_id", "start").mapInArrow(_with_ids, from_arrow_schema(_PIECES))
+    twice = settle(texts.mapInArrow(tokenized, from_arrow_schema(_DOCUMENTS))).selectExpr(
+        "doc_id", "octet_length(ids) DIV 4 AS length", "xxhash64(ids) AS hash", "stack(2, NULL, ids) AS ids"
+    )
+    in_order = twice.sortWithinPartitions(F.isnotnull("ids"), "doc_id", "length", "hash")
+    return in_order.mapInArrow(packed, from_arrow_schema(_PIECES))
 
 
 def assemble(pieces: DataFrame) -> DataFrame:
@@ -148,31 +150,34 @@ class SumOfSquaresPacker:
         return self._windows[level].pop()
 
 
-def _places(windows: Iterable[list[Piece]], first_id: int) -> Iterator[dict]:
+def _pieces(rows: Iterator[tuple], first_id: int, capacity: int, max_padding: float) -> Iterator[tuple]:
+    """The pieces of a partition whose documents come twice in the same order: without their ids, and then with them."""
+    lengths, with_ids = [], iter(())
+    for row in rows:
+        _, length, ids = row
+        if ids.is_valid:
+            with_ids = chain([row], rows)
+            break
+        lengths.append(length)
+
+    shuffled = (Piece(at, 0, lengths[at]) for at in map(int, np.random.default_rng(0).permutation(len(lengths))))
+    places = np.fromiter(_places(sequences(shuffled, capacity, max_padding), first_id), (np.int64, 5))
+    places = places[np.argsort(places[:, 0])]
+    bounds = np.searchsorted(places[:, 0], np.arange(len(lengths) + 1))
+    for at, (doc_id, n_tokens, ids) in enumerate(with_ids):
+        data = ids.as_py()
+        for _, start, length, *place in places[bounds[at] : bounds[at + 1]].tolist():
+            yield doc_id, first_id + at, n_tokens, start, length, *place, data[4 * start : 4 * (start + length)]
+
+
+def _places(windows: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
     for sequence_id, window in enumerate(windows, first_id):
         offset = 0
         for piece in window:
-            yield piece._asdict() | {"sequence_id": sequence_id, "offset": offset}
+            yield *piece, sequence_id, offset
             offset += piece.length
 
 
-def _with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each place its ids, from the row with all of the document's that comes just before its places."""
-
-    def pieces() -> Iterator[dict]:
-        document = None
-        for batch in batches:
-            for first in range(0, len(batch), _ROWS_PER_BATCH):
-                for row in batch.slice(first, _ROWS_PER_BATCH).to_pylist():
-                    if row["start"] is None:
-                        document = row
-                    else:
-                        ids = document["ids"][4 * row["start"] : 4 * (row["start"] + row["length"])]
-                        yield row | {"doc_id": document["doc_id"], "doc_tokens": len(document["ids"]) // 4, "ids": ids}
-
-    return _in_batches(pieces())
-
-
-def _in_batches(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, _PIECES)
+        yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
