@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payglass.cluster import collect_bounded, session_settings, stage
+from payglass.cluster import collect_bounded, limit_of, session_settings, stage
 from payglass.functions.arrays import look_up
+from payglass.operators.bloom import BYTES_PER_KEY, BloomFilter
 
 DOCUMENT_KEY = ["doc", "digest"]
 
@@ -68,6 +69,12 @@ def settle(df: DataFrame) -> DataFrame:
         return stage(df)
 
 
+def bounded_filter(hashes: DataFrame) -> BloomFilter:
+    """A Bloom filter of a stored column ``hash``. At ``spark.payglass.broadcastBytes`` it stops growing and errs more."""
+    most_keys = max(limit_of(hashes.sparkSession, "broadcastBytes"), 0) // BYTES_PER_KEY
+    return BloomFilter(hashes, min(hashes.count(), most_keys))
+
+
 def bounded_sample(df: DataFrame, size: int, label: str | None = None) -> DataFrame:
     """At most ``size`` distinct rows, or that many for each non-null ``label``, whatever the partitioning."""
     stratum = F.col(label) if label else F.lit("")

@@ -1,13 +1,16 @@
 """Remove repeated passages by sliding spans of sentences (after Raffel et al., 2020).
 
 A sentence ends at a line break, or at a full stop, question or exclamation mark before white space, and keeps that
-white space. A clause that a comma, semicolon or colon sets off counts as a sentence too, because a quoted passage
-seldom begins and ends where its host's sentences do. Sentences are equal if their words are, however they are spaced.
+white space. A quoted passage seldom begins and ends where its host's sentences do, so long sentences are divided: after
+a comma, semicolon or colon, and in a run of more than ten words without any, after each word that has a lower checksum
+than the five on either side. Those cuts depend only on the words nearby, and so fall alike in every copy of a passage.
+Sentences are equal if their words are, however they are spaced.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,10 +23,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payglass.llm.frames import DOCUMENT_KEY, document_key, settle, with_fields, with_match
+from payglass.llm.frames import DOCUMENT_KEY, bounded_filter, document_key, settle, with_fields, with_match
 from payglass.llm.hot_keys import HotKeys, n_rows
 
 _SENTENCE_END = re.compile(r"""[\n.!?…,;:。！？，；](?:(?<=[\n。！？，；])|["'”’»)\]]{0,3}(?=\s))\s*""")
+_SPACED_WORD = re.compile(r"\s*\S+\s*")
+_REACH = 5
 _SPANS = "doc long, digest long, start int, size int, high long, low long"
 _SPANS_PER_BATCH = 1 << 15
 
@@ -63,7 +68,10 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     """
     text = F.make_valid_utf8("text")
     texts = docs.select(*(column.alias(name) for name, column in document_key().items()), text.alias("text"))
-    spans = settle(texts.mapInArrow(partial(_hashed_spans, rule=rule), _SPANS))
+    every_span = settle(texts.mapInArrow(partial(_hashed_spans, rule=rule), _SPANS)).withColumn("hash", F.col("high"))
+    # Most spans occur once. Half of the hash is enough to show that, and only the others are moved with their places.
+    twice = settle(every_span.groupBy("hash").count().where("count > 1").drop("count"))
+    spans = settle(bounded_filter(twice).passing(every_span).drop("hash"))
 
     place = F.struct(*DOCUMENT_KEY, "start")
     repeated = settle(spans.groupBy("high", "low").agg(F.min(place).alias("first"), n_rows()).where("n_rows > 1"))
@@ -81,7 +89,22 @@ def split_sentences(text: str) -> list[str]:
     if first_word == len(text):
         return []
     cuts = [0, *(found.end() for found in _SENTENCE_END.finditer(text, first_word)), len(text)]
-    return [text[start:end] for start, end in zip(cuts, cuts[1:]) if start < end]
+    return [part for start, end in zip(cuts, cuts[1:]) if start < end for part in _divided(text[start:end])]
+
+
+def _divided(sentence: str) -> list[str]:
+    words = sentence.split()
+    if len(words) <= 2 * _REACH:
+        return [sentence]
+    sums, cuts, at = list(map(zlib.crc32, map(str.encode, words))), [], _REACH
+    while at < len(words) - _REACH:
+        # None of the words before the lowest one in reach can be a cut, nor any of those in its own reach.
+        lowest = sums.index(min(sums[at : at + _REACH + 1]), at)
+        if lowest == at and sums[at] < min(sums[at - _REACH : at]):
+            cuts.append(at + 1)
+        at = lowest if lowest > at else at + _REACH + 1
+    spaced = _SPACED_WORD.findall(sentence) if cuts else [sentence]
+    return ["".join(spaced[start:end]) for start, end in zip([0, *cuts], [*cuts, None])]
 
 
 def _hashed_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:

@@ -16,10 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payglass.cluster import limit_of
-from payglass.llm.frames import DOCUMENT_KEY, document_key, settle, text_bytes, unused_name
+from payglass.llm.frames import DOCUMENT_KEY, bounded_filter, document_key, settle, text_bytes
 from payglass.llm.hot_keys import HotKeys, n_rows
-from payglass.operators.bloom import BYTES_PER_KEY, BloomFilter
 from payglass.operators.graph import connected_components
 from payglass.operators.union_find import unite
 
@@ -69,8 +67,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     survivors = distinct.groupBy("component").agg(F.min("least").alias("key")).selectExpr("key", "true AS stays")
     verdicts = marked.groupBy(key.alias("key")).count().join(survivors, "key", "left")
     doubtful = settle(verdicts.where("stays IS NULL OR count > 1"))
-    most_keys = max(limit_of(docs.sparkSession, "broadcastBytes"), 0) // BYTES_PER_KEY
-    screen = BloomFilter(doubtful.selectExpr("key.digest AS hash"), min(doubtful.count(), most_keys))
+    screen = bounded_filter(doubtful.selectExpr("key.digest AS hash"))
 
     keyed = docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in document_key().items()))
     keyed = keyed.select("row", key.alias("key"), F.col("digest").alias("hash"))

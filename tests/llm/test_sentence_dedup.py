@@ -1,6 +1,10 @@
 """Sentence spans against a dictionary of all runs of sentences."""
 
 import random
+import zlib
+from itertools import accumulate
+
+import pytest
 
 from payglass.llm import jobs
 from payglass.llm.sentence_dedup import SpanRule, remove_repeated_sentences, split_sentences
@@ -47,18 +51,29 @@ def test_texts_of_few_sentences(spark):
     assert_same_rows(remove_repeated_sentences(documents(spark, rows), rule).select(COLUMNS), plain_result(rows, rule))
 
 
-def test_passages_that_begin_and_end_inside_sentences_are_caught_and_clean_texts_stay(spark):
+def test_a_run_on_sentence_is_cut_after_each_word_with_a_locally_lowest_checksum():
+    words = prose(0, 2_000).replace(".", "").split() + ["same"] * 30
+    sums = [zlib.crc32(word.encode()) for word in words]
+    cuts = [n + 1 for n in range(5, len(words) - 5) if min(sums[n - 5 : n]) > sums[n] <= min(sums[n : n + 6])]
+    parts = split_sentences(" " + "\t ".join(words))
+    assert list(accumulate(len(part.split()) for part in parts)) == [*cuts, len(words)]
+    assert "".join(parts) == " " + "\t ".join(words)
+
+
+@pytest.mark.parametrize("share_of_marks", [7, 0])
+def test_passages_that_begin_and_end_inside_sentences_are_caught_and_clean_texts_stay(spark, share_of_marks):
     chance = random.Random(1)
 
     def words(n):
-        return [f"w{chance.randrange(5000)}{chance.choices(['', ',', '.'], [86, 7, 7])[0]}" for _ in range(n)]
+        marks = chance.choices(["", ",", "."], [86, share_of_marks, share_of_marks], k=n)
+        return [f"w{chance.randrange(5000)}{mark}" for mark in marks]
 
     originals = [words(300) for _ in range(200)]
     quoting = [words(40) + original[chance.randrange(200) :][:55] + words(40) for original in originals]
     rows = [(doc_id, " ".join(text)) for doc_id, text in enumerate(originals + quoting)]
     result = values_of(remove_repeated_sentences(documents(spark, rows)), "doc_id", "text")
     assert result[:200] == rows[:200]
-    assert sum(len(text.split()) <= 135 - 20 for _, text in result[200:]) >= 0.93 * 200
+    assert sum(len(text.split()) <= 135 - 20 for _, text in result[200:]) >= 0.95 * 200
     assert all(text.split()[:40] == own[:40] for (_, text), own in zip(result[200:], quoting))
 
 
