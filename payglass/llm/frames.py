@@ -70,7 +70,7 @@ def settle(df: DataFrame) -> DataFrame:
 
 
 def bounded_filter(hashes: DataFrame) -> BloomFilter:
-    """A Bloom filter of a stored column ``hash``. At ``spark.payglass.broadcastBytes`` it stops growing and errs more."""
+    """A Bloom filter of a stored column ``hash``. It errs more rather than outgrow the limit for broadcasts."""
     most_keys = max(limit_of(hashes.sparkSession, "broadcastBytes"), 0) // BYTES_PER_KEY
     return BloomFilter(hashes, min(hashes.count(), most_keys))
 

@@ -78,8 +78,8 @@ def mine(rows: DataFrame, anchors: DataFrame, mining: Mining = Mining(), block_v
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = "forall(embedding, x -> nvl(abs(double(x)) < double('inf'), false))"
     typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding").dropna().where(is_finite)
-    least = typed.groupBy("vec_id").agg(F.expr("min(struct(label, embedding)) AS least"))
-    return least.selectExpr("vec_id", "string(least.label) AS label", "least.embedding", "size(least.embedding) AS size")
+    least = typed.groupBy("vec_id").agg(F.expr("min(struct(label, embedding)) AS row"))
+    return least.selectExpr("vec_id", "string(row.label) AS label", "row.embedding", "size(row.embedding) AS size")
 
 
 def _percent_of_score(percent: int, rounding: str) -> str:

@@ -74,7 +74,7 @@ def plain_turns(turns: DataFrame, tokens: Column | None = None) -> DataFrame:
 
 
 def with_depth(turns: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number each conversation's turns from 1. A long conversation is sorted in slices, by as many tasks as it needs."""
+    """Number each conversation's turns from 1. A long one is sorted in slices, by as many tasks as it needs."""
     ordered = turns.repartitionByRange("conv_id", *order).sortWithinPartitions("conv_id", *order)
     placed = settle(ordered.withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
     slices = placed.groupBy("conv_id", "slice").agg(F.count("*").alias("size"), F.min("place").alias("first"))
@@ -142,7 +142,8 @@ def _end_digests(ends: DataFrame) -> DataFrame:
     node's ranges one after the other, and holds one at a time.
     """
     ordered = ends.select("prefix", "conv_id").repartitionByRange("prefix", "conv_id")
-    ranges = ordered.sortWithinPartitions("prefix", "conv_id").mapInArrow(_spelt, "prefix string, first long, ids string")
+    ordered = ordered.sortWithinPartitions("prefix", "conv_id")
+    ranges = ordered.mapInArrow(_spelt, "prefix string, first long, ids string")
     by_node = ranges.repartition("prefix").sortWithinPartitions("prefix", "first")
     return by_node.mapInArrow(_hashed, "prefix string, ends_sha256 string")
 

@@ -43,7 +43,8 @@ def test_each_stage_takes_null_empty_repeated_and_very_long_texts_without_their_
     long = f"{prose(1, 100_000)} ana@mail.example"
     rows = [(1, None, None, None), (2, "", "aa", None), (3, long, "aa", None), (3, long, "aa", None)]
     docs = local_rows(spark, rows, SCHEMA.removesuffix(", n_chars long"))
-    identified, deduplicated, masked, mixed, packed = (rows_of(step(spark, docs, "")) for _, step in corpus_pipeline.STAGES)
+    results = (rows_of(step(spark, docs, "")) for _, step in corpus_pipeline.STAGES)
+    identified, deduplicated, masked, mixed, packed = results
     assert values_of(identified, "doc_id") == [3, 3] and values_of(deduplicated, "doc_id") == [1, 3]
     assert [text and text[-8:] for text in values_of(masked, "text")] == [None, "", " [EMAIL]", " [EMAIL]"]
     assert values_of(mixed, "doc_id", "text", "lang", "source") == rows

@@ -89,7 +89,7 @@ def test_tokens_can_be_counted_otherwise(spark):
 
 def test_contraction_sums_a_deep_and_bushy_forest_in_few_rounds(spark):
     chance, rounds = random.Random(2), set()
-    parents = [None, None, *(node - 1 if node < 300 else chance.choice([0, node - 1, node // 2]) for node in range(2, 900))]
+    parents = [None, None, *(n - 1 if n < 300 else chance.choice([0, n - 1, n // 2]) for n in range(2, 900))]
     sums = {node: node % 7 for node in range(len(parents))}
     rows = [(node, parent, parents.count(node), sums[node] or None) for node, parent in enumerate(parents)]
     for node in reversed(range(2, len(parents))):
