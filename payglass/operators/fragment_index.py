@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from payglass.cluster import limit_of, materialize_with, stage
 from payglass.operators.joins import join_summary
-from payglass.operators.matching import FULL_DOMAIN, JOINED_NAME, address_volume, fits, literal_end, match
+from payglass.operators.matching import FULL_DOMAIN, JOINED_NAME, fits, literal_end, match
 from payglass.operators.payroll import MANDATORY_COLUMNS
 
 KEY_SCHEMA = "key bigint, n_rows bigint, n_slots bigint, snapshot_id bigint"
@@ -59,13 +59,14 @@ def entries(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def search(addresses: DataFrame, keys: DataFrame, filed: DataFrame, n_buckets: int) -> DataFrame:
-    """``payglass.operators.matching.match`` by portal, for distinct valid addresses, from an index.
+    """``payglass.operators.matching.match`` by portal, for stored, distinct and valid addresses, from an index.
 
     ``keys`` and the ``filed`` entries lie in ``n_buckets`` buckets by key and by slot. Each is read at most once and is
     not shuffled, however many addresses there are. The result refers to neither.
     """
-    asked, volume = materialize_with(_asked(addresses), **address_volume())
-    known = _join_in_place(keys, asked, volume, "key", n_buckets).groupBy("email", "portal", "n_keys")
+    asked = _asked(addresses)
+    counts = stage(_join_in_place(keys, asked.select("key").distinct(), n_buckets))
+    known = asked.join(counts, "key").groupBy("email", "portal", "n_keys")
     rarest = known.agg(F.count("*").alias("n_known"), F.expr("min(struct(n_rows, key, n_slots)) AS rarest"))
     chosen = stage(rarest.where("n_known >= n_keys").select("email", "portal", "rarest.key", "rarest.n_slots"))
 
@@ -78,11 +79,9 @@ def search(addresses: DataFrame, keys: DataFrame, filed: DataFrame, n_buckets: i
         marked = join_summary(chosen, crowded, ["key"], "left")
         visitors = marked.selectExpr("if(count IS NULL, email, NULL) AS email", "portal", "key", "n_slots").distinct()
     shares = visitors.withColumn("share", F.expr("explode(sequence(0L, n_slots - 1))"))
-    visits, volume = materialize_with(
-        shares.select(_slot(F.col("share")), "email", F.col("portal").alias("routed")), **address_volume()
-    )
+    visits = shares.select(_slot(F.col("share")), "email", F.col("portal").alias("routed"))
 
-    met = _join_in_place(filed, visits, volume, "slot", n_buckets)
+    met = _join_in_place(filed, visits, n_buckets)
     is_hit = F.isnull("email") | (F.expr("portal = routed") & fits())
     hits = stage(met.where(is_hit).select("email", "portal", *MANDATORY_COLUMNS).distinct())
     if not found["n_keys"]:
@@ -124,13 +123,14 @@ def _asked(addresses: DataFrame) -> DataFrame:
     return each.select(_key(), "email", "portal", F.expr("greatest(size(fragments), 1) AS n_keys"))
 
 
-def _join_in_place(stored: DataFrame, asking: DataFrame, volume: dict, column: str, n_buckets: int) -> DataFrame:
-    """Join a table on the column that it is bucketed by, in the way that the measured ``volume`` of askers allows."""
-    limit = limit_of(asking.sparkSession, "broadcastBytes")
-    if volume["n_addresses"] <= _FEW:
+def _join_in_place(stored: DataFrame, asking: DataFrame, n_buckets: int) -> DataFrame:
+    """Join a table to rows whose first column it is bucketed by, in the way that their measured size allows."""
+    column, limit = asking.columns[0], limit_of(asking.sparkSession, "broadcastBytes")
+    n_bytes = F.zeroifnull(F.sum(48 + F.octet_length(F.concat_ws("", *asking.columns))))
+    asking, size = materialize_with(asking, n_rows=F.count("*"), n_bytes=n_bytes)
+    if size["n_rows"] <= _FEW:
         stored = stored.where(F.col(column).isin([value for (value,) in asking.select(column).collect()]))
-    if volume["n_bytes"] <= limit:
+    if size["n_bytes"] <= limit:
         return stored.join(F.broadcast(asking), column)
-    # A hash join spares the index a sort, but cannot spill. Slots have few visitors each, so buckets fill evenly.
-    fits_by_bucket = column == "slot" and volume["n_bytes"] <= limit * n_buckets
-    return stored.join(asking.hint("shuffle_hash" if fits_by_bucket else "merge"), column)
+    # A hash join spares the index a sort, but cannot spill. No value is asked for often, so the buckets fill evenly.
+    return stored.join(asking.hint("shuffle_hash" if size["n_bytes"] <= limit * n_buckets else "merge"), column)

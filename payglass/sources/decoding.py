@@ -142,7 +142,7 @@ class Decoder:
         return self._decode(batches, chunks)
 
     def summaries(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add to each range of a CSV file its ``crossings``: what a reader meets from outside and from inside quotes."""
+        """Add to each range of a CSV file its ``crossings``, as read from outside and from inside quotes."""
         kind = pa.list_(pa.struct({"first_record": pa.int64(), "n_records": pa.int64(), "ends_quoted": pa.bool_()}))
 
         def summary(piece: dict) -> list[tuple]:
@@ -314,7 +314,8 @@ def _or_problem(work: dict, chunks: Iterator[_Chunk], is_whole_file: bool) -> It
     except _DAMAGE as error:
         file_type = work.get("file_type", "zip" if work.get("member_name") else "csv")
         file = _Origin(ROWS if is_alone else RETRACTED, work["file_id"], work["portal"], work["release_id"])
-        yield _Chunk.of_text(file._replace(problem=f"unreadable {file_type} file: {error}"), [work.get("row_no", 0)], [])
+        problem = f"unreadable {file_type} file: {error}"
+        yield _Chunk.of_text(file._replace(problem=problem), [work.get("row_no", 0)], [])
 
 
 def _csv_rows(lines: Iterable[str], separator: str) -> Iterator[list[str]]:

@@ -33,7 +33,7 @@ class NamedRows:
 
 
 def read_named_rows(files: DataFrame, by_portal: Mapping[str, Layout], otherwise: Layout = Layout("csv")) -> NamedRows:
-    """All cells of files in any format. Portals without a layout are read with the separator and sheet ``otherwise``."""
+    """All cells of files in any format. Portals without a layout take separator and sheet from ``otherwise``."""
     tabular, pages = concurrently(
         files.sparkSession,
         [

@@ -89,8 +89,8 @@ class _Passes:
         return bool(self._folders(kind))
 
     def read(self, kind: str) -> DataFrame:
-        reader = self._spark.read.schema(DECODED_SCHEMA)
-        return (reader.option("basePath", self._folder.path) if self.has(kind) else reader).parquet(*self._folders(kind))
+        reader, folders = self._spark.read.schema(DECODED_SCHEMA), self._folders(kind)
+        return (reader.option("basePath", self._folder.path) if folders else reader).parquet(*folders)
 
     def _folders(self, kind: str) -> list[str]:
         return [f"{self._folder.path}/{folder}" for folder in self._kinds if folder.endswith(f"/kind={kind}")]

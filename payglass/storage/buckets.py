@@ -39,8 +39,8 @@ class Buckets:
                 CLUSTERED BY ({self.bucket_by}) SORTED BY ({self.bucket_by}) INTO {self.n_buckets} BUCKETS
                 LOCATION {_quoted(min(folders.values()))}"""
             )
-            places = (f"{self.partition_by}={int(value)}" for value in folders)
-            located = (f"PARTITION ({at}) LOCATION {_quoted(f'{top}/{at}')}" for at, top in zip(places, folders.values()))
+            places = {f"{self.partition_by}={int(value)}": folder for value, folder in folders.items()}
+            located = (f"PARTITION ({at}) LOCATION {_quoted(f'{folder}/{at}')}" for at, folder in places.items())
             spark.sql(f"ALTER TABLE {name} ADD {' '.join(located)}")
             yield spark.table(name)
 

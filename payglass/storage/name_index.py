@@ -91,14 +91,16 @@ class NameIndex:
 
         def search_alike(n_buckets: int, alike: list[SnapshotIndex]) -> DataFrame:
             portals = [portal for portal, index in indexes.items() if index in alike]
+            folders = {index.snapshot_id: f"{self._folder.path}/{index.folder}" for index in alike}
             keys, entries = (
-                table.reading(spark, {index.snapshot_id: f"{self._folder.path}/{index.folder}/{name}" for index in alike})
+                table.reading(spark, {snapshot_id: f"{folder}/{name}" for snapshot_id, folder in folders.items()})
                 for name, table in _tables(n_buckets).items()
             )
             with keys as counted, entries as filed:
                 return fragment_index.search(addresses.where(F.col("portal").isin(portals)), counted, filed, n_buckets)
 
-        return concurrently(spark, [partial(search_alike, *group) for group in _by_bucket_count(indexes.values()).items()])
+        groups = _by_bucket_count(indexes.values())
+        return concurrently(spark, [partial(search_alike, *group) for group in groups.items()])
 
     def retired_folders(self) -> list[str]:
         """The indexes of replaced snapshots and of builds that never ended. Housekeeping may remove them."""

@@ -50,9 +50,8 @@ def _read(file):
     else:
         archive = zipfile.ZipFile(io.BytesIO(data))
         if kind == "zip":
-            raw = [
-                (name, csv_rows(archive.read(name).decode("latin-1"), ";")) for name in _members(file, archive.namelist())
-            ]
+            members = _members(file, archive.namelist())
+            raw = [(name, csv_rows(archive.read(name).decode("latin-1"), ";")) for name in members]
         else:
             raw = [(None, sheet_rows(archive, kind))]
     tables = []

@@ -47,9 +47,9 @@ def _rows(file):
 
 
 def _read(file):
-    data, kind = file["file_bytes"], file["file_type"]
+    data, kind, charset = file["file_bytes"], file["file_type"], file["text_charset"] or "UTF-8"
     if kind == "json":
-        for record in from_json(data.decode(file["text_charset"] or "UTF-8"))["data"]:
+        for record in from_json(data.decode(charset))["data"]:
             fields = record.items() if isinstance(record, dict) else ()
             yield {key.upper(): _JsonText(cell) if isinstance(cell, str) else cell for key, cell in reversed(fields)}
         return
@@ -57,7 +57,7 @@ def _read(file):
         header, *rows = files.sheet_rows(zipfile.ZipFile(io.BytesIO(data)), kind, ods_sheet=0)
     else:
         archive = kind == "zip" and zipfile.ZipFile(io.BytesIO(data))
-        text = archive.read(archive.namelist()[-1]).decode("latin-1") if archive else data.decode(file["text_charset"] or "UTF-8")
+        text = archive.read(archive.namelist()[-1]).decode("latin-1") if archive else data.decode(charset)
         text = text.removeprefix("\N{BYTE ORDER MARK}")
         header, *rows = files.csv_rows(text, max(";,\t|", key=text.lstrip("\r\n").partition("\n")[0].count))
     for row in rows:

@@ -49,7 +49,8 @@ def download(folder, files, transcode=False):
             data = data.decode("latin-1").encode()
         release = Path(folder) / file["portal"] / quote(file["release_id"], safe="")
         release.mkdir(parents=True, exist_ok=True)
-        (release / (name if name.lower().endswith(file["file_type"]) else f"{name}.{file['file_type']}")).write_bytes(data)
+        ending = "" if name.lower().endswith(file["file_type"]) else f".{file['file_type']}"
+        (release / f"{name}{ending}").write_bytes(data)
     return str(folder)
 
 

@@ -53,7 +53,8 @@ def look_up(spark, inputs, store_dir, emails):
 
 def brute_force(emails):
     rows = [{name: row[name] for name in COLUMNS} for row in ROWS]
-    return values_of([{"email": e, **row} for e in set(emails) for row in matching_rows(e, rows)], "email", *COLUMNS[:2])
+    matches = [{"email": email, **row} for email in set(emails) for row in matching_rows(email, rows)]
+    return values_of(matches, "email", *COLUMNS[:2])
 
 
 @pytest.fixture
@@ -62,7 +63,9 @@ def index_plans(monkeypatch):
     plans, stage = [], fragment_index.stage
 
     def noted(df):
-        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        if "default.payglass_" in plan:
+            plans.append(plan)
         return stage(df)
 
     monkeypatch.setattr(fragment_index, "stage", noted)
@@ -89,7 +92,8 @@ def test_the_index_joins_without_a_shuffle(spark, indexed, index_plans, limit, j
     assert len(index_plans) == 2 and join in index_plans[1]
     for plan in index_plans:
         from_join_to_scan = re.search(r"(?s)Join .*?FileScan[^\n]*", plan)[0]
-        assert "Bucketed: true" in from_join_to_scan and "Exchange" not in from_join_to_scan
+        assert "Exchange" not in from_join_to_scan
+        assert "Bucketed: true" in from_join_to_scan or (plan is index_plans[0] and "BroadcastHashJoin" in plan)
 
 
 def test_one_address_opens_only_its_own_buckets(spark, indexed, index_plans):
