@@ -16,10 +16,9 @@ from payglass.operators.payroll import MANDATORY_COLUMNS
 from payglass.plans.agencies import stored_dimension
 from payglass.plans.refresh import UNCHANGED, refresh
 from payglass.sources import catalog
-from payglass.sources.files import current_files, read_files, unreadable_files
-from payglass.sources.landing_folder import list_downloads, read_downloads
+from payglass.sources.files import unreadable_files
+from payglass.sources.landing_folder import LANDING, landed_files, list_downloads, read_landed
 from payglass.sources.layouts import REGISTER
-from payglass.sources.records import Records
 from payglass.sources.source import Source, layouts_of, load_all, register_source
 from payglass.sources.tables import Tables
 from payglass.storage.store import SnapshotStore, open_store
@@ -161,9 +160,7 @@ def backfill_all_releases(
     ``quarantine`` while the rest of their release loads.
     """
     tables = Tables(spark, input_dir)
-    landed = tables["release_files"]
-    records = read_files(current_files(landed), layouts_of(sources))
-    return _replace_releases(Outputs(spark, output_dir), landed, records, tables, sources)
+    return _replace_releases(Outputs(spark, output_dir), landed_files(tables, layouts_of(sources)), tables, sources)
 
 
 def load_landing_folder(
@@ -181,10 +178,8 @@ def load_landing_folder(
     above the 2 GB that a cell of ``release_files`` can hold. Rows, reruns and ``quarantine`` are as in
     ``backfill_all_releases``, and the quarantine also has each file's path.
     """
-    tables, layouts = Tables(spark, input_dir), layouts_of(sources)
-    downloads = list_downloads(spark, landing_dir or f"{input_dir}/landing", layouts, charset)
-    records = read_downloads(downloads, layouts)
-    return _replace_releases(Outputs(spark, output_dir), downloads, records, tables, sources)
+    downloads = list_downloads(spark, landing_dir or f"{input_dir}/{LANDING}", layouts_of(sources), charset)
+    return _replace_releases(Outputs(spark, output_dir), downloads, Tables(spark, input_dir), sources)
 
 
 def screen_releases(
@@ -202,13 +197,13 @@ def screen_releases(
     unreadable files in ``quarantine``.
     """
     tables, outputs, layouts = Tables(spark, input_dir), Outputs(spark, output_dir), layouts_of(sources)
-    landed = tables["release_files"].where(F.col("portal").isin(list(layouts)))
+    landed = landed_files(tables, layouts).where(F.col("portal").isin(list(layouts)))
     series_chars = look_up(F.col("portal"), {source.portal: source.series_chars for source in sources}).cast("int")
     payroll_files = landed.where(F.col("release_id") != REGISTER)
     records, releases = concurrently(
         spark,
         [
-            lambda: read_files(current_files(landed), layouts),
+            lambda: read_landed(landed, layouts),
             lambda: stage(screening.in_series(payroll_files, F.right("release_id", series_chars))),
         ],
     )
@@ -219,10 +214,9 @@ def screen_releases(
     return judged.drop("reasons")
 
 
-def _replace_releases(
-    outputs: Outputs, files: DataFrame, records: Records, tables: Tables, sources: Sequence[Source]
-) -> DataFrame:
+def _replace_releases(outputs: Outputs, files: DataFrame, tables: Tables, sources: Sequence[Source]) -> DataFrame:
     """Put the payroll of the releases of ``files`` in place of what they had, and list the unreadable files."""
+    records = read_landed(files, layouts_of(sources))
     payroll, unreadable = outputs.table("payroll", "portal", "release_id"), unreadable_files(records.rows)
     if "path" in files.columns:
         unreadable = unreadable.join(files.select("file_id", "path"), "file_id")

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from payglass.cluster import collect_bounded, concurrently
 from payglass.functions.fingerprints import fingerprint_of
-from payglass.sources.files import current_files, read_files, unreadable_files
+from payglass.sources.files import unreadable_files
+from payglass.sources.landing_folder import LANDING, landed_files, read_landed
 from payglass.sources.records import Records
 from payglass.sources.source import Releases, Source, layouts_of
 from payglass.sources.tables import Tables
+from payglass.storage.folder import Folder
 from payglass.storage.name_index import NameIndex
 from payglass.storage.store import FailedLoad, Snapshot, SnapshotStore
 
@@ -96,6 +98,8 @@ class _Inputs:
     def __init__(self, tables: Tables, agencies: DataFrame | None, sources: Sequence[Source]):
         names = {name for source in sources for name in source.input_tables}
         self._tables = {name: tables[name] for name in names if tables.has(name)}
+        if "release_files" in names - set(self._tables) and Folder(tables.spark, tables.folder).find(LANDING):
+            self._tables["release_files"] = landed_files(tables, layouts_of(sources))
         if agencies is not None:
             self._tables["agencies"] = agencies
 
@@ -145,8 +149,8 @@ def _decode(tables: Tables, runs: Sequence[PortalRun]) -> list[Sequence[PortalRu
     """Read the files of all runs in one pass or, should that fail, portal by portal. Returns the groups read."""
 
     def read(group: Sequence[PortalRun]) -> None:
-        files = current_files(tables["release_files"].where(reduce(or_, map(_is_needed, group))))
-        records = read_files(files, layouts_of(run.source for run in group))
+        layouts = layouts_of(run.source for run in group)
+        records = read_landed(landed_files(tables, layouts).where(reduce(or_, map(_is_needed, group))), layouts)
         for run in group:
             run.records = records
 

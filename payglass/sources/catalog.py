@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from payglass.functions.money import uplift
 from payglass.operators.payroll import gross_pay, is_recurring, pay_per_person
 from payglass.sources import legislature, listings, probes
+from payglass.sources.landing_folder import landed_files
 from payglass.sources.layouts import Layout, Part
 from payglass.sources.source import Releases, Source, layouts_of
 from payglass.sources.tables import Tables
@@ -57,7 +58,7 @@ def pick_common_month(tables: Tables, portal: str, as_of: datetime) -> DataFrame
 
 def pick_greatest_landed(tables: Tables, portal: str, as_of: datetime) -> DataFrame:
     """The greatest release id that has landed, for sources whose ids sort by time."""
-    return tables["release_files"].where(F.col("portal") == portal).selectExpr("max(release_id) AS release_id")
+    return landed_files(tables, [portal]).where(F.col("portal") == portal).selectExpr("max(release_id) AS release_id")
 
 
 def load_federal(releases: Releases) -> DataFrame:

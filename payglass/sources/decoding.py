@@ -224,7 +224,7 @@ class Decoder:
             return self._xlsx_table(origin, ZipFile(opened()), layout.sheet_no)
         runs = ods_runs(ZipFile(opened()), layout.sheet_no)
         first = _header_of(runs)
-        return self._rows(origin, first[0], chain([first], runs), has_marks=True)
+        return self._rows(origin, first[0], chain([first], runs), is_sheet=True)
 
     def _csv_table(self, origin: _Origin, text: _Text, n_bytes: int) -> Iterator[_Chunk]:
         """Parse a small text. A large one is only cut into blocks, which is many times as fast."""
@@ -240,9 +240,9 @@ class Decoder:
         shared = SharedStrings(workbook, self.split_bytes)
         rows = xlsx_rows(workbook, sheet_no, shared)
         header = shared.spelt_out(_header_of(rows))
-        yield from self._rows(origin, header, zip(chain([header], rows), repeat(1)), has_marks=True)
-        others = shared.not_held()
-        while some := list(islice(others, max(1, CELLS_PER_CHUNK // 8))):
+        yield from self._rows(origin, header, zip(chain([header], rows), repeat(1)), is_sheet=True)
+        others = zip(shared.not_held(), repeat(1))
+        while some := [entry for entry, _ in islice(_one_batch(others), max(1, CELLS_PER_CHUNK // 8))]:
             yield _Chunk.of_text(origin._replace(kind=STRINGS), [0] * len(some), list(chain.from_iterable(some)))
 
     def _rows(
@@ -251,11 +251,11 @@ class Decoder:
         header: list[str],
         runs: Iterator[tuple[list[str], int]],
         row_no: int = 0,
-        has_marks: bool = False,
+        is_sheet: bool = False,
     ) -> Iterator[_Chunk]:
         """Fit rows, each given with its number of repeats, to the header's width, and pick the wanted cells."""
         width, positions = len(header), _positions(self._layout(origin.portal).parts[origin.part], header)
-        while some := list(islice(runs, max(1, CELLS_PER_CHUNK // width))):
+        while some := list(islice(_one_batch(runs) if is_sheet else runs, max(1, CELLS_PER_CHUNK // width))):
             fitted = (row if len(row) == width else (row + [""] * width)[:width] for row, _ in some)
             if self.all_cells:
                 cells = list(chain.from_iterable(fitted))
@@ -264,7 +264,7 @@ class Decoder:
             n_repeats = np.array([times for _, times in some], np.int64)
             ends = row_no + np.cumsum(n_repeats)
             chunk = _Chunk.of_text(origin, ends - n_repeats, cells)._replace(n_repeats=n_repeats)
-            yield _marked(chunk, cells) if has_marks else chunk
+            yield _marked(chunk, cells) if is_sheet else chunk
             row_no = int(ends[-1])
 
     def _sampled_staff_ids(self, chunks: list[_Chunk]) -> Iterator[_Chunk]:
@@ -318,6 +318,16 @@ def _or_problem(work: dict, chunks: Iterator[_Chunk], is_whole_file: bool) -> It
         yield _Chunk.of_text(file._replace(problem=problem), [work.get("row_no", 0)], [])
 
 
+def _one_batch(runs: Iterator[tuple[list[str], int]]) -> Iterator[tuple[list[str], int]]:
+    """Rows until their text fills a batch. In a workbook, a few bytes can stand for a long text many times over."""
+    n_chars = 0
+    for run in runs:
+        yield run
+        n_chars += sum(map(len, run[0]))
+        if n_chars >= _BYTES_PER_BATCH:
+            return
+
+
 def _csv_rows(lines: Iterable[str], separator: str) -> Iterator[list[str]]:
     return filter(None, csv.reader(lines, delimiter=separator, strict=True))
 

@@ -23,16 +23,32 @@ from payglass.cluster import local_rows, stage
 from payglass.functions.arrays import by_key
 from payglass.sources import remote
 from payglass.sources.decoding import DECODED_SCHEMA, Decoder
-from payglass.sources.files import json_records
+from payglass.sources.files import current_files, json_records, read_files
 from payglass.sources.layouts import PAY, REGISTER, Layout
 from payglass.sources.records import Records, decoder_for, store_records
+from payglass.sources.tables import Tables
 from payglass.storage.folder import Folder
 
+# The name of the landing folder inside an input folder.
+LANDING = "landing"
+
 _LISTING = "portal string, release_id string, file_name string, path string, n_bytes bigint, changed_at bigint"
 _CROSSINGS = "crossings array<struct<first_record: bigint, n_records: bigint, ends_quoted: boolean>>"
 _SMALLEST_RANGE_BYTES = 256 * 1024
 
 
+def landed_files(tables: Tables, portals: Collection[str]) -> DataFrame:
+    """An input's table ``release_files`` or, if it only has a landing folder, the given portals' downloads there."""
+    if tables.has("release_files") or not Folder(tables.spark, tables.folder).find(LANDING):
+        return tables["release_files"]
+    return list_downloads(tables.spark, f"{tables.folder}/{LANDING}", portals)
+
+
+def read_landed(files: DataFrame, by_portal: Mapping[str, Layout]) -> Records:
+    """The records of the current ones among ``landed_files``."""
+    return read_downloads(files, by_portal) if "path" in files.columns else read_files(current_files(files), by_portal)
+
+
 def list_downloads(spark: SparkSession, folder: str, portals: Collection[str], charset: str = "UTF-8") -> DataFrame:
     """The files of the given portals, listed by one task for each. Text files are taken to be in ``charset``.
 
@@ -63,6 +79,7 @@ def list_downloads(spark: SparkSession, folder: str, portals: Collection[str], c
         "file_id": F.xxhash64("path", "changed_at"),
         "file_type": F.expr("lower(substring_index(file_name, '.', -1))"),
         "text_charset": F.lit(charset),
+        "landed_at": F.expr("timestamp_micros(changed_at DIV 1000)"),
     }
     return stage(found.withColumns(described).drop("changed_at"))
 

@@ -12,8 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from payglass.cluster import session_settings
-from payglass.plans import landing, payrolls
+from payglass.cluster import local_rows, session_settings
+from payglass.plans import landing, lookups, payrolls
 from payglass.sources import csv_records, decoding, files, remote
 from payglass.sources.catalog import LAYOUTS
 from payglass.sources.landing_folder import list_downloads, read_downloads
@@ -148,6 +148,22 @@ def test_a_rerun_replaces_releases_and_quarantines_by_path(spark, tmp_path):
     assert path.endswith("/landing/mg.gov.test/c/a.csv")
 
 
+def test_the_store_is_refreshed_from_a_folder_and_a_download_that_is_mended_is_tried_again(spark, tmp_path):
+    portal = "mg.gov.test"
+    tables = {"portals": [samples.portal(portal)], "agencies": [samples.agency(portal)], "search_pages": []}
+    inputs = land(tmp_path, portal_pages=[samples.banner("Janeiro/2024")], **tables)
+    addresses = local_rows(spark, [(f"ana.lima@{portal}",)], "email string")
+
+    def answers(file):
+        download(tmp_path / "landing", [file, samples.mg_file("1223", {"ANA LIMA": "9"})])
+        found = lookups.refresh_and_lookup_pay(spark, inputs, tmp_path / "store", addresses=addresses)
+        return values_of(found, "monthly_pay")
+
+    whole = samples.mg_file("0124", {"ANA LIMA": "900"})
+    assert answers(whole | {"file_bytes": whole["file_bytes"] + b'"cut off'}) == []
+    assert answers(whole) == [1000]
+
+
 def test_a_long_row_may_be_repeated_any_number_of_times(spark, tmp_path):
     sheet = ods(ods_row("A", "B", repeats=2) + ods_row("x" * 2_000, 1.5, repeats=140_000) + ods_row("end"))
     landed = release_file("other.test", "r", sheet, "a.ods")
