@@ -31,6 +31,9 @@ _LEAST_EVIDENCE = 6.0
 _RENT = 0.01
 _SELECTING_STEPS, _FINAL_STEPS = 300, 30
 
+# A word is there by chance if each of its toxic documents has another word with this many times its support.
+_OVERSHADOWING = 3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -129,5 +132,8 @@ def _fit(sightings: pa.Table, n_sampled: np.ndarray, n_labelled: np.ndarray) ->
     # The rent also weakens words that always come together, so those that survive it are fitted again without.
     toxic_shares = np.bincount(words, minlength=size) / (n_uses + 1)
     survives = fitted(toxic_shares, _RENT, _SELECTING_STEPS)[0] > 0
-    strengths, leak = fitted(toxic_shares * survives, 0, _FINAL_STEPS)
+    support, greatest = (survives * toxic_shares**2 * n_uses)[words], np.zeros(n_sampled[1])
+    np.maximum.at(greatest, documents, support)
+    stands_out = np.bincount(words, _OVERSHADOWING * support > greatest[documents], size) > 0
+    strengths, leak = fitted(toxic_shares * stands_out, 0, _FINAL_STEPS)
     return {word: p for word, p in zip(vocabulary.dictionary.to_pylist(), strengths.tolist()) if p > 0}, leak
