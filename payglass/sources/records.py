@@ -48,7 +48,7 @@ def decoder_for(
 
 @dataclass(frozen=True)
 class Records:
-    """Stored ``rows``, divided by portal, and for some portals a sketch of the join of pay and register."""
+    """Stored ``rows``, divided by portal if they are for loaders, and for some portals a sketch of the register join."""
 
     rows: DataFrame
     sketches: Mapping[str, JoinSketch]
@@ -58,7 +58,7 @@ def store_records(decoder: Decoder, decoded: DataFrame | None, finished: DataFra
     """Store and complete the output of a ``decoder``, together with records that are ``finished`` already."""
     outputs = [] if decoded is None else [_expanded(decoded)]
     outputs += [] if finished is None else [finished.withColumn("kind", F.lit(ROWS))]
-    passes = _Passes(outputs[0].sparkSession)
+    passes = _Passes(outputs[0].sparkSession, ["kind"] if decoder.all_cells else ["kind", "portal"])
     passes.write(reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), outputs))
     if passes.has(BLOCKS):
         passes.write(spread(passes.read(BLOCKS), "file_id", "row_no").mapInArrow(decoder.blocks, DECODED_SCHEMA))
@@ -75,14 +75,14 @@ def store_records(decoder: Decoder, decoded: DataFrame | None, finished: DataFra
 
 
 class _Passes:
-    """A scratch folder with the output of each pass over some files, by kind and portal."""
+    """A scratch folder with the output of each pass over some files."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark, self._folder = spark, Folder(spark, scratch_folder(spark))
+    def __init__(self, spark: SparkSession, partition_by: list[str]):
+        self._spark, self._folder, self._partition_by = spark, Folder(spark, scratch_folder(spark)), partition_by
         self._n_passes, self._kinds = 0, []
 
     def write(self, output: DataFrame) -> None:
-        output.write.parquet(f"{self._folder.path}/pass={self._n_passes}", partitionBy=["kind", "portal"])
+        output.write.parquet(f"{self._folder.path}/pass={self._n_passes}", partitionBy=self._partition_by)
         self._n_passes, self._kinds = self._n_passes + 1, self._folder.find("pass=*/kind=*")
 
     def has(self, kind: str) -> bool:
