@@ -48,7 +48,7 @@ def decoder_for(
 
 @dataclass(frozen=True)
 class Records:
-    """Stored ``rows``, divided by portal if they are for loaders, and for some portals a sketch of the register join."""
+    """Stored ``rows``, divided by portal if they are for loaders, and some portals' sketches of the register join."""
 
     rows: DataFrame
     sketches: Mapping[str, JoinSketch]
