@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from payglass.functions.addresses import login_first, login_last
 from payglass.functions.dates import SECONDS_PER_HOUR, utc_hour
 from payglass.functions.text import fold, words
 from payglass.operators.joins import salted_join
-from payglass.operators.matching import address_volume, match, match_keyed, route, with_keys, with_matched_pay
+from payglass.operators.matching import address_volume, match_keyed, route, with_keys, with_matched_pay
 from payglass.operators.similarity import with_deletion_keys
 from payglass.operators.snapshots import periods_in_force
 from payglass.operators.versions import top_per_group
@@ -33,17 +33,20 @@ def answers(requests: DataFrame, portals: Sequence[str], matches: DataFrame) ->
 
 
 def answers_as_of(
-    requests: DataFrame, portals: Sequence[str], snapshots: DataFrame, snapshot_rows: DataFrame
+    requests: DataFrame, portals: Sequence[str], snapshots: DataFrame, match: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Answer each request from the snapshot that its portal had in force at the time."""
+    """Answer each request from the snapshot that its portal had in force at the time.
+
+    ``match`` gets each request's ``email``, ``portal`` and ``snapshot_id``, and returns the matches by snapshot.
+    """
     routed = route(requests.select("request_id", "email", "requested_at").distinct(), portals)
     periods = periods_in_force(snapshots).withColumnRenamed("portal", "publisher")
     in_force = F.expr(
         "portal = publisher AND is_valid AND requested_at >= valid_from AND nvl(requested_at < valid_until, true)"
     )
-    placed = materialize(routed.join(periods, in_force, "left").select("request_id", "email", "snapshot_id"))
-    answered = with_matched_pay(placed, match(placed, snapshot_rows, "snapshot_id"), ["email", "snapshot_id"])
-    return answered.select(*placed.columns, "n_matches", "min_pay", "max_pay")
+    placed = materialize(routed.join(periods, in_force, "left").select("request_id", "email", "portal", "snapshot_id"))
+    answered = with_matched_pay(placed, match(placed), ["email", "snapshot_id"])
+    return answered.select("request_id", "email", "snapshot_id", "n_matches", "min_pay", "max_pay")
 
 
 def outcomes_by_host(requests: DataFrame, matches: DataFrame, portals: Sequence[str]) -> DataFrame:
@@ -67,17 +70,25 @@ def outcomes_by_host(requests: DataFrame, matches: DataFrame, portals: Sequence[
     )
 
 
-def suggestions(requests: DataFrame, portals: Sequence[str], payroll: DataFrame, k: int = 3) -> DataFrame:
+def suggestions(
+    requests: DataFrame,
+    portals: Sequence[str],
+    payroll: DataFrame,
+    k: int = 3,
+    match: Callable[[DataFrame, dict], DataFrame] | None = None,
+) -> DataFrame:
     """For each routed address without a match, the ``k`` closest names anywhere in its portal.
 
     Ignoring case and accents, a name's first word must be the login's first piece and its last word at most
-    one edit from the second. Such words share a deletion key, which makes this an equi-join.
+    one edit from the second. Such words share a deletion key, which makes this an equi-join. ``match`` may stand in
+    for ``match_keyed`` on the ``payroll``, so that an index tells which addresses need a suggestion.
     """
     routed = route(requests.select("email").distinct(), portals).where("is_valid AND portal IS NOT NULL")
     keyed, volume = materialize_with(with_keys(routed.select("email", "portal"), "portal"), **address_volume())
-    matched = match_keyed(keyed, volume, payroll, "portal").select("email").distinct()
+    matches = match(keyed, volume) if match else match_keyed(keyed, volume, payroll, "portal")
+    matched = matches.select("email").distinct()
     email = F.col("email")
-    logins = keyed.join(matched.hint("shuffle_hash"), "email", "left_anti").select(
+    logins = keyed.join(matched, "email", "left_anti").select(
         "email", "portal", fold(login_first(email)).alias("first_word"), fold(login_last(email)).alias("login_last")
     )
 

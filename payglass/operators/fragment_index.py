@@ -1,7 +1,7 @@
 """Match addresses through an index of name fragments that is built once, whatever will be asked.
 
 The index files each distinct row under every four characters of its name without spaces, and under the empty fragment.
-It does so twice: for the whole portal, and for the ending of the row's domain. A *key* is one such place. An address
+It does so twice: for the whole snapshot and for the ending of the row's domain. A *key* is one such place. An address
 has a key for each literal fragment of its login, and any row that it matches is filed under all of them, so it need
 only meet the rows of its rarest key. If one of them has no rows, it matches nothing.
 
@@ -59,16 +59,17 @@ def entries(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def search(addresses: DataFrame, keys: DataFrame, filed: DataFrame, n_buckets: int) -> DataFrame:
-    """``payglass.operators.matching.match`` by portal, for stored, distinct and valid addresses, from an index.
+    """``payglass.operators.matching.match`` by ``snapshot_id``, from an index.
 
+    The ``addresses`` are stored, valid and distinct within a snapshot, and each also names that snapshot's ``portal``.
     ``keys`` and the ``filed`` entries lie in ``n_buckets`` buckets by key and by slot. Each is read at most once and is
     not shuffled, however many addresses there are. The result refers to neither.
     """
     asked = _asked(addresses)
-    counts = stage(_join_in_place(keys, asked.select("key").distinct(), n_buckets))
-    known = asked.join(counts, "key").groupBy("email", "portal", "n_keys")
+    counts = stage(_join_in_place(keys.drop("snapshot_id"), asked.select("key").distinct(), n_buckets))
+    known = asked.join(counts, "key").groupBy("email", "snapshot_id", "n_keys")
     rarest = known.agg(F.count("*").alias("n_known"), F.expr("min(struct(n_rows, key, n_slots)) AS rarest"))
-    chosen = stage(rarest.where("n_known >= n_keys").select("email", "portal", "rarest.key", "rarest.n_slots"))
+    chosen = stage(rarest.where("n_known >= n_keys").select("email", "snapshot_id", "rarest.key", "rarest.n_slots"))
 
     # All addresses of a crowded key visit it as one, without an e-mail.
     crowded, found = materialize_with(
@@ -77,21 +78,21 @@ def search(addresses: DataFrame, keys: DataFrame, filed: DataFrame, n_buckets: i
     visitors = chosen
     if found["n_keys"]:
         marked = join_summary(chosen, crowded, ["key"], "left")
-        visitors = marked.selectExpr("if(count IS NULL, email, NULL) AS email", "portal", "key", "n_slots").distinct()
+        visitors = marked.withColumn("email", F.expr("if(count IS NULL, email, NULL)")).drop("count").distinct()
     shares = visitors.withColumn("share", F.expr("explode(sequence(0L, n_slots - 1))"))
-    visits = shares.select(_slot(F.col("share")), "email", F.col("portal").alias("routed"))
+    visits = shares.select(_slot(F.col("share")), "email", F.col("snapshot_id").alias("routed"))
 
     met = _join_in_place(filed, visits, n_buckets)
-    is_hit = F.isnull("email") | (F.expr("portal = routed") & fits())
-    hits = stage(met.where(is_hit).select("email", "portal", *MANDATORY_COLUMNS).distinct())
+    is_hit = F.isnull("email") | (F.expr("snapshot_id = routed") & fits())
+    hits = stage(met.where(is_hit).select("email", "snapshot_id", *MANDATORY_COLUMNS).distinct())
     if not found["n_keys"]:
         return hits
-    refined = match(marked.where("count IS NOT NULL"), hits.where("email IS NULL"), "portal")
+    refined = match(marked.where("count IS NOT NULL"), hits.where("email IS NULL"), "snapshot_id")
     return hits.where("email IS NOT NULL").unionByName(refined)
 
 
 def _key() -> Column:
-    return F.xxhash64("portal", "ending", "fragment").alias("key")
+    return F.xxhash64(F.col("snapshot_id").cast("long"), "ending", "fragment").alias("key")
 
 
 def _slot(share: Column) -> Column:
@@ -115,12 +116,12 @@ def _asked(addresses: DataFrame) -> DataFrame:
     fragments = f"array_distinct(regexp_extract_all({login}, '(?s)(?=([^%_ .]{{{_FRAGMENT_CHARS}}})).', 1))"
     cut = addresses.select(
         "email",
-        "portal",
+        "snapshot_id",
         F.when(F.length(end) >= n_chars, F.right(end, n_chars)).otherwise("").alias("ending"),
         F.expr(f"{fragments} AS fragments"),
     )
     each = cut.withColumn("fragment", F.explode_outer("fragments")).fillna("", "fragment")
-    return each.select(_key(), "email", "portal", F.expr("greatest(size(fragments), 1) AS n_keys"))
+    return each.select(_key(), "email", "snapshot_id", F.expr("greatest(size(fragments), 1) AS n_keys"))
 
 
 def _join_in_place(stored: DataFrame, asking: DataFrame, n_buckets: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,17 +123,26 @@ def lookup_outcomes_by_host(spark: SparkSession, input_dir: str, store_dir: str
 
 
 def lookup_pay_as_of(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Each request answered from the snapshot that was in force when it was made."""
+    """Each request answered from the snapshot that was in force when it was made, through its index if any."""
     tables = Tables(spark, input_dir)
     snapshots, rows = snapshot_history(tables, store_dir)
-    return lookups.answers_as_of(tables["lookup_requests"], portal_names(tables["portals"]), snapshots, rows)
+    payroll = PayrollSearch(open_store(tables, store_dir), portal_names(tables["portals"]))
+    match = partial(payroll.match_in_history, rows=rows)
+    return lookups.answers_as_of(tables["lookup_requests"], payroll.portals, snapshots, match)
+
+
+def index_and_lookup_pay_as_of(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+    """``lookup_pay_as_of`` for a past that is asked about often: earlier snapshots are indexed too, each once."""
+    store = open_store(Tables(spark, input_dir), store_dir)
+    NameIndex(store).update(store.all_snapshots())
+    return lookup_pay_as_of(spark, input_dir, store.folder.path)
 
 
 def suggest_unmatched_addresses(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Up to three payroll names for each address that misses by an accent, a typo or the wrong host."""
     tables = Tables(spark, input_dir)
-    payroll = searchable_payroll(tables, store_dir)
-    return lookups.suggestions(tables["lookup_requests"], payroll.portals, payroll.store.rows())
+    payroll, requests = searchable_payroll(tables, store_dir), tables["lookup_requests"]
+    return lookups.suggestions(requests, payroll.portals, payroll.store.rows(), match=payroll.match_keyed)
 
 
 def frequent_lookup_addresses(spark: SparkSession, input_dir: str, one_in: int = 200) -> DataFrame:

@@ -70,6 +70,8 @@ SELECT request_id, email, snapshot_id,
 FROM placed LEFT JOIN matches USING (request_id) GROUP BY ALL
 """
 
+INDEX_AND_LOOKUP_PAY_AS_OF = LOOKUP_PAY_AS_OF
+
 SUGGEST_UNMATCHED_ADDRESSES = rf"""
 WITH names AS (
     SELECT DISTINCT portal, staff_name, regexp_extract_all(strip_accents(lower(staff_name)), '[^\s\p{{Z}}]+') AS words

@@ -2,10 +2,11 @@
 
     index/write=<id>/keys/snapshot_id=<id>/       how many rows each key has, bucketed by key
     index/write=<id>/entries/snapshot_id=<id>/    the rows under their slots, bucketed by slot
-    index/ready/<hash of the snapshot>.json       where a snapshot's index lies
+    index/ready/<hash of the snapshot>-<id>.json  where a snapshot's index lies
 
 A snapshot never changes, so its index is built once, and is in force from the moment that its small JSON file appears.
-The store's manifest is not involved. A snapshot without an index is still searched, by one pass over its rows.
+The store's manifest is not involved. Once the snapshot is replaced, its index answers questions about the past until
+housekeeping removes it. A snapshot without an index is still searched, by one pass over its rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import hashlib
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payglass.cluster import collect_bounded, concurrently, materialize_with, spread, stage
+from payglass.functions.arrays import look_up
 from payglass.operators import fragment_index
-from payglass.operators.matching import address_volume, match_keyed, route, with_keys
+from payglass.operators.matching import address_volume, match, match_keyed, route, with_keys
 from payglass.storage.buckets import Buckets
 from payglass.storage.store import Snapshot, SnapshotStore
 
@@ -41,28 +43,47 @@ class SnapshotIndex:
     n_keys: int
     n_entries: int
 
+    @property
+    def folders(self) -> list[str]:
+        """The folders of its keys and entries. A snapshot without rows has neither."""
+        names = _tables(self.n_buckets) if self.n_entries else ()
+        return [f"{self.folder}/{name}/snapshot_id={self.snapshot_id}" for name in names]
+
 
 class NameIndex:
-    """The indexes of a store's current snapshots."""
+    """The indexes of a store's snapshots."""
 
     def __init__(self, store: SnapshotStore):
         self._store, self._folder = store, store.folder
 
+    @property
+    def exists(self) -> bool:
+        """Whether any snapshot of the store has ever been indexed."""
+        return bool(self._folder.find("index/ready"))
+
+    def of(self, snapshots: Iterable[Snapshot]) -> dict[int, SnapshotIndex]:
+        """The index of each of the ``snapshots`` that has one, by id. One that has lost a folder counts as none."""
+        names = {_name_of(snapshot) for snapshot in snapshots}
+        notes = [note for note in self._folder.find("index/ready/*.json") if note.rpartition("-")[0] in names]
+        present = set(self._folder.find("index/write=*/*/snapshot_id=*")) if notes else set()
+        noted = (SnapshotIndex(**json.loads(self._folder.read(note))) for note in sorted(notes))
+        return {index.snapshot_id: index for index in noted if present.issuperset(index.folders)}
+
     def current(self) -> dict[str, SnapshotIndex]:
         """The index of each portal whose current snapshot has one."""
-        ready = set(self._folder.find("index/ready/*.json"))
-        notes = {portal: _note_of(snapshot) for portal, snapshot in self._store.current.items()}
-        return {p: SnapshotIndex(**json.loads(self._folder.read(note))) for p, note in notes.items() if note in ready}
+        indexed = self.of(self._store.current.values())
+        return {portal: indexed[s.snapshot_id] for portal, s in self._store.current.items() if s.snapshot_id in indexed}
 
     def keep_up(self) -> None:
         """``update`` a store that has been indexed before, and leave any other alone."""
-        if self._folder.find("index/ready"):
+        if self.exists:
             self.update()
 
-    def update(self) -> None:
-        """Index the current snapshots that have no index yet, and read no others."""
-        indexed = self.current()
-        lacking = {s.snapshot_id: s for portal, s in self._store.current.items() if portal not in indexed}
+    def update(self, snapshots: Collection[Snapshot] | None = None) -> None:
+        """Index those of the ``snapshots``, by default the current ones, that have no index, and read no others."""
+        snapshots = self._store.current.values() if snapshots is None else snapshots
+        indexed = self.of(snapshots)
+        lacking = {snapshot.snapshot_id: snapshot for snapshot in snapshots if snapshot.snapshot_id not in indexed}
         if not lacking:
             return
         rows = spread(stage(fragment_index.searchable_rows(self._store.rows(lacking.values()))))
@@ -83,34 +104,35 @@ class NameIndex:
                 writes.append(partial(table.write, content, f"{self._folder.path}/{folders[n_buckets]}/{name}"))
         concurrently(self._store.spark, writes)
         for index in planned:
-            self._folder.create(_note_of(lacking[index.snapshot_id]), json.dumps(asdict(index)).encode())
+            note = f"{_name_of(lacking[index.snapshot_id])}-{uuid.uuid4().hex}.json"
+            self._folder.create(note, json.dumps(asdict(index)).encode())
 
-    def search(self, addresses: DataFrame, indexes: dict[str, SnapshotIndex]) -> list[DataFrame]:
-        """The matches of distinct valid addresses. Indexes with equally many buckets are joined as one."""
+    def search(self, addresses: DataFrame, indexes: Iterable[SnapshotIndex]) -> list[DataFrame]:
+        """``fragment_index.search`` in each of the ``indexes``. Those with equally many buckets are joined as one."""
         spark = self._store.spark
 
         def search_alike(n_buckets: int, alike: list[SnapshotIndex]) -> DataFrame:
-            portals = [portal for portal, index in indexes.items() if index in alike]
             folders = {index.snapshot_id: f"{self._folder.path}/{index.folder}" for index in alike}
             keys, entries = (
                 table.reading(spark, {snapshot_id: f"{folder}/{name}" for snapshot_id, folder in folders.items()})
                 for name, table in _tables(n_buckets).items()
             )
+            asking = addresses.where(F.col("snapshot_id").isin(list(folders)))
             with keys as counted, entries as filed:
-                return fragment_index.search(addresses.where(F.col("portal").isin(portals)), counted, filed, n_buckets)
+                return fragment_index.search(asking, counted, filed, n_buckets)
 
-        groups = _by_bucket_count(indexes.values())
+        groups = _by_bucket_count(indexes)
         return concurrently(spark, [partial(search_alike, *group) for group in groups.items()])
 
     def retired_folders(self) -> list[str]:
         """The indexes of replaced snapshots and of builds that never ended. Housekeeping may remove them."""
-        live = {(index.folder, f"snapshot_id={index.snapshot_id}") for index in self.current().values()}
+        live = {folder for index in self.current().values() for folder in index.folders}
         found = self._folder.find("index/write=*/*/snapshot_id=*")
-        return [f"{self._folder.path}/{folder}" for folder in found if tuple(folder.rsplit("/", 2)[::2]) not in live]
+        return [f"{self._folder.path}/{folder}" for folder in found if folder not in live]
 
 
 class PayrollSearch:
-    """A store's current payroll, to be searched by addresses that are routed to ``portals``."""
+    """A store's payroll, to be searched by addresses that are routed to ``portals``."""
 
     def __init__(self, store: SnapshotStore, portals: Sequence[str]):
         self.store, self.portals = store, portals
@@ -125,15 +147,38 @@ class PayrollSearch:
         """``payglass.operators.matching.match_keyed``, but through the index of each snapshot that has one."""
         index = NameIndex(self.store)
         indexed = index.current()
-        matches = index.search(keyed, indexed)
+        ids = {portal: own.snapshot_id for portal, own in indexed.items()}
+        placed = keyed.withColumn("snapshot_id", look_up(F.col("portal"), ids).cast("long"))
+        portal_of_id = look_up(F.col("snapshot_id"), {snapshot_id: portal for portal, snapshot_id in ids.items()})
+        found = index.search(placed, indexed.values())
+        matches = [some.withColumn("portal", portal_of_id).drop("snapshot_id") for some in found]
         others = [snapshot for portal, snapshot in self.store.current.items() if portal not in indexed]
         if others or not matches:
             matches.append(match_keyed(keyed, volume, self.store.rows(others), "portal"))
         return reduce(DataFrame.unionByName, matches)
 
+    def match_in_history(self, addresses: DataFrame, rows: DataFrame) -> DataFrame:
+        """Match stored, valid ``addresses``, each in the ``snapshot_id`` of its ``portal`` that it names.
+
+        Of the history's ``rows``, only those of snapshots that are asked for and have no index are read.
+        """
+        index = NameIndex(self.store)
+        if not index.exists:
+            return match(addresses, rows, "snapshot_id")
+        indexed = index.of(self.store.all_snapshots())
+        distinct = addresses.select("email", "portal", "snapshot_id").dropna().distinct()
+        asking, asked = materialize_with(distinct, ids=F.collect_set("snapshot_id"))
+        matches = index.search(asking, [indexed[own] for own in asked["ids"] if own in indexed])
+        others = [own for own in asked["ids"] if own not in indexed]
+        if others or not matches:
+            is_other = F.col("snapshot_id").isin(others)
+            matches.append(match(asking.where(is_other), rows.where(is_other), "snapshot_id"))
+        return reduce(DataFrame.unionByName, matches)
+
 
-def _note_of(snapshot: Snapshot) -> str:
-    return f"index/ready/{hashlib.sha256(json.dumps(asdict(snapshot), sort_keys=True).encode()).hexdigest()}.json"
+def _name_of(snapshot: Snapshot) -> str:
+    """How the notes on a snapshot's index begin."""
+    return f"index/ready/{hashlib.sha256(json.dumps(asdict(snapshot), sort_keys=True).encode()).hexdigest()}"
 
 
 def _n_buckets(n_entries: int) -> int:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from payglass.cluster import collect_bounded, local_rows, scratch_folder
 from payglass.functions.arrays import look_up
-from payglass.functions.fingerprints import fingerprint_of
+from payglass.functions.fingerprints import fingerprint, fingerprint_of
 from payglass.operators import snapshots as manifests
 from payglass.operators.payroll import check_mandatory_columns
 from payglass.sources.tables import SCHEMAS, Tables
@@ -37,6 +37,7 @@ _ROW_SCHEMA = (
 )
 _LEFT_OUT_SCHEMA = f"{_ROW_SCHEMA}, file_id bigint, problem string"
 _SEED_TABLES = ("snapshots", "snapshot_rows")
+_SEED_FIELDS = ("snapshot_id", "portal", "fingerprint", "release_ids", "unix_micros(published_at)", "n_bytes")
 _DIGEST_SCHEMA = "tld string, uf string, portal string, subs array<struct<d: string, c: bigint>>"
 
 
@@ -62,11 +63,15 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class FailedLoad:
-    """A load that was written but not fit to publish, and a fingerprint of the ``inputs`` that it had."""
+    """A load that was written but not fit to publish, and a fingerprint of the ``inputs`` that it had.
+
+    One that ``is_held`` is complete, but was too unlike the current snapshot. It may yet be published.
+    """
 
     snapshot: Snapshot
     reason: str
     inputs: str | None
+    is_held: bool = False
 
 
 class SnapshotStore:
@@ -83,7 +88,8 @@ class SnapshotStore:
             snapshots, self._seed = _read_seed(seed)
         self.current = {snapshot.portal: snapshot for snapshot in snapshots}
         last_seeded = self._seed["last_id"] if self._seed else 0
-        self._new_ids = count(max([last_seeded, *(snapshot.snapshot_id for snapshot in snapshots)]) + 1)
+        held = (load["snapshot"]["snapshot_id"] for load in self._log.state["failed"].values() if load.get("is_held"))
+        self._new_ids = count(max([last_seeded, *held, *(snapshot.snapshot_id for snapshot in snapshots)]) + 1)
 
     @property
     def is_new(self) -> bool:
@@ -92,9 +98,7 @@ class SnapshotStore:
 
     def history(self) -> tuple[DataFrame, DataFrame]:
         """Manifest and rows of all snapshots: current, seeded, and retired but not yet removed by housekeeping."""
-        retired = (Snapshot(**entry) for entry in self._log.state["retired"])
-        own = [snapshot for snapshot in self.current.values() if not snapshot.seed_table]
-        own += [snapshot for snapshot in retired if snapshot.folder is None or self.folder.find(snapshot.folder)]
+        own = self._own_snapshots()
         manifest, rows = self.manifest(own), self.rows(own).drop("portal", "fingerprint", "release_id", "row_no")
         if not self._seed:
             return manifest, rows
@@ -102,6 +106,14 @@ class SnapshotStore:
         older, older_rows = (seed[name].where(f"snapshot_id <= {self._seed['last_id']}") for name in _SEED_TABLES)
         return manifest.unionByName(older), rows.unionByName(manifests.without_nan(older_rows))
 
+    def all_snapshots(self) -> list[Snapshot]:
+        """The entries of the snapshots in the ``history``. A replaced one is described as when it was current."""
+        if not self._seed:
+            return self._own_snapshots()
+        seed = Tables(self.spark, self._seed["folder"])
+        seeded = _seed_entries(seed, seed["snapshots"].where(f"snapshot_id <= {self._seed['last_id']}"))
+        return self._own_snapshots() + seeded
+
     def manifest(self, snapshots: Collection[Snapshot] | None = None) -> DataFrame:
         """The current snapshots, or the given ones, in the shape of the landed table ``snapshots``."""
         snapshots = self.current.values() if snapshots is None else snapshots
@@ -216,6 +228,11 @@ class SnapshotStore:
             )
             self.current, self._seed = current, seed
 
+    def _own_snapshots(self) -> list[Snapshot]:
+        retired = (Snapshot(**entry) for entry in self._log.state["retired"])
+        own = [snapshot for snapshot in self.current.values() if not snapshot.seed_table]
+        return own + [snapshot for snapshot in retired if snapshot.folder is None or self.folder.find(snapshot.folder)]
+
     def _write_digests(self, portals: DataFrame, names: set[str], snapshots: list[Snapshot]) -> dict[str, str]:
         if not names:
             return {}
@@ -261,8 +278,16 @@ def snapshot_history(tables: Tables, store_dir: str | None = None) -> tuple[Data
 def _read_seed(seed: Tables) -> tuple[list[Snapshot], dict | None]:
     """The seed's current snapshots, and where to find the older ones: in its folder, up to its last id."""
     with_last_id = seed["snapshots"].withColumn("last_id", F.expr("max(snapshot_id) OVER (PARTITION BY portal)"))
-    fields = ["snapshot_id", "portal", "fingerprint", "release_ids", "unix_micros(published_at)", "n_bytes"]
-    current = collect_bounded(manifests.current_snapshots(with_last_id).selectExpr("last_id", *fields), "portals")
+    current = collect_bounded(manifests.current_snapshots(with_last_id).selectExpr("last_id", *_SEED_FIELDS), "portals")
     located = Tables(seed.spark, Folder(seed.spark, seed.folder).path)
-    snapshots = [Snapshot(*entry, is_seeded=True, seed_table=located.path("snapshot_rows")) for _, *entry in current]
+    snapshots = [_seeded(located, entry) for _, *entry in current]
     return snapshots, {"folder": located.folder, "last_id": max(row.last_id for row in current)} if current else None
+
+
+def _seed_entries(seed: Tables, manifest: DataFrame) -> list[Snapshot]:
+    described = manifest.withColumn("fingerprint", fingerprint(F.col("release_ids"))).selectExpr(*_SEED_FIELDS)
+    return [_seeded(seed, entry) for entry in collect_bounded(described, "snapshots")]
+
+
+def _seeded(seed: Tables, entry: Sequence) -> Snapshot:
+    return Snapshot(*entry, is_seeded=True, seed_table=seed.path("snapshot_rows"))

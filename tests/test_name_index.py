@@ -2,12 +2,13 @@
 
 import random
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from payglass.cluster import local_rows, session_settings
-from payglass.operators import fragment_index
+from payglass.operators import fragment_index, matching
 from payglass.plans import lookups, store
 from payglass.storage.name_index import NameIndex
 from payglass.storage.store import SnapshotStore
@@ -15,7 +16,7 @@ from payglass.streaming.lookups import stream_lookup_pay
 from payglass.streaming.runner import Pace
 from tests import samples
 from tests.plain.payrolls import COLUMNS, matching_rows
-from tests.support import files_under, land, values_of
+from tests.support import at, files_under, land, values_of
 
 PORTAL = "es.gov.test"
 CHANCE = random.Random(0)
@@ -134,3 +135,39 @@ def test_a_name_with_a_third_of_the_rows_is_dealt_into_slots(spark):
     with session_settings(spark, {"spark.payglass.rowsPerTask": str(256 * 50)}):
         filed = fragment_index.entries(rows, fragment_index.count_keys(rows))
     assert filed.groupBy("slot").count().agg(F.max("count")).first()[0] < 100
+
+
+def test_suggestions_ask_the_index_which_addresses_miss(spark, tmp_path, monkeypatch):
+    requests = [samples.request(n, f"{login}@{PORTAL}") for n, login in enumerate(["joao.lima", "joão.lima"])]
+    inputs = land(tmp_path, **samples.stored_payroll({"JOÃO LIMA": 1.0}), lookup_requests=requests)
+    store.index_payroll_store(spark, inputs, tmp_path / "store")
+    monkeypatch.delattr(matching, "under_asked_keys")
+    suggested = lookups.suggest_unmatched_addresses(spark, inputs, tmp_path / "store")
+    assert values_of(suggested, "email", "staff_name") == [(f"joao.lima@{PORTAL}", "JOÃO LIMA")]
+
+
+def test_the_past_is_answered_from_each_snapshots_own_index_for_as_long_as_it_has_one(spark, tmp_path, monkeypatch):
+    seed, store_dir = samples.stored_payroll({}), tmp_path / "store"
+    months = {7: "2024-01", 3: "2024-02", 5: "2024-03"}
+    snapshots = [seed["snapshots"][0] | {"snapshot_id": n, "published_at": at(f"{m}-01")} for n, m in months.items()]
+    rows = [row | {"snapshot_id": [7, 3, 5][row["row_id"] // 2 % 3]} for row in ROWS]
+    crowd = [f"{first}{second}.silva@{PORTAL}" for first in "abcdefghijklmnopq" for second in "abcdefghijklmnopq"]
+    asked = [(email, n) for email in EMAILS[::3] for n in (*months, None)] + [(email, 3) for email in crowd]
+    requests = [samples.request(i, email, f"{months.get(n, '2023-12')}-15") for i, (email, n) in enumerate(asked)]
+    inputs = land(tmp_path, **seed | {"snapshots": snapshots, "snapshot_rows": rows}, lookup_requests=requests)
+
+    def answered(job):
+        return values_of(job(spark, inputs, store_dir), "request_id", "snapshot_id", "n_matches")
+
+    stored = {n: [{name: row[name] for name in COLUMNS} for row in rows if row["snapshot_id"] == n] for n in months}
+    expected = [(i, n, len(list(matching_rows(email, stored.get(n, []))))) for i, (email, n) in enumerate(asked)]
+    assert all(sum(n_matches for _, own, n_matches in expected if own == n) > 100 for n in months)
+    with monkeypatch.context() as patch:
+        patch.delattr("payglass.storage.name_index.match")
+        assert answered(lookups.index_and_lookup_pay_as_of) == expected
+
+    (housekept,) = store_dir.glob("index/write=*/entries/snapshot_id=7")
+    shutil.rmtree(housekept)
+    assert answered(lookups.lookup_pay_as_of) == expected
+    assert answered(lookups.index_and_lookup_pay_as_of) == expected
+    assert sorted(folder.name[-1] for folder in store_dir.glob("index/write=*/keys/snapshot_id=*")) == list("3577")
