@@ -11,11 +11,12 @@ from payglass.cluster import concurrently, stage
 from payglass.operators.versions import latest
 from payglass.sources import listings
 from payglass.sources.catalog import SOURCES, listing_readers
-from payglass.sources.files import FILE_KEY, read_records, unreadable_files
+from payglass.sources.files import FILE_KEY, read_files, unreadable_files
 from payglass.sources.layouts import REGISTER
 from payglass.sources.records import Records
 from payglass.sources.source import Source, layouts_of, load_all
 from payglass.sources.tables import Tables
+from payglass.storage.sketches import StoredSketches
 from payglass.storage.table import Outputs, Partition
 from payglass.streaming.runner import CATCH_UP, Pace, run_stream, stream_to_parse
 
@@ -79,6 +80,7 @@ class _ReleaseLoader:
         self._sources = [source for source in sources if source.layout]
         self._files = outputs.keyed_table("files", FILE_KEY)
         self._records = outputs.table("records", *_RELEASE)
+        self._sketches = StoredSketches(outputs)
         self._payroll = outputs.table("payroll", *_RELEASE)
         self._quarantine = outputs.table("quarantine")
 
@@ -88,17 +90,25 @@ class _ReleaseLoader:
             return
         new = self._new_versions(batch)
         new_files = batch.join(new.select("file_id"), "file_id", "left_semi")
-        self._records.append(read_records(new_files, layouts_of(self._sources), other_portals=True), batch_no)
+        decoded = read_files(new_files, layouts_of(self._sources), other_portals=True)
+        concurrently(
+            self._tables.spark,
+            [
+                lambda: self._records.append(decoded.rows, batch_no),
+                lambda: self._sketches.add(decoded.sketches, new, batch_no),
+            ],
+        )
 
         touched = self._touched_releases(new)
         portals = {portal for portal, _ in touched}
-        stored = self._records.read(touched | {(portal, REGISTER) for portal in portals})
+        needed = touched | {(portal, REGISTER) for portal in portals}
+        stored, sketches = self._records.read(needed), self._sketches.of(needed)
         records = stored.join(stage(self._current_ids(new, stored)), "file_id", "left_semi")
         sources = [source for source in self._sources if source.portal in portals] or self._sources[:1]
         concurrently(
             self._tables.spark,
             [
-                lambda: self._payroll.replace(load_all(sources, self._tables, Records(records, {})), touched),
+                lambda: self._payroll.replace(load_all(sources, self._tables, Records(records, sketches)), touched),
                 lambda: self._quarantine.add_missing(unreadable_files(records), "file_id"),
             ],
         )
