@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 from operator import or_
@@ -13,7 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payglass.cluster import collect_bounded, concurrently
+from payglass.analytics import screening
+from payglass.cluster import collect_bounded, concurrently, local_rows
 from payglass.functions.fingerprints import fingerprint_of
 from payglass.sources.files import unreadable_files
 from payglass.sources.landing_folder import LANDING, landed_files, read_landed
@@ -24,11 +25,19 @@ from payglass.storage.folder import Folder
 from payglass.storage.name_index import NameIndex
 from payglass.storage.store import FailedLoad, Snapshot, SnapshotStore
 
-REBUILT, UNCHANGED, FAILED = "rebuilt", "unchanged", "failed"
+REBUILT, UNCHANGED, FAILED, HELD = "rebuilt", "unchanged", "failed", "held"
 
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Screen:
+    """How far a new snapshot may differ from the current one, in the figures of ``screening.compare``."""
+
+    min_kept_share: float
+    max_pay_shift: float
+
+
 @dataclass
 class PortalRun:
     """What became of one portal. ``snapshot`` is what was written, even if it was not fit to publish."""
@@ -40,11 +49,13 @@ class PortalRun:
     error: Exception | None = None
     records: Records | None = None
     snapshot: Snapshot | None = None
+    kept_share: float | None = None
+    pay_shift: float | None = None
 
-    def fail(self, reason: str) -> None:
+    def fail(self, reason: str, outcome: str = FAILED) -> None:
         """Record the first reason for which the portal keeps its earlier snapshot."""
         if self.outcome is None:
-            self.outcome, self.reason = FAILED, reason
+            self.outcome, self.reason = outcome, reason
             _log.warning("%s keeps its snapshot: %s", self.source.portal, reason)
 
 
@@ -56,12 +67,16 @@ def refresh(
     agencies: DataFrame | None = None,
     portals: DataFrame | None = None,
     reload_seeded: bool = False,
+    screen: Screen | None = None,
 ) -> list[PortalRun]:
     """Rebuild the portals whose releases changed. One that fails keeps its snapshot and stops no other.
 
     A load that was not fit to publish is tried again only once its releases, files, layout or agencies change.
     ``agencies`` stands in for the input's dimension. With ``portals``, digests are written as well. With
     ``reload_seeded``, a snapshot that came from the seed is rebuilt even if it names the newest releases.
+
+    A load that does not pass the ``screen`` is held. Later refreshes judge the held rows anew without loading them
+    again, so one with wider limits or none publishes them.
     """
     spark = tables.spark
     runs = [PortalRun(source) for source in sources]
@@ -71,9 +86,12 @@ def refresh(
         earlier = store.failed_load(run.source.portal)
         if run.outcome is None and earlier and earlier.inputs and earlier.inputs == inputs.fingerprint(run):
             run.snapshot = earlier.snapshot
-            run.fail(earlier.reason)
+            if earlier.is_held:
+                run.snapshot = replace(earlier.snapshot, published_micros=round(as_of.timestamp() * 1_000_000))
+            else:
+                run.fail(earlier.reason)
 
-    changed = [run for run in runs if run.outcome is None]
+    changed = [run for run in runs if run.outcome is None and run.snapshot is None]
     steps = [partial(_audit, group) for group in _decode(tables, [run for run in changed if run.source.layout])]
     steps += [_isolated(run, partial(_load, run, tables, agencies, store, as_of)) for run in changed if not run.outcome]
     concurrently(spark, steps)
@@ -81,12 +99,15 @@ def refresh(
     for run in changed:
         if run.snapshot and run.snapshot.folder is None:
             run.fail("the payroll is empty")
+    if screen:
+        _hold_distorted([run for run in runs if not run.outcome and run.source.portal in store.current], store, screen)
+    for run in runs:
         run.outcome = run.outcome or REBUILT
-    unfit = [run for run in changed if run.outcome == FAILED and run.snapshot]
+    unfit = [run for run in changed if run.outcome in (FAILED, HELD) and run.snapshot]
     store.publish(
-        [run.snapshot for run in changed if run.outcome == REBUILT],
+        [run.snapshot for run in runs if run.outcome == REBUILT],
         portals,
-        failed=[FailedLoad(run.snapshot, run.reason, inputs.fingerprint(run)) for run in unfit],
+        failed=[FailedLoad(run.snapshot, run.reason, inputs.fingerprint(run), run.outcome == HELD) for run in unfit],
     )
     NameIndex(store).keep_up()
     return runs
@@ -177,6 +198,24 @@ def _audit(runs: Sequence[PortalRun]) -> None:
             run.fail(f"no files have landed for {', '.join(missing)}")
 
 
+def _hold_distorted(runs: Sequence[PortalRun], store: SnapshotStore, screen: Screen) -> None:
+    """Compare the written snapshots, all in one pass, with the current ones that they would replace."""
+    if not runs:
+        return
+    by_portal = {run.source.portal: run for run in runs}
+    pairs = [(run.snapshot, store.current[portal]) for portal, run in by_portal.items()]
+    names = [(new.portal, str(new.snapshot_id), str(old.snapshot_id)) for new, old in pairs]
+    releases = local_rows(store.spark, names, "portal string, release_id string, previous_release_id string")
+    rows = store.rows([snapshot for pair in pairs for snapshot in pair])
+    compared = screening.compare(releases, rows.withColumn("release_id", F.col("snapshot_id").cast("string")))
+    judged = screening.with_reasons(compared, screen.min_kept_share, screen.max_pay_shift)
+    for verdict in collect_bounded(judged, "portals"):
+        run = by_portal[verdict.portal]
+        run.kept_share, run.pay_shift = verdict.kept_share, verdict.pay_shift
+        if verdict.is_held:
+            run.fail(", ".join(verdict.reasons), HELD)
+
+
 def _load(run: PortalRun, tables: Tables, agencies: DataFrame | None, store: SnapshotStore, as_of: datetime) -> None:
     portal = run.source.portal
     rows, sketch = (run.records.rows, run.records.sketches.get(portal)) if run.records else (None, None)

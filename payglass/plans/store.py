@@ -17,7 +17,7 @@ from payglass.operators import snapshots
 from payglass.operators.matching import portal_names
 from payglass.operators.running import with_row_numbers
 from payglass.plans.agencies import stored_dimension
-from payglass.plans.refresh import FAILED, refresh
+from payglass.plans.refresh import FAILED, Screen, refresh
 from payglass.sources.catalog import SOURCES
 from payglass.sources.source import Source, registered_portals
 from payglass.sources.tables import Tables
@@ -39,9 +39,7 @@ def refresh_payroll_store(
     """
     tables = Tables(spark, input_dir)
     store = open_store(tables, store_dir)
-    registered = registered_portals(tables, sources)
-    if portals is not None:
-        registered = registered.where(F.col("portal").isin(list(portals)))
+    registered = _registered(tables, sources, portals)
     names = portal_names(registered)
     chosen = [source for source in sources if source.portal in names]
     runs = refresh(tables, store, chosen, as_of, stored_dimension(spark, store_dir), registered)
@@ -63,6 +61,39 @@ def refresh_payroll_store(
     return described.join(figures, "portal", "left").fillna(0)
 
 
+def refresh_screened_releases(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    portals: Collection[str] | None = None,
+    min_kept_share: float = 0.5,
+    max_pay_shift: float = 0.25,
+    as_of: datetime = REPORTING_DATE,
+    sources: Sequence[Source] = SOURCES,
+) -> DataFrame:
+    """Refresh like ``refresh_payroll_store``, but hold back a release that is too unlike what lookups now get.
+
+    A release is held, and the portal keeps its snapshot, if it has less than ``min_kept_share`` of that snapshot's
+    people or moves the distribution of pay by more than ``max_pay_shift``. A portal's first release always passes. To
+    accept a held release, run this with wider limits or run any job that refreshes without a screen; its files are not
+    read again. Returns each portal's outcome and reason, the two figures if it was compared, and its fingerprint.
+    """
+    tables, screen = Tables(spark, input_dir), Screen(min_kept_share, max_pay_shift)
+    store, registered = open_store(tables, store_dir), _registered(tables, sources, portals)
+    names = portal_names(registered)
+    chosen = [source for source in sources if source.portal in names]
+    runs = refresh(tables, store, chosen, as_of, stored_dimension(spark, store_dir), registered, screen=screen)
+
+    verdicts = dict.fromkeys(names, (FAILED, "it has no source", None, None))
+    verdicts |= {run.source.portal: (run.outcome, run.reason, run.kept_share, run.pay_shift) for run in runs}
+    fingerprints = {portal: snapshot.fingerprint for portal, snapshot in store.current.items()}
+    return local_rows(
+        spark,
+        [(portal, *verdict, fingerprints.get(portal)) for portal, verdict in verdicts.items()],
+        "portal string, outcome string, reason string, kept_share double, pay_shift double, fingerprint string",
+    )
+
+
 def newest_releases(
     spark: SparkSession, input_dir: str, as_of: datetime = REPORTING_DATE, sources: Sequence[Source] = SOURCES
 ) -> DataFrame:
@@ -149,3 +180,8 @@ def snapshot_freshness(
     """Health check: fingerprint, size, age and freshness of every snapshot."""
     manifest, _ = snapshot_history(Tables(spark, input_dir), store_dir)
     return snapshots.freshness(manifest, as_of)
+
+
+def _registered(tables: Tables, sources: Sequence[Source], portals: Collection[str] | None) -> DataFrame:
+    registered = registered_portals(tables, sources)
+    return registered if portals is None else registered.where(F.col("portal").isin(list(portals)))

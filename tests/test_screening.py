@@ -1,19 +1,24 @@
 """Screened releases against sets and sorted lists. The hand-written people and amounts are made up."""
 
 from bisect import bisect_right
+from dataclasses import replace
 from decimal import ROUND_HALF_UP, Decimal
 
 from payglass.plans.payrolls import screen_releases
+from payglass.plans.store import refresh_payroll_store, refresh_screened_releases
+from payglass.sources import catalog
+from payglass.sources.tables import Tables
+from payglass.storage.store import SnapshotStore, open_store
 from payglass.storage.table import Outputs
 from tests import samples
 from tests.plain import files
 from tests.plain import payrolls as plain
 from tests.plain.basics import grouped
 from tests.samples import mg_file
-from tests.support import assert_same_rows, land, values_of
+from tests.support import assert_same_rows, at, files_under, land, rows_of, values_of
 
 
-def plain_screening(landed):
+def plain_comparison(now, before):
     def people(rows):
         return {(row["agency"], row["staff_name"]) for row in rows if None not in (row["agency"], row["staff_name"])}
 
@@ -21,6 +26,14 @@ def plain_screening(landed):
         paid = (Decimal(repr(row["monthly_pay"])) for row in rows if row["monthly_pay"] is not None)
         return sorted(pay.quantize(Decimal("0.01"), ROUND_HALF_UP) for pay in paid)
 
+    kept = len(people(now) & people(before)) / len(people(before)) if people(before) else None
+    a, b = cents(now), cents(before)
+    shift = max(abs(bisect_right(a, x) / len(a) - bisect_right(b, x) / len(b)) for x in a + b) if a and b else None
+    is_held = not now or (kept is not None and kept < 0.5) or round(shift or 0, 12) > 0.25
+    return {"kept_share": kept, "pay_shift": shift, "is_held": is_held}
+
+
+def plain_screening(landed):
     loaded, last = grouped(plain.backfill(landed), "portal", "release_id"), {}
     landings = grouped(landed["release_files"], "portal", "release_id").items()
     for _, portal, release_id in sorted((min(file["landed_at"] for file in own), *key) for key, own in landings):
@@ -29,17 +42,12 @@ def plain_screening(landed):
         series = portal, portal == "gov.test" and release_id[-5:]
         previous, last[series] = last.get(series), release_id
         now, before = loaded[portal, release_id], loaded[portal, previous]
-        kept = len(people(now) & people(before)) / len(people(before)) if people(before) else None
-        a, b = cents(now), cents(before)
-        shift = max(abs(bisect_right(a, x) / len(a) - bisect_right(b, x) / len(b)) for x in a + b) if a and b else None
         yield {
             "portal": portal,
             "release_id": release_id,
             "previous_release_id": previous,
             "n_rows": len(now),
-            "kept_share": kept,
-            "pay_shift": shift,
-            "is_held": not now or (kept is not None and kept < 0.5) or round(shift or 0, 12) > 0.25,
+            **plain_comparison(now, before),
         }
 
 
@@ -68,3 +76,53 @@ def test_a_figure_on_its_limit_passes_and_each_reason_is_listed(spark, tmp_path)
         ("c", ["too few people kept", "pay shifted"]),
         ("d", ["no rows", "too few people kept"]),
     ]
+
+
+def test_a_screened_refresh_publishes_exactly_what_a_plain_comparison_passes(spark, input_dir, tmp_path):
+    before = open_store(Tables(spark, input_dir))
+    verdicts = rows_of(refresh_screened_releases(spark, input_dir, tmp_path))
+    after = SnapshotStore(spark, tmp_path)
+    loaded = {row["portal"]: row for row in verdicts if row["outcome"] in ("rebuilt", "held")}
+    held = {portal: after.failed_load(portal).snapshot for portal, row in loaded.items() if row["outcome"] == "held"}
+    newest = after.rows((after.current | held).values())
+    old, new = grouped(rows_of(before.rows()), "portal"), grouped(rows_of(newest), "portal")
+    assert any(row["pay_shift"] for row in loaded.values())
+    for portal, row in loaded.items():
+        found = {"kept_share": row["kept_share"], "pay_shift": row["pay_shift"], "is_held": portal in held}
+        assert_same_rows([found], [plain_comparison(new[portal,], old[portal,])])
+    replaced = {portal for portal, snapshot in after.current.items() if snapshot != before.current.get(portal)}
+    assert replaced == set(loaded) - set(held)
+
+
+def test_a_held_release_waits_for_its_missing_part_or_for_consent(spark, tmp_path, monkeypatch):
+    mg, other, store_dir = "mg.gov.test", "other.test", tmp_path / "store"
+    sources = [catalog.MG, replace(catalog.MG, portal=other, pick=catalog.pick_greatest_landed)]
+    seed = samples.stored_payroll(dict.fromkeys("ABCD", 1000.0), mg)
+    inputs = land(tmp_path, **seed, agencies=[samples.agency(mg), samples.agency(other)])
+
+    def screened(month, *landing):
+        land(tmp_path, portal_pages=[samples.banner(month)], release_files=landing)
+        verdicts = refresh_screened_releases(spark, inputs, store_dir, sources=sources)
+        return values_of(verdicts, "portal", "outcome", "reason", "kept_share", "pay_shift")
+
+    def stored_pay():
+        return values_of(SnapshotStore(spark, store_dir).rows().where(f"portal = '{mg}'"), "monthly_pay")
+
+    incomplete = [(mg, "held", "too few people kept", 0.25, 0.0)]
+    assert screened("Janeiro/2024", mg_file("0124", {"A": "900"})) == incomplete and stored_pay() == [1000] * 4
+    written = files_under(store_dir)
+    assert screened("Janeiro/2024") == incomplete and files_under(store_dir) == written
+    assert screened("Janeiro/2024", mg_file("0124", {"B": "900"}, "b.csv")) == [(mg, "rebuilt", None, 0.5, 0.0)]
+
+    in_cents = (mg, "held", "pay shifted", 1.0, 1.0)
+    assert screened("Fevereiro/2024", mg_file("0224", dict.fromkeys("AB", "90000"))) == [in_cents]
+    land(tmp_path, portals=[samples.portal(other)])
+    first = mg_file("0224", {"Z": "1"}) | {"portal": other}
+    assert screened("Fevereiro/2024", first) == [in_cents, (other, "rebuilt", None, None, None)]
+    assert stored_pay() == [1000] * 2
+
+    monkeypatch.delattr("payglass.plans.refresh.read_landed")
+    refresh_payroll_store(spark, inputs, store_dir, as_of=at("2024-03-20"), sources=sources)
+    current = SnapshotStore(spark, store_dir).current
+    assert stored_pay() == [100_000] * 2 and current[mg].snapshot_id != current[other].snapshot_id
+    assert current[mg].published_micros == at("2024-03-20").timestamp() * 1e6
