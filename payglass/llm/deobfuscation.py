@@ -40,6 +40,9 @@ STAND_IN_COST, EVIDENT_DROP_COST, DOUBLE_DROP_COST, SEPARATOR_DROP_COST = 2.0, 0
 # Between spaced-out signs it is rather the end of a word that is unlikely.
 EVIDENT_GAP_COST = 2.0
 
+# Likewise, a stand-in is seldom meant as written if its word has another one next to a letter. Punctuation often is.
+AS_WRITTEN_COST, _PUNCTUATION = 4.0, "!(*|"
+
 # The model's symbols: 0 for all that is neither letter nor digit, a to z without accents, any digit, any other letter.
 _DIGIT, _OTHER_LETTER = 27, 28
 _BITS, _ORDER = 5, 4
@@ -94,7 +97,8 @@ class Channel:
         drop_costs[is_evident] = EVIDENT_DROP_COST
         beside, between = is_latin[:-2] | is_latin[2:], is_latin[:-2] & is_latin[2:]
         is_evident[1:-1] |= stands_in[1:-1] & (between | (beside & is_sign[1:-1]))
-        return Lattice(text, symbols, drop_costs, is_evident)
+        in_word = is_sign | (separates & is_evident)
+        return Lattice(text, symbols, drop_costs, is_evident, _accompanied(stands_in & is_sign, is_evident, in_word))
 
     @cached_property
     def _tables(self) -> list[np.ndarray]:
@@ -111,12 +115,16 @@ class Channel:
 
 @dataclass(frozen=True)
 class Lattice:
-    """Texts between margins. Each character has a symbol and a cost of dropping it, and may be evidently a disguise."""
+    """Texts between margins. Each character has a symbol and a cost of dropping it, and may be evidently a disguise.
+
+    A stand-in ``is_accompanied`` if something else in its word is evidently a disguise.
+    """
 
     text: str
     symbols: np.ndarray
     drop_costs: np.ndarray
     is_evident: np.ndarray
+    is_accompanied: np.ndarray
 
     @cached_property
     def grams(self) -> np.ndarray:
@@ -135,10 +143,12 @@ class Lattice:
 
     def readings(self, start: int, end: int) -> Iterator[list[tuple[str, int | None, float]]]:
         """What each character may stand for: the text, its symbol or None if there is none, and the channel's cost."""
-        described = (column[start:end].tolist() for column in (self.symbols, self.drop_costs, self.is_evident))
-        for character, symbol, drop_cost, is_evident in zip(self.text[start:end], *described):
+        columns = self.symbols, self.drop_costs, self.is_evident, self.is_accompanied
+        described = (column[start:end].tolist() for column in columns)
+        for character, symbol, drop_cost, is_evident, is_accompanied in zip(self.text[start:end], *described):
             separates = character in SEPARATORS
-            choices = [(character, symbol, EVIDENT_GAP_COST if is_evident and separates else 0.0)]
+            as_written = AS_WRITTEN_COST if is_accompanied and character not in _PUNCTUATION else 0.0
+            choices = [(character, symbol, EVIDENT_GAP_COST if is_evident and separates else as_written)]
             if character in STAND_INS and (is_evident or not separates):
                 choices += [(letter, _symbol_of(letter), STAND_IN_COST) for letter in STAND_INS[character]]
             if drop_cost < inf:
@@ -253,6 +263,15 @@ def _pieces(text: str) -> Iterator[str]:
     yield plain[start:] + _END_OF_TEXT
 
 
+def _accompanied(stands_in: np.ndarray, is_evident: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+    """Mark the stand-ins that share a run of ``in_word`` with another character that ``is_evident``."""
+    gaps, places = np.flatnonzero(~in_word), np.flatnonzero(stands_in)
+    n_evident = np.bincount(np.searchsorted(gaps, np.flatnonzero(is_evident & in_word)), minlength=len(gaps) + 1)
+    marked = np.zeros_like(stands_in)
+    marked[places] = n_evident[np.searchsorted(gaps, places)] > is_evident[places]
+    return marked
+
+
 def _symbol_of(letter: str) -> int:
     return ord(letter) - ord("a") + 1
 
