@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payglass.cluster import limit_of, stage, tasks_for
 from payglass.functions.money import CREDIT_FLAGS, TOTAL, amount, excluded_by, total, uplift
 from payglass.functions.text import without_accents
+from payglass.operators.bloom import BYTES_PER_KEY, BloomFilter
 from payglass.operators.pay_lines import EMPLOYEE, PERSON_MONTH, recurring_pay, typed
 
 # What a label of yearly pay says once case and accents are ignored.
@@ -27,7 +29,7 @@ def namesake_collisions(lines: DataFrame) -> DataFrame:
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Groups of lines that are equal in everything but their id and landing time."""
     content = [column for column in lines.columns if column not in ("line_id", "landed_at")]
-    groups = lines.groupBy(*content).agg(
+    groups = _possible_copies(lines, content).groupBy("hash", *content).agg(
         F.expr("min(line_id) AS first_line_id"),
         F.expr("count(*) AS n_copies"),
         F.expr("min(landed_at) AS first_landed_at"),
@@ -79,3 +81,15 @@ def spikes(lines: DataFrame, factor: int = 3, min_months: int = 6) -> DataFrame:
     return compared.where(f"twice_median > 0 AND 2 * recurring_pay > {factor} * twice_median").selectExpr(
         *EMPLOYEE, "pay_month", "recurring_pay", "double(twice_median) / 2 AS median_pay"
     )
+
+
+def _possible_copies(lines: DataFrame, content: list[str]) -> DataFrame:
+    """All lines whose ``hash`` of the ``content`` occurs twice, and a few others. The rest need never be grouped."""
+    spark, hashed = lines.sparkSession, lines.withColumn("hash", F.xxhash64(*content))
+    repeated = stage(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    n_groups, most_keys = repeated.count(), max(limit_of(spark, "broadcastBytes"), 0) // BYTES_PER_KEY
+    found = BloomFilter(repeated, min(n_groups, most_keys)).passing(hashed)
+    # Few groups are best added up where their lines are read. Very many are dealt out first, so that they fit.
+    if n_groups <= limit_of(spark, "groupedRowsPerTask"):
+        return found
+    return found.repartition(tasks_for(spark, n_groups, "groupedRowsPerTask"), "hash")
