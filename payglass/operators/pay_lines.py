@@ -56,13 +56,15 @@ def month_intervals(lines: DataFrame) -> DataFrame:
     )
 
 
-def coalesce_intervals(intervals: DataFrame) -> DataFrame:
+def coalesce_intervals(intervals: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Add up overlapping pay intervals, then join consecutive months of equal pay.
 
     So a late line splits the stored interval that it falls into, or closes the gap between two. Only the months in
-    which an interval opens or closes are looked at, however long it is.
+    which an interval opens or closes are looked at, however long it is. The employees are dealt over ``n_tasks``, by
+    default as many as Spark chooses.
     """
-    edges = intervals.repartition(*EMPLOYEE).selectExpr(
+    dealt = intervals.repartition(n_tasks, *EMPLOYEE) if n_tasks else intervals.repartition(*EMPLOYEE)
+    edges = dealt.selectExpr(
         *EMPLOYEE,
         "stack(2, from_month, recurring_pay, 1, add_months(to_month, 1), -recurring_pay, -1) AS (month, rise, opened)",
     )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payglass.analytics import audits, careers, trends
-from payglass.cluster import concurrently, stage
+from payglass.cluster import concurrently, stage, tasks_for
 from payglass.functions.dates import utc_day
 from payglass.functions.money import uplift
 from payglass.operators import pay_lines
@@ -77,7 +78,10 @@ def merge_pay_intervals(spark: SparkSession, input_dir: str, output_dir: str | N
     new = lines = lines.drop("agency", "staff_name", "job_title")
 
     def merge(batch: DataFrame, number: int) -> None:
-        history.merge(pay_lines.month_intervals(batch), pay_lines.coalesce_intervals, number)
+        # Intervals are tiny in a shuffle but large in memory, so their tasks are sized by rows and not by bytes.
+        n_rows = batch.count() + (history.table.read().count() if history.exists else 0)
+        combine = partial(pay_lines.coalesce_intervals, n_tasks=tasks_for(spark, n_rows, "groupedRowsPerTask"))
+        history.merge(pay_lines.month_intervals(batch), combine, number)
 
     n_batches = taken.position or 0
     for stopped in range((history.table.position or 0) + 1, n_batches + 1):
@@ -90,7 +94,8 @@ def merge_pay_intervals(spark: SparkSession, input_dir: str, output_dir: str | N
     years = new.select(F.sort_array(F.collect_set(year))).first()[0]
     if years:
         batch_no = (n_batches + F.array_position(F.lit(years), year)).alias("batch_no")
-        taken.append(new.select("line_id", batch_no), position=n_batches + len(years))
+        n_tasks = tasks_for(spark, new.count(), "groupedRowsPerTask")
+        taken.append(new.select("line_id", batch_no), n_batches + len(years), n_tasks)
     for number, own in enumerate(years, n_batches + 1):
         instants = (edge.replace(year=own, tzinfo=timezone.utc) for edge in (datetime.min, datetime.max))
         merge(new.where(F.col("landed_at").between(*instants)), number)
