@@ -3,6 +3,10 @@
 Every stage works on all that the one before kept. Its result is written as Parquet to the cluster's shared folder and
 read back, so a lost executor never costs more than the stage at hand. All stages but the last return the columns they
 got, whatever their names. Every stage uses texts of any length whole, and gives no rows for an empty table.
+
+Python workers get texts and ids in small batches, because an executor keeps the buffers of its largest batch, outside
+its heap, through all later stages. That limit holds only while a stage runs, so one that ends in Python stores its
+result itself.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payglass.cluster import small_batches
 from payglass.llm import jobs, language, mixing, packing, pii, simhash
 from payglass.llm.frames import settle
 
@@ -19,7 +24,9 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     So null and empty texts go. A null ``lang`` teaches nothing but its row is judged, and repeated rows all stay or go.
     """
-    return language.keep_identified(docs, language.train(docs), min_score=0.5)
+    model = language.train(docs)
+    with small_batches(spark):
+        return settle(language.keep_identified(docs, model, min_score=0.5))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     One of repeated rows stays, as does one of all null and empty texts. Null ids come last, and content settles ties.
     """
-    return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    with small_batches(spark):
+        return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +56,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is just the end mark. Repeated rows and null ids are packed as separate documents.
     """
-    return packing.pack(docs, jobs.default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
+    with small_batches(spark):
+        return settle(packing.pack(docs, jobs.default_tokenizer()).withColumn("ids_crc32", F.crc32("ids")))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -64,10 +73,13 @@ STAGES = [
     ("packing", pack_sequences),
 ]
 
+_SELF_STORING = (keep_identified, pack_sequences)
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of the ``documents`` table in a folder."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        result = stage(spark, docs, sf_dir)
+        docs = result if stage in _SELF_STORING else settle(result)
     return docs

@@ -3,10 +3,12 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from payglass.cluster import local_rows, stage
+from payglass.cluster import local_rows, session_settings, stage
 from tests.llm.corpus import prose, with_clashes
 from tests.llm.test_packing import gapless, load
 from tests.support import rows_of, values_of
@@ -60,6 +62,33 @@ def test_from_a_folder_to_packed_ids(spark, tmp_path):
     assert len(texts - {row[1] for row in CLEAN}) <= 1 + len("abc")
 
 
+@pytest.mark.parametrize("name", ["language_id", "simhash_near_dedup", "packing"])
+def test_python_workers_get_small_batches_whenever_a_stages_result_is_read(spark, monkeypatch, name):
+    frame, arrow_udf, setting = type(spark.range(0)), F.arrow_udf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    map_in_arrow, before = frame.mapInArrow, spark.conf.get(setting)
+
+    def checked(batch):
+        if batch.nbytes > 30_000:
+            raise MemoryError(f"{batch.nbytes} bytes came at once")
+        return batch
+
+    def watched_map(df, work, schema):
+        return map_in_arrow(df, lambda batches: work(map(checked, batches)), schema)
+
+    def watched_udf(work, kind):
+        def watched(texts: pa.Array) -> pa.Array:
+            return work(checked(texts))
+
+        return arrow_udf(watched, kind)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched_map)
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda work: watched_udf(work, kind))
+    with session_settings(spark, {"spark.payglass.batchBytes": "10000"}):
+        result = dict(corpus_pipeline.STAGES)[name](spark, local_rows(spark, CLEAN, SCHEMA).coalesce(1), "")
+    assert set(values_of(result, "doc_id")) == set(range(30))
+    assert spark.conf.get(setting) == before
+
+
 def test_no_documents(spark, tmp_path):
     local_rows(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
