@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 
 from payglass.cluster import LIMITS
+from payglass.plans import landing
 from payglass.sources import decoding, pools
 from tests import samples
-from tests.support import table, values_of
+from tests.support import land, table, values_of
 
 
 @pytest.fixture
@@ -51,3 +52,12 @@ def test_a_fault_of_the_local_disk_is_not_taken_for_damage(tmp_path, monkeypatch
     slices = pa.RecordBatch.from_pylist([file | {"has_more": True}, file | {"has_more": False}])
     with pytest.raises(FileNotFoundError):
         list(decoding.Decoder({}, all_cells=True).files([slices]))
+
+
+def test_profiles_count_every_byte_of_files_that_end_around_the_end_of_a_slice(spark, tmp_path, bounded_batches):
+    text = b"A" * 1_023 + b"\n" + (b"x" * 1_023 + b"\n") * 3_070 + b"y" * 1_023
+    assert len(text) == 3 * 2**20 - 1
+    landed = [samples.release_file("new.test", str(n), text + b"y" * n) for n in range(3)]
+    profile = landing.profile_release_columns(spark, land(tmp_path, release_files=[landed[0], *landed]))
+    expected = [("0", 2 * 3_071, 1_023), ("1", 3_071, 1_024), ("2", 3_071, 1_025)]
+    assert values_of(profile, "release_id", "n_rows", "max_length") == expected
