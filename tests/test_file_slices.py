@@ -1,13 +1,18 @@
 """No Python worker holds a long file whole. All contents, sound or damaged, are made up for the tests."""
 
+import csv
+import io
 import random
+import tracemalloc
+from itertools import product
 
 import pyarrow as pa
 import pytest
 
 from payglass.cluster import LIMITS
 from payglass.plans import landing
-from payglass.sources import decoding, pools
+from payglass.sources import csv_records, decoding, pools
+from payglass.storage.table import Outputs
 from tests import samples
 from tests.support import land, table, values_of
 
@@ -61,3 +66,46 @@ def test_profiles_count_every_byte_of_files_that_end_around_the_end_of_a_slice(s
     profile = landing.profile_release_columns(spark, land(tmp_path, release_files=[landed[0], *landed]))
     expected = [("0", 2 * 3_071, 1_023), ("1", 3_071, 1_024), ("2", 3_071, 1_025)]
     assert values_of(profile, "release_id", "n_rows", "max_length") == expected
+
+
+def test_the_audit_tells_long_files_from_their_damaged_and_empty_neighbours(spark, tmp_path, bounded_batches):
+    text = b"A;B\n" + (b"x" * 1_000 + b";1\n") * 3_000
+    contents = [text + b'"cut off', None, text, b"", b"\xff" + text, b"A\n1"]
+    landed = [samples.release_file("new.test", str(n), data) for n, data in enumerate(contents)]
+    audit = landing.validate_landed_files(spark, land(tmp_path, release_files=landed), tmp_path / "out")
+    assert values_of(audit.where("is_readable"), "release_id", "n_rows") == [("2", 3_000), ("5", 1)]
+    assert values_of(audit.where("NOT is_readable"), "release_id", "n_rows") == [(n, 0) for n in "0134"]
+    assert values_of(Outputs(spark, tmp_path / "out").read("quarantine"), "release_id") == list("0134")
+
+
+@pytest.mark.parametrize("kind", ["csv", "zip"])
+def test_a_workers_memory_does_not_grow_with_the_text_after_a_stray_quote(kind):
+    def peak(n_rows):
+        text = b'A;B\n"stray;1\n' + (b"x" * 1_000 + b';""\n') * n_rows
+        data = text if kind == "csv" else samples.zipped({"pay": text})
+        batch = pa.RecordBatch.from_pylist([samples.release_file("new.test", "r", data, f"a.{kind}")])
+        tracemalloc.start()
+        output = pa.Table.from_batches(decoding.Decoder({}, split_bytes=2**20).files([batch]))
+        _, most = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return most - len(data), output["problem"].to_pylist()
+
+    (short, _), (long, problems) = peak(16_000), peak(48_000)
+    assert long < 1.2 * short
+    assert problems == [f"unreadable {kind} file: unexpected end of data"]
+
+
+@pytest.mark.parametrize("size", [1, 2, 3])
+def test_looking_ahead_for_a_closing_quote_changes_no_verdict_and_no_row(monkeypatch, size):
+    monkeypatch.setattr(csv_records, "_BYTES_PER_READ", size)
+    monkeypatch.setattr(csv_records, "_LONG_RECORD_BYTES", 0)
+
+    def parsed(blocks):
+        try:
+            texts = (io.StringIO(block.decode(), newline="") for _, block in blocks)
+            return [row for text in texts for row in csv.reader(text, delimiter=";", strict=True) if row]
+        except (ValueError, csv.Error):
+            return None
+
+    for data in map(bytes, product(b'"a\n', repeat=7)):
+        assert parsed(csv_records.record_blocks(io.BytesIO(data), b";", 4, True)) == parsed([(0, data)])
