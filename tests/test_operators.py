@@ -118,6 +118,28 @@ def test_short_logins_meet_only_names_that_hold_their_letters(spark, any_scale):
     ) == [("z.q@x.test", "ZE QUIM")]
 
 
+@pytest.mark.parametrize("login", ["antonio.carvalho{}", "antoniocarvalho{}.", "antoniocarvalho{}.de"])
+def test_logins_that_begin_alike_meet_only_their_own_names(spark, any_scale, login):
+    endings = ["".join(letters) for letters in product("bcfghjk", repeat=3)]
+    emails = [f"{login.format(ending)}@x.test" for ending in endings]
+    names = [f"ANTONIO CARVALHO{ending.upper()} DE LIMA" for ending in endings]
+    pairs = matching.candidates(*keyed_inputs(spark, emails, names), "portal")
+    assert values_of(pairs, "email", "staff_name") == list(zip(emails, names))
+
+
+def test_odd_rows_and_pieces_of_any_length_match_like_brute_force(spark, any_scale):
+    long = "abcdefghijklmnopqrstuvwxyz0123"
+    names = [None, "", " ", "A", "AB", "ANA ANA", "ANA ANA ANA", "LIMA ANA", f"{long} {long}", f"ANA {long[:25]}"]
+    hosts = [("", "x.test"), (None, "x.test"), ("", None)]
+    rows = [(name, pay, None, *host) for name in names for pay in (None, 1.0, 1.0) for host in hosts]
+    pieces = ["", "%", "_", "a", "b", "an", "ana", "lima", "anaana", "a_a", "b%fghijkl", long[:24], long[:25], long]
+    emails = [f"{first}.{last}@x.test" for first, last in product(pieces, repeat=2)]
+    found = grouped(assert_matches_like_brute_force(spark, emails * 2, rows), "email")
+    assert len(found[(".@x.test",)]) == 2 * (len(names) - 1)
+    assert values_of(found[(f"ana.{long[:25]}@x.test",)], "staff_name") == [names[-1]] * 2
+    assert not found[(f"ana.{long}@x.test",)]
+
+
 def test_salted_join_equals_a_plain_one(spark, any_scale):
     left = local_rows(spark, list(enumerate(["hot"] * 300 + [None] * 50 + list("abcabz"))), "id int, key string")
     right = local_rows(spark, list(enumerate(["hot"] * 3 + ["a"] * 40 + [None, "b", "y"])), "value int, key string")
