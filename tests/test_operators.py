@@ -140,6 +140,15 @@ def test_odd_rows_and_pieces_of_any_length_match_like_brute_force(spark, any_sca
     assert not found[(f"ana.{long}@x.test",)]
 
 
+def test_matches_of_very_many_addresses_come_once_without_a_shuffle_after_the_join(spark):
+    emails = ["ana.lima@x.test", "Ana.Lima@x.test"]
+    keyed, volume, payroll = keyed_inputs(spark, emails, ["ANA ANA LIMA LIMA", "ANA LIMA", None] * 2)
+    with session_settings(spark, {"spark.payglass.broadcastBytes": "0"}):
+        matches = matching.match_keyed(keyed, volume, payroll, "portal")
+    assert values_of(matches, "email", "staff_name") == sorted(product(emails, ["ANA ANA LIMA LIMA", "ANA LIMA"]))
+    assert "Aggregate" not in matches._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_salted_join_equals_a_plain_one(spark, any_scale):
     left = local_rows(spark, list(enumerate(["hot"] * 300 + [None] * 50 + list("abcabz"))), "id int, key string")
     right = local_rows(spark, list(enumerate(["hot"] * 3 + ["a"] * 40 + [None, "b", "y"])), "value int, key string")
