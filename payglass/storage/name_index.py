lookup_pay_as_of: key only the snapshots that requests fall into

Symptom: Without an index, every snapshot ever published was stored, shuffled and keyed, so cost followed the length of the history as well as the requests.
Evidence: On the large input all 491,007 rows were dealt out (30 MB) and keyed (19 of 26.8 CPU seconds), though requests reach only 388,870 of them.
Fix: The history is filtered to the snapshots asked for before it is stored, as it already was in an indexed store. Answers are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 848 -> 694 s, shuffle 1.05 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.28 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 111 -> 110 MB; at 6 GB of input CPU 5689 -> 4345 s, shuffle 8.64 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 1.92 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 804 -> 655 s, shuffle 1.01 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.27 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 110 -> 109 MB.

@@ -171,7 +171,8 @@ class PayrollSearch:
         """
         index = NameIndex(self.store)
         if not index.exists:
-            return match(addresses, rows, "snapshot_id")
+            (asked_ids,) = addresses.agg(F.collect_set("snapshot_id")).first()
+            return match(addresses, rows.where(F.col("snapshot_id").isin(asked_ids)), "snapshot_id")
         indexed = index.of(self.store.all_snapshots())
         distinct = addresses.select("email", "portal", "snapshot_id").dropna().distinct()
         asking, asked = materialize_with(distinct, ids=F.collect_set("snapshot_id"))

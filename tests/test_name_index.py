@@ -171,3 +171,23 @@ def test_the_past_is_answered_from_each_snapshots_own_index_for_as_long_as_it_ha
     assert answered(lookups.lookup_pay_as_of) == expected
     assert answered(lookups.index_and_lookup_pay_as_of) == expected
     assert sorted(folder.name[-1] for folder in store_dir.glob("index/write=*/keys/snapshot_id=*")) == list("3577")
+
+
+@pytest.mark.parametrize(("asked_on", "in_force"), [("2024-02-15", [3]), ("2023-12-15", [])])
+def test_without_an_index_only_the_snapshots_asked_for_are_keyed(spark, tmp_path, monkeypatch, asked_on, in_force):
+    seed, months = samples.stored_payroll({"ANA LIMA": 1.0}), {7: "2024-01", 3: "2024-02", 5: "2024-03"}
+    snapshots = [seed["snapshots"][0] | {"snapshot_id": n, "published_at": at(f"{m}-01")} for n, m in months.items()]
+    rows = [seed["snapshot_rows"][0] | {"snapshot_id": n, "row_id": n, "monthly_pay": float(n)} for n in months]
+    emails = [f"ana.lima@{PORTAL}", None, f"ana@{PORTAL}", "ana.lima@elsewhere.example"]
+    requests = [samples.request(number, email, asked_on) for number, email in enumerate(emails)] * 2
+    inputs = land(tmp_path, **seed | {"snapshots": snapshots, "snapshot_rows": rows}, lookup_requests=requests)
+    keyed, under_asked_keys = [], matching.under_asked_keys
+
+    def noted(payroll, *others):
+        keyed.extend(values_of(payroll, "snapshot_id"))
+        return under_asked_keys(payroll, *others)
+
+    monkeypatch.setattr(matching, "under_asked_keys", noted)
+    answers = values_of(lookups.lookup_pay_as_of(spark, inputs), "request_id", "snapshot_id", "n_matches", "max_pay")
+    assert answers == [(0, 3, 1, 3.0) if in_force else (0, None, 0, None), *((n, None, 0, None) for n in (1, 2, 3))]
+    assert keyed == in_force
