@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payglass.cluster import limit_of, scratch_folder, small_batches, spread, stage
+from payglass.cluster import OPEN_FILES, limit_of, scratch_folder, small_batches, spread, stage, unsorted_writes
 from payglass.operators.heavy_hitters import JoinSketch, sampling_step
 from payglass.sources.decoding import BLOCKS, CODED_ROWS, DECODED_SCHEMA, RETRACTED, ROWS, STAFF_IDS, STRINGS, Decoder
 from payglass.sources.layouts import PAY, REGISTER, STAFF_ID, Layout
@@ -32,6 +32,9 @@ _RECORD = [field.split()[0] for field in RECORD_SCHEMA.split(", ")]
 _ROW = _RECORD[: _RECORD.index("cells")]
 _REPEATS_AT_ONCE = 4096
 
+# Each open file buffers one row group. Together they get what Parquet gives a single file by default.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024 // OPEN_FILES
+
 
 def decoder_for(
     spark: SparkSession, by_portal: Mapping[str, Layout], all_cells: bool = False, otherwise: Layout = Layout("csv")
@@ -82,8 +85,9 @@ class _Passes:
         self._n_passes, self._kinds = 0, []
 
     def write(self, output: DataFrame) -> None:
-        with small_batches(self._spark):
-            output.write.parquet(f"{self._folder.path}/pass={self._n_passes}", partitionBy=self._partition_by)
+        writer = output.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        with small_batches(self._spark), unsorted_writes(self._spark):
+            writer.parquet(f"{self._folder.path}/pass={self._n_passes}", partitionBy=self._partition_by)
         self._n_passes, self._kinds = self._n_passes + 1, self._folder.find("pass=*/kind=*")
 
     def has(self, kind: str) -> bool:
